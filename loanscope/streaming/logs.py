@@ -1,0 +1,116 @@
+"""Append-only tables that take each micro-batch exactly once."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from loanscope.sources.versions import Version, VersionedFolder
+
+
+class Span(NamedTuple):
+    """A closed interval of time in microseconds. It is empty if it ends before it starts."""
+
+    start: int
+    end: int
+
+    def overlaps(self, other: Span) -> bool:
+        """Whether some moment lies in both."""
+        return max(self.start, other.start) <= min(self.end, other.end)
+
+    def widened(self, earlier: int = 0, later: int = 0) -> Span:
+        """The span extended at either end, unless it is empty."""
+        return Span(self.start - earlier, self.end + later) if self.start <= self.end else self
+
+
+class BatchLog:
+    """A table that grows by one version per micro-batch."""
+
+    def __init__(
+        self, folder: VersionedFolder, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> None:
+        self._folder = folder
+        self._schema = schema
+        self._partition_by = partition_by
+
+    def read(self) -> DataFrame:
+        """Everything logged so far."""
+        return self._read(self._folder.versions())
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Log a micro-batch unless that has been done before, and return its rows as logged."""
+        version = self._version(batch_id)
+        if version is None:
+            draft = self._folder.draft(batch_id)
+            self._rows_to_log(rows).write.partitionBy(*self._partition_by).parquet(draft.path)
+            version = self._folder.commit(draft, self._note(draft))
+        return self._read([version])
+
+    def _rows_to_log(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _note(self, draft: Version) -> str:
+        return ""
+
+    def _version(self, batch_id: int) -> Version | None:
+        return next((v for v in self._folder.versions() if v.number == batch_id), None)
+
+    def _read(self, versions: Iterable[Version]) -> DataFrame:
+        # The option lets partition folders lie under several roots, here one per version.
+        reader = self._folder.spark.read.option("ignoreInvalidPartitionPaths", True)
+        rows = reader.schema(self._schema).parquet(*(version.path for version in versions))
+        return rows.select(*self._schema.names)
+
+
+class EventLog(BatchLog):
+    """A log that keeps each event once, however long after the first its copy arrives.
+
+    Copies agree in ``key`` and ``time``. Each version notes the span of its times, so a batch is
+    compared only with the versions that it overlaps and not with the whole history.
+    """
+
+    def __init__(
+        self,
+        folder: VersionedFolder,
+        schema: StructType,
+        key: str,
+        time: str,
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        super().__init__(folder, schema, partition_by)
+        self._key = key
+        self._time = time
+
+    def span_of_batch(self, batch_id: int) -> Span:
+        """The times of the events that a logged batch added."""
+        return self._noted_span(self._version(batch_id))
+
+    def during(self, span: Span, before_batch: int | None = None) -> DataFrame:
+        """The events within ``span``, if wanted only those that earlier batches logged."""
+        versions = [
+            version
+            for version in self._folder.versions()
+            if (before_batch is None or version.number < before_batch)
+            and span.overlaps(self._noted_span(version))
+        ]
+        limits = f"timestamp_micros({span.start}L) AND timestamp_micros({span.end}L)"
+        return self._read(versions).where(f"{self._time} BETWEEN {limits}")
+
+    def _rows_to_log(self, rows: DataFrame) -> DataFrame:
+        if not self._folder.exists():
+            return rows.distinct()
+        return rows.distinct().join(self.during(self._measure(rows)), self._key, "left_anti")
+
+    def _note(self, draft: Version) -> str:
+        return "{}_{}".format(*self._measure(self._read([draft])))
+
+    def _measure(self, rows: DataFrame) -> Span:
+        micros = f"unix_micros({self._time})"
+        return Span(*rows.selectExpr(f"nvl(min({micros}), 1)", f"nvl(max({micros}), 0)").first())
+
+    @staticmethod
+    def _noted_span(version: Version) -> Span:
+        return Span(*map(int, version.note.split("_")))

@@ -1,0 +1,46 @@
+"""Stored figures that each micro-batch adds to."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from loanscope.functions.sql import named
+from loanscope.sources.keyed_table import KeyedTable
+from loanscope.sources.versions import VersionedFolder
+
+
+def sums_of(*columns: str) -> dict[str, str]:
+    """Totals for a ``Tally`` that simply add up."""
+    return {column: f"sum({column})" for column in columns}
+
+
+class Tally:
+    """Totals per key over all rows like those of ``stream`` that have been added so far.
+
+    Each of ``totals`` aggregates the column of its own name, with ``sum`` or ``max`` for instance,
+    so that it can be applied to raw rows and to earlier totals alike.
+    """
+
+    def __init__(
+        self,
+        folder: VersionedFolder,
+        stream: DataFrame,
+        keys: Sequence[str],
+        totals: Mapping[str, str],
+    ) -> None:
+        self._keys = keys
+        self._totals = totals
+        self._table = KeyedTable(folder, keys, self._total(stream).schema)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Count a micro-batch in, unless that has been done before."""
+        self._table.accumulate(self._total(rows), self._total, batch_id)
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._table.read()
+
+    def _total(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._keys).agg(*named(**self._totals))
