@@ -23,6 +23,12 @@ def slot_name(columns: Sequence[str]) -> str:
     return f"{array(map(text, columns))}[slot]"
 
 
+def with_every_slot(per_slot: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A result with one row per slot, with nulls for the slots that an empty input left out."""
+    slots = per_slot.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS slot")
+    return slots.join(per_slot, "slot", "left")
+
+
 def melt_levels(rows: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and named expression: ``column_name``, and its text as ``level``."""
     cells = (

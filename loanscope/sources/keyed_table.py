@@ -54,7 +54,7 @@ class KeyedTable:
         if batch_id is not None and versions and versions[-1].number >= batch_id:
             return
         draft = self._folder.draft(batch_id)
-        changes = rows.selectExpr(*self._schema.names, f"{delete_where} AS _deleted")
+        changes = rows.selectExpr(*self._schema.names, f"({delete_where}) IS TRUE AS _deleted")
         if not versions:
             kind, content = _SNAPSHOT, changes.where("NOT _deleted").drop("_deleted")
         elif len(versions) > MAX_CHANGE_SETS:

@@ -7,7 +7,6 @@ it ignores whatever follows the first value and takes a number where text is exp
 from __future__ import annotations
 
 import json
-import sys
 from collections.abc import Iterable, Mapping
 from typing import Any
 
@@ -21,11 +20,18 @@ from loanscope.runtime import ship_with_tasks, small_frame
 
 ship_with_tasks(__name__)
 
+_BIGINT_CHARACTERS = len(str(-(2**63)))
+
 
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not standard JSON")
 
 
+def _whole_number(digits: str) -> int | float:
+    """A number too long for any bigint can only be a double, and ``int`` may refuse it."""
+    return int(digits) if len(digits) <= _BIGINT_CHARACTERS else float(digits)
+
+
 def _decode_object(payload: bytes, decoder: json.JSONDecoder) -> dict[str, Any] | None:
     try:
         value = decoder.decode(payload.decode())
@@ -40,16 +46,15 @@ def _typed_column(values: Iterable[Any], kind: str) -> pa.Array:
         texts = [v.encode(errors="replace") if type(v) is str else None for v in values]
         return pa.array(texts, pa.string())
     if kind == "double":
-        limit = sys.float_info.max
-        fit = [float(v) if type(v) in (int, float) and abs(v) <= limit else None for v in values]
-        return pa.array(fit, pa.float64())
+        return pa.array([float(v) if type(v) in (int, float) else None for v in values], "double")
     integer = pa.int32() if kind == "int" else pa.int64()
     limit = 2 ** (integer.bit_width - 1)
-    return pa.array([v if type(v) is int and -limit <= v < limit else None for v in values], integer)
+    fitting = [v if type(v) is int and -limit <= v < limit else None for v in values]
+    return pa.array(fitting, integer)
 
 
 def _decode_payloads(payloads: pa.Array) -> pa.Array:
-    decoder = json.JSONDecoder(parse_constant=_refuse_constant)
+    decoder = json.JSONDecoder(parse_constant=_refuse_constant, parse_int=_whole_number)
     decoded = [_decode_object(payload or b"", decoder) for payload in payloads.to_pylist()]
     records = [record or {} for record in decoded]
     attributes = [

@@ -38,7 +38,8 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{_MARKERS}")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._markers = self._hadoop_path(f"{path}/{_MARKERS}")
         self._files = self._markers.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def versions(self) -> list[Version]:
@@ -76,6 +77,22 @@ class VersionedFolder:
         self._files.create(marker, False).close()
         return replace(draft, note=note)
 
+    def write_text(self, draft: Version, name: str, content: str) -> None:
+        """Put a small text file into a draft."""
+        stream = self._files.create(self._hadoop_path(f"{draft.path}/{name}"), False)
+        try:
+            stream.write(content.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, version: Version, name: str) -> str:
+        """The content of a file that ``write_text`` put into a version."""
+        stream = self._files.open(self._hadoop_path(f"{version.path}/{name}"))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def publish(self, write: Callable[[str], object]) -> Version:
         """Have ``write`` fill a new version at the path it is given, and commit that."""
         draft = self.draft()

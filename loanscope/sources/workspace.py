@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from loanscope.reporting import log
 from loanscope.runtime import shared_dir
-from loanscope.sources.versions import VersionedFolder
+from loanscope.sources.versions import Version, VersionedFolder
+
+# Kept with every table, as partition folders do not tell a column's type and may all be missing.
+_SCHEMA_FILE = "_schema.json"
 
 
 class Workspace:
@@ -30,9 +35,13 @@ class Workspace:
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Replace a Parquet table, and return it as stored so that it is not computed again."""
-        version = self.folder(name).publish(rows.write.partitionBy(*partition_by).parquet)
-        log.info("wrote %s", version.path)
-        return self.spark.read.schema(rows.schema).parquet(version.path).select(*rows.columns)
+        folder = self.folder(name)
+        draft = folder.draft()
+        rows.write.partitionBy(*partition_by).parquet(draft.path)
+        folder.write_text(draft, _SCHEMA_FILE, rows.schema.json())
+        folder.commit(draft)
+        log.info("wrote %s", draft.path)
+        return self._read(draft, rows.schema)
 
     def write_report(self, name: str, report: DataFrame, order_by: str) -> None:
         """Replace a report of a fixed, small number of rows: one sorted CSV file with a header."""
@@ -42,8 +51,14 @@ class Workspace:
 
     def read_table(self, name: str) -> DataFrame:
         """The current version of a Parquet table."""
-        return self.spark.read.parquet(self.folder(name).current().path)
+        folder = self.folder(name)
+        version = folder.current()
+        schema = StructType.fromJson(json.loads(folder.read_text(version, _SCHEMA_FILE)))
+        return self._read(version, schema)
 
     def read_report(self, name: str) -> DataFrame:
         """The current version of a CSV report."""
         return self.spark.read.csv(self.folder(name).current().path, header=True, inferSchema=True)
+
+    def _read(self, version: Version, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(version.path).select(*schema.names)
