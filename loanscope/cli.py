@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import os
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -13,8 +14,12 @@ from pyspark.sql import SparkSession
 
 from loanscope import jobs
 from loanscope.settings import DEFAULTS, Settings
+from loanscope.sources.tables import TABLES
 from loanscope.sources.workspace import Workspace
 
+# For a run on one machine without ``spark-submit``, which brings settings of its own.
+_LOCAL_SPARK = "--driver-memory 4g --conf spark.ui.enabled=false pyspark-shell"
+
 
 def _settings_from_file(path: str) -> Settings:
     try:
@@ -37,6 +42,8 @@ _JOB_OPTIONS = {
         "help": "keep running, and look for new files every N seconds",
     },
     "refresh": {"action": "store_true", "help": "replace the stored copy of the raw loans"},
+    "csv_path": {"required": True, "metavar": "PATH", "help": "a CSV file, folder or pattern"},
+    "table": {"choices": list(TABLES), "default": "loans", "help": "the input table to make"},
 }
 
 
@@ -52,6 +59,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--data", dest="data_dir", required=True, help="the input tables")
         command.add_argument("--out", dest="out_dir", required=True, help="where results are kept")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+        command.add_argument(
+            "--no-copy",
+            action="store_true",
+            help="keep only what the job writes itself, and no results/JOB",
+        )
         for option in inspect.signature(job).parameters:
             if option in _JOB_OPTIONS:
                 command.add_argument(f"--{option.replace('_', '-')}", **_JOB_OPTIONS[option])
@@ -63,9 +75,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loanscope").setLevel(logging.INFO)
+    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", _LOCAL_SPARK)
     spark = SparkSession.builder.appName(f"loanscope {options.job}").getOrCreate()
     job = getattr(jobs, options.job)
     accepted = inspect.signature(job).parameters
-    result = job(spark, **{name: value for name, value in vars(options).items() if name in accepted})
-    stored = Workspace(spark, options.out_dir).write_table(f"results/{options.job}", result)
-    stored.show(options.show, truncate=40)
+    given = {name: value for name, value in vars(options).items() if name in accepted}
+    result = job(spark, **given)
+    if not options.no_copy:
+        result = Workspace(spark, options.out_dir).write_table(f"results/{options.job}", result)
+    result.show(options.show, truncate=40)

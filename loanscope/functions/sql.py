@@ -73,6 +73,15 @@ def inline(records: Iterable[Mapping[str, str]]) -> str:
     return f"inline({array(structs)})"
 
 
+def computed_apart(expression: str) -> str:
+    """The expression as a generator of one row, which Spark compiles into a method of its own.
+
+    A long formula is then never copied into later filters, and does not push the stage's code past
+    the size that the JVM compiles to machine code. A ``select`` takes one of these.
+    """
+    return f"explode(array({expression}))"
+
+
 def ddl(types: Mapping[str, str]) -> str:
     """A schema string for columns of the given types."""
     return ", ".join(f"{identifier(name)} {kind}" for name, kind in types.items())

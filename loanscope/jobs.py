@@ -1,6 +1,6 @@
 """Every job in one place: call one with a session and the folder of the input tables."""
 
-from loanscope.plans.book.loading import loan_csv_load, loan_table_store
+from loanscope.plans.book.loading import import_csv, loan_csv_load, loan_table_store
 from loanscope.plans.book.quality import (
     approx_loan_profile,
     data_quality_report,
@@ -140,6 +140,7 @@ __all__ = [
     "forest_importances",
     "forest_scores",
     "hyperparameter_search",
+    "import_csv",
     "loan_book_upsert",
     "loan_csv_load",
     "loan_preview",

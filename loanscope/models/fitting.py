@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loanscope.functions.attributes import LABELLED_LOAN
 from loanscope.functions.features import DERIVED_FEATURES, FEATURE_NAMES
 from loanscope.functions.scorecard import Scorecard, Term
-from loanscope.functions.sql import aliased
+from loanscope.functions.sql import aliased, named
 from loanscope.operators.features import add_features
 from loanscope.operators.sampling import ClassSizes
 from loanscope.operators.scaling import Scaler
@@ -35,10 +35,14 @@ _SPLIT_STATISTICS_MB = 64
 
 
 class TrainingRows(NamedTuple):
-    """Valid loans with their raw attributes, and how many there are of each class."""
+    """Valid loans with their raw attributes, and how many there are of each class.
+
+    ``is_laid_out`` says that they are taken from a result of ``lay_out``.
+    """
 
     loans: DataFrame
     sizes: ClassSizes
+    is_laid_out: bool = False
 
 
 @dataclass(frozen=True)
@@ -102,15 +106,29 @@ def _adding(columns: Mapping[str, str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(aliased(columns))} FROM __THIS__")
 
 
-def _task_count(spec: ModelSpec, training: TrainingRows, cores: int | None) -> int:
-    cores = cores or training.loans.sparkSession.sparkContext.defaultParallelism
-    worthwhile = ceil(training.sizes.rows / _LEAST_ROWS_PER_TASK[type(spec)])
-    return max(min(cores, worthwhile), ceil(training.sizes.rows / GREATEST_ROWS_PER_TASK))
+def _task_count(spec: ModelSpec, loans: DataFrame, rows: int, cores: int | None) -> int:
+    cores = cores or loans.sparkSession.sparkContext.defaultParallelism
+    worthwhile = ceil(rows / _LEAST_ROWS_PER_TASK[type(spec)])
+    return max(min(cores, worthwhile), ceil(rows / GREATEST_ROWS_PER_TASK))
+
+
+def lay_out(spec: ModelSpec, loans: DataFrame, rows: int, cores: int | None = None) -> DataFrame:
+    """Store loans in a fixed order, in partitions that suit fitting ``spec`` on ``rows`` of them.
+
+    What a tree model samples follows a row's place in its partition. A fixed and stored order keeps
+    that the same for any order of the input, and when a lost executor's rows are read again.
+    """
+    spread = loans.repartition(_task_count(spec, loans, rows, cores), "application_id")
+    return materialize(spread.sortWithinPartitions("application_id"))
 
 
-def _examples(stages: Sequence[Transformer], loans: DataFrame, sizes: ClassSizes) -> DataFrame:
+def _fit_after(
+    stages: Sequence[Transformer], spec: ModelSpec, loans: DataFrame, sizes: ClassSizes
+) -> FittedModel:
     prepared = PipelineModel(list(stages)).transform(loans)
-    return prepared.selectExpr("features", "is_default AS label", f"{sizes.balanced_weight} AS weight")
+    examples = prepared.select("features", *named(label="is_default", weight=sizes.balanced_weight))
+    learner = build_estimator(spec, sizes.rows).fit(examples)
+    return FittedModel(spec.name, PipelineModel([*stages, learner]))
 
 
 def _fit_linear(
@@ -124,9 +142,8 @@ def _fit_linear(
         _adding(scaled),
         VectorAssembler(inputCols=list(scaled), outputCol="features"),
     ]
-    examples = _examples(stages, loans.coalesce(_task_count(spec, training, cores)), training.sizes)
-    learner = build_estimator(spec, training.sizes.rows).fit(examples)
-    return FittedModel(spec.name, PipelineModel([*stages, learner])), scaler
+    tasks = _task_count(spec, loans, training.sizes.rows, cores)
+    return _fit_after(stages, spec, loans.coalesce(tasks), training.sizes), scaler
 
 
 def _fit_trees(spec: Forest | Boosting, training: TrainingRows, cores: int | None) -> FittedModel:
@@ -134,16 +151,10 @@ def _fit_trees(spec: Forest | Boosting, training: TrainingRows, cores: int | Non
         _adding(DERIVED_FEATURES),
         VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="features"),
     ]
-    # Bootstrap samples follow a row's place in its partition. A fixed and stored order keeps them
-    # the same for any order of the input, and when a lost executor's rows are read again.
-    in_fixed_order = (
-        training.loans.select(*LABELLED_LOAN)
-        .repartition(_task_count(spec, training, cores), "application_id")
-        .sortWithinPartitions("application_id")
-    )
-    examples = materialize(_examples(stages, in_fixed_order, training.sizes))
-    learner = build_estimator(spec, training.sizes.rows).fit(examples)
-    return FittedModel(spec.name, PipelineModel([*stages, learner]))
+    loans = training.loans.select(*LABELLED_LOAN)
+    if not training.is_laid_out:
+        loans = lay_out(spec, loans, training.sizes.rows, cores)
+    return _fit_after(stages, spec, loans, training.sizes)
 
 
 def fit_model(spec: ModelSpec, training: TrainingRows, cores: int | None = None) -> FittedModel:

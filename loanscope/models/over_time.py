@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 
 from loanscope.functions.dates import utc_year
 from loanscope.functions.scorecard import Scorecard
-from loanscope.functions.sql import aliased, named
+from loanscope.functions.sql import named
 from loanscope.models.fitting import TrainingRows, fit_scorecard
 from loanscope.models.selection import run_fits
-from loanscope.operators.features import add_features
 from loanscope.operators.ordering import running_totals
 from loanscope.operators.ranking import roc_auc, score_counts
 from loanscope.operators.reshape import melt_numbers, slot_name
 from loanscope.operators.sampling import CLASS_COUNTS, TEST, ClassSizes, Deal, class_sizes
+from loanscope.operators.scoring import add_scores
 from loanscope.runtime import small_frame
 from loanscope.settings import Sampling, Settings
 
@@ -55,8 +55,7 @@ def deal_by_time(loans: DataFrame, sampling: Sampling) -> Deal:
 def auc_of_scorecards(loans: DataFrame, scorecards: Mapping[str, Scorecard]) -> dict[str, float]:
     """The AUC of each scorecard's log-odds on the same loans, which are read once."""
     names = list(scorecards)
-    log_odds = aliased({name: scorecard.log_odds() for name, scorecard in scorecards.items()})
-    scored = add_features(loans).selectExpr("is_default", *log_odds)
+    scored = add_scores(loans, {name: card.log_odds() for name, card in scorecards.items()})
     counts = score_counts(melt_numbers(scored, names, keep=["is_default"]), ["slot"], "value")
     return dict(roc_auc(counts, ["slot"]).selectExpr(slot_name(names), "auc").collect())
 
@@ -66,9 +65,8 @@ def _validate_year(
 ) -> tuple[int, int, int, int, float, float]:
     earlier = TrainingRows(loans.where(f"year < {year}"), train)
     scorecard = fit_scorecard(settings.logistic, earlier, cores)
-    scored = add_features(loans.where(f"year <= {year}")).selectExpr(
-        f"year = {year} AS is_test", "is_default", f"{scorecard.log_odds()} AS log_odds"
-    )
+    judged = loans.where(f"year <= {year}").selectExpr("*", f"year = {year} AS is_test")
+    scored = add_scores(judged, {"log_odds": scorecard.log_odds()})
     counts = score_counts(scored, ["is_test"], "log_odds")
     auc = dict(roc_auc(counts, ["is_test"]).select("is_test", "auc").collect())
     return year, train.rows, test.rows, test.defaults, auc[False], auc[True]
@@ -76,7 +74,7 @@ def _validate_year(
 
 def validate_by_year(loans: DataFrame, settings: Settings) -> DataFrame:
     """For each year with enough loans in it and before it, fit on the earlier years and test."""
-    dated = loans.where("applied_at IS NOT NULL").selectExpr("*", f"{utc_year('applied_at')} AS year")
+    dated = loans.selectExpr("*", f"{utc_year('applied_at')} AS year").where("year IS NOT NULL")
     fits, earlier = [], ClassSizes(0, 0)
     for year, *counts in sorted(dated.groupBy("year").agg(*named(**CLASS_COUNTS)).collect()):
         test = ClassSizes(*counts)

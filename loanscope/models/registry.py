@@ -26,7 +26,8 @@ class Champion(NamedTuple):
     def decide(self, applicants: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns in ``keep``, the model's name and its verdict on each valid applicant."""
         scored = self.model.score(applicants, keep)
-        return decide(scored.selectExpr("*", f"{text(self.model.name)} AS model_name"), self.threshold)
+        signed = scored.selectExpr("*", f"{text(self.model.name)} AS model_name")
+        return decide(signed, self.threshold)
 
 
 def stored_name(model_name: str) -> str:
@@ -47,7 +48,8 @@ def save_model(workspace: Workspace, model: FittedModel) -> str:
 
 def load_model(workspace: Workspace, model_name: str) -> FittedModel:
     """The model last saved under that name. It needs nothing else to score raw attributes."""
-    return FittedModel(model_name, PipelineModel.load(_folder(workspace, model_name).current().path))
+    path = _folder(workspace, model_name).current().path
+    return FittedModel(model_name, PipelineModel.load(path))
 
 
 def save_champion(workspace: Workspace, champion: Champion) -> None:

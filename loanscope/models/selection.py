@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from math import ceil
 from typing import NamedTuple, TypeVar
@@ -11,8 +11,15 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanscope.functions.attributes import LABELLED_LOAN
 from loanscope.functions.sql import named, text
-from loanscope.models.fitting import GREATEST_ROWS_PER_TASK, FittedModel, TrainingRows, fit_model
+from loanscope.models.fitting import (
+    GREATEST_ROWS_PER_TASK,
+    FittedModel,
+    TrainingRows,
+    fit_model,
+    lay_out,
+)
 from loanscope.operators.features import ID_AND_LABEL
 from loanscope.operators.ranking import (
     best_model,
@@ -25,13 +32,20 @@ from loanscope.operators.ranking import (
 from loanscope.operators.sampling import TEST, ClassSizes, Deal
 from loanscope.reporting import log
 from loanscope.runtime import materialize, run_concurrently
-from loanscope.settings import MODEL_NAMES, ModelSpec, Settings
+from loanscope.settings import MODEL_NAMES, Logistic, ModelSpec, Settings
 
 Result = TypeVar("Result")
 
 CV_SUMMARY = {"cv_mean": "avg(auc)", "cv_std": "stddev_pop(auc)"}
 
 
+class ClusterShare(NamedTuple):
+    """How many fits run side by side, and the cores that each can count on."""
+
+    at_once: int
+    cores: int
+
+
 class Trial(NamedTuple):
     """One fit of the ``candidate``-th model, judged on a fold or the ``TEST`` set it never saw."""
 
@@ -49,7 +63,7 @@ class Outcome(NamedTuple):
 
 @dataclass(frozen=True)
 class Comparison:
-    """Models fitted on the same train rows, their test scores and metrics, and the winner's name."""
+    """Models fitted on the same train rows, their test scores and metrics, and the winner."""
 
     models: Mapping[str, FittedModel]
     test_scores: DataFrame
@@ -69,21 +83,42 @@ def can_train(sizes: ClassSizes, settings: Settings) -> bool:
 def training_rows(deal: Deal, held_out: int = TEST) -> TrainingRows:
     """The train set, less one fold if that is held out."""
     sizes = deal.train if held_out == TEST else deal.train.without(deal.folds[held_out])
-    return TrainingRows(deal.rows.where(f"fold NOT IN ({TEST}, {held_out})"), sizes)
+    loans = deal.rows.where(f"fold NOT IN ({TEST}, {held_out})")
+    return TrainingRows(loans, sizes, deal.is_laid_out)
 
 
-def run_fits(
-    spark: SparkSession, fits: Sequence[Callable[[int], Result]], rows: int, settings: Settings
-) -> list[Result]:
-    """Run fits on about ``rows`` loans each, passing each its share of the cluster's cores.
+def laid_out_for(specs: Sequence[ModelSpec], deal: Deal, cores: int | None = None) -> Deal:
+    """The deal with its rows shuffled and stored once, for all the tree models among ``specs``."""
+    slowest = min(specs, key=_start_order)
+    if deal.is_laid_out or isinstance(slowest, Logistic):
+        return deal
+    rows = lay_out(slowest, deal.rows.select(*LABELLED_LOAN, "fold"), deal.train.rows, cores)
+    return replace(deal, rows=rows, is_laid_out=True)
+
+
+def _start_order(spec: ModelSpec) -> int:
+    """Boosting takes longest and the logistic model least, so they start in that order."""
+    return -MODEL_NAMES.index(spec.name)
+
+
+def share_cluster(spark: SparkSession, fits: int, rows: int, settings: Settings) -> ClusterShare:
+    """Divide the cluster among a number of fits on about ``rows`` loans each.
 
     A small fit mostly waits between its many short jobs, so several run at once. One that fills the
     cluster runs alone, and only its own rows are cached.
     """
     cores = spark.sparkContext.defaultParallelism
     room = 2 * cores // max(1, ceil(rows / GREATEST_ROWS_PER_TASK))
-    at_once = max(1, min(room, len(fits), settings.concurrent_fits))
-    return run_concurrently(spark, [partial(fit, ceil(cores / at_once)) for fit in fits], at_once)
+    at_once = max(1, min(room, fits, settings.concurrent_fits))
+    return ClusterShare(at_once, ceil(cores / at_once))
+
+
+def run_fits(
+    spark: SparkSession, fits: Sequence[Callable[[int], Result]], rows: int, settings: Settings
+) -> list[Result]:
+    """Run fits on about ``rows`` loans each, passing each its share of the cluster's cores."""
+    share = share_cluster(spark, len(fits), rows, settings)
+    return run_concurrently(spark, [partial(fit, share.cores) for fit in fits], share.at_once)
 
 
 def _run_trial(deal: Deal, trial: Trial, cores: int) -> Outcome:
@@ -106,10 +141,12 @@ def run_trials(
     their ``candidate``, which is the index in ``specs``, their ``model_name`` and their ``fold``.
     """
     trials = [Trial(index, spec, part) for index, spec in enumerate(specs) for part in held_out]
-    # Boosting takes longest and the logistic model least, so they start in that order.
-    trials.sort(key=lambda trial: -MODEL_NAMES.index(trial.spec.name))
-    fits = [partial(_run_trial, deal, trial) for trial in trials]
-    outcomes = run_fits(deal.rows.sparkSession, fits, deal.train.rows, settings)
+    trials.sort(key=lambda trial: _start_order(trial.spec))
+    spark = deal.rows.sparkSession
+    share = share_cluster(spark, len(trials), deal.train.rows, settings)
+    stored = laid_out_for(specs, deal, share.cores)
+    fits = [partial(_run_trial, stored, trial, share.cores) for trial in trials]
+    outcomes = run_concurrently(spark, fits, share.at_once)
     final_models = {
         outcome.model.name: outcome.model
         for trial, outcome in zip(trials, outcomes, strict=True)

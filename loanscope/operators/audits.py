@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from loanscope.functions.decisions import decision, is_rejected, profit, risk_band
 from loanscope.functions.features import CREDIT_BANDS, FEATURE_NAMES, INDICATORS
 from loanscope.functions.scorecard import Scorecard
-from loanscope.functions.sql import aliased, array, double, inline, named, sigmoid, text
-from loanscope.operators.features import add_features
+from loanscope.functions.sql import array, double, inline, named, sigmoid, text
 from loanscope.operators.merging import SUBMISSION_ORDER, latest_per_application, standing_reports
 from loanscope.operators.ranking import roc_auc, score_counts
 from loanscope.operators.reshape import melt_numbers
-from loanscope.operators.scoring import add_channel
+from loanscope.operators.scoring import add_channel, add_scores
 from loanscope.runtime import empty_frame
 from loanscope.settings import Policy
 
@@ -34,15 +33,14 @@ def _threshold_at_slot(scorecards: Sequence[Scorecard]) -> str:
 
 def _scored_once(applicants: DataFrame, probabilities: Mapping[str, str]) -> DataFrame:
     """Each submission's probabilities. Repeats are dropped after scoring, when rows are narrow."""
-    return add_features(applicants).selectExpr("submission_id", *aliased(probabilities)).distinct()
+    scored = add_scores(applicants, probabilities)
+    return scored.select("submission_id", *probabilities).distinct()
 
 
 def backtest(loans: DataFrame, scorecards: Sequence[Scorecard], policy: Policy) -> DataFrame:
     """Each scorecard's approvals, profit and AUC on known loans, by credit band and for 'all'."""
     log_odds = {f"log_odds_{slot}": card.log_odds() for slot, card in enumerate(scorecards)}
-    scored = add_features(loans).selectExpr(
-        "is_default", f"{CREDIT_BANDS.label} AS band", *aliased(log_odds)
-    )
+    scored = add_scores(loans, log_odds).selectExpr("*", f"{CREDIT_BANDS.label} AS band")
     by_segment = melt_numbers(scored, list(log_odds), keep=["is_default", "band"]).selectExpr(
         "*", "explode(array(band, 'all')) AS segment"
     )
@@ -125,7 +123,7 @@ def decisions_against_outcomes(
     policy: Policy,
 ) -> DataFrame:
     """The decision on each application's last submission against its last report, summed up."""
-    scored = add_features(applicants).selectExpr("*", f"{scorecard.probability()} AS y_prob")
+    scored = add_scores(applicants, {"y_prob": scorecard.probability()})
     verdicts = named(
         risk_band=risk_band("y_prob"), decision=decision(is_rejected("y_prob", scorecard.threshold))
     )

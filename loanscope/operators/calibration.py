@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from math import ceil, log
 
 import numpy as np
@@ -44,16 +45,17 @@ def outcomes_by_risk_band(scores: DataFrame) -> DataFrame:
 
 
 def _pool_violators(blocks: pa.Table) -> pa.Table:
-    """Merge neighbouring blocks of scores until their default rates rise strictly.
+    """Merge each model's neighbouring blocks of scores until their default rates rise strictly.
 
     A merged block keeps the row of its lowest score and sums ``loans`` and ``defaults``.
     """
-    blocks = blocks.sort_by("_position")
+    blocks = blocks.sort_by([("model_name", "ascending"), ("_position", "ascending")])
+    models = blocks["model_name"].combine_chunks().dictionary_encode().indices.to_numpy()
     loans, defaults = blocks["loans"].to_numpy(), blocks["defaults"].to_numpy()
     kept = np.arange(len(loans))
     while True:
-        rates = defaults / loans
-        starts = np.flatnonzero(np.r_[True, rates[1:] > rates[:-1]])
+        rises = np.diff(defaults / loans, prepend=-1) > 0
+        starts = np.flatnonzero(rises | (np.diff(models[kept], prepend=-1) != 0))
         if len(starts) == len(kept):
             break
         kept = kept[starts]
@@ -62,17 +64,22 @@ def _pool_violators(blocks: pa.Table) -> pa.Table:
     return lowest.append_column("loans", [loans]).append_column("defaults", [defaults])
 
 
+def _pool_each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _pool_violators(pa.Table.from_batches([batch])).to_batches()
+
+
 def _isotonic_blocks(sliced: DataFrame) -> DataFrame:
     """The blocks of equal calibrated probability, each under the position of its lowest score.
 
-    Pooling neighbours gives the same fit in any order. So slices are pooled first, then ever longer
-    runs of partitions, and no task sees more than the few blocks that the step before left over.
+    Pooling neighbours gives the same fit in any order. So the sorted rows are pooled batch by batch
+    where they lie, and only the few blocks left are shuffled, into ever longer runs of partitions.
     """
-    blocks = sliced.select("model_name", "_slice", "_position", "loans", "defaults")
-    merges = max(1, ceil(log(max(sliced.rdd.getNumPartitions(), 1), _FAN_IN)))
-    partition = f"shiftright(_position, {_ROW_BITS})"
-    runs = ["_slice", *(f"{partition} div {_FAN_IN**level}" for level in range(1, merges + 1))]
-    for run in runs:
+    points = sliced.select("model_name", "_slice", "_position", "loans", "defaults")
+    blocks = points.mapInArrow(_pool_each_batch, points.schema)
+    levels = max(1, ceil(log(max(sliced.rdd.getNumPartitions(), 1), _FAN_IN)))
+    for level in range(1, levels + 1):
+        run = f"shiftright(_position, {_ROW_BITS}) div {_FAN_IN**level}"
         keyed = blocks.selectExpr(f"{run} AS run", "*")
         pooled = keyed.groupBy("model_name", "run").applyInArrow(_pool_violators, keyed.schema)
         blocks = pooled.drop("run")
@@ -81,7 +88,9 @@ def _isotonic_blocks(sliced: DataFrame) -> DataFrame:
 
 def isotonic_calibration(counts: DataFrame) -> DataFrame:
     """Map each model's distinct scores to the non-decreasing default rates that fit them best."""
-    points = counts.selectExpr("model_name", "score", "defaults + non_defaults AS loans", "defaults")
+    points = counts.selectExpr(
+        "model_name", "score", "defaults + non_defaults AS loans", "defaults"
+    )
     sliced = materialize(in_slices(points, ["model_name"], ["score"]))
     steps = _isotonic_blocks(sliced).selectExpr(
         "model_name", "_slice", "_position", "defaults / loans AS rate"

@@ -1,7 +1,8 @@
 """One-hot encoding with levels learned from the training loans.
 
 Free text can put any number of levels into a column, so they stay a table and are joined, and an
-encoded row lists the indicators that are set rather than having a column for each.
+encoded row lists the indicators that are set. Only where the levels are known to be few does each
+get a column.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from loanscope.functions.sql import aliased, array, flag, named, text
 from loanscope.operators.ordering import row_numbers
 from loanscope.operators.reshape import melt_levels
 
+MAX_INDICATOR_COLUMNS = 1000
+
 
 def learn_levels(loans: DataFrame) -> DataFrame:
     """Each category's levels in code point order. The first is the base and has no indicator."""
@@ -51,3 +54,18 @@ def encode_categories(applicants: DataFrame, levels: DataFrame, key: str) -> Dat
         *named(indicators=f"array_compact({indicators})", unseen_values=" + ".join(unseen)),
         levels.selectExpr("int(count(indicator))").scalar().alias("width"),
     )
+
+
+def indicator_columns(loans: DataFrame, levels: DataFrame) -> DataFrame:
+    """Replace the categories by a 0/1 column for each indicator of ``learn_levels``.
+
+    A base level, a null and an unseen value all leave their category's columns 0.
+    """
+    learned = levels.where("indicator IS NOT NULL").take(MAX_INDICATOR_COLUMNS + 1)
+    if len(learned) > MAX_INDICATOR_COLUMNS:
+        raise ValueError(f"over {MAX_INDICATOR_COLUMNS} indicators; use encode_categories instead")
+    learned.sort(key=lambda row: (list(CATEGORIES).index(row.column_name), row.level_no))
+    indicators = {
+        row.indicator: flag(f"{CATEGORIES[row.column_name]} = {text(row.level)}") for row in learned
+    }
+    return loans.selectExpr("*", *aliased(indicators)).drop(*CATEGORIES)

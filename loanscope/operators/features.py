@@ -61,7 +61,7 @@ def align_columns(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
 
 
 def clip_to_domains(loans: DataFrame) -> DataFrame:
-    """Move attributes outside ``DOMAINS`` to the nearer limit, and count them in ``clipped_values``.
+    """Move attributes outside ``DOMAINS`` to the nearer limit; ``clipped_values`` counts them.
 
     Null and NaN say nothing about which limit is nearer, so both give null.
     """

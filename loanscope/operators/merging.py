@@ -43,8 +43,9 @@ def standing_reports(outcomes: DataFrame) -> DataFrame:
 
 
 def counted_reports(outcomes: DataFrame) -> DataFrame:
-    """The ``standing_reports``, each with the number of distinct usable ``reports`` it stands for."""
-    once = outcomes.where(HAS_LABEL).select("application_id", *REPORT_ORDER, "is_default").distinct()
+    """The ``standing_reports``, each with its loan's number of distinct usable ``reports``."""
+    usable = outcomes.where(HAS_LABEL).select("application_id", *REPORT_ORDER, "is_default")
+    once = usable.distinct()
     return latest_per_application(once, REPORT_ORDER, ["is_default"], reports="count(*)")
 
 
@@ -80,7 +81,10 @@ def restate(book_rows: DataFrame, records: DataFrame) -> DataFrame:
 def unreported_book(loans: DataFrame) -> DataFrame:
     """Loans as a book that no repayment report has touched yet."""
     return loans.selectExpr(
-        "*", "is_default AS old_label", "timestamp(NULL) AS reported_at", "bigint(NULL) AS outcome_id"
+        "*",
+        "is_default AS old_label",
+        "timestamp(NULL) AS reported_at",
+        "bigint(NULL) AS outcome_id",
     )
 
 

@@ -27,7 +27,8 @@ BY_MODEL = ("model_name",)
 # The (default, non-default) pairs that a row's non-defaults lose, with ``tp`` defaults at or above
 # its score. Pairs are counted in doubles: there are too many for a bigint from a few billion loans.
 _PAIRS_WON = "non_defaults * (tp - defaults / 2)"
-_ALL_PAIRS = "double(sum(defaults)) * sum(non_defaults)"
+ALL_PAIRS = "double(sum(defaults)) * sum(non_defaults)"
+AUC = f"try_divide(sum({_PAIRS_WON}), {ALL_PAIRS})"
 
 
 def score_counts(
@@ -52,7 +53,7 @@ def roc_auc(counts: DataFrame, keys: Sequence[str] = BY_MODEL, **amounts: str) -
         .agg(*named(**sums, pairs_won=f"sum({_PAIRS_WON})"))
     )
     earlier_defaults = f"double(sum(defaults) OVER ({across_slices(keys)} {UP_TO_HERE}) - defaults)"
-    auc = f"try_divide(sum(pairs_won + non_defaults * earlier_defaults), {_ALL_PAIRS})"
+    auc = f"try_divide(sum(pairs_won + non_defaults * earlier_defaults), {ALL_PAIRS})"
     return (
         per_slice.selectExpr("*", f"{earlier_defaults} AS earlier_defaults")
         .groupBy(*keys)
@@ -83,7 +84,7 @@ def ranking_metrics(curve: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFra
             loans="sum(defaults + non_defaults)",
             defaults="sum(defaults)",
             mean_prob="sum(score * (defaults + non_defaults)) / sum(defaults + non_defaults)",
-            auc=f"try_divide(sum({_PAIRS_WON}), {_ALL_PAIRS})",
+            auc=AUC,
             average_precision="try_divide(sum(defaults * (tp / (tp + fp))), sum(defaults))",
         )
     )
@@ -102,13 +103,14 @@ def auc_intervals(curve: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame
     )
     variances = []
     for size in CLASS_COUNTS:
-        mean, mean_square = (f"sum({size} * pow(share_of_{size}, {k})) / sum({size})" for k in (1, 2))
+        mean = f"sum({size} * share_of_{size}) / sum({size})"
+        mean_square = f"sum({size} * pow(share_of_{size}, 2)) / sum({size})"
         variances.append(f"greatest({mean_square} - pow({mean}, 2), 0) / (sum({size}) - 1)")
     estimates = shares.groupBy(*keys).agg(
         *named(
             defaults="sum(defaults)",
             non_defaults="sum(non_defaults)",
-            auc=f"sum({_PAIRS_WON}) / ({_ALL_PAIRS})",
+            auc=AUC,
             std_error=f"sqrt({' + '.join(variances)})",
         )
     )

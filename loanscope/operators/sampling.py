@@ -71,12 +71,16 @@ def class_sizes(loans: DataFrame) -> ClassSizes:
 
 @dataclass(frozen=True)
 class Deal:
-    """Loans dealt into parts: ``rows`` has their ``fold``, which is ``TEST`` for test rows."""
+    """Loans dealt into parts: ``rows`` has their ``fold``, which is ``TEST`` for test rows.
+
+    ``is_laid_out`` says that the rows have been stored in the order in which models read them.
+    """
 
     rows: DataFrame
     total: ClassSizes
     test: ClassSizes
     folds: tuple[ClassSizes, ...]
+    is_laid_out: bool = False
 
     @property
     def train(self) -> ClassSizes:
@@ -135,7 +139,9 @@ def _numbers_at(
     dropped_bits = 64 - _FIRST_BITS
     while True:
         sought = {key: _locate(ranges, within, rank) for key, (within, rank) in sought.items()}
-        found |= {key: r.high for key, (r, rank) in sought.items() if rank == r.loans or r.low == r.high}
+        for key, (within, rank) in sought.items():
+            if rank == within.loans or within.low == within.high:
+                found[key] = within.high
         sought = {key: place for key, place in sought.items() if key not in found}
         if not sought:
             return {key: found[key] for key in ranks}
@@ -146,6 +152,16 @@ def _numbers_at(
         ranges = _count_ranges(in_play, dropped_bits)
 
 
+def _last_ranks(sizes: Mapping[int, ClassSizes]) -> dict[tuple[int, int], int]:
+    """For each ``(label, part)`` that has loans, the rank of its last one within the class."""
+    ranks = {}
+    for label in (0, 1):
+        filled = {part: size[label] for part, size in sizes.items() if size[label]}
+        for part, rank in zip(filled, accumulate(filled.values()), strict=True):
+            ranks[label, part] = rank
+    return ranks
+
+
 def deal_loans(loans: DataFrame, sampling: Sampling) -> Deal:
     """Deal labelled loans into a test set and folds, with class proportions exact to one row.
 
@@ -156,15 +172,9 @@ def deal_loans(loans: DataFrame, sampling: Sampling) -> Deal:
     ranges = _count_ranges(numbers, 64 - _FIRST_BITS)
     total = ClassSizes(*(sum(r.loans for r in ranges if r.label == label) for label in (0, 1)))
     sizes = part_sizes(total, sampling)
-    last_ranks = {
-        (label, part): rank
-        for label in (0, 1)
-        for part, rank in zip(sizes, accumulate(size[label] for size in sizes.values()), strict=True)
-        if sizes[part][label]
-    }
     cases = " ".join(
         f"WHEN is_default = {label} AND _number <= {last}L THEN {part}"
-        for (label, part), last in _numbers_at(numbers, ranges, last_ranks).items()
+        for (label, part), last in _numbers_at(numbers, ranges, _last_ranks(sizes)).items()
     )
     fold = f"CASE {cases} END" if cases else "0"
     numbered = loans.selectExpr("*", f"{number} AS _number")

@@ -57,11 +57,12 @@ class Scaler:
     @property
     def expressions(self) -> dict[str, str]:
         """The standardised value of each feature; an empty scaler leaves them as they are."""
-        return {
-            name: f"({name} - {double(self.means.get(name, 0))}) / {double(self.divisors.get(name, 1))}"
-            for name in FEATURE_NAMES
-        }
+        return {name: self._standardised(name) for name in FEATURE_NAMES}
 
     def transform(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns in ``keep`` and the standardised features."""
         return features.selectExpr(*keep, *aliased(self.expressions))
+
+    def _standardised(self, name: str) -> str:
+        mean, divisor = self.means.get(name, 0), self.divisors.get(name, 1)
+        return f"({name} - {double(mean)}) / {double(divisor)}"

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from loanscope.functions.attributes import APPLICANT_RULES, ATTRIBUTES
 from loanscope.functions.decisions import VERDICT_COLUMNS, is_rejected, verdict
-from loanscope.functions.features import FEATURE_NAMES
+from loanscope.functions.features import DERIVED_FEATURES, FEATURE_NAMES
 from loanscope.functions.scorecard import Scorecard
-from loanscope.functions.sql import aliased, array, text
+from loanscope.functions.sql import aliased, array, computed_apart, identifier, text
 from loanscope.operators.features import add_features
 from loanscope.operators.quality import validate
 
 REASONS_GIVEN = 3
 
 
+def add_scores(applicants: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
+    """Add a column for each named formula over the features, such as a scorecard's probability."""
+    scored = add_features(applicants)
+    for name, formula in formulas.items():
+        scored = scored.selectExpr("*", f"{computed_apart(formula)} AS {identifier(name)}")
+    return scored.drop(*DERIVED_FEATURES)
+
+
 def decide(scored: DataFrame, threshold: float) -> DataFrame:
     """Replace ``y_prob`` by the ``VERDICT_COLUMNS``, whichever model it came from."""
     return scored.selectExpr("* EXCEPT (y_prob)", *aliased(verdict("y_prob", threshold)))
@@ -25,12 +33,13 @@ def decide(scored: DataFrame, threshold: float) -> DataFrame:
 def score_applicants(applicants: DataFrame, scorecard: Scorecard) -> DataFrame:
     """Add ``reasons`` and ``is_valid``, and for valid applicants the ``VERDICT_COLUMNS``."""
     checked = validate(applicants, APPLICANT_RULES)
-    probability = f"IF(is_valid, {scorecard.probability()}, NULL) AS y_prob"
-    scored = add_features(checked).selectExpr(*checked.columns, probability)
+    scored = add_scores(checked, {"y_prob": f"IF(is_valid, {scorecard.probability()}, NULL)"})
     return decide(scored, scorecard.threshold)
 
 
-def decide_or_set_aside(applicants: DataFrame, scorecard: Scorecard, keep: Sequence[str]) -> DataFrame:
+def decide_or_set_aside(
+    applicants: DataFrame, scorecard: Scorecard, keep: Sequence[str]
+) -> DataFrame:
     """Rows to store by ``is_valid``: a verdict, or else the ``reasons`` and the ``attributes``."""
     attributes = f"IF(is_valid, NULL, struct({', '.join(ATTRIBUTES)})) AS attributes"
     return score_applicants(applicants, scorecard).selectExpr(
@@ -39,7 +48,7 @@ def decide_or_set_aside(applicants: DataFrame, scorecard: Scorecard, keep: Seque
 
 
 def model_inputs(submissions: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """One row per submission and wanted feature, in ``slot`` order; unknown ones are filled with 0."""
+    """One row per submission and wanted feature, numbered in ``slot``; unknown ones are 0."""
     values = array(f"double({name if name in FEATURE_NAMES else 'NULL'})" for name in wanted)
     return (
         add_features(submissions)

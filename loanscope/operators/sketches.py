@@ -9,11 +9,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanscope.functions.sql import array, double, named
 from loanscope.operators.binning import add_bin
 from loanscope.operators.ordering import UP_TO_HERE
-from loanscope.operators.ranking import ranking_metrics, score_counts
+from loanscope.operators.ranking import (
+    ALL_PAIRS,
+    AUC,
+    best_model,
+    ranking_metrics,
+    roc_auc,
+    score_counts,
+)
+from loanscope.operators.sampling import CLASS_COUNTS
 from loanscope.runtime import broadcast_if_small
 
 # A sketched quantile is off by at most 1/_ACCURACY in rank.
@@ -26,6 +35,10 @@ _RANKING_BINS = 2000
 # Under 1% of either class then lies strictly between two points of a thinned curve.
 _DRAWING_BINS = 120
 
+# Equal ranges of the probability that bound the AUC, typically to within 0.001.
+_BOUNDING_BINS = 4096
+_ROUNDING_ERROR = 1e-9
+
 
 def _even_quantiles(label: int, bins: int) -> str:
     """Aggregate: the scores that cut one class into equal parts, its extremes included."""
@@ -63,6 +76,36 @@ def approximate_ranking(scores: DataFrame) -> DataFrame:
     return ranking_metrics(_coarse_curve(counts)).drop("mean_prob")
 
 
+def auc_bounds(scores: DataFrame) -> DataFrame:
+    """Per model with both classes, an ``auc_low`` and ``auc_high`` that enclose its exact AUC.
+
+    One scan counts the scores in equal ranges. Only pairs of unequal scores within a range are left
+    open, so the bounds are always right but grow wide where the scores crowd.
+    """
+    open_pairs = "IF(min(y_prob) = max(y_prob), 0D, double({defaults}) * {non_defaults})"
+    counts = scores.groupBy("model_name", *named(score=f"int(y_prob * {_BOUNDING_BINS})")).agg(
+        *named(**CLASS_COUNTS, open_pairs=open_pairs.format(**CLASS_COUNTS))
+    )
+    margin = f"try_divide(sum(open_pairs) / 2, {ALL_PAIRS}) + {double(_ROUNDING_ERROR)}"
+    return (
+        _coarse_curve(counts)
+        .groupBy("model_name")
+        .agg(*named(auc=AUC, margin=margin))
+        .where("auc IS NOT NULL")
+        .selectExpr("model_name", "auc - margin AS auc_low", "auc + margin AS auc_high")
+    )
+
+
+def model_with_best_auc(scores: DataFrame) -> str | None:
+    """The ``best_model`` by exact AUC. Scores are sorted only if ``auc_bounds`` cannot tell."""
+    leaders = auc_bounds(scores).orderBy(F.desc("auc_high")).take(2)
+    if not leaders:
+        return None
+    if len(leaders) == 1 or leaders[0].auc_low > leaders[1].auc_high:
+        return leaders[0].model_name
+    return best_model(roc_auc(score_counts(scores)))
+
+
 def thinned_roc_curve(scores: DataFrame) -> DataFrame:
     """At most 243 exact ROC points per model with both classes, within 0.01 of all the others."""
     of_classes = ", ".join(_even_quantiles(label, _DRAWING_BINS) for label in (0, 1))

@@ -7,12 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from loanscope.functions.attributes import LABELLED_LOAN
 from loanscope.operators.profile import table_summary
 from loanscope.reporting import log, log_table
+from loanscope.sources.csv_files import read_csv_table
 from loanscope.sources.deliveries import parse_deliveries
 from loanscope.sources.loan_store import load_or_store
-from loanscope.sources.tables import read_table
+from loanscope.sources.tables import read_table, table_path
 from loanscope.sources.workspace import Workspace
 
 
+def import_csv(
+    spark: SparkSession, data_dir: str, csv_path: str, table: str = "loans"
+) -> DataFrame:
+    """Make an input table out of plain CSV files, numbering their rows if they have no ids.
+
+    A table that already exists is never replaced.
+    """
+    read_csv_table(spark, csv_path, table).write.parquet(table_path(data_dir, table))
+    imported = read_table(spark, data_dir, table)
+    log.info("imported %d rows into %s", imported.count(), table_path(data_dir, table))
+    return imported
+
+
 def store_deliveries(workspace: Workspace, data_dir: str) -> DataFrame:
     """Parse the delivered lines into ``delivered_records``, and return the well-formed ones.
 
@@ -35,7 +49,7 @@ def loan_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def load_or_store_csv(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """One run against the CSV copy of the loans in ``out_dir``: write it if needed, and read it."""
+    """Read the CSV copy of the loans in ``out_dir``, after writing it if there is none."""
     loans = read_table(spark, data_dir, "loans").select(*LABELLED_LOAN)
     stored = load_or_store(Workspace(spark, out_dir).folder("raw_loans_csv"), loans, "csv")
     log_table(stored.description, table_summary(stored.rows))

@@ -30,7 +30,7 @@ def loan_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every numeric column of the raw loans, with exact quartiles."""
     loans = read_table(spark, data_dir, "loans")
     profile = materialize(exact_profile(loans, [*NUMERIC_ATTRIBUTES, "is_default"]))
-    log_table("first loans", preview(loans, PREVIEW_ROWS))
+    log_table("first loans", loans.limit(PREVIEW_ROWS))
     log_table("profile", profile, places=2)
     return profile
 

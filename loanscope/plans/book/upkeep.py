@@ -29,7 +29,9 @@ def loan_book_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     book = _table_of_loans(workspace, "loan_book", merging.opening_book(loans))
     records = store_deliveries(workspace, data_dir)
     book.upsert(merging.restate(book.matching(records), records))
-    action = "CASE WHEN line_id IS NULL THEN 'kept' WHEN was_booked THEN 'replaced' ELSE 'inserted' END"
+    action = """CASE WHEN line_id IS NULL THEN 'kept'
+                     WHEN was_booked THEN 'replaced'
+                     ELSE 'inserted' END"""
     return book.read().selectExpr(*TABLES["loans"], f"{action} AS action")
 
 
@@ -45,13 +47,16 @@ def merge_outcomes(workspace: Workspace, data_dir: str) -> tuple[DataFrame, Data
     return book.read(), reports
 
 
-def outcome_label_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def outcome_label_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Bring the book's labels up to date with each loan's last usable repayment report."""
     book, reports = merge_outcomes(Workspace(spark, out_dir), data_dir)
     action = """CASE WHEN outcome_id IS NULL THEN 'kept'
                      WHEN is_default = old_label THEN 'confirmed'
                      ELSE 'updated' END"""
-    return book.join(reports.select("application_id", "reports"), "application_id", "left").selectExpr(
+    counts = reports.select("application_id", "reports")
+    return book.join(counts, "application_id", "left").selectExpr(
         "application_id",
         "old_label",
         "is_default",
@@ -66,7 +71,8 @@ def feature_table_refresh(
 ) -> DataFrame:
     """Recompute the stored features of delivered loans only, and return the changes made."""
     workspace = Workspace(spark, out_dir)
-    features = _table_of_loans(workspace, "live_features", feature_table(valid_loans(spark, data_dir)))
+    first_features = feature_table(valid_loans(spark, data_dir))
+    features = _table_of_loans(workspace, "live_features", first_features)
     records = store_deliveries(workspace, data_dir)
     changes = workspace.write_table(
         "feature_changes",

@@ -49,7 +49,8 @@ def auc_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each model's mean score, AUC and average precision by month, to see it decay."""
     keys = ("model_name", "month_start")
-    scores = usable_scores(spark, data_dir).selectExpr("*", f"{utc_month('scored_at')} AS month_start")
+    month = f"{utc_month('scored_at')} AS month_start"
+    scores = usable_scores(spark, data_dir).selectExpr("*", month)
     return ranking_metrics(score_curve(score_counts(scores, keys), keys), keys)
 
 

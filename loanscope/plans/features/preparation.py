@@ -20,7 +20,9 @@ from loanscope.sources.workspace import Workspace
 MAX_DEFAULT_RATE_GAP = 0.05
 
 
-def stratified_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Split the valid loans into train and test, with class proportions exact to one row."""
     deal = split_loans(valid_loans(spark, data_dir), settings.sampling)
     return deal.with_split().selectExpr(
@@ -34,7 +36,9 @@ def split_balance(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return deal.with_split().groupBy("split").agg(*named(**SPLIT_BALANCE))
 
 
-def stratified_folds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stratified_folds(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Deal all valid loans into shuffled folds with equal class proportions."""
     deal = deal_loans(valid_loans(spark, data_dir), replace(settings.sampling, test_share=0))
     return deal.rows.selectExpr(*ID_AND_LABEL, "fold", f"{deal.total.of_own_class} AS class_rows")

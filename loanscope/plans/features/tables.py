@@ -7,21 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from loanscope.functions.features import BANDS, FLAGS, LOGS, RATIOS
 from loanscope.operators.encoding import encode_categories, learn_levels
 from loanscope.operators.features import enrich, feature_columns, feature_table
-from loanscope.operators.profile import preview
 from loanscope.operators.quality import FEATURE_RULES, rule_report
 from loanscope.reporting import log, log_table, require
 from loanscope.sources.tables import read_table, valid_loans
 from loanscope.sources.workspace import Workspace
 
 
-def feature_table_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def feature_table_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the table that models learn from: the label and 33 features of every valid loan."""
     loans = valid_loans(spark, data_dir)
     table = Workspace(spark, out_dir).write_table("features", feature_table(loans))
     features = feature_columns(table)
     log.info("%d features: %s", len(features), ", ".join(features))
     log.info("new columns: %s", ", ".join(name for name in features if name not in loans.columns))
-    log_table("first rows", preview(table, 3))
+    log_table("first rows", table.limit(3))
     broken = rule_report(table, FEATURE_RULES).where("NOT passed").select("column_name").collect()
     require(not broken, "flags are 0 or 1 and logs are not negative")
     return table
@@ -42,4 +43,5 @@ def category_levels(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def fitted_one_hot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encode every submission's categories with the levels learned from the loans."""
     submissions = read_table(spark, data_dir, "applications")
-    return encode_categories(submissions, category_levels(spark, data_dir, out_dir), "submission_id")
+    levels = category_levels(spark, data_dir, out_dir)
+    return encode_categories(submissions, levels, "submission_id")

@@ -18,7 +18,9 @@ def scorecard_backtest(
     return audits.backtest(valid_loans(spark, data_dir), scorecards, settings.policy)
 
 
-def scorecard_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scorecard_migration(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Show how applicants change band and decision from each older scorecard to the current one."""
     scorecards = known_scorecards(spark, data_dir, out_dir)
     return audits.migration(valid_applications(spark, data_dir), scorecards)

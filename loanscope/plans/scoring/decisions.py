@@ -25,7 +25,8 @@ def applicant_batch_scoring(
     """
     ids = ("submission_id", "application_id")
     scorecard = current_scorecard(spark, data_dir, out_dir)
-    decided = scoring.decide_or_set_aside(read_table(spark, data_dir, "applications"), scorecard, ids)
+    applications = read_table(spark, data_dir, "applications")
+    decided = scoring.decide_or_set_aside(applications, scorecard, ids)
     workspace = Workspace(spark, out_dir)
     stored = workspace.write_table("decisions", decided.distinct(), partition_by=["is_valid"])
     return stored.where("is_valid").select(*ids, *VERDICT_COLUMNS)
@@ -37,9 +38,13 @@ def request_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ``answers`` is partitioned by status; unscored requests keep their payload there.
     """
     requests = parse_requests(read_table(spark, data_dir, "scoring_requests"))
-    answers = scoring.score_applicants(requests, current_scorecard(spark, data_dir, out_dir)).selectExpr(
+    scorecard = current_scorecard(spark, data_dir, out_dir)
+    status = """CASE WHEN is_valid THEN 'scored'
+                     WHEN is_malformed THEN 'malformed'
+                     ELSE 'invalid' END"""
+    answers = scoring.score_applicants(requests, scorecard).selectExpr(
         "request_id",
-        "CASE WHEN is_valid THEN 'scored' WHEN is_malformed THEN 'malformed' ELSE 'invalid' END AS status",
+        f"{status} AS status",
         *VERDICT_COLUMNS,
         "IF(is_malformed, NULL, reasons) AS reasons",
         "IF(is_valid, NULL, payload) AS payload",

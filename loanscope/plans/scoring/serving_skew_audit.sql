@@ -1,11 +1,13 @@
 WITH faults AS (SELECT unnest(['no_indicators', 'no_scaling', 'both']) AS fault),
      terms AS (
-    SELECT *, CASE WHEN regexp_matches(feature, '^(home_ownership|loan_purpose|credit_band|age_group)_')
+    SELECT *, CASE WHEN feature ~ '(home_ownership|loan_purpose|credit_band|age_group)_.*'
                    THEN 0 ELSE value END AS lost
     FROM {current_terms}
 ), sums AS (
     SELECT p, decision, threshold_used, unnest(['no_indicators', 'no_scaling', 'both']) AS fault,
-           unnest([sum(weight * (lost - center) / divisor), sum(weight * value), sum(weight * lost)])
+           unnest([sum(weight * (lost - center) / divisor),
+                   sum(weight * value),
+                   sum(weight * lost)])
                AS total
     FROM {current_verdicts} LEFT JOIN terms USING (submission_id)
     GROUP BY submission_id, p, decision, threshold_used

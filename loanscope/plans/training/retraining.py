@@ -12,8 +12,8 @@ from loanscope.functions.scorecard import Scorecard
 from loanscope.models.fitting import TrainingRows, fit_scorecard
 from loanscope.models.over_time import auc_of_scorecards, deal_by_time, validate_by_year
 from loanscope.models.selection import training_rows
-from loanscope.operators.features import add_features
 from loanscope.operators.sampling import TEST
+from loanscope.operators.scoring import add_scores
 from loanscope.operators.thresholds import best_thresholds, sweep
 from loanscope.plans.book.upkeep import merge_outcomes
 from loanscope.reporting import log, log_table
@@ -39,7 +39,7 @@ def out_of_time_validation(
 def _successor(current: Scorecard, training: TrainingRows, settings: Settings) -> Scorecard:
     """A newly fitted scorecard with the next id, rejecting where its train rows earn most."""
     fitted = fit_scorecard(settings.logistic, training)
-    scores = add_features(training.loans).selectExpr("is_default", f"{fitted.probability()} AS y_prob")
+    scores = add_scores(training.loans, {"y_prob": fitted.probability()})
     threshold = best_thresholds(sweep(scores, settings.policy, keys=()), keys=()).first().t_intended
     return replace(fitted, scorecard_id=current.scorecard_id + 1, threshold=threshold)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanscope.models.explain import IMPORTANCE_SCHEMA, loss_by_stage, ranked_importances
 from loanscope.models.fitting import TrainingRows, fit_model, fit_scorecard
-from loanscope.models.selection import can_train, training_rows
+from loanscope.models.selection import can_train, laid_out_for, training_rows
 from loanscope.operators.features import ID_AND_LABEL
 from loanscope.operators.sampling import TEST, class_sizes, split_loans
 from loanscope.runtime import empty_frame, small_frame
@@ -27,7 +27,9 @@ def _fit_and_score(
     deal = split_loans(valid_loans(spark, data_dir), settings.sampling)
     if not can_train(deal.total, settings):
         return empty_frame(spark, _SCORES_SCHEMA)
-    return fit_model(spec, training_rows(deal)).score(deal.with_split(), [*ID_AND_LABEL, "split"])
+    stored = laid_out_for([spec], deal)
+    model = fit_model(spec, training_rows(stored))
+    return model.score(stored.with_split(), [*ID_AND_LABEL, "split"])
 
 
 def logistic_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,7 +75,7 @@ def forest_importances(
 def boosting_stage_curve(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give the train and test loss after each boosting stage, to see where more trees stop helping."""
+    """Give the train and test loss after each boosting stage, to see where trees stop helping."""
     deal = split_loans(valid_loans(spark, data_dir), settings.sampling)
     if not can_train(deal.total, settings):
         return empty_frame(spark, _STAGES_SCHEMA)

@@ -43,7 +43,7 @@ class Logistic:
     name: ClassVar[str] = "Logistic Regression"
     c: float = 0.5
     max_iterations: int = 1000
-    tolerance: float = 1e-9
+    tolerance: float = 1e-7
 
 
 @dataclass(frozen=True)

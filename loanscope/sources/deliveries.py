@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from loanscope.functions.attributes import DOUBLE_ATTRIBUTES, LABELLED_LOAN
-from loanscope.functions.sql import aliased, all_of, is_finite, text
+from loanscope.functions.sql import aliased, all_of, computed_apart, is_finite, text
 
 # Possessive quantifiers keep matching linear in time and flat on the stack for text of any length.
 _INTEGER = r"[+-]?[0-9]++"
@@ -66,7 +66,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         ]
     )
     return (
-        lines.selectExpr("*", f"{_FIELDS} AS fields")
+        lines.selectExpr("*", f"{computed_apart(_FIELDS)} AS fields")
         .selectExpr("*", *aliased(contents))
         .selectExpr("*", *aliased(values))
         .selectExpr("*", f"NOT ({well_formed}) AS is_malformed")

@@ -18,25 +18,33 @@ _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
 
+def _since_last_snapshot(versions: Sequence[Version]) -> Sequence[Version]:
+    snapshots = [index for index, version in enumerate(versions) if version.note == _SNAPSHOT]
+    return versions[snapshots[-1] :] if snapshots else []
+
+
 class KeyedTable:
-    """A table with one row per non-null key: its last snapshot plus the changes made since."""
+    """A table with one row per non-null key: its last snapshot plus the changes made since.
+
+    Its folder is listed once, so an instance sees what was there and what it has changed itself.
+    """
 
     def __init__(self, folder: VersionedFolder, keys: Sequence[str], schema: StructType) -> None:
         self._folder = folder
         self._keys = list(keys)
         self._schema = schema
+        self._live = _since_last_snapshot(folder.versions())
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Start the table with ``rows`` unless an earlier run has started it."""
-        if not self._folder.exists():
+        if not self._live:
             self.upsert(rows)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        versions = self._live_versions()
-        if not versions:
+        if not self._live:
             return self._folder.spark.read.schema(self._schema).parquet()
-        snapshot, *change_sets = versions
+        snapshot, *change_sets = self._live
         return self._apply(snapshot, [self._read_changes(version) for version in change_sets])
 
     def matching(self, other: DataFrame) -> DataFrame:
@@ -50,7 +58,7 @@ class KeyedTable:
 
         A stream passes its ``batch_id``; a batch that has been applied before changes nothing.
         """
-        versions = self._live_versions()
+        versions = self._live
         if batch_id is not None and versions and versions[-1].number >= batch_id:
             return
         draft = self._folder.draft(batch_id)
@@ -63,7 +71,7 @@ class KeyedTable:
         else:
             kind, content = _CHANGES, changes
         content.write.parquet(draft.path)
-        self._folder.commit(draft, kind)
+        self._live = _since_last_snapshot([*versions, self._folder.commit(draft, kind)])
 
     def accumulate(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
@@ -71,11 +79,6 @@ class KeyedTable:
         """Fold a micro-batch in: ``combine`` makes one row of a key's new rows and its old one."""
         self.upsert(combine(rows.unionByName(self.matching(rows))), batch_id=batch_id)
 
-    def _live_versions(self) -> list[Version]:
-        versions = self._folder.versions()
-        snapshots = [index for index, version in enumerate(versions) if version.note == _SNAPSHOT]
-        return versions[snapshots[-1] :] if snapshots else []
-
     def _read_changes(self, version: Version) -> DataFrame:
         schema = StructType([*self._schema.fields, StructField("_deleted", BooleanType())])
         return self._folder.spark.read.schema(schema).parquet(version.path)

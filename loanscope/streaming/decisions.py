@@ -61,7 +61,7 @@ def _standing_decisions(decisions: DataFrame) -> DataFrame:
 def stream_decision_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
-    """Keep one decision per application, that on its last valid submission, as amendments arrive."""
+    """Keep the decision on each application's last valid submission as amendments arrive."""
     workspace = stream_workspace(spark, out_dir, "current_decisions")
     decided = _valid_decisions(spark, data_dir, out_dir).selectExpr("*", "1L AS versions")
     log = submission_log(workspace, decided)

@@ -27,7 +27,10 @@ class Span(NamedTuple):
 
 
 class BatchLog:
-    """A table that grows by one version per micro-batch."""
+    """A table that grows by one version per micro-batch.
+
+    Its folder is listed once, so an instance sees what was there and what it has added itself.
+    """
 
     def __init__(
         self, folder: VersionedFolder, schema: StructType, partition_by: Sequence[str] = ()
@@ -35,29 +38,26 @@ class BatchLog:
         self._folder = folder
         self._schema = schema
         self._partition_by = partition_by
+        self._versions = {version.number: version for version in folder.versions()}
 
     def read(self) -> DataFrame:
         """Everything logged so far."""
-        return self._read(self._folder.versions())
+        return self._read(self._versions.values())
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Log a micro-batch unless that has been done before, and return its rows as logged."""
-        version = self._version(batch_id)
-        if version is None:
+        if batch_id not in self._versions:
             draft = self._folder.draft(batch_id)
-            self._rows_to_log(rows).write.partitionBy(*self._partition_by).parquet(draft.path)
-            version = self._folder.commit(draft, self._note(draft))
-        return self._read([version])
+            self._write(rows, draft)
+            self._versions[batch_id] = self._folder.commit(draft, self._note(draft))
+        return self._read([self._versions[batch_id]])
 
-    def _rows_to_log(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def _write(self, rows: DataFrame, draft: Version) -> None:
+        rows.write.partitionBy(*self._partition_by).parquet(draft.path)
 
     def _note(self, draft: Version) -> str:
         return ""
 
-    def _version(self, batch_id: int) -> Version | None:
-        return next((v for v in self._folder.versions() if v.number == batch_id), None)
-
     def _read(self, versions: Iterable[Version]) -> DataFrame:
         # The option lets partition folders lie under several roots, here one per version.
         reader = self._folder.spark.read.option("ignoreInvalidPartitionPaths", True)
@@ -86,23 +86,32 @@ class EventLog(BatchLog):
 
     def span_of_batch(self, batch_id: int) -> Span:
         """The times of the events that a logged batch added."""
-        return self._noted_span(self._version(batch_id))
+        return self._noted_span(self._versions[batch_id])
 
     def during(self, span: Span, before_batch: int | None = None) -> DataFrame:
         """The events within ``span``, if wanted only those that earlier batches logged."""
         versions = [
             version
-            for version in self._folder.versions()
+            for version in self._versions.values()
             if (before_batch is None or version.number < before_batch)
             and span.overlaps(self._noted_span(version))
         ]
         limits = f"timestamp_micros({span.start}L) AND timestamp_micros({span.end}L)"
         return self._read(versions).where(f"{self._time} BETWEEN {limits}")
 
-    def _rows_to_log(self, rows: DataFrame) -> DataFrame:
-        if not self._folder.exists():
-            return rows.distinct()
-        return rows.distinct().join(self.during(self._measure(rows)), self._key, "left_anti")
+    def _write(self, rows: DataFrame, draft: Version) -> None:
+        if not self._versions:
+            super()._write(rows.distinct(), draft)
+            return
+        events = rows.distinct().persist()
+        try:
+            # Measuring fills the cache, so Spark knows the batch's size. It broadcasts the keys of
+            # a small batch, and the much longer history is then only scanned, not shuffled.
+            history = self.during(self._measure(events)).select(self._key)
+            seen = history.join(events, self._key, "left_semi")
+            super()._write(events.join(seen, self._key, "left_anti"), draft)
+        finally:
+            events.unpersist()
 
     def _note(self, draft: Version) -> str:
         return "{}_{}".format(*self._measure(self._read([draft])))

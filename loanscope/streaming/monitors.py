@@ -75,8 +75,9 @@ def stream_threshold_monitor(
     workspace = stream_workspace(spark, out_dir, "threshold_monitor")
     scores = stream_table(spark, data_dir, "holdout_scores").where(IS_USABLE_SCORE)
     weekly = scores.withColumn("week_start", F.window("scored_at", "7 days").start)
-    counts = score_counts(weekly, ["model_name", "week_start"], snapped_score(settings.policy))
-    weeks = KeyedTable(workspace.folder("weeks"), ["model_name", "week_start", "score"], counts.schema)
+    by_week = ("model_name", "week_start")
+    counts = score_counts(weekly, by_week, snapped_score(settings.policy))
+    weeks = KeyedTable(workspace.folder("weeks"), [*by_week, "score"], counts.schema)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         # The state only advances if the batch is computed, even one that the table already has.

@@ -21,8 +21,9 @@ def run_stream(
     poll_seconds: int | None,
     output_mode: str = "append",
 ) -> None:
-    """Hand each micro-batch and its id to ``handle_batch``; after a stop the last may come again."""
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+    """Hand each micro-batch and its id to ``handle_batch``; after a stop one may come again."""
+    polling = {"processingTime": f"{poll_seconds} seconds"}
+    trigger = polling if poll_seconds else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(handle_batch)
         .outputMode(output_mode)

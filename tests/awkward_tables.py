@@ -1,4 +1,4 @@
-"""Small tables full of nulls, ties, limits and hot keys. The broken values are made up on purpose."""
+"""Small tables full of nulls, ties, limits and hot keys. The broken values are made up."""
 
 from __future__ import annotations
 
@@ -69,7 +69,9 @@ def _attributes(rng: random.Random) -> Record:
 
 def _varied_attributes(rng: random.Random) -> list[Record]:
     one_edge = [{name: value} for name, values in EDGE_VALUES.items() for value in values]
-    all_edges = [{name: rng.choice(values) for name, values in EDGE_VALUES.items()} for _ in range(20)]
+    all_edges = [
+        {name: rng.choice(values) for name, values in EDGE_VALUES.items()} for _ in range(20)
+    ]
     return [{**_attributes(rng), **edges} for edges in [*one_edge, *all_edges, *[{}] * 100]]
 
 
@@ -89,7 +91,8 @@ def _applications(rng: random.Random) -> list[Record]:
     for number, attributes in enumerate(_varied_attributes(rng)):
         sent = rng.choice(MOMENTS)
         times = {"submitted_at": sent, "received_at": sent + rng.choice(delays)}
-        records.append(submission(number, application_id=_application_id(rng), **times, **attributes))
+        application_id = _application_id(rng)
+        records.append(submission(number, application_id=application_id, **times, **attributes))
     return _with_repeats(rng, records)
 
 
@@ -136,8 +139,9 @@ def _csv_lines(rng: random.Random) -> list[Record]:
     texts = [csv_text(_application_id(rng), **change) for change in changes]
     texts += ["", " ", "1,2,3", csv_text(""), csv_text("application_id"), "," * 13]
     texts.append(",".join(f'"{field}"' for field in csv_text(11).split(",")))
+    files = ["a.csv", "A.csv"]
     lines = [
-        csv_line(n, text, file_name=rng.choice(["a.csv", "A.csv"]), delivered_at=rng.choice(MOMENTS))
+        csv_line(n, text, file_name=rng.choice(files), delivered_at=rng.choice(MOMENTS))
         for n, text in enumerate(texts)
     ]
     return [*lines, csv_line(-1, csv_text(12), file_name="header only.csv", line_no=1)]
@@ -162,9 +166,10 @@ def _scorecard_terms(rng: random.Random) -> list[Record]:
 
 def awkward_tables() -> dict[str, list[Record]]:
     rng = random.Random(5)
+    dates = [*MOMENTS, None]
     return {
         "loans": [
-            loan(n, **attributes, is_default=rng.choice(_LABELS), applied_at=rng.choice([*MOMENTS, None]))
+            loan(n, **attributes, is_default=rng.choice(_LABELS), applied_at=rng.choice(dates))
             for n, attributes in enumerate(_varied_attributes(rng), start=-3)
         ],
         "applications": _applications(rng),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -21,7 +22,9 @@ def expected_table(name: str, data_dir: str) -> pa.Table:
     """The result of the SQL statement of that name."""
     with duckdb.connect() as database:
         for table in TABLES:
-            database.sql(f"CREATE TABLE {table} AS FROM read_parquet('{table_path(data_dir, table)}')")
+            path = table_path(data_dir, table)
+            if Path(path).exists():
+                database.sql(f"CREATE TABLE {table} AS FROM read_parquet('{path}')")
         return database.sql(expected_sql(name)).to_arrow_table()
 
 
@@ -59,10 +62,13 @@ def assert_same_rows(actual: Iterable[Sequence[Any]], expected: Iterable[Sequenc
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    assert actual.column_names == expected.column_names
+    assert_same_rows(rows_of(actual), rows_of(expected))
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    expected = expected_table(name, data_dir)
-    assert result.columns == expected.column_names
-    assert_same_rows(rows_of(result.toArrow()), rows_of(expected))
+    assert_same_table(result.toArrow(), expected_table(name, data_dir))
 
 
 def pairwise_auc(scores: Iterable[float], labels: Iterable[int]) -> float:

@@ -8,9 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from loanscope.operators import ordering
 from tests.awkward_tables import awkward_tables, one_class_tables
 from tests.builders import write_tables
+from tests.scaling_down import in_tiny_slices
 
 
 @pytest.fixture(scope="session")
@@ -61,9 +61,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def tiny_slices(spark, monkeypatch):
+def tiny_slices(spark):
     """Spread even a few rows over many partitions and slices, as a large table would be."""
-    monkeypatch.setattr(ordering, "SLICE_ROWS", 4)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with in_tiny_slices(spark):
+        yield

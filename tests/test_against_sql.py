@@ -1,26 +1,37 @@
 """Every job whose result SQL can state returns exactly that, on usual and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from loanscope import jobs
 from loanscope.expected_sql import has_expected_sql
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same_table, expected_table
+from tests.scaling_down import in_tiny_slices
 
-pytestmark = pytest.mark.parametrize("job", [name for name in jobs.__all__ if has_expected_sql(name)])
+JOBS = [name for name in jobs.__all__ if has_expected_sql(name)]
 
 
-def test_usual_tables(spark, medium_dir, job):
-    assert_matches_sql(getattr(jobs, job)(spark, medium_dir), job, medium_dir)
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "one_class_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
-@pytest.mark.usefixtures("tiny_slices")
-def test_awkward_tables(spark, awkward_dir, job):
-    assert_matches_sql(getattr(jobs, job)(spark, awkward_dir), job, awkward_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, awkward_dir):
+    """The outcome of each selected job. Jobs this small mostly wait, so they run side by side."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(item.callspec.params["job"] for item in tests)
 
+    def run(job):
+        return getattr(jobs, job)(spark, data_dir).toArrow()
 
-def test_one_class(spark, one_class_dir, job):
-    assert_matches_sql(getattr(jobs, job)(spark, one_class_dir), job, one_class_dir)
+    slicing = in_tiny_slices(spark) if data_dir == awkward_dir else nullcontext()
+    with slicing, ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(run, job) for job in selected}
 
 
-def test_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(getattr(jobs, job)(spark, empty_dir), job, empty_dir)
+@pytest.mark.parametrize("job", JOBS)
+def test_job_matches_its_sql(results, data_dir, job):
+    assert_same_table(results[job].result(), expected_table(job, data_dir))

@@ -6,8 +6,10 @@ import pytest
 
 from loanscope import jobs, runtime
 from loanscope.functions.attributes import NUMERIC_ATTRIBUTES
+from loanscope.operators import sketches
 from loanscope.operators.profile import SKETCHED_QUANTILES
-from tests.builders import read_records, score, write_tables
+from loanscope.sources.tables import usable_scores
+from tests.builders import frame, read_records, score, write_tables
 from tests.comparing import assert_matches_sql, expected_frame, to_pandas
 
 
@@ -51,6 +53,33 @@ def test_approximate_ranking(spark, data_dir):
     np.testing.assert_allclose(estimated.average_precision, exact.average_precision, atol=0.004)
 
 
+def test_bounds_enclose_the_exact_auc(spark, data_dir):
+    bounds = to_pandas(sketches.auc_bounds(usable_scores(spark, data_dir)))
+    exact = expected_frame("model_ranking", data_dir).dropna(subset="auc")
+    assert sorted(bounds.model_name) == sorted(exact.model_name)
+    both = exact.merge(bounds)
+    assert both.auc.between(both.auc_low, both.auc_high).all()
+
+
+def test_a_clear_winner_is_found_without_sorting(spark, medium_dir, monkeypatch):
+    monkeypatch.delattr(sketches, "roc_auc")
+    exact = expected_frame("model_ranking", medium_dir)
+    winner = sketches.model_with_best_auc(usable_scores(spark, medium_dir))
+    assert [winner] == list(exact[exact.is_best].model_name)
+
+
+@pytest.mark.parametrize(("step", "winner"), [(1e-12, "crowded"), (-1e-12, "spread")])
+def test_crowded_scores_win_or_lose_by_their_exact_auc(spark, step, winner):
+    labels = [0, 0, 1, 1]
+    by_model = {"crowded": [0.3 + step * n for n in range(4)], "spread": [0.1, 0.6, 0.4, 0.9]}
+    scores = [
+        score(number, y_prob, labels[number], model_name=name)
+        for name, values in by_model.items()
+        for number, y_prob in enumerate(values)
+    ]
+    assert sketches.model_with_best_auc(frame(spark, "holdout_scores", scores)) == winner
+
+
 def test_thinned_curve_is_exact_and_near_every_point(spark, data_dir):
     thinned = to_pandas(jobs.thinned_roc_points(spark, data_dir))
     full = expected_frame("roc_points", data_dir).dropna(subset=["tpr", "fpr"])

@@ -22,7 +22,8 @@ def dated_features(data_dir):
 
 
 def exact_auc(train, test):
-    return pytest.approx(pairwise_auc(ExactLogistic(train).log_odds(test), test.is_default), abs=1e-3)
+    log_odds = ExactLogistic(train).log_odds(test)
+    return pytest.approx(pairwise_auc(log_odds, test.is_default), abs=1e-3)
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
@@ -61,7 +62,10 @@ def test_retraining_is_judged_on_the_newest_relabelled_loans(spark, request, tab
     data_dir = request.getfixturevalue(tables)
     labels = expected_table("outcome_label_merge", data_dir).to_pylist()
     label_of = {row["application_id"]: row["is_default"] for row in labels}
-    book = [row | {"is_default": label_of[row["application_id"]]} for row in read_records(data_dir, "loans")]
+    book = [
+        row | {"is_default": label_of[row["application_id"]]}
+        for row in read_records(data_dir, "loans")
+    ]
     loans = dated_features(write_tables(tmp_path, loans=book))
     loans = loans.sort_values(["applied_at", "application_id"], na_position="first")
     train, test = loans[: len(loans) * 4 // 5], loans[len(loans) * 4 // 5 :]
@@ -81,7 +85,10 @@ def test_a_better_scorecard_goes_into_service_whole_and_once(spark, tmp_path):
     scores = random.Random(8).choices(range(400, 800), k=200)
     data_dir = write_tables(
         tmp_path / "data",
-        loans=[loan(n, credit_score=s, applied_at=NOON + timedelta(n)) for n, s in enumerate(scores)],
+        loans=[
+            loan(n, credit_score=score, applied_at=NOON + timedelta(n))
+            for n, score in enumerate(scores)
+        ],
         loan_outcomes=[report(n, n) for n, score in enumerate(scores) if score < 500],
         applications=[submission(1, credit_score=410)],
         scorecard_terms=[CREDIT_TERM | {"weight": 1.0}],

@@ -42,7 +42,7 @@ PAYLOADS = {
         ending_with('"loan_term": 0'),
     ],
     "malformed": [
-        *(None, "", " ", "null", "1", '"{}"', "[]", f"[{SOUND}]", SOUND[:-1], "﻿" + SOUND),
+        *(None, "", " ", "null", "1", '"{}"', "[]", f"[{SOUND}]", SOUND[:-1], "\ufeff" + SOUND),
         *(SOUND + rest for rest in ("x", "]", SOUND, "," + SOUND, "\x00", "\xa0")),
         *(ending_with(f'"x": {x}') for x in ("NaN", "-Infinity", "01", "+1", "[1,]", "1 /**/")),
         *(ending_with(f'"x": "{x}"') for x in ("tab\there", "\\q")),
@@ -75,7 +75,8 @@ def test_a_request_gets_the_verdict_of_the_same_submission(spark, awkward_dir, t
         for row in read_records(awkward_dir, "applications")
     )
     models = {name: read_records(awkward_dir, name) for name in ("scorecards", "scorecard_terms")}
-    answers = jobs.request_scoring(spark, write_tables(tmp_path, scoring_requests=requests, **models))
+    data_dir = write_tables(tmp_path, scoring_requests=requests, **models)
+    answers = jobs.request_scoring(spark, data_dir)
     expected = expected_table("applicant_batch_scoring", awkward_dir).drop_columns("application_id")
     assert_same_rows(answers.where("status = 'scored'").drop("status").collect(), rows_of(expected))
 

@@ -16,7 +16,8 @@ from tests.builders import write_tables
 def test_a_job_runs_with_settings_from_a_file(spark, small_dir, tmp_path, capsys):
     settings = tmp_path / "settings.json"
     settings.write_text(json.dumps({"policy": {"cutoff_start": 0.5, "cutoff_step": 0.25}}))
-    cli.main(["threshold_sweep", f"--data={small_dir}", f"--out={tmp_path}", f"--settings={settings}"])
+    folders = [f"--data={small_dir}", f"--out={tmp_path}"]
+    cli.main(["threshold_sweep", *folders, f"--settings={settings}"])
     stored = Workspace(spark, tmp_path).read_table("results/threshold_sweep")
     assert {row.threshold for row in stored.collect()} == {0.5, 0.75}
     assert "simulated_profit" in capsys.readouterr().out
@@ -35,7 +36,12 @@ def test_help_lists_every_job():
 
 @pytest.mark.parametrize(
     "overrides",
-    [{"forrest": {}}, {"forest": {"leaves": 3}}, {"sampling": {"test_share": 1}}, {"select_by": "x"}],
+    [
+        {"forrest": {}},
+        {"forest": {"leaves": 3}},
+        {"sampling": {"test_share": 1}},
+        {"select_by": "x"},
+    ],
 )
 def test_wrong_settings_are_refused(overrides):
     with pytest.raises((TypeError, ValueError)):
@@ -49,7 +55,8 @@ def test_scoring_without_a_scorecard_fails_clearly(spark, tmp_path):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    conf = {"spark.checkpoint.dir": "hdfs:///shared"}
+    configured = SimpleNamespace(sparkContext=context, conf=conf)
     assert shared_dir(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         shared_dir(SimpleNamespace(sparkContext=context, conf={}))

@@ -93,5 +93,6 @@ def test_both_sets_are_scaled_by_the_train_rows(spark, request, tables, tmp_path
 
 
 def test_training_set_of_one_loan_or_none(spark, one_class_dir, empty_dir):
-    assert [row.split for row in jobs.training_set_prepare(spark, one_class_dir).collect()] == ["test"]
+    prepared = jobs.training_set_prepare(spark, one_class_dir)
+    assert [row.split for row in prepared.collect()] == ["test"]
     assert jobs.training_set_prepare(spark, empty_dir).isEmpty()

@@ -36,7 +36,8 @@ def test_shuffled_arrivals_with_stops(spark, awkward_dir, tmp_path, monkeypatch,
     for feed in FEEDS:
         random.Random(7).shuffle(records[feed])
     first_arrivals = {feed: records[feed][0::3] for feed in FEEDS}
-    data_dir, out_dir = write_tables(tmp_path / "data", **records | first_arrivals), tmp_path / "out"
+    data_dir = write_tables(tmp_path / "data", **records | first_arrivals)
+    out_dir = tmp_path / "out"
     run = getattr(jobs, job)
 
     assert_matches_sql(run(spark, data_dir, out_dir), job, data_dir)

@@ -43,7 +43,8 @@ WEAK_MODEL_REPORT = [
 
 def scores_of(spark, counts):
     outcomes = [(p, label) for p, (bad, good) in counts.items() for label in [1] * bad + [0] * good]
-    return frame(spark, "holdout_scores", [score(n, *outcome) for n, outcome in enumerate(outcomes)])
+    scores = [score(n, *outcome) for n, outcome in enumerate(outcomes)]
+    return frame(spark, "holdout_scores", scores)
 
 
 def test_report_and_best_thresholds_of_a_weak_model(spark):
@@ -66,7 +67,8 @@ def test_a_score_on_a_threshold_passes_the_sweep_but_not_the_decision(spark):
 def test_another_policy_changes_grid_and_profit(spark):
     policy = Policy(cutoff_start=0.25, cutoff_stop=0.75, cutoff_step=0.25, gain=10, loss=100)
     swept = thresholds.sweep(scores_of(spark, {0.1: (1, 3), 0.4: (0, 2), 0.9: (5, 1)}), policy)
-    assert sorted(swept.select("threshold", "intended_profit").collect()) == [(0.25, -70), (0.5, -50)]
+    profits = swept.select("threshold", "intended_profit")
+    assert sorted(profits.collect()) == [(0.25, -70), (0.5, -50)]
 
 
 def test_report_at_a_threshold_of_choice(spark):

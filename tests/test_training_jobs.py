@@ -80,7 +80,9 @@ def test_the_run_reports_on_its_own_test_scores(full_run, tables_of_run):
     assert_is_dashboard(workspace.read_table("dashboard"), tables_of_run)
 
 
-def test_the_saved_champion_decides_alike_in_a_batch_and_a_stream(spark, full_run, medium_dir, tmp_path):
+def test_the_saved_champion_decides_alike_in_a_batch_and_a_stream(
+    spark, full_run, medium_dir, tmp_path
+):
     workspace, decisions = full_run
     submissions = expected_frame("valid_submissions", medium_dir).submission_id
     assert sorted(row.submission_id for row in decisions.collect()) == sorted(submissions)
@@ -91,7 +93,8 @@ def test_the_saved_champion_decides_alike_in_a_batch_and_a_stream(spark, full_ru
     decided = load_champion(workspace).decide(arriving, ["submission_id", "application_id"])
     writer = decided.writeStream.trigger(availableNow=True)
     writer.start(f"{tmp_path}/log", checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/log").distinct().collect(), decisions.collect())
+    logged = spark.read.parquet(f"{tmp_path}/log")
+    assert_same_rows(logged.distinct().collect(), decisions.collect())
 
 
 def test_a_restart_reuses_the_stored_loans(spark, one_class_dir, empty_dir, tmp_path):
@@ -109,7 +112,8 @@ def test_no_fit_is_judged_on_labels_it_saw(spark, tmp_path):
         for n in range(600)
     ]
     settings = replace(TWO_FOLDS, select_by="cv_mean")
-    metrics = to_pandas(jobs.model_comparison(spark, write_tables(tmp_path, loans=noise), None, settings))
+    data_dir = write_tables(tmp_path, loans=noise)
+    metrics = to_pandas(jobs.model_comparison(spark, data_dir, None, settings))
     assert metrics[["cv_mean", "test_auc"]].to_numpy().max() < 0.65
     assert list(metrics.is_best) == list(metrics.cv_mean == metrics.cv_mean.max())
 
@@ -153,7 +157,8 @@ def test_reloaded_models_score_as_before_until_they_are_replaced(spark, awkward_
     np.testing.assert_allclose(result.prob_before, result.prob_after, rtol=0, atol=1e-12)
 
     loans, workspace = valid_loans(spark, awkward_dir), Workspace(spark, tmp_path)
-    save_model(workspace, fit_model(Forest(trees=1, depth=1), TrainingRows(loans, class_sizes(loans))))
+    stump = fit_model(Forest(trees=1, depth=1), TrainingRows(loans, class_sizes(loans)))
+    save_model(workspace, stump)
     scores = load_model(workspace, Forest.name).score(valid_applications(spark, awkward_dir), [])
     assert scores.distinct().count() <= 2
 
@@ -170,9 +175,10 @@ def test_each_dashboard_panel_has_its_folder(spark, awkward_dir, tmp_path):
 
 def test_tree_reasons_name_the_feature_that_causes_defaults(spark, tmp_path):
     rng = random.Random(10)
+    incomes = [rng.randint(1, 10**5) for _ in range(400)]
     loans = [
-        loan(n, delinq_2yrs=1 + n % 4, annual_income=rng.randint(1, 10**5), is_default=int(n % 4 == 3))
-        for n in range(400)
+        loan(n, delinq_2yrs=1 + n % 4, annual_income=income, is_default=int(n % 4 == 3))
+        for n, income in enumerate(incomes)
     ]
     applications = [submission(1, delinq_2yrs=1), *[submission(2, delinq_2yrs=4)] * 2]
     data_dir = write_tables(tmp_path, loans=loans, applications=applications)

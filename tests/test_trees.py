@@ -21,7 +21,8 @@ def train_rows_of_a_sound_model(spark, scores, data_dir):
     test = scored[scored.split == "test"]
     assert len(scored) == len(split) and scored.y_prob.between(0, 1).all()
     assert scored.groupby(list(ATTRIBUTES)).y_prob.nunique().max() == 1
-    assert pairwise_auc(test.y_prob, test.is_default) > pairwise_auc(-test.credit_score, test.is_default)
+    to_beat = pairwise_auc(-test.credit_score, test.is_default)
+    assert pairwise_auc(test.y_prob, test.is_default) > to_beat
     return scored[scored.split == "train"]
 
 
@@ -30,7 +31,8 @@ def test_learners_get_the_default_settings(spark):
     assert (linear.getRegParam(), linear.getMaxIter()) == (0.0005, 1000)
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getSeed()) == (200, 8, 42)
     assert (boosted.getMaxIter(), boosted.getStepSize(), boosted.getMaxDepth()) == (200, 0.05, 4)
-    assert [learner.isSet("weightCol") for learner in (linear, forest, boosted)] == [True, True, False]
+    weighted = [learner.isSet("weightCol") for learner in (linear, forest, boosted)]
+    assert weighted == [True, True, False]
 
 
 def test_the_forest_beats_the_credit_score_and_is_balanced(spark, medium_dir):
@@ -54,10 +56,10 @@ def test_the_strongest_feature_is_among_the_important_ones(spark, medium_dir):
 def test_a_forest_does_not_depend_on_row_order(spark, small_dir):
     loans = valid_loans(spark, small_dir)
     first, second = (
-        fit_model(Forest(trees=5), TrainingRows(rows, class_sizes(loans))).score(loans, []).collect()
+        fit_model(Forest(trees=5), TrainingRows(rows, class_sizes(loans)))
         for rows in (loans, loans.repartition(5, "age"))
     )
-    assert first == second
+    assert first.score(loans, []).collect() == second.score(loans, []).collect()
 
 
 @pytest.mark.parametrize("spec", [Forest(trees=12), Boosting(stages=8)], ids=lambda spec: spec.name)
