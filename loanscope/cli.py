@@ -56,22 +56,23 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
+        parameters = inspect.signature(job).parameters
         command.add_argument("--data", dest="data_dir", required=True, help="the input tables")
-        command.add_argument("--out", dest="out_dir", required=True, help="where results are kept")
+        command.add_argument(
+            "--out", dest="out_dir", required="out_dir" in parameters, help="where results are kept"
+        )
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         command.add_argument(
-            "--no-copy",
-            action="store_true",
-            help="keep only what the job writes itself, and no results/JOB",
+            "--no-copy", action="store_true", help="keep only what the job writes, no results/JOB"
         )
-        for option in inspect.signature(job).parameters:
+        for option in parameters:
             if option in _JOB_OPTIONS:
                 command.add_argument(f"--{option.replace('_', '-')}", **_JOB_OPTIONS[option])
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, keep what it returns as ``results/JOB``, and print the first rows of that."""
+    """Run one job and print its first rows. With ``--out``, all are kept as ``results/JOB``."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loanscope").setLevel(logging.INFO)
@@ -81,6 +82,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     accepted = inspect.signature(job).parameters
     given = {name: value for name, value in vars(options).items() if name in accepted}
     result = job(spark, **given)
-    if not options.no_copy:
+    if options.out_dir and not options.no_copy:
         result = Workspace(spark, options.out_dir).write_table(f"results/{options.job}", result)
     result.show(options.show, truncate=40)

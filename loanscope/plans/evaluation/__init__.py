@@ -1 +1 @@
-"""Jobs that judge models by their scores for loans whose outcome is known."""
+"""Jobs that evaluate models by their scores for loans whose outcome is known."""
