@@ -16,7 +16,12 @@ RISK_BANDS = {
 }
 
 DECISIONS = ("APPROVE", "REJECT")
-VERDICT_COLUMNS = ("default_probability", "risk_band", "decision", "threshold_used")
+VERDICT_COLUMNS = {
+    "default_probability": "double",
+    "risk_band": "string",
+    "decision": "string",
+    "threshold_used": "double",
+}
 
 
 def risk_band(probability: str) -> str:

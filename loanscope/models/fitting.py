@@ -27,7 +27,7 @@ from loanscope.settings import Boosting, Forest, Logistic, ModelSpec
 
 # A fit passes over its rows up to hundreds of times, so its tasks are sized by rows. Below the
 # least size, starting a task costs more than its work; above the greatest, it is hard to cache.
-_LEAST_ROWS_PER_TASK = {Logistic: 50_000, Forest: 2_000, Boosting: 20_000}
+_LEAST_ROWS_PER_TASK = {Logistic: 50_000, Forest: 2_000, Boosting: 10_000}
 GREATEST_ROWS_PER_TASK = 500_000
 
 # Memory per task for the split statistics of the tree nodes that are grown in one pass.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanscope.functions.decisions import DECISIONS, decision
 from loanscope.functions.sql import inline, named, text
+from loanscope.operators.lookups import add_model_figures
 from loanscope.operators.ranking import roc_auc, score_counts
 from loanscope.operators.thresholds import (
     at_best,
@@ -17,7 +18,6 @@ from loanscope.operators.thresholds import (
     sweep,
     sweep_counts,
 )
-from loanscope.runtime import broadcast_if_small
 from loanscope.settings import Policy
 
 
@@ -31,7 +31,7 @@ def disagreement(scores: DataFrame, policy: Policy) -> DataFrame:
     thresholds = best_thresholds(sweep(scores, policy)).select("model_name", "t_intended")
     vote = "struct(model_name, y_prob >= t_intended AS rejects, is_default)"
     patterns = (
-        scores.join(broadcast_if_small(thresholds), "model_name")
+        add_model_figures(scores, thresholds)
         .selectExpr("application_id", f"{vote} AS vote")
         .repartition("application_id")
         .groupBy("application_id")

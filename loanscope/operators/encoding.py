@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from loanscope.functions.features import CATEGORIES
 from loanscope.functions.sql import aliased, array, flag, named, text
+from loanscope.operators.lookups import SIZE_IN_BYTES, look_up
 from loanscope.operators.ordering import row_numbers
 from loanscope.operators.reshape import melt_levels
 
@@ -38,15 +39,15 @@ def encode_categories(applicants: DataFrame, levels: DataFrame, key: str) -> Dat
     """Look each applicant's categories up in the stored ``learn_levels``; repeats count once.
 
     ``indicators`` names those that are 1, out of ``width``. ``unseen_values`` counts the values
-    that training never saw. Spark broadcasts the levels if their files are small; otherwise
-    adaptive execution splits the join's common values.
+    that training never saw.
     """
+    sizes = dict(levels.groupBy("column_name").agg(*named(size=SIZE_IN_BYTES)).collect())
     encoded = applicants.selectExpr(key, *aliased(CATEGORIES)).distinct()
     for name in CATEGORIES:
         known = levels.where(f"column_name = {text(name)}").selectExpr(
             f"level AS {name}", f"indicator AS {name}_indicator", f"level_no AS {name}_no"
         )
-        encoded = encoded.join(known, name, "left")
+        encoded = look_up(encoded, known, name, row_id=key, size=sizes.get(name, 0))
     indicators = array(f"{name}_indicator" for name in CATEGORIES)
     unseen = (flag(f"{name} IS NOT NULL AND {name}_no IS NULL") for name in CATEGORIES)
     return encoded.select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loanscope.functions.sql import array, double, named
 from loanscope.operators.binning import add_bin
+from loanscope.operators.lookups import add_model_figures
 from loanscope.operators.ordering import UP_TO_HERE
 from loanscope.operators.ranking import (
     ALL_PAIRS,
@@ -23,7 +24,6 @@ from loanscope.operators.ranking import (
     score_counts,
 )
 from loanscope.operators.sampling import CLASS_COUNTS
-from loanscope.runtime import broadcast_if_small
 
 # A sketched quantile is off by at most 1/_ACCURACY in rank.
 _ACCURACY = 20_000
@@ -48,9 +48,8 @@ def _even_quantiles(label: int, bins: int) -> str:
 
 def _binned(scores: DataFrame, edges: str, max_edges: int) -> DataFrame:
     """Scores with their model's ``edges``, an aggregate, and their ``bin_no`` among them."""
-    per_model = broadcast_if_small(scores.groupBy("model_name").agg(*named(edges=edges)))
-    joined = scores.select("model_name", "y_prob", "is_default").join(per_model, "model_name")
-    return add_bin(joined, "y_prob", max_edges)
+    per_model = scores.groupBy("model_name").agg(*named(edges=edges))
+    return add_bin(add_model_figures(scores, per_model), "y_prob", max_edges)
 
 
 def _coarse_curve(counts: DataFrame) -> DataFrame:

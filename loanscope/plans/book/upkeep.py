@@ -17,7 +17,7 @@ from loanscope.sources.workspace import Workspace
 
 
 def _table_of_loans(workspace: Workspace, name: str, first_rows: DataFrame) -> KeyedTable:
-    table = KeyedTable(workspace.folder(name), ["application_id"], first_rows.schema)
+    table = workspace.keyed_table(name)
     table.create_if_absent(first_rows)
     return table
 

@@ -1,4 +1,4 @@
-"""What the jobs need from the cluster: shared scratch space, checkpoints and safe broadcasts."""
+"""What the jobs need from the cluster: shared scratch space, checkpoints and concurrent work."""
 
 from __future__ import annotations
 
@@ -11,14 +11,11 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -43,16 +40,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Measure a lookup table and mark it for broadcast if it fits.
-
-    A larger one is joined by shuffle, where adaptive execution splits the hot keys.
-    """
-    stored = materialize(frame)
-    size = stored.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored.hint("merge")
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few Python rows, such as model parameters, as a frame that needs no Python workers."""
     struct = StructType.fromDDL(schema)

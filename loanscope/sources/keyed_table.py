@@ -2,26 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from loanscope.functions.sql import named
-from loanscope.sources.versions import Version, VersionedFolder
+from loanscope.sources.versions import SNAPSHOT, VersionedFolder, since_last_snapshot
 
 # After this many sets of changes the next write is a full snapshot, which keeps reading cheap.
 MAX_CHANGE_SETS = 16
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
-
-
-def _since_last_snapshot(versions: Sequence[Version]) -> Sequence[Version]:
-    snapshots = [index for index, version in enumerate(versions) if version.note == _SNAPSHOT]
-    return versions[snapshots[-1] :] if snapshots else []
-
 
 class KeyedTable:
     """A table with one row per non-null key: its last snapshot plus the changes made since.
@@ -29,73 +20,55 @@ class KeyedTable:
     Its folder is listed once, so an instance sees what was there and what it has changed itself.
     """
 
-    def __init__(self, folder: VersionedFolder, keys: Sequence[str], schema: StructType) -> None:
+    def __init__(self, folder: VersionedFolder, key: str) -> None:
         self._folder = folder
-        self._keys = list(keys)
-        self._schema = schema
-        self._live = _since_last_snapshot(folder.versions())
+        self._key = key
+        live = since_last_snapshot(folder.versions())
+        self._parts = [folder.spark.read.parquet(version.path) for version in live]
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Start the table with ``rows`` unless an earlier run has started it."""
-        if not self._live:
-            self.upsert(rows)
+        if not self._parts:
+            self._parts = [self._store(rows, SNAPSHOT)]
 
     def read(self) -> DataFrame:
         """The current rows."""
-        if not self._live:
-            return self._folder.spark.read.schema(self._schema).parquet()
-        snapshot, *change_sets = self._live
-        return self._apply(snapshot, [self._read_changes(version) for version in change_sets])
+        return self._after(self._parts[1:])
 
     def matching(self, other: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``other``."""
-        return self.read().join(other.select(*self._keys).distinct(), self._keys, "left_semi")
-
-    def upsert(
-        self, rows: DataFrame, delete_where: str = "false", batch_id: int | None = None
-    ) -> None:
-        """Insert or replace ``rows``, one per key, but delete the keys of those that match.
-
-        A stream passes its ``batch_id``; a batch that has been applied before changes nothing.
-        """
-        versions = self._live
-        if batch_id is not None and versions and versions[-1].number >= batch_id:
-            return
-        draft = self._folder.draft(batch_id)
-        changes = rows.selectExpr(*self._schema.names, f"({delete_where}) IS TRUE AS _deleted")
-        if not versions:
-            kind, content = _SNAPSHOT, changes.where("NOT _deleted").drop("_deleted")
-        elif len(versions) > MAX_CHANGE_SETS:
-            earlier = [self._read_changes(version) for version in versions[1:]]
-            kind, content = _SNAPSHOT, self._apply(versions[0], [*earlier, changes])
+        return self.read().join(other.select(self._key).distinct(), self._key, "left_semi")
+
+    def upsert(self, rows: DataFrame, delete_where: str = "false") -> None:
+        """Insert or replace ``rows``, one per key, but delete the keys of those that match."""
+        changes = rows.selectExpr(*self._snapshot.columns, f"({delete_where}) IS TRUE AS _deleted")
+        if len(self._parts) > MAX_CHANGE_SETS:
+            self._parts = [self._store(self._after([*self._parts[1:], changes]), SNAPSHOT)]
         else:
-            kind, content = _CHANGES, changes
-        content.write.parquet(draft.path)
-        self._live = _since_last_snapshot([*versions, self._folder.commit(draft, kind)])
+            self._parts.append(self._store(changes))
 
-    def accumulate(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
-    ) -> None:
-        """Fold a micro-batch in: ``combine`` makes one row of a key's new rows and its old one."""
-        self.upsert(combine(rows.unionByName(self.matching(rows))), batch_id=batch_id)
+    @property
+    def _snapshot(self) -> DataFrame:
+        if not self._parts:
+            raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
+        return self._parts[0]
 
-    def _read_changes(self, version: Version) -> DataFrame:
-        schema = StructType([*self._schema.fields, StructField("_deleted", BooleanType())])
-        return self._folder.spark.read.schema(schema).parquet(version.path)
+    def _store(self, rows: DataFrame, note: str = "") -> DataFrame:
+        version = self._folder.publish(rows.write.parquet, note)
+        return self._folder.spark.read.schema(rows.schema).parquet(version.path)
 
-    def _apply(self, snapshot: Version, change_sets: Sequence[DataFrame]) -> DataFrame:
+    def _after(self, change_sets: Sequence[DataFrame]) -> DataFrame:
         """The snapshot after the changes. While their keys fit a broadcast, it is not shuffled."""
-        rows = self._folder.spark.read.schema(self._schema).parquet(snapshot.path)
         if not change_sets:
-            return rows
+            return self._snapshot
         numbered = (
-            changes.selectExpr(*self._keys, "struct(*) AS _row", f"{number} AS _number")
+            changes.selectExpr(self._key, "struct(*) AS _row", f"{number} AS _number")
             for number, changes in enumerate(change_sets)
         )
         history = reduce(DataFrame.unionByName, numbered)
         newest = change_sets[0]
         if len(change_sets) > 1:
-            per_key = history.groupBy(*self._keys).agg(*named(_row="max_by(_row, _number)"))
+            per_key = history.groupBy(self._key).agg(*named(_row="max_by(_row, _number)"))
             newest = per_key.select("_row.*")
-        untouched = rows.join(history.select(*self._keys), self._keys, "left_anti")
+        untouched = self._snapshot.join(history.select(self._key), self._key, "left_anti")
         return newest.where("NOT _deleted").drop("_deleted").unionByName(untouched)

@@ -76,7 +76,8 @@ TABLES = {
     },
 }
 
-# A backlog is worked off in micro-batches of this size, so that a failure repeats only one.
+# A backlog is worked off in micro-batches of this size, so that a failure repeats only one. The
+# session's ``spark.loanscope.maxBytesPerBatch`` takes precedence.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 
 
@@ -94,9 +95,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of the files that land in it, read with its declared schema."""
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
+    batch_bytes = spark.conf.get("spark.loanscope.maxBytesPerBatch", str(MAX_BYTES_PER_BATCH))
     return (
         spark.readStream.schema(ddl(TABLES[name]))
-        .option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+        .option("maxBytesPerTrigger", batch_bytes)
         # By default a file is skipped if it was last changed a week before the newest one seen.
         .option("maxFileAge", "36500d")
         .parquet(table_path(folder, f"{{{name}}}"))

@@ -14,11 +14,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
+# The note of a version that holds a whole table, in a folder whose other versions hold changes.
+SNAPSHOT = "snapshot"
+
 _MARKERS = "_committed"
 _MARKER_NAME = re.compile(r"(?P<folder>v(?P<number>\d+)-[0-9a-f]+)(?:\.(?P<note>.+))?")
 
@@ -32,6 +35,12 @@ class Version:
     note: str = ""
 
 
+def since_last_snapshot(versions: Sequence[Version]) -> list[Version]:
+    """The newest ``SNAPSHOT`` and the changes after it. Readers need no earlier version."""
+    snapshots = [index for index, version in enumerate(versions) if version.note == SNAPSHOT]
+    return list(versions[snapshots[-1] :]) if snapshots else []
+
+
 class VersionedFolder:
     """The committed versions under one path, on any file system that Spark can write to."""
 
@@ -77,6 +86,10 @@ class VersionedFolder:
         self._files.create(marker, False).close()
         return replace(draft, note=note)
 
+    def size(self, version: Version) -> int:
+        """The bytes that a version or a draft takes."""
+        return self._files.getContentSummary(self._hadoop_path(version.path)).getLength()
+
     def write_text(self, draft: Version, name: str, content: str) -> None:
         """Put a small text file into a draft."""
         stream = self._files.create(self._hadoop_path(f"{draft.path}/{name}"), False)
@@ -93,8 +106,8 @@ class VersionedFolder:
         finally:
             stream.close()
 
-    def publish(self, write: Callable[[str], object]) -> Version:
+    def publish(self, write: Callable[[str], object], note: str = "") -> Version:
         """Have ``write`` fill a new version at the path it is given, and commit that."""
         draft = self.draft()
         write(draft.path)
-        return self.commit(draft)
+        return self.commit(draft, note)

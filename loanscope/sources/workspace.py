@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from loanscope.reporting import log
 from loanscope.runtime import shared_dir
+from loanscope.sources.keyed_table import KeyedTable
 from loanscope.sources.versions import Version, VersionedFolder
 
 # Kept with every table, as partition folders do not tell a column's type and may all be missing.
@@ -31,6 +32,10 @@ class Workspace:
         """The versions of one output."""
         return VersionedFolder(self.spark, f"{self.path}/{name}")
 
+    def keyed_table(self, name: str) -> KeyedTable:
+        """A table of loans that changes are merged into."""
+        return KeyedTable(self.folder(name), "application_id")
+
     def write_table(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:

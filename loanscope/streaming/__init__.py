@@ -5,5 +5,6 @@ data is therefore kept in Parquet logs and tables, written once per micro-batch
 holds only state that is small by nature.
 
 A job works off the files that have landed and returns its stored result. Given ``poll_seconds`` it
-keeps running instead. Started again with the same ``out_dir``, it goes on where it stopped.
+keeps running instead. Started again with the same ``out_dir``, it goes on where it stopped. Beside
+each job stands the function that reads its result, which any session may call while it runs.
 """

@@ -3,23 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from loanscope.functions.attributes import HAS_LABEL, IS_VALID_APPLICANT
 from loanscope.functions.dates import MICROS_PER_DAY, micros_between
 from loanscope.functions.decisions import VERDICT_COLUMNS
-from loanscope.operators.merging import SUBMISSION_ORDER, latest_per_application
+from loanscope.functions.sql import ddl
 from loanscope.operators.scoring import decide_or_set_aside, score_applicants
-from loanscope.sources.keyed_table import KeyedTable
 from loanscope.sources.scorecards import current_scorecard
 from loanscope.sources.tables import stream_table
 from loanscope.sources.workspace import Workspace
 from loanscope.streaming.logs import BatchLog, EventLog
 from loanscope.streaming.runner import run_stream, stream_workspace
+from loanscope.streaming.running_table import RunningTable
 
 # How long after a submission a report still counts as its outcome.
 FOLLOW_UP_MICROS = 365 * MICROS_PER_DAY
 
-_SUBMISSION = ("submission_id", "application_id", "submitted_at")
+_SCORING, _UPSERTING, _MATCHING = "scoring", "current_decisions", "outcome_matching"
+
+_SUBMISSION = {"submission_id": "bigint", "application_id": "bigint", "submitted_at": "timestamp"}
+
+# Of an application's decisions the greatest stands, so the fields that order them come first.
+_STANDING = {"submitted_at": "timestamp", "submission_id": "bigint", **VERDICT_COLUMNS}
+
+_MATCHES_SCHEMA = (
+    "submission_id bigint, outcome_id bigint, application_id bigint, decision string, "
+    "is_default int, days_to_report int, was_right boolean"
+)
 
 
 def submission_log(workspace: Workspace, stream: DataFrame, *partition_by: str) -> EventLog:
@@ -41,38 +52,61 @@ def applicant_stream_scoring(
 
     The log's partition ``is_valid=false`` is the quarantine.
     """
-    workspace = stream_workspace(spark, out_dir, "scoring")
+    workspace = Workspace(spark, out_dir)
+    own = stream_workspace(workspace, _SCORING)
     decided = decide_or_set_aside(
         stream_table(spark, data_dir, "applications"),
         current_scorecard(spark, data_dir, out_dir),
-        _SUBMISSION,
+        keep=list(_SUBMISSION),
     )
-    log = submission_log(workspace, decided, "is_valid")
-    run_stream(decided, workspace, log.append, poll_seconds)
-    return log.read().where("is_valid").select(*_SUBMISSION, *VERDICT_COLUMNS)
+    log = submission_log(own, decided, "is_valid")
+    run_stream(decided, own, log.append, poll_seconds)
+    return decision_log(workspace)
 
 
-def _standing_decisions(decisions: DataFrame) -> DataFrame:
-    return latest_per_application(
-        decisions, SUBMISSION_ORDER, VERDICT_COLUMNS, versions="sum(versions)"
-    ).select("application_id", "submission_id", "submitted_at", "versions", *VERDICT_COLUMNS)
+def decision_log(workspace: Workspace) -> DataFrame:
+    """Every decision that ``applicant_stream_scoring`` has made so far."""
+    schema = StructType.fromDDL(ddl({**_SUBMISSION, **VERDICT_COLUMNS, "is_valid": "boolean"}))
+    log = BatchLog(stream_workspace(workspace, _SCORING).folder("submissions"), schema)
+    return log.read().where("is_valid").drop("is_valid")
+
+
+def _decision_table(workspace: Workspace) -> RunningTable:
+    return RunningTable(
+        stream_workspace(workspace, _UPSERTING).folder("decisions"),
+        {"application_id": "bigint", "standing": f"struct<{ddl(_STANDING)}>", "versions": "bigint"},
+        merges={"standing": "max", "versions": "sum"},
+    )
 
 
 def stream_decision_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep the decision on each application's last valid submission as amendments arrive."""
-    workspace = stream_workspace(spark, out_dir, "current_decisions")
-    decided = _valid_decisions(spark, data_dir, out_dir).selectExpr("*", "1L AS versions")
-    log = submission_log(workspace, decided)
-    schema = _standing_decisions(decided).schema
-    table = KeyedTable(workspace.folder("decisions"), ["application_id"], schema)
+    workspace = Workspace(spark, out_dir)
+    own = stream_workspace(workspace, _UPSERTING)
+    decided = _valid_decisions(spark, data_dir, out_dir)
+    log, table = submission_log(own, decided), _decision_table(workspace)
+    as_change = ("application_id", f"struct({', '.join(_STANDING)}) AS standing", "1L AS versions")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.accumulate(log.append(batch, batch_id), _standing_decisions, batch_id)
+        table.upsert(log.append(batch, batch_id).selectExpr(*as_change), batch_id)
 
-    run_stream(decided, workspace, upsert, poll_seconds)
-    return table.read()
+    run_stream(decided, own, upsert, poll_seconds)
+    return current_decisions(workspace)
+
+
+def current_decisions(workspace: Workspace) -> DataFrame:
+    """Each application's standing decision, as far as ``stream_decision_upsert`` has come."""
+    decisions = _decision_table(workspace).read().select("*", "standing.*")
+    return decisions.select(
+        "application_id", "submission_id", "submitted_at", "versions", *VERDICT_COLUMNS
+    )
+
+
+def _match_log(workspace: Workspace) -> BatchLog:
+    folder = stream_workspace(workspace, _MATCHING).folder("matches")
+    return BatchLog(folder, StructType.fromDDL(_MATCHES_SCHEMA))
 
 
 def _matches(decisions: DataFrame, reports: DataFrame) -> DataFrame:
@@ -100,13 +134,14 @@ def stream_outcome_matching(
     Each batch joins what is new on one side with the logged year on the other. Those are ordinary
     joins, in which adaptive execution splits a hot application; a stateful join could not.
     """
-    workspace = stream_workspace(spark, out_dir, "outcome_matching")
+    workspace = Workspace(spark, out_dir)
+    own = stream_workspace(workspace, _MATCHING)
     decided = _valid_decisions(spark, data_dir, out_dir).select(*_SUBMISSION, "decision")
     outcomes = stream_table(spark, data_dir, "loan_outcomes").where(HAS_LABEL)
     reported = outcomes.select("outcome_id", "application_id", "reported_at", "is_default")
-    decisions = submission_log(workspace, decided)
-    reports = EventLog(workspace.folder("reports"), reported.schema, "outcome_id", "reported_at")
-    matches = BatchLog(workspace.folder("matches"), _matches(decided, reported).schema)
+    decisions = submission_log(own, decided)
+    reports = EventLog(own.folder("reports"), reported.schema, "outcome_id", "reported_at")
+    matches = _match_log(workspace)
 
     def match(batch: DataFrame, batch_id: int) -> None:
         new_decisions = decisions.append(
@@ -122,5 +157,10 @@ def stream_outcome_matching(
         matches.append(of_new.union(of_earlier), batch_id)
 
     both = decided.unionByName(reported, allowMissingColumns=True)
-    run_stream(both, workspace, match, poll_seconds)
-    return matches.read()
+    run_stream(both, own, match, poll_seconds)
+    return matched_outcomes(workspace)
+
+
+def matched_outcomes(workspace: Workspace) -> DataFrame:
+    """The pairs of a decision and a report that ``stream_outcome_matching`` has found so far."""
+    return _match_log(workspace).read()

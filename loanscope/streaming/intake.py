@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from loanscope.functions.attributes import LOAN_RULES, broken_rules
-from loanscope.functions.sql import aliased, flag
+from loanscope.functions.attributes import LABELLED_LOAN, LOAN_RULES, broken_rules
+from loanscope.functions.sql import aliased, ddl, flag
 from loanscope.sources.deliveries import parse_lines
 from loanscope.sources.tables import stream_table
+from loanscope.sources.workspace import Workspace
 from loanscope.streaming.logs import BatchLog
 from loanscope.streaming.runner import run_stream, stream_workspace
-from loanscope.streaming.tallies import Tally, sums_of
+from loanscope.streaming.running_table import RunningTable
+
+_INTAKE = "csv_intake"
 
 _STATUS = """CASE WHEN NOT is_record THEN 'skipped'
                   WHEN is_malformed THEN 'malformed'
@@ -26,8 +30,12 @@ _COUNTED = {
 }
 
 
-def _counted(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("file_name", "delivered_at", *aliased(_COUNTED))
+def _file_table(workspace: Workspace) -> RunningTable:
+    return RunningTable(
+        stream_workspace(workspace, _INTAKE).folder("files"),
+        {"file_name": "string", "delivered_at": "timestamp", **dict.fromkeys(_COUNTED, "bigint")},
+        merges={"delivered_at": "max", **dict.fromkeys(_COUNTED, "sum")},
+    )
 
 
 def stream_csv_intake(
@@ -38,18 +46,31 @@ def stream_csv_intake(
     The log ``lines`` is partitioned by status: 'loaded' is the typed table of valid loans,
     'malformed' and 'invalid' are the quarantine, and 'skipped' holds headers and empty lines.
     """
-    workspace = stream_workspace(spark, out_dir, "csv_intake")
+    workspace = Workspace(spark, out_dir)
+    own = stream_workspace(workspace, _INTAKE)
     lines = (
         parse_lines(stream_table(spark, data_dir, "loan_csv_lines"))
         .selectExpr("*", f"IF(is_malformed, NULL, {broken_rules(LOAN_RULES)}) AS reasons")
         .selectExpr("* EXCEPT (is_record, is_malformed)", f"{_STATUS} AS status")
     )
-    log = BatchLog(workspace.folder("lines"), lines.schema, partition_by=["status"])
-    totals = {"delivered_at": "max(delivered_at)", **sums_of(*_COUNTED)}
-    files = Tally(workspace.folder("files"), _counted(lines), ["file_name"], totals)
+    log = BatchLog(own.folder("lines"), lines.schema, partition_by=["status"])
+    files = _file_table(workspace)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        files.add(_counted(log.append(batch, batch_id)), batch_id)
+        logged = log.append(batch, batch_id)
+        files.upsert(logged.selectExpr("file_name", "delivered_at", *aliased(_COUNTED)), batch_id)
+
+    run_stream(lines, own, load, poll_seconds)
+    return file_tallies(workspace)
+
+
+def file_tallies(workspace: Workspace) -> DataFrame:
+    """What ``stream_csv_intake`` has made of each file's records so far."""
+    return _file_table(workspace).read()
+
 
-    run_stream(lines, workspace, load, poll_seconds)
-    return files.read()
+def loaded_loans(workspace: Workspace) -> DataFrame:
+    """The valid loans that ``stream_csv_intake`` has loaded so far."""
+    schema = StructType.fromDDL(ddl({**LABELLED_LOAN, "status": "string"}))
+    log = BatchLog(stream_workspace(workspace, _INTAKE).folder("lines"), schema)
+    return log.read().where("status = 'loaded'").drop("status")

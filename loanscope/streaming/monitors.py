@@ -12,20 +12,22 @@ from loanscope.functions.sql import aliased, double, flag, named
 from loanscope.operators.features import add_features
 from loanscope.operators.ranking import score_counts
 from loanscope.operators.reshape import melt_numbers
+from loanscope.operators.sampling import CLASS_COUNTS
 from loanscope.operators.scaling import MAX_SCALED_MEAN, scaling_statistics
 from loanscope.operators.scoring import add_channel, score_applicants
 from loanscope.operators.thresholds import CELLS, snapped_score, sweep_counts
-from loanscope.runtime import materialize
-from loanscope.settings import DEFAULTS, Settings
-from loanscope.sources.keyed_table import KeyedTable
+from loanscope.settings import DEFAULTS, Policy, Settings
 from loanscope.sources.scorecards import current_scorecard
 from loanscope.sources.tables import read_table, stream_table, valid_loans
+from loanscope.sources.workspace import Workspace
 from loanscope.streaming.decisions import submission_log
 from loanscope.streaming.runner import run_stream, stream_workspace
-from loanscope.streaming.tallies import Tally, sums_of
+from loanscope.streaming.running_table import RunningTable
 
 WINDOW_WEEKS = 4
 
+_APPROVALS, _THRESHOLDS, _SHIFT = "daily_approvals", "threshold_monitor", "feature_shift"
+
 _DAILY_COUNTS = {
     "submissions": "1",
     "late": flag(f"{micros_between('submitted_at', 'received_at')} > {MICROS_PER_DAY}"),
@@ -35,29 +37,51 @@ _DAILY_COUNTS = {
 }
 
 
+def _day_table(workspace: Workspace) -> RunningTable:
+    return RunningTable(
+        stream_workspace(workspace, _APPROVALS).folder("days"),
+        {"day": "date", "channel_type": "string", **dict.fromkeys(_DAILY_COUNTS, "bigint")},
+        merges=dict.fromkeys(_DAILY_COUNTS, "sum"),
+    )
+
+
 def stream_daily_approvals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep each day's volume, late arrivals and approval rate per channel up to date."""
-    workspace = stream_workspace(spark, out_dir, "daily_approvals")
-    branches = read_table(spark, data_dir, "branches")
+    workspace = Workspace(spark, out_dir)
+    own = stream_workspace(workspace, _APPROVALS)
     counted = score_applicants(
         stream_table(spark, data_dir, "applications"), current_scorecard(spark, data_dir, out_dir)
     ).selectExpr("submission_id", "submitted_at", "branch_id", *aliased(_DAILY_COUNTS))
-    totals = sums_of(*_DAILY_COUNTS)
+    log, days = submission_log(own, counted), _day_table(workspace)
 
-    def by_branch(rows: DataFrame) -> DataFrame:
-        days = rows.groupBy("branch_id", *named(day=utc_day("submitted_at")))
-        return add_channel(days.agg(*named(**totals)), branches)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        by_branch = (
+            log.append(batch, batch_id)
+            .groupBy("branch_id", *named(day=utc_day("submitted_at")))
+            .agg(*(F.sum(name).alias(name) for name in _DAILY_COUNTS))
+        )
+        days.upsert(add_channel(by_branch, read_table(spark, data_dir, "branches")), batch_id)
 
-    log = submission_log(workspace, counted)
-    days = Tally(workspace.folder("days"), by_branch(counted), ["day", "channel_type"], totals)
+    run_stream(counted, own, count, poll_seconds)
+    return daily_approvals(workspace)
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        days.add(by_branch(log.append(batch, batch_id)), batch_id)
 
-    run_stream(counted, workspace, count, poll_seconds)
-    return days.read().selectExpr("*", "try_divide(approved, approved + rejected) AS approval_rate")
+def daily_approvals(workspace: Workspace) -> DataFrame:
+    """The figures per day and channel, as far as ``stream_daily_approvals`` has come."""
+    days = _day_table(workspace).read()
+    return days.selectExpr("*", "try_divide(approved, approved + rejected) AS approval_rate")
+
+
+def _week_table(workspace: Workspace) -> RunningTable:
+    """The stream hands over running counts, which only rise, so the greatest is the newest."""
+    keys = {"model_name": "string", "week_start": "timestamp", "score": "double"}
+    return RunningTable(
+        stream_workspace(workspace, _THRESHOLDS).folder("weeks"),
+        {**keys, **dict.fromkeys(CLASS_COUNTS, "bigint")},
+        merges=dict.fromkeys(CLASS_COUNTS, "max"),
+    )
 
 
 def stream_threshold_monitor(
@@ -69,37 +93,48 @@ def stream_threshold_monitor(
 ) -> DataFrame:
     """Keep the threshold sweep up to date over four-week windows that start every week.
 
-    The state is a few dozen counts per model and week. A window is the sum of its weeks, so a score
-    is counted once and not four times.
+    The state is a few dozen counts per model and week. They are kept for the cutoffs that the
+    stream starts with, so other cutoffs need a new ``out_dir``.
     """
-    workspace = stream_workspace(spark, out_dir, "threshold_monitor")
+    workspace = Workspace(spark, out_dir)
     scores = stream_table(spark, data_dir, "holdout_scores").where(IS_USABLE_SCORE)
     weekly = scores.withColumn("week_start", F.window("scored_at", "7 days").start)
-    by_week = ("model_name", "week_start")
-    counts = score_counts(weekly, by_week, snapped_score(settings.policy))
-    weeks = KeyedTable(workspace.folder("weeks"), [*by_week, "score"], counts.schema)
+    counts = score_counts(weekly, ["model_name", "week_start"], snapped_score(settings.policy))
+    weeks = _week_table(workspace)
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        # The state only advances if the batch is computed, even one that the table already has.
-        weeks.upsert(materialize(changed), batch_id=batch_id)
+        if weeks.has_batch(batch_id):
+            # The state only advances if the batch is computed, even one that is already stored.
+            changed.write.format("noop").mode("append").save()
+        weeks.upsert(changed, batch_id)
+
+    own = stream_workspace(workspace, _THRESHOLDS)
+    run_stream(counts, own, store, poll_seconds, output_mode="update")
+    return threshold_windows(workspace, settings.policy)
+
+
+def threshold_windows(workspace: Workspace, policy: Policy = DEFAULTS.policy) -> DataFrame:
+    """The sweep of each model and window, as far as ``stream_threshold_monitor`` has come.
 
-    run_stream(counts, workspace, store, poll_seconds, output_mode="update")
+    A window is the sum of its weeks, so the stream counts a score once and not four times.
+    """
     start = f"timestamp_micros(unix_micros(week_start) - weeks_back * {7 * MICROS_PER_DAY})"
     windows = (
-        weeks.read()
+        _week_table(workspace)
+        .read()
         .selectExpr("*", f"explode(sequence(0, {WINDOW_WEEKS - 1})) AS weeks_back")
         .selectExpr("*", f"{start} AS window_start")
     )
     keys = ("model_name", "window_start")
-    swept = sweep_counts(windows, settings.policy, keys)
-    return swept.select(*keys, "threshold", *CELLS, "intended_profit")
+    return sweep_counts(windows, policy, keys).select(*keys, "threshold", *CELLS, "intended_profit")
 
 
-def _feature_sums(submissions: DataFrame) -> DataFrame:
-    return add_features(submissions).selectExpr(
-        f"{utc_month('submitted_at')} AS month_start",
-        "1 AS submissions",
-        *(f"double({name}) AS {name}" for name in FEATURE_NAMES),
+def _month_table(workspace: Workspace) -> RunningTable:
+    sums = {"submissions": "bigint", **dict.fromkeys(FEATURE_NAMES, "double")}
+    return RunningTable(
+        stream_workspace(workspace, _SHIFT).folder("months"),
+        {"month_start": "date", **sums},
+        merges=dict.fromkeys(sums, "sum"),
     )
 
 
@@ -110,24 +145,33 @@ def stream_feature_shift(
 
     The loans' statistics are stored when the stream first starts, and serve it from then on.
     """
-    workspace = stream_workspace(spark, out_dir, "feature_shift")
-    if not workspace.folder("scaling").exists():
-        features = add_features(valid_loans(spark, data_dir))
-        workspace.write_table("scaling", scaling_statistics(features))
+    workspace = Workspace(spark, out_dir)
+    own = stream_workspace(workspace, _SHIFT)
+    if not own.folder("scaling").exists():
+        own.write_table("scaling", scaling_statistics(add_features(valid_loans(spark, data_dir))))
     applicants = stream_table(spark, data_dir, "applications").where(IS_VALID_APPLICANT)
     submissions = applicants.select("submission_id", "submitted_at", *ATTRIBUTES)
-    log = submission_log(workspace, submissions)
-    totals = sums_of("submissions", *FEATURE_NAMES)
-    months = Tally(workspace.folder("months"), _feature_sums(submissions), ["month_start"], totals)
+    log, months = submission_log(own, submissions), _month_table(workspace)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        months.add(_feature_sums(log.append(batch, batch_id)), batch_id)
+        values = add_features(log.append(batch, batch_id)).selectExpr(
+            f"{utc_month('submitted_at')} AS month_start",
+            "1L AS submissions",
+            *(f"double({name}) AS {name}" for name in FEATURE_NAMES),
+        )
+        months.upsert(values, batch_id)
+
+    run_stream(submissions, own, count, poll_seconds)
+    return feature_shifts(workspace)
+
 
-    run_stream(submissions, workspace, count, poll_seconds)
+def feature_shifts(workspace: Workspace) -> DataFrame:
+    """Each feature's scaled mean per month, as far as ``stream_feature_shift`` has come."""
+    months = _month_table(workspace).read()
     scaled_mean = "(value / submissions - mean) / divisor"
     return (
-        melt_numbers(months.read(), FEATURE_NAMES, keep=["month_start", "submissions"])
-        .join(workspace.read_table("scaling"), "slot")
+        melt_numbers(months, FEATURE_NAMES, keep=["month_start", "submissions"])
+        .join(stream_workspace(workspace, _SHIFT).read_table("scaling"), "slot")
         .selectExpr(
             "month_start",
             "feature",

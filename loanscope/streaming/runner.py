@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from loanscope.sources.workspace import Workspace
 
 
-def stream_workspace(spark: SparkSession, out_dir: str | None, job: str) -> Workspace:
+def stream_workspace(workspace: Workspace, job: str) -> Workspace:
     """One job's checkpoint and outputs. They share batch ids, so keep or drop them together."""
-    return Workspace(spark, f"{Workspace(spark, out_dir).path}/streams/{job}")
+    return Workspace(workspace.spark, f"{workspace.path}/streams/{job}")
 
 
 def run_stream(

@@ -8,11 +8,17 @@ from datetime import timedelta
 import pytest
 
 from loanscope import jobs
+from loanscope.functions.attributes import IS_VALID_LOAN
+from loanscope.runtime import small_frame
 from loanscope.sources import tables
 from loanscope.sources.workspace import Workspace
+from loanscope.streaming import running_table
+from loanscope.streaming.decisions import decision_log
+from loanscope.streaming.intake import loaded_loans
 from loanscope.streaming.logs import EventLog
+from loanscope.streaming.running_table import RunningTable
 from tests.builders import NOON, frame, land, loan, read_records, submission, write_tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import stopped_after_commit, stopped_before_commit
 
 FEEDS = ("applications", "loan_outcomes", "holdout_scores", "loan_csv_lines")
@@ -32,6 +38,7 @@ FEEDS = ("applications", "loan_outcomes", "holdout_scores", "loan_csv_lines")
 )
 def test_shuffled_arrivals_with_stops(spark, awkward_dir, tmp_path, monkeypatch, job, last_output):
     monkeypatch.setattr(tables, "MAX_BYTES_PER_BATCH", 1)
+    monkeypatch.setattr(running_table, "MIN_CHANGE_SETS", 1)
     records = {name: read_records(awkward_dir, name) for name in tables.TABLES}
     for feed in FEEDS:
         random.Random(7).shuffle(records[feed])
@@ -61,6 +68,40 @@ def test_a_batch_is_compared_only_with_the_history_it_overlaps(spark, tmp_path):
     assert log.during(log.span_of_batch(3).widened(10**15, 10**15)).isEmpty()
 
 
+def test_running_totals_survive_replays_restarts_and_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(running_table, "MIN_CHANGE_SETS", 2)
+    rng, amounts = random.Random(4), {}
+    folder = Workspace(spark, tmp_path).folder("table")
+    columns = {"key": "int", "total": "bigint", "most": "int"}
+    for batch_id in range(8):
+        rows = [(rng.choice([None, 1, 2, 3]), rng.randint(-5, 9)) for _ in range(batch_id % 4 * 2)]
+        for key, amount in rows:
+            amounts.setdefault(key, []).append(amount)
+        batch = small_frame(spark, rows, "key int, total int").selectExpr("*", "total AS most")
+        for _ in range(2):
+            table = RunningTable(folder, columns, {"total": "sum", "most": "max"})
+            table.upsert(batch, batch_id)
+        expected = [(key, sum(seen), max(seen)) for key, seen in amounts.items()]
+        assert_same_rows(table.read().collect(), expected)
+    assert [version.note for version in folder.versions()].count("snapshot") == 3
+
+
+def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(running_table, "MIN_CHANGE_SETS", 1)
+    folder = Workspace(spark, tmp_path).folder("table")
+    table = RunningTable(folder, {"id": "bigint", "n": "bigint"}, {"n": "sum"})
+    for batch_id, size in enumerate([50_000, 3, 2, 1]):
+        table.upsert(spark.range(size).selectExpr("id", "1L AS n"), batch_id)
+    assert [version.note for version in folder.versions()].count("snapshot") == 1
+    assert sorted(table.read().where("n > 1").collect()) == [(0, 4), (1, 3), (2, 2)]
+
+
+def test_the_intake_loads_the_valid_ones_of_the_well_formed_records(spark, awkward_dir, tmp_path):
+    jobs.stream_csv_intake(spark, awkward_dir, tmp_path)
+    valid = jobs.loan_csv_load(spark, awkward_dir).where(IS_VALID_LOAN)
+    assert_same_rows(loaded_loans(Workspace(spark, tmp_path)).collect(), valid.collect())
+
+
 def test_feature_shift_keeps_the_statistics_it_started_with(spark, tmp_path):
     loans = [loan(1, age=30), loan(2, age=50)]
     data_dir = write_tables(tmp_path / "data", loans=loans, applications=[submission(1, age=45)])
@@ -85,6 +126,7 @@ def test_a_polling_stream_decides_on_files_as_they_land(spark, tmp_path):
         running = pool.submit(jobs.applicant_stream_scoring, spark, data_dir, tmp_path, 1)
         try:
             wait_for_batches(1)
+            assert decision_log(Workspace(spark, tmp_path)).count() == 1
             land(data_dir, "applications", [submission(1), submission(2, credit_score=400)])
             wait_for_batches(2)
         finally:
