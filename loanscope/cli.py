@@ -7,19 +7,26 @@ import inspect
 import json
 import logging
 import os
+import sys
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from loanscope import jobs
+from loanscope.reporting import CheckFailed
 from loanscope.settings import DEFAULTS, Settings
+from loanscope.sources.scorecards import NoScorecard
 from loanscope.sources.tables import TABLES
 from loanscope.sources.workspace import Workspace
 
 # For a run on one machine without ``spark-submit``, which brings settings of its own.
 _LOCAL_SPARK = "--driver-memory 4g --conf spark.ui.enabled=false pyspark-shell"
 
+# Failures whose message says all that the user needs to know.
+_INPUT_ERRORS = (AnalysisException, CheckFailed, FileExistsError, FileNotFoundError, NoScorecard)
+
 
 def _settings_from_file(path: str) -> Settings:
     try:
@@ -44,6 +51,7 @@ _JOB_OPTIONS = {
     "refresh": {"action": "store_true", "help": "replace the stored copy of the raw loans"},
     "csv_path": {"required": True, "metavar": "PATH", "help": "a CSV file, folder or pattern"},
     "table": {"choices": list(TABLES), "default": "loans", "help": "the input table to make"},
+    "multi_line": {"action": "store_true", "help": "allow line breaks in quoted text"},
 }
 
 
@@ -81,7 +89,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = getattr(jobs, options.job)
     accepted = inspect.signature(job).parameters
     given = {name: value for name, value in vars(options).items() if name in accepted}
-    result = job(spark, **given)
+    try:
+        result = job(spark, **given)
+    except _INPUT_ERRORS as error:
+        sys.exit(f"loanscope {options.job}: {error}")
     if options.out_dir and not options.no_copy:
         result = Workspace(spark, options.out_dir).write_table(f"results/{options.job}", result)
     result.show(options.show, truncate=40)

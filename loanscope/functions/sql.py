@@ -16,13 +16,13 @@ def double(value: float) -> str:
 
 
 def text(value: str) -> str:
-    """A string literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    """A string literal. Dollar signs are escaped, or Spark would fill in ``${env:NAME}``."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"'{escaped}'"
 
 
 def identifier(name: str) -> str:
-    """A column name that may hold any character."""
+    """A quoted column name. For names that come from the data, use ``named`` instead."""
     escaped = name.replace("`", "``")
     return f"`{escaped}`"
 
@@ -64,7 +64,7 @@ def aliased(expressions: Mapping[str, str]) -> list[str]:
 
 def named(**expressions: str) -> list[Column]:
     """Columns for ``select``, ``groupBy`` or ``agg``, each named after its keyword."""
-    return [F.expr(entry) for entry in aliased(expressions)]
+    return [F.expr(expression).alias(name) for name, expression in expressions.items()]
 
 
 def inline(records: Iterable[Mapping[str, str]]) -> str:

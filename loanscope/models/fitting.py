@@ -112,23 +112,37 @@ def _task_count(spec: ModelSpec, loans: DataFrame, rows: int, cores: int | None)
     return max(min(cores, worthwhile), ceil(rows / GREATEST_ROWS_PER_TASK))
 
 
+def _tree_stages() -> list[Transformer]:
+    return [
+        _adding(DERIVED_FEATURES),
+        VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="features"),
+    ]
+
+
+def _linear_stages(scaler: Scaler) -> list[Transformer]:
+    scaled = {f"scaled_{name}": expression for name, expression in scaler.expressions.items()}
+    return [
+        _adding(DERIVED_FEATURES),
+        _adding(scaled),
+        VectorAssembler(inputCols=list(scaled), outputCol="features"),
+    ]
+
+
 def lay_out(spec: ModelSpec, loans: DataFrame, rows: int, cores: int | None = None) -> DataFrame:
-    """Store loans in a fixed order, in partitions that suit fitting ``spec`` on ``rows`` of them.
+    """Store loans with their ``tree_input``, in partitions that suit a fit on ``rows`` of them.
 
     What a tree model samples follows a row's place in its partition. A fixed and stored order keeps
     that the same for any order of the input, and when a lost executor's rows are read again.
     """
     spread = loans.repartition(_task_count(spec, loans, rows, cores), "application_id")
-    return materialize(spread.sortWithinPartitions("application_id"))
+    in_order = spread.sortWithinPartitions("application_id")
+    prepared = PipelineModel(_tree_stages()).transform(in_order)
+    return materialize(prepared.selectExpr(*loans.columns, "features AS tree_input"))
 
 
-def _fit_after(
-    stages: Sequence[Transformer], spec: ModelSpec, loans: DataFrame, sizes: ClassSizes
-) -> FittedModel:
-    prepared = PipelineModel(list(stages)).transform(loans)
+def _fit_learner(spec: ModelSpec, prepared: DataFrame, sizes: ClassSizes) -> Model:
     examples = prepared.select("features", *named(label="is_default", weight=sizes.balanced_weight))
-    learner = build_estimator(spec, sizes.rows).fit(examples)
-    return FittedModel(spec.name, PipelineModel([*stages, learner]))
+    return build_estimator(spec, sizes.rows).fit(examples)
 
 
 def _fit_linear(
@@ -136,25 +150,18 @@ def _fit_linear(
 ) -> tuple[FittedModel, Scaler]:
     loans = training.loans.select(*LABELLED_LOAN)
     scaler = Scaler.fit(add_features(loans))
-    scaled = {f"scaled_{name}": expression for name, expression in scaler.expressions.items()}
-    stages = [
-        _adding(DERIVED_FEATURES),
-        _adding(scaled),
-        VectorAssembler(inputCols=list(scaled), outputCol="features"),
-    ]
-    tasks = _task_count(spec, loans, training.sizes.rows, cores)
-    return _fit_after(stages, spec, loans.coalesce(tasks), training.sizes), scaler
+    stages = _linear_stages(scaler)
+    in_tasks = loans.coalesce(_task_count(spec, loans, training.sizes.rows, cores))
+    learner = _fit_learner(spec, PipelineModel(stages).transform(in_tasks), training.sizes)
+    return FittedModel(spec.name, PipelineModel([*stages, learner])), scaler
 
 
 def _fit_trees(spec: Forest | Boosting, training: TrainingRows, cores: int | None) -> FittedModel:
-    stages = [
-        _adding(DERIVED_FEATURES),
-        VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="features"),
-    ]
-    loans = training.loans.select(*LABELLED_LOAN)
+    loans = training.loans
     if not training.is_laid_out:
-        loans = lay_out(spec, loans, training.sizes.rows, cores)
-    return _fit_after(stages, spec, loans, training.sizes)
+        loans = lay_out(spec, loans.select(*LABELLED_LOAN), training.sizes.rows, cores)
+    learner = _fit_learner(spec, loans.withColumnRenamed("tree_input", "features"), training.sizes)
+    return FittedModel(spec.name, PipelineModel([*_tree_stages(), learner]))
 
 
 def fit_model(spec: ModelSpec, training: TrainingRows, cores: int | None = None) -> FittedModel:

@@ -123,6 +123,8 @@ def run_fits(
 
 def _run_trial(deal: Deal, trial: Trial, cores: int) -> Outcome:
     model = fit_model(trial.spec, training_rows(deal, trial.held_out), cores)
+    part = "the test set" if trial.held_out == TEST else f"fold {trial.held_out}"
+    log.info("fitted %s without %s", trial.spec, part)
     scores = model.score(deal.rows.where(f"fold = {trial.held_out}"), ID_AND_LABEL).selectExpr(
         f"{trial.candidate} AS candidate",
         f"{text(model.name)} AS model_name",

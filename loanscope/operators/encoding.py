@@ -69,4 +69,4 @@ def indicator_columns(loans: DataFrame, levels: DataFrame) -> DataFrame:
     indicators = {
         row.indicator: flag(f"{CATEGORIES[row.column_name]} = {text(row.level)}") for row in learned
     }
-    return loans.selectExpr("*", *aliased(indicators)).drop(*CATEGORIES)
+    return loans.select("*", *named(**indicators)).drop(*CATEGORIES)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanscope.functions.attributes import DOMAINS
 from loanscope.functions.features import BANDS, DERIVED_FEATURES, FEATURE_NAMES, FLAGS, LOGS, RATIOS
@@ -56,8 +57,8 @@ def feature_columns(table: DataFrame, other: Collection[str] = ID_AND_LABEL) ->
 def align_columns(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """Exactly the wanted columns in the wanted order, with 0 for those that ``rows`` lacks."""
     present = set(rows.columns)
-    values = {name: identifier(name) if name in present else "0" for name in wanted}
-    return rows.selectExpr(*aliased(values))
+    values = {name: rows[identifier(name)] if name in present else F.lit(0) for name in wanted}
+    return rows.select([value.alias(name) for name, value in values.items()])
 
 
 def clip_to_domains(loans: DataFrame) -> DataFrame:

@@ -10,18 +10,22 @@ from loanscope.reporting import log, log_table
 from loanscope.sources.csv_files import read_csv_table
 from loanscope.sources.deliveries import parse_deliveries
 from loanscope.sources.loan_store import load_or_store
-from loanscope.sources.tables import read_table, table_path
+from loanscope.sources.tables import create_table, read_table, table_path
 from loanscope.sources.workspace import Workspace
 
 
 def import_csv(
-    spark: SparkSession, data_dir: str, csv_path: str, table: str = "loans"
+    spark: SparkSession,
+    data_dir: str,
+    csv_path: str,
+    table: str = "loans",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Make an input table out of plain CSV files, numbering their rows if they have no ids.
 
     A table that already exists is never replaced.
     """
-    read_csv_table(spark, csv_path, table).write.parquet(table_path(data_dir, table))
+    create_table(read_csv_table(spark, csv_path, table, multi_line), data_dir, table)
     imported = read_table(spark, data_dir, table)
     log.info("imported %d rows into %s", imported.count(), table_path(data_dir, table))
     return imported

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.functions.attributes import DOMAINS, LOAN_RULES, NUMERIC_ATTRIBUTES
+from loanscope.functions.attributes import DOMAINS, IS_VALID_LOAN, LOAN_RULES, NUMERIC_ATTRIBUTES
 from loanscope.operators.features import clip_to_domains
 from loanscope.operators.profile import exact_profile, preview, sketched_profile, table_summary
 from loanscope.operators.quality import RAW_LOAN_RULES, rule_report, validate
@@ -49,9 +49,20 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
-def store_validated(workspace: Workspace, loans: DataFrame) -> DataFrame:
-    """Write ``validated_loans`` in one pass. The partition ``is_valid=false`` is the quarantine."""
-    stored = workspace.write_table(
+def set_invalid_aside(workspace: Workspace, loans: DataFrame) -> DataFrame:
+    """Write the loans that break a rule to ``quarantined_loans``, and return the others."""
+    invalid = validate(loans, LOAN_RULES).where("NOT is_valid").drop("is_valid")
+    log.info("quarantined %d loans", workspace.write_table("quarantined_loans", invalid).count())
+    return loans.where(IS_VALID_LOAN)
+
+
+def loan_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Separate the loans fit for modelling from the others, and give each one's broken rules.
+
+    One pass writes both to ``validated_loans``. Its partition ``is_valid=false`` is the quarantine.
+    """
+    loans = read_table(spark, data_dir, "loans")
+    stored = Workspace(spark, out_dir).write_table(
         "validated_loans", validate(loans, LOAN_RULES), partition_by=["is_valid"]
     )
     valid, quarantined = stored.selectExpr("count_if(is_valid)", "count_if(NOT is_valid)").first()
@@ -59,12 +70,6 @@ def store_validated(workspace: Workspace, loans: DataFrame) -> DataFrame:
         valid + quarantined == loans.count(),
         f"{valid} valid and {quarantined} quarantined loans add up to the input",
     )
-    return stored
-
-
-def loan_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Separate the loans fit for modelling from the others, and give each one's broken rules."""
-    stored = store_validated(Workspace(spark, out_dir), read_table(spark, data_dir, "loans"))
     return stored.select("application_id", "is_valid", "reasons")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanscope.functions.decisions import VERDICT_COLUMNS
 from loanscope.operators import scoring
 from loanscope.sources.requests import parse_requests
-from loanscope.sources.scorecards import current_scorecard
+from loanscope.sources.scorecards import current_scorecard, known_scorecards
 from loanscope.sources.tables import read_table, valid_applications, valid_submissions
 from loanscope.sources.workspace import Workspace
 
@@ -56,7 +56,8 @@ def request_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def aligned_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Line each valid submission's features up with the list that the current scorecard expects."""
-    wanted = [term.feature for term in current_scorecard(spark, data_dir, out_dir).terms]
+    newest = known_scorecards(spark, data_dir, out_dir)[-1:]
+    wanted = [term.feature for scorecard in newest for term in scorecard.terms]
     return scoring.model_inputs(valid_submissions(spark, data_dir), wanted)
 
 

@@ -14,6 +14,12 @@ def _require(condition: bool, message: str) -> None:
         raise ValueError(message)
 
 
+def _require_counts(section: object, *names: str) -> None:
+    for name in names:
+        value = getattr(section, name)
+        _require(isinstance(value, int) and value >= 1, f"{name} must be a whole number from 1")
+
+
 @dataclass(frozen=True)
 class Sampling:
     """How loans are dealt into a test set and cross-validation folds."""
@@ -24,7 +30,7 @@ class Sampling:
 
     def __post_init__(self) -> None:
         _require(0 <= self.test_share < 1, "test_share must be at least 0 and below 1")
-        _require(self.folds >= 1, "folds must be at least 1")
+        _require_counts(self, "folds")
 
     @property
     def test_fraction(self) -> Fraction:
@@ -45,6 +51,10 @@ class Logistic:
     max_iterations: int = 1000
     tolerance: float = 1e-7
 
+    def __post_init__(self) -> None:
+        _require(self.c > 0, "c must be above 0")
+        _require_counts(self, "max_iterations")
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -55,6 +65,9 @@ class Forest:
     depth: int = 8
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        _require_counts(self, "trees", "depth")
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -69,6 +82,10 @@ class Boosting:
     depth: int = 4
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        _require(0 < self.learning_rate <= 1, "learning_rate must be above 0 and at most 1")
+        _require_counts(self, "stages", "depth")
+
 
 ModelSpec = Logistic | Forest | Boosting
 
@@ -89,6 +106,7 @@ class Policy:
     def __post_init__(self) -> None:
         _require(self.cutoff_start < self.cutoff_stop, "cutoff_start must be below cutoff_stop")
         _require(self.cutoff_step >= 0.01, "cutoff_step must be at least 0.01")
+        _require_counts(self, "gain", "loss")
 
     @property
     def cutoffs(self) -> tuple[float, ...]:
@@ -132,7 +150,7 @@ class Settings:
             self.decide_by in ("simulated_profit", "intended_profit"),
             "decide_by must be simulated_profit or intended_profit",
         )
-        _require(self.concurrent_fits >= 1, "concurrent_fits must be at least 1")
+        _require_counts(self, "min_class_rows", "concurrent_fits")
 
     @property
     def models(self) -> tuple[ModelSpec, ...]:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.functions.sql import aliased, ddl
+from loanscope.functions.sql import aliased, text
+from loanscope.reporting import CheckFailed
 from loanscope.sources.tables import TABLES
 
-# A record may not span lines, which lets many tasks share one large file.
 _OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
 
 # Headers under which a column is also known.
@@ -24,20 +24,34 @@ _STAND_INS = {
     "scored_at": "current_timestamp()",
 }
 
+# pandas writes the integers of a column with gaps as 54.0.
+_EMPTY_FRACTION = text(r"\.0*$")
 
-def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+
+def _typed(name: str, kind: str) -> str:
+    """The text column as its declared type, or an error that names the value."""
+    is_integer = kind in ("int", "bigint")
+    written = f"regexp_replace({name}, {_EMPTY_FRACTION}, '')" if is_integer else name
+    refusal = f"raise_error({text(f'{name} must be of type {kind}, but is ')} || {name})"
+    return f"IF({name} IS NULL, NULL, coalesce(try_cast({written} AS {kind}), {refusal}))"
+
+
+def read_csv_table(
+    spark: SparkSession, path: str, table: str, multi_line: bool = False
+) -> DataFrame:
     """The files at ``path`` with the columns of ``table``, which are found by their headers.
 
     Other columns are dropped. Reading fails at a value that does not fit its column's type.
+    ``multi_line`` allows line breaks in quoted text, at the price of one task per file.
     """
-    declared = TABLES[table]
-    headers = spark.read.options(**_OPTIONS).csv(path).columns
-    names = {header: _SYNONYMS.get(header, header) for header in headers}
-    absent = [name for name in declared if name not in names.values()]
-    lacking = [name for name in absent if name not in _STAND_INS]
+    rows = spark.read.options(**_OPTIONS, multiLine=multi_line).csv(path)
+    rows = rows.withColumnsRenamed(_SYNONYMS)
+    present = set(rows.columns)
+    lacking = [name for name in TABLES[table] if name not in present and name not in _STAND_INS]
     if lacking:
-        raise ValueError(f"{path} lacks these columns of {table}: {', '.join(lacking)}")
-    schema = ddl({header: declared.get(name, "string") for header, name in names.items()})
-    rows = spark.read.options(**_OPTIONS).schema(schema).csv(path).toDF(*names.values())
-    stand_ins = {name: f"CAST({_STAND_INS[name]} AS {declared[name]})" for name in absent}
-    return rows.selectExpr("*", *aliased(stand_ins)).select(*declared)
+        raise CheckFailed(f"{path} lacks these columns of {table}: {', '.join(lacking)}")
+    columns = {
+        name: _typed(name, kind) if name in present else f"CAST({_STAND_INS[name]} AS {kind})"
+        for name, kind in TABLES[table].items()
+    }
+    return rows.selectExpr(*aliased(columns))

@@ -20,6 +20,10 @@ MAX_MODEL_ROWS = 100_000
 PROMOTED = "promoted_scorecards"
 
 
+class NoScorecard(LookupError):
+    """Decisions were asked for, but there is no model to make them with."""
+
+
 def _model_rows(spark: SparkSession, folder: str, name: str) -> list[Row]:
     """All rows of one of the two tables, in the order of their ids."""
     rows = read_table(spark, folder, name).take(MAX_MODEL_ROWS + 1)
@@ -60,7 +64,7 @@ def current_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The scorecard in service: the known one with the greatest id."""
     scorecards = known_scorecards(spark, data_dir, out_dir)
     if not scorecards:
-        raise LookupError(f"{table_path(data_dir, 'scorecards')} holds no scorecard to decide with")
+        raise NoScorecard(f"{table_path(data_dir, 'scorecards')} holds no scorecard to decide with")
     return scorecards[-1]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from loanscope.functions.attributes import (
@@ -91,6 +92,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def create_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Write an input table that has no files yet. A failed attempt leaves none behind."""
+    path = table_path(data_dir, name)
+    try:
+        is_new = not read_table(rows.sparkSession, data_dir, name).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        is_new = True
+    if not is_new:
+        raise FileExistsError(f"{path} already exists")
+    rows.write.mode("append").parquet(path)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of the files that land in it, read with its declared schema."""
     # The file source refuses the path of a single file, but takes a pattern that matches one.

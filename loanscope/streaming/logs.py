@@ -103,15 +103,15 @@ class EventLog(BatchLog):
         if not self._versions:
             super()._write(rows.distinct(), draft)
             return
-        events = rows.distinct().persist()
+        rows.persist()
         try:
             # Measuring fills the cache, so Spark knows the batch's size. It broadcasts the keys of
             # a small batch, and the much longer history is then only scanned, not shuffled.
-            history = self.during(self._measure(events)).select(self._key)
-            seen = history.join(events, self._key, "left_semi")
-            super()._write(events.join(seen, self._key, "left_anti"), draft)
+            history = self.during(self._measure(rows)).select(self._key)
+            seen = history.join(rows.select(self._key).distinct(), self._key, "left_semi")
+            super()._write(rows.distinct().join(seen, self._key, "left_anti"), draft)
         finally:
-            events.unpersist()
+            rows.unpersist()
 
     def _note(self, draft: Version) -> str:
         return "{}_{}".format(*self._measure(self._read([draft])))

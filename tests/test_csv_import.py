@@ -1,11 +1,13 @@
 """Plain CSV exports become input tables that every job can read."""
 
+from math import inf
+
 import pandas as pd
 import pytest
-from pyspark.errors import AnalysisException
 
 from loanscope import jobs
 from loanscope.functions.attributes import ATTRIBUTES
+from loanscope.reporting import CheckFailed
 from loanscope.sources.csv_files import read_csv_table
 from loanscope.sources.tables import schema_problems
 from tests.builders import APPLICANT
@@ -13,12 +15,13 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
 def export(path, records):
-    pd.DataFrame(records, dtype=object).to_csv(path, index=False)
+    pd.DataFrame(records).to_csv(path, index=False)
     return str(path)
 
 
 def test_loans_without_ids_keep_their_values_and_get_an_id_each(spark, tmp_path):
     changes = [{}, {}, {"age": None}, {"loan_purpose": 'a "b", c\\'}, {"dti_ratio": 0.1 + 0.2}]
+    changes += [{"dti_ratio": inf}, {"annual_income": None}, {"home_ownership": " 1.0"}]
     records = [APPLICANT | change | {"default": n % 2} for n, change in enumerate(changes)]
     for name in ("a.csv", "b.csv"):
         export(tmp_path / name, records)
@@ -37,16 +40,23 @@ def test_columns_are_found_by_name_and_given_ids_are_kept(spark, tmp_path):
     assert row.application_id == 77 and row.submitted_at and "note" not in row
 
 
-def test_an_existing_table_is_never_replaced(spark, tmp_path):
-    path = export(tmp_path / "loans.csv", [APPLICANT | {"default": 0}])
-    jobs.import_csv(spark, tmp_path, path)
-    with pytest.raises(AnalysisException, match="already exists"):
+def test_a_failed_import_can_be_repeated_but_a_table_is_never_replaced(spark, tmp_path):
+    path = export(tmp_path / "a.csv", [APPLICANT | {"loan_purpose": "two\nlines", "default": 0}])
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
         jobs.import_csv(spark, tmp_path, path)
+    loans = jobs.import_csv(spark, tmp_path, path, multi_line=True)
+    assert [row.loan_purpose for row in loans.collect()] == ["two\nlines"]
+    with pytest.raises(FileExistsError, match="already exists"):
+        jobs.import_csv(spark, tmp_path, path, multi_line=True)
 
 
-def test_a_missing_column_or_a_bad_value_is_refused(spark, tmp_path):
-    with pytest.raises(ValueError, match="lacks these columns of loans: is_default"):
+def test_a_missing_column_is_refused(spark, tmp_path):
+    with pytest.raises(CheckFailed, match="lacks these columns of loans: is_default"):
         read_csv_table(spark, export(tmp_path / "a.csv", [APPLICANT]), "loans")
-    path = export(tmp_path / "b.csv", [APPLICANT | {"age": "forty"}])
-    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+
+
+@pytest.mark.parametrize("age", ["forty", 40.5, 2**31])
+def test_a_bad_value_is_named(spark, tmp_path, age):
+    path = export(tmp_path / "a.csv", [APPLICANT | {"age": age}])
+    with pytest.raises(Exception, match=f"age must be of type int, but is {age}"):
         read_csv_table(spark, path, "applications").collect()

@@ -10,7 +10,7 @@ from loanscope import cli, jobs
 from loanscope.runtime import shared_dir
 from loanscope.settings import DEFAULTS
 from loanscope.sources.workspace import Workspace
-from tests.builders import write_tables
+from tests.builders import submission, write_tables
 
 
 def test_a_job_runs_with_settings_from_a_file(spark, small_dir, tmp_path, capsys):
@@ -23,6 +23,11 @@ def test_a_job_runs_with_settings_from_a_file(spark, small_dir, tmp_path, capsys
     assert "simulated_profit" in capsys.readouterr().out
 
 
+def test_a_missing_table_ends_the_command_with_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match=r"^loanscope loan_summary: .*loans\.parquet"):
+        cli.main(["loan_summary", f"--data={tmp_path}"])
+
+
 def test_the_profile_logs_a_preview_and_its_figures(spark, one_class_dir, caplog):
     with caplog.at_level(logging.INFO, "loanscope"):
         jobs.loan_profile(spark, one_class_dir)
@@ -41,6 +46,9 @@ def test_help_lists_every_job():
         {"forest": {"leaves": 3}},
         {"sampling": {"test_share": 1}},
         {"select_by": "x"},
+        {"forest": {"trees": "many"}},
+        {"policy": {"loss": -2000}},
+        {"logistic": {"c": 0}},
     ],
 )
 def test_wrong_settings_are_refused(overrides):
@@ -49,8 +57,10 @@ def test_wrong_settings_are_refused(overrides):
 
 
 def test_scoring_without_a_scorecard_fails_clearly(spark, tmp_path):
+    data_dir = write_tables(tmp_path, scorecards=[], applications=[submission(1)])
+    assert jobs.aligned_features(spark, data_dir).isEmpty()
     with pytest.raises(LookupError, match="no scorecard"):
-        jobs.applicant_batch_scoring(spark, write_tables(tmp_path, scorecards=[]))
+        jobs.applicant_batch_scoring(spark, data_dir)
 
 
 def test_a_cluster_must_name_its_shared_folder():

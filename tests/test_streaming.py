@@ -68,6 +68,15 @@ def test_a_batch_is_compared_only_with_the_history_it_overlaps(spark, tmp_path):
     assert log.during(log.span_of_batch(3).widened(10**15, 10**15)).isEmpty()
 
 
+def test_a_small_batch_is_logged_as_one_file(spark, tmp_path):
+    folder = Workspace(spark, tmp_path).folder("log")
+    for batch_id, size in enumerate([50, 100]):
+        batch = frame(spark, "applications", [submission(n) for n in range(size)])
+        log = EventLog(folder, batch.schema, "submission_id", "submitted_at")
+        logged = log.append(batch, batch_id)
+        assert (logged.count(), len(logged.inputFiles())) == (50, 1)
+
+
 def test_running_totals_survive_replays_restarts_and_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(running_table, "MIN_CHANGE_SETS", 2)
     rng, amounts = random.Random(4), {}

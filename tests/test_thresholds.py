@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
+from loanscope import jobs
 from loanscope.operators import thresholds
 from loanscope.operators.ranking import ranking_metrics, roc_auc, score_counts, score_curve
 from loanscope.runtime import small_frame
-from loanscope.settings import Policy
+from loanscope.settings import Policy, Settings
 from loanscope.sources.tables import usable_scores
 from tests.builders import frame, score
 
@@ -37,7 +38,11 @@ WEAK_MODEL_REPORT = [
     (0.50, 0, 0, 0, 0.998, 480500),
     (0.55, 0, 0, 0, 0.999, 480500),
     (0.60, 0, 0, 0, 0.999, 480500),
-    *((threshold, 0, 0, 0, 1, 480500) for threshold in (0.65, 0.70, 0.75, 0.80, 0.85)),
+    (0.65, 0, 0, 0, 1, 480500),
+    (0.70, 0, 0, 0, 1, 480500),
+    (0.75, 0, 0, 0, 1, 480500),
+    (0.80, 0, 0, 0, 1, 480500),
+    (0.85, 0, 0, 0, 1, 480500),
 ]
 
 
@@ -71,6 +76,13 @@ def test_another_policy_changes_grid_and_profit(spark):
     assert sorted(profits.collect()) == [(0.25, -70), (0.5, -50)]
 
 
+def test_the_report_shows_the_profit_that_decides(spark, small_dir):
+    settings = Settings(decide_by="intended_profit")
+    report = jobs.best_model_evaluation(spark, small_dir, settings=settings).collect()
+    (chosen,) = (row for row in report if row.is_best_profit)
+    assert chosen.intended_profit == max(row.intended_profit for row in report)
+
+
 def test_report_at_a_threshold_of_choice(spark):
     cells = thresholds.cells_at(scores_of(spark, {0.1: (1, 3), 0.33: (3, 1)}), 0.33)
     report = {row.row_name: row for row in thresholds.classification_report(cells).collect()}

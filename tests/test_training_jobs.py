@@ -97,12 +97,14 @@ def test_the_saved_champion_decides_alike_in_a_batch_and_a_stream(
     assert_same_rows(logged.distinct().collect(), decisions.collect())
 
 
-def test_a_restart_reuses_the_stored_loans(spark, one_class_dir, empty_dir, tmp_path):
-    validated = []
-    for data_dir, refresh in [(one_class_dir, False), (empty_dir, False), (empty_dir, True)]:
+def test_a_restart_reuses_the_stored_loans(spark, empty_dir, tmp_path):
+    first_dir = write_tables(tmp_path / "data", loans=[loan(1), loan(2, loan_term=0)])
+    quarantined = []
+    for data_dir, refresh in [(first_dir, False), (empty_dir, False), (empty_dir, True)]:
         jobs.train_select_and_decide(spark, data_dir, tmp_path, refresh=refresh)
-        validated.append(Workspace(spark, tmp_path).read_table("validated_loans").count())
-    assert validated == [1, 1, 0]
+        stored = Workspace(spark, tmp_path).read_table("quarantined_loans")
+        quarantined.append(stored.select("application_id", "reasons").collect())
+    assert quarantined == [[(2, "loan_term")], [(2, "loan_term")], []]
 
 
 def test_no_fit_is_judged_on_labels_it_saw(spark, tmp_path):
