@@ -80,11 +80,7 @@ from loanscope.plans.training.comparison import (
     model_save_and_reload,
 )
 from loanscope.plans.training.dashboard import dashboard_datasets
-from loanscope.plans.training.lending_run import (
-    decide_with_champion,
-    train_select_and_decide,
-    tree_rejection_reasons,
-)
+from loanscope.plans.training.lending_run import decide_with_champion, train_select_and_decide
 from loanscope.plans.training.retraining import out_of_time_validation, retrain_and_promote
 from loanscope.plans.training.single_models import (
     boosting_scores,
@@ -94,6 +90,7 @@ from loanscope.plans.training.single_models import (
     logistic_coefficients,
     logistic_scores,
 )
+from loanscope.plans.training.tree_reasons import tree_rejection_reasons
 from loanscope.streaming.decisions import (
     applicant_stream_scoring,
     stream_decision_upsert,

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loanscope.functions.sql import text
 from loanscope.models.fitting import FittedModel
@@ -30,6 +30,18 @@ class Champion(NamedTuple):
         return decide(signed, self.threshold)
 
 
+class Choice(NamedTuple):
+    """A champion as it is recorded: where its model was saved, and its threshold."""
+
+    model_name: str
+    path: str
+    threshold: float
+
+    def load(self) -> Champion:
+        """The champion, ready to decide."""
+        return Champion(FittedModel(self.model_name, PipelineModel.load(self.path)), self.threshold)
+
+
 def stored_name(model_name: str) -> str:
     """The name of a model's folder."""
     return model_name.lower().replace(" ", "_")
@@ -60,20 +72,29 @@ def save_champion(workspace: Workspace, champion: Champion) -> None:
     workspace.write_table("champion", small_frame(workspace.spark, choice, schema))
 
 
-def load_champion(workspace: Workspace) -> Champion:
-    """The very model and the threshold that were last recorded as chosen."""
+def recorded_choice(workspace: Workspace) -> Choice | None:
+    """What ``save_champion`` last recorded, if anything."""
+    if not workspace.folder("champion").exists():
+        return None
     name, number, threshold = workspace.read_table("champion").first()
     paths = {version.number: version.path for version in _folder(workspace, name).versions()}
-    return Champion(FittedModel(name, PipelineModel.load(paths[number])), threshold)
+    return Choice(name, paths[number], threshold)
+
+
+def load_champion(workspace: Workspace) -> Champion:
+    """The very model and the threshold that were last recorded as chosen."""
+    choice = recorded_choice(workspace)
+    if choice is None:
+        raise FileNotFoundError(f"no model has been chosen in {workspace.path}")
+    return choice.load()
 
 
-def saved_tree_nodes(workspace: Workspace, model_name: str) -> DataFrame:
+def saved_tree_nodes(spark: SparkSession, path: str) -> DataFrame:
     """The nodes of a saved forest or boosted model, which Spark ML offers Python in no other way.
 
     A leaf has -1 for its feature and children.
     """
-    path = _folder(workspace, model_name).current().path
-    return workspace.spark.read.parquet(f"{path}/stages/*/data").selectExpr(
+    return spark.read.parquet(f"{path}/stages/*/data").selectExpr(
         "treeID AS tree",
         "nodeData.id AS node",
         "nodeData.prediction AS prediction",

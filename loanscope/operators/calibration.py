@@ -28,7 +28,9 @@ def outcomes_by_risk_band(scores: DataFrame) -> DataFrame:
     bands = scores.groupBy("model_name", *named(band=risk_band("y_prob"))).agg(
         *named(n="count(*)", bad="sum(is_default)", predicted="sum(y_prob)")
     )
-    loans, defaults, predicted = (f"sum(IF(band = risk_band, {x}, 0))" for x in bands.columns[2:])
+    loans, defaults, predicted = (
+        f"sum(IF(band = risk_band, {total}, 0))" for total in ("n", "bad", "predicted")
+    )
     return (
         bands.selectExpr("*", f"explode({array(map(text, RISK_BANDS))}) AS risk_band")
         .groupBy("model_name", "risk_band")

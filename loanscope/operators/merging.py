@@ -64,18 +64,21 @@ def opening_book(loans: DataFrame) -> DataFrame:
 
 
 def restate(book_rows: DataFrame, records: DataFrame) -> DataFrame:
-    """The book's rows for the delivered loans, each as its last delivery states it.
+    """The book's rows for which a delivered record is news, each as its last delivery states it.
 
     The book remembers which delivery a row came from, so the order of merges does not matter.
     """
-    kept = {"branch_id": "max(branch_id)", "applied_at": "max(applied_at)"}
-    return latest_per_application(
-        book_rows.unionByName(records, allowMissingColumns=True),
+    booked = book_rows.selectExpr("*", "line_id AS booked_line")
+    restated = latest_per_application(
+        booked.unionByName(records, allowMissingColumns=True),
         DELIVERY_ORDER,
         _DELIVERED_VALUES,
-        **kept,
+        branch_id="max(branch_id)",
+        applied_at="max(applied_at)",
         was_booked="any(was_booked IS TRUE)",
+        booked_line="max(booked_line)",
     )
+    return restated.where("line_id IS DISTINCT FROM booked_line").drop("booked_line")
 
 
 def unreported_book(loans: DataFrame) -> DataFrame:

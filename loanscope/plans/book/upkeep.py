@@ -1,7 +1,7 @@
 """Keeping the stored book and its feature table in step with deliveries and repayment reports.
 
-Each job writes only the rows that change. If it stops, the table stays as it was, and it can simply
-be run again.
+A table starts as a copy of ``loans``. From then on a job writes only the rows of delivered or
+reported loans. If it stops, the table stays as it was, and it can simply be run again.
 """
 
 from __future__ import annotations

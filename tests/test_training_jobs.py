@@ -9,7 +9,7 @@ import pytest
 from loanscope import jobs
 from loanscope.functions.attributes import IS_VALID_APPLICANT
 from loanscope.models.fitting import TrainingRows, fit_model
-from loanscope.models.registry import load_champion, load_model, save_model
+from loanscope.models.registry import Champion, load_champion, load_model, save_champion, save_model
 from loanscope.operators.sampling import class_sizes
 from loanscope.operators.thresholds import REPORT_COLUMNS
 from loanscope.settings import MODEL_NAMES, Boosting, Forest, Sampling, Settings
@@ -47,6 +47,18 @@ def tables_of_run(full_run, medium_dir, tmp_path_factory):
     )
 
 
+@pytest.fixture
+def run(spark, empty_dir):
+    """Run a job into pandas, making sure that it has the same columns when it has no rows."""
+
+    def checked(job, *arguments):
+        result = job(spark, *arguments)
+        assert result.dtypes == job(spark, empty_dir).dtypes
+        return to_pandas(result)
+
+    return checked
+
+
 def assert_is_dashboard(points, data_dir):
     counted = points.where("panel != 'importance'").select("panel", "series", "x", "y")
     assert_same_rows(counted.collect(), rows_of(expected_table("counted_panels", data_dir)))
@@ -107,7 +119,7 @@ def test_a_restart_reuses_the_stored_loans(spark, empty_dir, tmp_path):
     assert quarantined == [[(2, "loan_term")], [(2, "loan_term")], []]
 
 
-def test_no_fit_is_judged_on_labels_it_saw(spark, tmp_path):
+def test_no_fit_is_judged_on_labels_it_saw(run, tmp_path):
     rng = random.Random(9)
     noise = [
         loan(n, annual_income=rng.randint(1, 10**6), dti_ratio=rng.random(), is_default=n % 2)
@@ -115,13 +127,13 @@ def test_no_fit_is_judged_on_labels_it_saw(spark, tmp_path):
     ]
     settings = replace(TWO_FOLDS, select_by="cv_mean")
     data_dir = write_tables(tmp_path, loans=noise)
-    metrics = to_pandas(jobs.model_comparison(spark, data_dir, None, settings))
+    metrics = run(jobs.model_comparison, data_dir, None, settings)
     assert metrics[["cv_mean", "test_auc"]].to_numpy().max() < 0.65
     assert list(metrics.is_best) == list(metrics.cv_mean == metrics.cv_mean.max())
 
 
-def test_cross_validation_fold_by_fold(spark, small_dir):
-    result = to_pandas(jobs.cross_validated_auc(spark, small_dir, SMALL)).sort_values("fold")
+def test_cross_validation_fold_by_fold(spark, run, small_dir):
+    result = run(jobs.cross_validated_auc, small_dir, SMALL).sort_values("fold")
     folds = to_pandas(jobs.stratified_folds(spark, small_dir))
     sizes = folds.groupby("fold").is_default.agg(["size", "sum"]).reset_index()
     assert set(result.model_name) == set(MODEL_NAMES) and set(result.total_loans) == {len(folds)}
@@ -131,8 +143,8 @@ def test_cross_validation_fold_by_fold(spark, small_dir):
         np.testing.assert_allclose(model.cv_std, model.auc.std(ddof=0))
 
 
-def test_only_the_best_candidate_is_tested(spark, small_dir):
-    result = to_pandas(jobs.hyperparameter_search(spark, small_dir, TWO_FOLDS))
+def test_only_the_best_candidate_is_tested(run, small_dir):
+    result = run(jobs.hyperparameter_search, small_dir, TWO_FOLDS)
     searched = result.groupby("model_name").setting.agg(sorted).to_dict()
     assert searched == {"Logistic Regression": [0.005, 0.05, 0.5, 5], "Random Forest": [4, 6, 8]}
     assert result.cv_mean.is_unique
@@ -140,9 +152,9 @@ def test_only_the_best_candidate_is_tested(spark, small_dir):
     assert list(result.is_best) == list(result.test_auc.notna())
 
 
-def test_the_last_stage_has_the_loss_of_the_boosted_scores(spark, small_dir):
-    curve = to_pandas(jobs.boosting_stage_curve(spark, small_dir, SMALL))
-    scored = to_pandas(jobs.boosting_scores(spark, small_dir, SMALL))
+def test_the_last_stage_has_the_loss_of_the_boosted_scores(run, small_dir):
+    curve = run(jobs.boosting_stage_curve, small_dir, SMALL)
+    scored = run(jobs.boosting_scores, small_dir, SMALL)
     losses = -np.log(scored.y_prob.where(scored.is_default == 1, 1 - scored.y_prob))
     assert list(curve.stage) == list(range(1, 9)) and curve.train_loss.is_monotonic_decreasing
     assert list(curve.is_best) == list(curve.index == curve.test_loss.idxmin())
@@ -151,8 +163,8 @@ def test_the_last_stage_has_the_loss_of_the_boosted_scores(spark, small_dir):
         assert set(curve[f"{split}_rows"]) == {len(side)}
 
 
-def test_reloaded_models_score_as_before_until_they_are_replaced(spark, awkward_dir, tmp_path):
-    result = to_pandas(jobs.model_save_and_reload(spark, awkward_dir, tmp_path, SMALL))
+def test_reloaded_models_score_as_before_until_replaced(spark, run, awkward_dir, tmp_path):
+    result = run(jobs.model_save_and_reload, awkward_dir, tmp_path, SMALL)
     assert set(result.stored_name) == {"logistic_regression", "random_forest", "gradient_boosting"}
     assert len(result) == 3 * len(expected_frame("valid_submissions", awkward_dir))
     assert result.prob_before.between(0, 1).all()
@@ -175,7 +187,7 @@ def test_each_dashboard_panel_has_its_folder(spark, awkward_dir, tmp_path):
     assert_same_rows(legend.dropna().to_numpy().tolist(), best[legend.columns].to_numpy().tolist())
 
 
-def test_tree_reasons_name_the_feature_that_causes_defaults(spark, tmp_path):
+def test_tree_reasons_name_the_feature_that_causes_defaults(run, tmp_path):
     rng = random.Random(10)
     incomes = [rng.randint(1, 10**5) for _ in range(400)]
     loans = [
@@ -184,13 +196,25 @@ def test_tree_reasons_name_the_feature_that_causes_defaults(spark, tmp_path):
     ]
     applications = [submission(1, delinq_2yrs=1), *[submission(2, delinq_2yrs=4)] * 2]
     data_dir = write_tables(tmp_path, loans=loans, applications=applications)
-    reasons = to_pandas(jobs.tree_rejection_reasons(spark, data_dir, None, SMALL))
-    reasons = reasons.sort_values("reason_no")
+    reasons = run(jobs.tree_rejection_reasons, data_dir, None, SMALL).sort_values("reason_no")
     assert set(reasons.submission_id) == {2} and reasons.reason_no.is_unique
     assert tuple(reasons.iloc[0][["feature", "feature_value"]]) == ("delinq_2yrs", 4)
     assert reasons.contribution.is_monotonic_decreasing and reasons.contribution.min() > 0
 
 
+def test_tree_reasons_explain_the_champion_in_service(spark, small_dir, tmp_path):
+    loans, workspace = valid_loans(spark, small_dir), Workspace(spark, tmp_path)
+    forest = fit_model(Forest(trees=5), TrainingRows(loans, class_sizes(loans)))
+    save_model(workspace, forest)
+    save_champion(workspace, Champion(forest, threshold=0.55))
+    decisions = jobs.decide_with_champion(spark, small_dir, tmp_path)
+    reasons = jobs.tree_rejection_reasons(spark, small_dir, tmp_path)
+    shared = ["submission_id", "model_name", "default_probability", "threshold_used"]
+    rejected = decisions.where("decision = 'REJECT'").select(shared).collect()
+    assert rejected
+    assert_same_rows(reasons.where("reason_no = 1").select(shared).collect(), rejected)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -66,8 +66,7 @@ def test_a_forest_does_not_depend_on_row_order(spark, small_dir):
 def test_contributions_add_up_to_the_probability(spark, small_dir, tmp_path, spec):
     loans, workspace = valid_loans(spark, small_dir), Workspace(spark, tmp_path)
     model = fit_model(spec, TrainingRows(loans, class_sizes(loans)))
-    save_model(workspace, model)
-    trees = explain.flatten_trees(model, saved_tree_nodes(workspace, model.name))
+    trees = explain.flatten_trees(model, saved_tree_nodes(spark, save_model(workspace, model)))
     explained = to_pandas(explain.add_contributions(model.score(loans, list(ATTRIBUTES)), trees))
     unexplained = explained.y_prob - explained.contributions.map(np.sum)
     assert np.ptp(explained.y_prob) > 0.1 and np.ptp(unexplained) < 1e-9
