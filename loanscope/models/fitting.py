@@ -107,9 +107,10 @@ def _adding(columns: Mapping[str, str]) -> SQLTransformer:
 
 
 def _task_count(spec: ModelSpec, loans: DataFrame, rows: int, cores: int | None) -> int:
+    """As many tasks as fill the cores in whole waves, unless that would make them too small."""
     cores = cores or loans.sparkSession.sparkContext.defaultParallelism
-    worthwhile = ceil(rows / _LEAST_ROWS_PER_TASK[type(spec)])
-    return max(min(cores, worthwhile), ceil(rows / GREATEST_ROWS_PER_TASK))
+    waves = ceil(rows / (cores * GREATEST_ROWS_PER_TASK))
+    return min(waves * cores, ceil(rows / _LEAST_ROWS_PER_TASK[type(spec)]))
 
 
 def _tree_stages() -> list[Transformer]:

@@ -146,8 +146,9 @@ def run_trials(
     trials.sort(key=lambda trial: _start_order(trial.spec))
     spark = deal.rows.sparkSession
     share = share_cluster(spark, len(trials), deal.train.rows, settings)
-    stored = laid_out_for(specs, deal, share.cores)
-    fits = [partial(_run_trial, stored, trial, share.cores) for trial in trials]
+    for_trees = laid_out_for(specs, deal, share.cores)
+    source = {spec: deal if isinstance(spec, Logistic) else for_trees for spec in specs}
+    fits = [partial(_run_trial, source[trial.spec], trial, share.cores) for trial in trials]
     outcomes = run_concurrently(spark, fits, share.at_once)
     final_models = {
         outcome.model.name: outcome.model

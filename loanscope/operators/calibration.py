@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from math import ceil, log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from loanscope.functions.decisions import RISK_BANDS, risk_band
@@ -23,6 +26,12 @@ _FAN_IN = 64
 _ROW_BITS = 33
 
 
+class _Block(NamedTuple):
+    start: int
+    loans: int
+    defaults: int
+
+
 def outcomes_by_risk_band(scores: DataFrame) -> DataFrame:
     """Per model and risk band, even an empty one, the predicted and the actual default rate."""
     bands = scores.groupBy("model_name", *named(band=risk_band("y_prob"))).agg(
@@ -46,24 +55,34 @@ def outcomes_by_risk_band(scores: DataFrame) -> DataFrame:
     )
 
 
-def _pool_violators(blocks: pa.Table) -> pa.Table:
-    """Merge each model's neighbouring blocks of scores until their default rates rise strictly.
+def rising_blocks(loans: np.ndarray, defaults: np.ndarray) -> np.ndarray:
+    """Pool neighbours until their default rates rise strictly, and give where each block starts."""
+    # Runs that do not rise are pooled all at once, which leaves the loop a small share of the rows.
+    runs = np.flatnonzero(np.diff(defaults / loans, prepend=-1) > 0)
+    totals = (np.add.reduceat(counts, runs).tolist() for counts in (loans, defaults))
+    blocks: list[_Block] = []
+    for block in map(_Block, runs, *totals):
+        while blocks and blocks[-1].defaults * block.loans >= block.defaults * blocks[-1].loans:
+            below = blocks.pop()
+            block = _Block(below.start, below.loans + block.loans, below.defaults + block.defaults)
+        blocks.append(block)
+    return np.array([block.start for block in blocks])
 
-    A merged block keeps the row of its lowest score and sums ``loans`` and ``defaults``.
-    """
+
+def _pool_violators(blocks: pa.Table) -> pa.Table:
+    """Each model's ``rising_blocks``, as the row of the lowest score with the summed counts."""
     blocks = blocks.sort_by([("model_name", "ascending"), ("_position", "ascending")])
-    models = blocks["model_name"].combine_chunks().dictionary_encode().indices.to_numpy()
     loans, defaults = blocks["loans"].to_numpy(), blocks["defaults"].to_numpy()
-    kept = np.arange(len(loans))
-    while True:
-        rises = np.diff(defaults / loans, prepend=-1) > 0
-        starts = np.flatnonzero(rises | (np.diff(models[kept], prepend=-1) != 0))
-        if len(starts) == len(kept):
-            break
-        kept = kept[starts]
-        loans, defaults = np.add.reduceat(loans, starts), np.add.reduceat(defaults, starts)
-    lowest = blocks.take(kept).drop_columns(["loans", "defaults"])
-    return lowest.append_column("loans", [loans]).append_column("defaults", [defaults])
+    model_ends = pc.run_end_encode(blocks["model_name"].combine_chunks()).run_ends.to_pylist()
+    starts = np.concatenate(
+        [a + rising_blocks(loans[a:b], defaults[a:b]) for a, b in pairwise([0, *model_ends])]
+    )
+    return (
+        blocks.take(starts)
+        .drop_columns(["loans", "defaults"])
+        .append_column("loans", [np.add.reduceat(loans, starts)])
+        .append_column("defaults", [np.add.reduceat(defaults, starts)])
+    )
 
 
 def _pool_each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,6 +95,7 @@ def _isotonic_blocks(sliced: DataFrame) -> DataFrame:
 
     Pooling neighbours gives the same fit in any order. So the sorted rows are pooled batch by batch
     where they lie, and only the few blocks left are shuffled, into ever longer runs of partitions.
+    A run of n loans usually leaves about n ** (1/3) blocks, and never many more than n ** (2/3).
     """
     points = sliced.select("model_name", "_slice", "_position", "loans", "defaults")
     blocks = points.mapInArrow(_pool_each_batch, points.schema)

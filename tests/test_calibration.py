@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from loanscope import jobs
 from loanscope.operators import calibration
@@ -30,6 +32,19 @@ def assert_calibrates(spark, data_dir):
         np.testing.assert_allclose(fitted.calibrated_prob, expected, atol=1e-12)
 
 
+@given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 4)).filter(any), min_size=1))
+def test_pooling_gives_the_max_min_fit(counts):
+    loans, defaults = np.sum(counts, axis=1), np.array(counts)[:, 1]
+    starts = calibration.rising_blocks(loans, defaults)
+    assert list(starts) == list(np.unique(max_min_fit(loans, defaults), return_index=True)[1])
+
+
+def test_a_long_rise_is_pooled_in_one_pass():
+    steps = 300_000
+    loans, defaults = np.r_[np.full(steps, steps), 10**17], np.r_[1 : steps + 1, 0]
+    assert list(calibration.rising_blocks(loans, defaults)) == [0]
+
+
 def test_usual_and_empty_tables(spark, medium_dir, empty_dir):
     assert_calibrates(spark, medium_dir)
     assert_calibrates(spark, empty_dir)
