@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanscope.functions.decisions import decision, is_rejected, profit, risk_band
 from loanscope.functions.features import CREDIT_BANDS, FEATURE_NAMES, INDICATORS
 from loanscope.functions.scorecard import Scorecard
 from loanscope.functions.sql import array, double, inline, named, sigmoid, text
 from loanscope.operators.merging import SUBMISSION_ORDER, latest_per_application, standing_reports
-from loanscope.operators.ranking import roc_auc, score_counts
+from loanscope.operators.ordering import in_slices
+from loanscope.operators.ranking import auc_of_slices
 from loanscope.operators.reshape import melt_numbers
+from loanscope.operators.sampling import CLASS_COUNTS
 from loanscope.operators.scoring import add_channel, add_scores
 from loanscope.runtime import empty_frame
 from loanscope.settings import Policy
@@ -37,18 +40,33 @@ def _scored_once(applicants: DataFrame, probabilities: Mapping[str, str]) -> Dat
     return scored.select("submission_id", *probabilities).distinct()
 
 
+def _counts_by_segment(scores: DataFrame) -> DataFrame:
+    """The score counts of each credit band and of 'all', in slices that come from a single sort."""
+    counts, segments = {}, []
+    for number, band in enumerate(CREDIT_BANDS.labels):
+        names = {size: f"{size}_{number}" for size in CLASS_COUNTS}
+        for label, name in enumerate(names.values()):
+            counts[name] = f"count_if(is_default = {label} AND {CREDIT_BANDS.contains(band)})"
+        segments.append({"segment": text(band), **names})
+    overall = {size: " + ".join(band[size] for band in segments) for size in CLASS_COUNTS}
+    per_score = scores.groupBy("slot", *named(score="double(value)")).agg(*named(**counts))
+    return (
+        in_slices(per_score, ["slot"], [F.desc("score")])
+        .repartition("_slice")
+        .selectExpr("*", inline([*segments, {"segment": text("all"), **overall}]))
+        .where("defaults + non_defaults > 0")
+    )
+
+
 def backtest(loans: DataFrame, scorecards: Sequence[Scorecard], policy: Policy) -> DataFrame:
-    """Each scorecard's approvals, profit and AUC on known loans, by credit band and for 'all'."""
+    """Each scorecard's approvals, profit and AUC on valid loans, by credit band and for 'all'."""
     log_odds = {f"log_odds_{slot}": card.log_odds() for slot, card in enumerate(scorecards)}
-    scored = add_scores(loans, log_odds).selectExpr("*", f"{CREDIT_BANDS.label} AS band")
-    by_segment = melt_numbers(scored, list(log_odds), keep=["is_default", "band"]).selectExpr(
-        "*", "explode(array(band, 'all')) AS segment"
-    )
-    keys = ("slot", "segment")
+    scored = add_scores(loans, log_odds)
+    scores = melt_numbers(scored, list(log_odds), keep=["is_default", "credit_score"])
     is_approved = f"{sigmoid('score')} < {_threshold_at_slot(scorecards)}"
-    return roc_auc(
-        score_counts(by_segment, keys, "double(value)"),
-        keys,
+    return auc_of_slices(
+        _counts_by_segment(scores),
+        ("slot", "segment"),
         repaid=f"IF({is_approved}, non_defaults, 0)",
         defaulted=f"IF({is_approved}, defaults, 0)",
     ).selectExpr(

@@ -41,13 +41,19 @@ def score_counts(
 def roc_auc(counts: DataFrame, keys: Sequence[str] = BY_MODEL, **amounts: str) -> DataFrame:
     """Per group, the size of both classes and the exact ``auc``, null if a class is absent.
 
-    Each of ``amounts`` is an expression over ``counts`` that is summed per group on the way. Pairs
-    within a slice and across slices add up, so unlike a full curve this needs no checkpoint.
+    Each of ``amounts`` is an expression over ``counts`` that is summed per group on the way.
+    """
+    return auc_of_slices(in_slices(counts, keys, [F.desc("score")]), keys, **amounts)
+
+
+def auc_of_slices(sliced: DataFrame, keys: Sequence[str], **amounts: str) -> DataFrame:
+    """The ``roc_auc`` of counts that are ``in_slices`` by falling score, for these or wider groups.
+
+    Pairs within a slice and across slices add up, so unlike a full curve this needs no checkpoint.
     """
     sums = {name: f"sum({name})" for name in (*CLASS_COUNTS, *amounts)}
     per_slice = (
-        in_slices(counts, keys, [F.desc("score")])
-        .selectExpr("*", f"sum(defaults) OVER ({within_slice(keys)} {UP_TO_HERE}) AS tp")
+        sliced.selectExpr("*", f"sum(defaults) OVER ({within_slice(keys)} {UP_TO_HERE}) AS tp")
         .select("*", *named(**amounts))
         .groupBy("_slice", *keys)
         .agg(*named(**sums, pairs_won=f"sum({_PAIRS_WON})"))

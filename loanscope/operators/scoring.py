@@ -37,14 +37,10 @@ def score_applicants(applicants: DataFrame, scorecard: Scorecard) -> DataFrame:
     return decide(scored, scorecard.threshold)
 
 
-def decide_or_set_aside(
-    applicants: DataFrame, scorecard: Scorecard, keep: Sequence[str]
-) -> DataFrame:
+def verdict_or_reasons(scored: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Rows to store by ``is_valid``: a verdict, or else the ``reasons`` and the ``attributes``."""
     attributes = f"IF(is_valid, NULL, struct({', '.join(ATTRIBUTES)})) AS attributes"
-    return score_applicants(applicants, scorecard).selectExpr(
-        *keep, *VERDICT_COLUMNS, "reasons", attributes, "is_valid"
-    )
+    return scored.selectExpr(*keep, *VERDICT_COLUMNS, "reasons", attributes, "is_valid")
 
 
 def model_inputs(submissions: DataFrame, wanted: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Deciding on applicants with the scorecard in service.
+"""Deciding on applicants with the model in service.
 
-That is the newest one among the input tables, unless a retraining into the same ``out_dir`` has
-promoted another.
+By default that is the current scorecard: the newest one among the input tables, unless a retraining
+into the same ``out_dir`` has promoted another.
 """
 
 from __future__ import annotations
@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanscope.functions.decisions import VERDICT_COLUMNS
+from loanscope.models.serving import add_verdicts
 from loanscope.operators import scoring
+from loanscope.settings import DEFAULTS, Settings
 from loanscope.sources.requests import parse_requests
 from loanscope.sources.scorecards import current_scorecard, known_scorecards
 from loanscope.sources.tables import read_table, valid_applications, valid_submissions
@@ -17,39 +19,40 @@ from loanscope.sources.workspace import Workspace
 
 
 def applicant_batch_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give each valid submission its probability of default, risk band and decision.
 
     They are written to ``decisions``, whose partition ``is_valid=false`` is the quarantine.
     """
     ids = ("submission_id", "application_id")
-    scorecard = current_scorecard(spark, data_dir, out_dir)
-    applications = read_table(spark, data_dir, "applications")
-    decided = scoring.decide_or_set_aside(applications, scorecard, ids)
     workspace = Workspace(spark, out_dir)
+    applications = read_table(spark, data_dir, "applications")
+    scored = add_verdicts(applications, workspace, data_dir, settings)
+    decided = scoring.verdict_or_reasons(scored, ids)
     stored = workspace.write_table("decisions", decided.distinct(), partition_by=["is_valid"])
     return stored.where("is_valid").select(*ids, *VERDICT_COLUMNS)
 
 
-def request_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def request_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Answer each JSON request once: with a decision, or as malformed or invalid.
 
     ``answers`` is partitioned by status; unscored requests keep their payload there.
     """
+    workspace = Workspace(spark, out_dir)
     requests = parse_requests(read_table(spark, data_dir, "scoring_requests"))
-    scorecard = current_scorecard(spark, data_dir, out_dir)
     status = """CASE WHEN is_valid THEN 'scored'
                      WHEN is_malformed THEN 'malformed'
                      ELSE 'invalid' END"""
-    answers = scoring.score_applicants(requests, scorecard).selectExpr(
+    answers = add_verdicts(requests, workspace, data_dir, settings).selectExpr(
         "request_id",
         f"{status} AS status",
         *VERDICT_COLUMNS,
         "IF(is_malformed, NULL, reasons) AS reasons",
         "IF(is_valid, NULL, payload) AS payload",
     )
-    workspace = Workspace(spark, out_dir)
     stored = workspace.write_table("answers", answers.distinct(), partition_by=["status"])
     return stored.drop("reasons", "payload")
 

@@ -20,6 +20,10 @@ def _require_counts(section: object, *names: str) -> None:
         _require(isinstance(value, int) and value >= 1, f"{name} must be a whole number from 1")
 
 
+def _require_choice(section: object, name: str, *choices: str) -> None:
+    _require(getattr(section, name) in choices, f"{name} must be {' or '.join(choices)}")
+
+
 @dataclass(frozen=True)
 class Sampling:
     """How loans are dealt into a test set and cross-validation folds."""
@@ -130,8 +134,11 @@ class Settings:
     """One set of settings for a whole run.
 
     ``select_by`` is the metric that picks the winning model, and ``decide_by`` the profit formula
-    that picks its threshold. Nothing is fitted when a class has under ``min_class_rows`` loans.
-    Up to ``concurrent_fits`` models train at once while a single one cannot keep the cluster busy.
+    that picks its threshold. ``decide_with`` says whether the scoring and streaming jobs use the
+    current scorecard or that winner, the champion.
+
+    Nothing is fitted when a class has under ``min_class_rows`` loans. Up to ``concurrent_fits``
+    models train at once while a single one cannot keep the cluster busy.
     """
 
     sampling: Sampling = Sampling()
@@ -141,15 +148,14 @@ class Settings:
     policy: Policy = Policy()
     select_by: str = "test_auc"
     decide_by: str = "simulated_profit"
+    decide_with: str = "scorecard"
     min_class_rows: int = 10
     concurrent_fits: int = 12
 
     def __post_init__(self) -> None:
-        _require(self.select_by in ("test_auc", "cv_mean"), "select_by must be test_auc or cv_mean")
-        _require(
-            self.decide_by in ("simulated_profit", "intended_profit"),
-            "decide_by must be simulated_profit or intended_profit",
-        )
+        _require_choice(self, "select_by", "test_auc", "cv_mean")
+        _require_choice(self, "decide_by", "simulated_profit", "intended_profit")
+        _require_choice(self, "decide_with", "scorecard", "champion")
         _require_counts(self, "min_class_rows", "concurrent_fits")
 
     @property

@@ -69,7 +69,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         lines.selectExpr("*", f"{computed_apart(_FIELDS)} AS fields")
         .selectExpr("*", *aliased(contents))
         .selectExpr("*", *aliased(values))
-        .selectExpr("*", f"NOT ({well_formed}) AS is_malformed")
+        .selectExpr("*", f"{computed_apart(f'NOT ({well_formed})')} AS is_malformed")
         .selectExpr(
             *LINE_ORIGIN,
             *(f"IF(is_malformed, NULL, {name}) AS {name}" for name in LABELLED_LOAN),

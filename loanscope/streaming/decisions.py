@@ -9,8 +9,9 @@ from loanscope.functions.attributes import HAS_LABEL, IS_VALID_APPLICANT
 from loanscope.functions.dates import MICROS_PER_DAY, micros_between
 from loanscope.functions.decisions import VERDICT_COLUMNS
 from loanscope.functions.sql import ddl
-from loanscope.operators.scoring import decide_or_set_aside, score_applicants
-from loanscope.sources.scorecards import current_scorecard
+from loanscope.models.serving import add_verdicts
+from loanscope.operators.scoring import verdict_or_reasons
+from loanscope.settings import DEFAULTS, Settings
 from loanscope.sources.tables import stream_table
 from loanscope.sources.workspace import Workspace
 from loanscope.streaming.logs import BatchLog, EventLog
@@ -39,14 +40,18 @@ def submission_log(workspace: Workspace, stream: DataFrame, *partition_by: str)
     return EventLog(folder, stream.schema, "submission_id", "submitted_at", partition_by)
 
 
-def _valid_decisions(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    applicants = stream_table(spark, data_dir, "applications").where(IS_VALID_APPLICANT)
-    scored = score_applicants(applicants, current_scorecard(spark, data_dir, out_dir))
+def _valid_decisions(workspace: Workspace, data_dir: str, settings: Settings) -> DataFrame:
+    applicants = stream_table(workspace.spark, data_dir, "applications").where(IS_VALID_APPLICANT)
+    scored = add_verdicts(applicants, workspace, data_dir, settings)
     return scored.select(*_SUBMISSION, *VERDICT_COLUMNS)
 
 
 def applicant_stream_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Decide on each submission once as it arrives, and return the decision log.
 
@@ -54,11 +59,9 @@ def applicant_stream_scoring(
     """
     workspace = Workspace(spark, out_dir)
     own = stream_workspace(workspace, _SCORING)
-    decided = decide_or_set_aside(
-        stream_table(spark, data_dir, "applications"),
-        current_scorecard(spark, data_dir, out_dir),
-        keep=list(_SUBMISSION),
-    )
+    applicants = stream_table(spark, data_dir, "applications")
+    scored = add_verdicts(applicants, workspace, data_dir, settings)
+    decided = verdict_or_reasons(scored, keep=list(_SUBMISSION))
     log = submission_log(own, decided, "is_valid")
     run_stream(decided, own, log.append, poll_seconds)
     return decision_log(workspace)
@@ -80,12 +83,16 @@ def _decision_table(workspace: Workspace) -> RunningTable:
 
 
 def stream_decision_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep the decision on each application's last valid submission as amendments arrive."""
     workspace = Workspace(spark, out_dir)
     own = stream_workspace(workspace, _UPSERTING)
-    decided = _valid_decisions(spark, data_dir, out_dir)
+    decided = _valid_decisions(workspace, data_dir, settings)
     log, table = submission_log(own, decided), _decision_table(workspace)
     as_change = ("application_id", f"struct({', '.join(_STANDING)}) AS standing", "1L AS versions")
 
@@ -127,7 +134,11 @@ def _matches(decisions: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def stream_outcome_matching(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Match decisions with the repayment reports of the following year, whichever arrives first.
 
@@ -136,7 +147,7 @@ def stream_outcome_matching(
     """
     workspace = Workspace(spark, out_dir)
     own = stream_workspace(workspace, _MATCHING)
-    decided = _valid_decisions(spark, data_dir, out_dir).select(*_SUBMISSION, "decision")
+    decided = _valid_decisions(workspace, data_dir, settings).select(*_SUBMISSION, "decision")
     outcomes = stream_table(spark, data_dir, "loan_outcomes").where(HAS_LABEL)
     reported = outcomes.select("outcome_id", "application_id", "reported_at", "is_default")
     decisions = submission_log(own, decided)

@@ -9,15 +9,15 @@ from loanscope.functions.attributes import ATTRIBUTES, IS_USABLE_SCORE, IS_VALID
 from loanscope.functions.dates import MICROS_PER_DAY, micros_between, utc_day, utc_month
 from loanscope.functions.features import FEATURE_NAMES
 from loanscope.functions.sql import aliased, double, flag, named
+from loanscope.models.serving import add_verdicts
 from loanscope.operators.features import add_features
 from loanscope.operators.ranking import score_counts
 from loanscope.operators.reshape import melt_numbers
 from loanscope.operators.sampling import CLASS_COUNTS
 from loanscope.operators.scaling import MAX_SCALED_MEAN, scaling_statistics
-from loanscope.operators.scoring import add_channel, score_applicants
+from loanscope.operators.scoring import add_channel
 from loanscope.operators.thresholds import CELLS, snapped_score, sweep_counts
 from loanscope.settings import DEFAULTS, Policy, Settings
-from loanscope.sources.scorecards import current_scorecard
 from loanscope.sources.tables import read_table, stream_table, valid_loans
 from loanscope.sources.workspace import Workspace
 from loanscope.streaming.decisions import submission_log
@@ -46,14 +46,19 @@ def _day_table(workspace: Workspace) -> RunningTable:
 
 
 def stream_daily_approvals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each day's volume, late arrivals and approval rate per channel up to date."""
     workspace = Workspace(spark, out_dir)
     own = stream_workspace(workspace, _APPROVALS)
-    counted = score_applicants(
-        stream_table(spark, data_dir, "applications"), current_scorecard(spark, data_dir, out_dir)
-    ).selectExpr("submission_id", "submitted_at", "branch_id", *aliased(_DAILY_COUNTS))
+    applicants = stream_table(spark, data_dir, "applications")
+    counted = add_verdicts(applicants, workspace, data_dir, settings).selectExpr(
+        "submission_id", "submitted_at", "branch_id", *aliased(_DAILY_COUNTS)
+    )
     log, days = submission_log(own, counted), _day_table(workspace)
 
     def count(batch: DataFrame, batch_id: int) -> None:

@@ -5,6 +5,13 @@ import re
 import pytest
 
 from loanscope import jobs
+from loanscope.operators.scoring import add_scores, score_applicants
+from loanscope.sources.deliveries import parse_lines
+from loanscope.sources.scorecards import known_scorecards
+from loanscope.sources.tables import read_table
+
+# The JVM only interprets a method of more bytes than this.
+COMPILED_METHOD_LIMIT = 8000
 
 
 @pytest.fixture
@@ -57,3 +64,17 @@ def test_ordered_work_is_sliced_and_stays_in_the_jvm(plan_of, job):
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
     assert windows and all("_slice" in window for window in windows)
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python", plan)
+
+
+def test_long_formulas_stay_small_enough_to_be_compiled(spark, small_dir, capsys):
+    applications = read_table(spark, small_dir, "applications")
+    scorecards = known_scorecards(spark, small_dir)
+    formulas = {f"p_{card.scorecard_id}": card.probability() for card in scorecards}
+    for rows in (
+        parse_lines(read_table(spark, small_dir, "loan_csv_lines")),
+        score_applicants(applications, scorecards[-1]),
+        add_scores(applications, formulas),
+    ):
+        rows.explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+        assert sizes and all(0 < int(size) < COMPILED_METHOD_LIMIT for size in sizes)

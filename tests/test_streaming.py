@@ -132,7 +132,9 @@ def test_a_polling_stream_decides_on_files_as_they_land(spark, tmp_path):
             time.sleep(0.1)
 
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(jobs.applicant_stream_scoring, spark, data_dir, tmp_path, 1)
+        running = pool.submit(
+            jobs.applicant_stream_scoring, spark, data_dir, tmp_path, poll_seconds=1
+        )
         try:
             wait_for_batches(1)
             assert decision_log(Workspace(spark, tmp_path)).count() == 1

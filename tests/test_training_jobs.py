@@ -5,12 +5,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loanscope import jobs
 from loanscope.functions.attributes import IS_VALID_APPLICANT
 from loanscope.models.fitting import TrainingRows, fit_model
-from loanscope.models.registry import Champion, load_champion, load_model, save_champion, save_model
-from loanscope.operators.sampling import class_sizes
+from loanscope.models.registry import load_champion, load_model, save_model
+from loanscope.models.selection import run_trials
+from loanscope.operators.sampling import TEST, class_sizes, deal_loans
 from loanscope.operators.thresholds import REPORT_COLUMNS
 from loanscope.settings import MODEL_NAMES, Boosting, Forest, Sampling, Settings
 from loanscope.sources.tables import stream_table, valid_applications, valid_loans
@@ -132,6 +134,16 @@ def test_no_fit_is_judged_on_labels_it_saw(run, tmp_path):
     assert list(metrics.is_best) == list(metrics.cv_mean == metrics.cv_mean.max())
 
 
+def test_held_out_labels_cannot_move_any_score(spark, small_dir):
+    deal = deal_loans(valid_loans(spark, small_dir), SMALL.sampling)
+    flipped = F.expr(f"IF(fold IN ({TEST}, 0), 1 - is_default, is_default)")
+    usual, after_flip = (
+        run_trials(replace(deal, rows=rows), SMALL.models, [0], SMALL)[1].drop("is_default")
+        for rows in (deal.rows, deal.rows.withColumn("is_default", flipped))
+    )
+    assert_same_rows(usual.collect(), after_flip.collect())
+
+
 def test_cross_validation_fold_by_fold(spark, run, small_dir):
     result = run(jobs.cross_validated_auc, small_dir, SMALL).sort_values("fold")
     folds = to_pandas(jobs.stratified_folds(spark, small_dir))
@@ -202,19 +214,6 @@ def test_tree_reasons_name_the_feature_that_causes_defaults(run, tmp_path):
     assert reasons.contribution.is_monotonic_decreasing and reasons.contribution.min() > 0
 
 
-def test_tree_reasons_explain_the_champion_in_service(spark, small_dir, tmp_path):
-    loans, workspace = valid_loans(spark, small_dir), Workspace(spark, tmp_path)
-    forest = fit_model(Forest(trees=5), TrainingRows(loans, class_sizes(loans)))
-    save_model(workspace, forest)
-    save_champion(workspace, Champion(forest, threshold=0.55))
-    decisions = jobs.decide_with_champion(spark, small_dir, tmp_path)
-    reasons = jobs.tree_rejection_reasons(spark, small_dir, tmp_path)
-    shared = ["submission_id", "model_name", "default_probability", "threshold_used"]
-    rejected = decisions.where("decision = 'REJECT'").select(shared).collect()
-    assert rejected
-    assert_same_rows(reasons.where("reason_no = 1").select(shared).collect(), rejected)
-
-
 @pytest.mark.parametrize(
     "job",
     [
