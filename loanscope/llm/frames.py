@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from loanscope.functions.sql import computed_apart, named
 
+# Tells documents apart even where ids are null or repeated, and orders them by id with nulls last.
+DOCUMENT_KEY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS digest)"
+
 
 def carry(rows: DataFrame, **working: str | Column) -> DataFrame:
     """Pack all columns into ``row``, where they cannot clash with the ``working`` ones."""

@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanscope.functions.sql import text
+from loanscope.llm.line_dedup import dedup_lines
+from loanscope.llm.minhash import Forest
 from loanscope.llm.mixing import Recipe, plan_mix, weights_in_turn
+from loanscope.llm.near_dedup import near_duplicate_groups
 from loanscope.llm.packing import pack_documents
 from loanscope.llm.quality import judge_quality
 from loanscope.llm.secret_scan import KNOWN_SHAPES, scan_secrets
@@ -16,6 +19,7 @@ from loanscope.llm.sharding import assign_shards
 from loanscope.llm.token_counts import CountCache, count_tokens
 from loanscope.llm.tokenizing import Tokenizer
 from loanscope.llm.top_k import quantized, top_k_search
+from loanscope.llm.toxicity import train_toxicity
 from loanscope.sources.tables import table_path
 from loanscope.sources.workspace import Workspace
 
@@ -32,6 +36,11 @@ def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFr
     return _read(spark, data_dir, "documents", "doc_id", "text", *more_columns)
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that an earlier line nearly equals."""
+    return dedup_lines(_documents(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document goes into a mix of 150% of the corpus, at two epochs at most."""
     planned = plan_mix(_documents(spark, data_dir, "source"), MIX)
@@ -44,6 +53,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of four words."""
+    return near_duplicate_groups(_documents(spark, data_dir), Forest(words=4))
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of sixteen shuffled shards: each document's place, size and checksum."""
     manifest = _documents(spark, data_dir).selectExpr(
@@ -96,3 +110,14 @@ def token_counts(
     cache = CountCache(spark, f"{Workspace(spark, out_dir).path}/token_counts", tokenizer)
     counted = count_tokens(_documents(spark, data_dir), cache)
     return counted.selectExpr("*", "n_tokens > 512 AS over_limit")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a quarter of the ids are held out to judge it by."""
+    held_out = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
+    docs = _documents(spark, data_dir)
+    labels = _read(spark, data_dir, "labels", "doc_id", "toxic").where(f"NOT {held_out}")
+    scored = docs.withColumn("score", train_toxicity(docs, labels).score("text"))
+    return scored.selectExpr(
+        "doc_id", f"{held_out} AS held_out", "score", "int(score >= 0.3D) AS predicted"
+    )
