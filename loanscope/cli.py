@@ -39,7 +39,7 @@ def _settings_from_file(path: str) -> Settings:
 _JOB_OPTIONS = {
     "settings": {
         "type": _settings_from_file,
-        "default": DEFAULTS,
+        "default": argparse.SUPPRESS,
         "metavar": "FILE",
         "help": 'JSON with settings to change, such as {"forest": {"trees": 50}}',
     },

@@ -1,11 +1,14 @@
-"""The 33 model features, each as an expression over one application's own attributes."""
+"""The model features, 33 by default, each as an expression over one application's attributes."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from loanscope.functions.attributes import AMOUNTS, NUMERIC_ATTRIBUTES
+from loanscope.functions.attributes import NUMERIC_ATTRIBUTES
 from loanscope.functions.sql import finite_or_null, flag, text
+from loanscope.settings import Features
 
 NO_BAND = "nan"
 
@@ -15,7 +18,7 @@ class Bands:
     """Named ranges of a column. A range includes its upper edge but not its lower one."""
 
     column: str
-    edges: tuple[int, ...]
+    edges: tuple[float, ...]
     labels: tuple[str, ...]
 
     def contains(self, label: str) -> str:
@@ -30,17 +33,6 @@ class Bands:
         return f"CASE {cases} ELSE {text(NO_BAND)} END"
 
 
-# The customary credit score tiers, and age by decade.
-CREDIT_BANDS = Bands(
-    "credit_score",
-    edges=(299, 579, 669, 739, 799, 850),
-    labels=("Poor", "Fair", "Good", "VeryGood", "Exceptional"),
-)
-AGE_GROUPS = Bands("age", edges=(20, 30, 40, 50, 70), labels=("20s", "30s", "40s", "50+"))
-
-BANDS = {"credit_band": CREDIT_BANDS.label, "age_group": AGE_GROUPS.label}
-CATEGORIES = {"home_ownership": "home_ownership", "loan_purpose": "loan_purpose", **BANDS}
-
 _MONTHLY_PAYMENT = "try_divide(double(loan_amount), loan_term)"
 
 # Ratios and logs are null where an input is not a finite number or the result is undefined.
@@ -50,7 +42,6 @@ RATIOS = {
     "payment_to_income_ratio": f"try_divide({_MONTHLY_PAYMENT} * 12, annual_income + 1D)",
     "credit_util_proxy": f"{finite_or_null('dti_ratio')} * num_credit_lines",
 }
-LOGS = {f"log_{amount}": f"ln(1D + {amount})" for amount in AMOUNTS}
 
 # Warning signs and the limits that raise them. Spark takes NaN to be greater than any limit.
 FLAGS = {
@@ -60,23 +51,85 @@ FLAGS = {
     "short_employment": flag("employment_years < 2"),
 }
 
-# The levels are fixed, so an applicant is encoded alike in any batch. The base levels MORTGAGE,
-# debt_consolidation, Exceptional and 20s have no indicator, and neither has any unknown value.
-INDICATORS = {
-    "home_ownership_own": flag("home_ownership = 'OWN'"),
-    "home_ownership_rent": flag("home_ownership = 'RENT'"),
-    "loan_purpose_home_improvement": flag("loan_purpose = 'home_improvement'"),
-    "loan_purpose_major_purchase": flag("loan_purpose = 'major_purchase'"),
-    "loan_purpose_medical": flag("loan_purpose = 'medical'"),
-    "loan_purpose_other": flag("loan_purpose = 'other'"),
-    "credit_band_fair": flag(CREDIT_BANDS.contains("Fair")),
-    "credit_band_good": flag(CREDIT_BANDS.contains("Good")),
-    "credit_band_poor": flag(CREDIT_BANDS.contains("Poor")),
-    "credit_band_verygood": flag(CREDIT_BANDS.contains("VeryGood")),
-    "age_group_30s": flag(AGE_GROUPS.contains("30s")),
-    "age_group_40s": flag(AGE_GROUPS.contains("40s")),
-    "age_group_50_plus": flag(AGE_GROUPS.contains("50+")),
+# The usual values of the two text attributes.
+_USUAL_LEVELS = {
+    "home_ownership": ("MORTGAGE", "OWN", "RENT"),
+    "loan_purpose": ("debt_consolidation", "home_improvement", "major_purchase", "medical", "other"),
 }
 
-DERIVED_FEATURES = {**RATIOS, **FLAGS, **LOGS, **INDICATORS}
-FEATURE_NAMES = (*NUMERIC_ATTRIBUTES, *DERIVED_FEATURES)
+
+def bands_of(features: Features) -> dict[str, Bands]:
+    """The credit bands and the age groups."""
+    return {
+        "credit_band": Bands("credit_score", features.credit_edges, features.credit_labels),
+        "age_group": Bands("age", features.age_edges, features.age_labels),
+    }
+
+
+def band_names(features: Features) -> dict[str, str]:
+    """The name of a row's credit band and of its age group."""
+    return {name: bands.label for name, bands in bands_of(features).items()}
+
+
+def logs_of(features: Features) -> dict[str, str]:
+    """The log of one more than each skewed value."""
+    return {f"log_{name}": f"ln(1D + {RATIOS.get(name, name)})" for name in features.logs}
+
+
+def categories_of(features: Features) -> dict[str, str]:
+    """A row's level in each category, as text."""
+    return {name: band_names(features).get(name, f"string({name})") for name in features.categories}
+
+
+@dataclass(frozen=True)
+class FeatureSet:
+    """What a model reads: the columns in ``titles``, in order, of which ``derived`` are computed.
+
+    An indicator's title has its level unchanged, while its column has a plain and unique name.
+    """
+
+    titles: Mapping[str, str]
+    derived: Mapping[str, str]
+    bands: Mapping[str, str]
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        """The feature columns."""
+        return tuple(self.titles)
+
+
+def _column_name(title: str, taken: Collection[str]) -> str:
+    name = re.sub("[^a-z0-9]+", "_", title[:60].lower().replace("+", "_plus"))
+    return f"{name}__{len(taken)}" if name in taken else name
+
+
+def feature_set(
+    features: Features, indicated: Mapping[str, Sequence[str]] | None = None
+) -> FeatureSet:
+    """The features under these settings, with an indicator for each of the ``indicated`` levels.
+
+    By default those are all usual levels but the first in code point order, which is the base. Any
+    other value sets no indicator, so an applicant is encoded alike in any batch.
+    """
+    bands = bands_of(features)
+    if indicated is None:
+        usual = _USUAL_LEVELS | {name: each.labels for name, each in bands.items()}
+        indicated = {name: sorted(levels)[1:] for name, levels in usual.items()}
+    derived = {**RATIOS, **FLAGS, **logs_of(features)}
+    numbers = [name for name in NUMERIC_ATTRIBUTES if name not in features.categories]
+    titles = {name: name for name in [*numbers, *derived]}
+    for category, value in categories_of(features).items():
+        for level in indicated.get(category, ()):
+            is_band = category in bands and level in bands[category].labels
+            holds = bands[category].contains(level) if is_band else f"{value} = {text(level)}"
+            name = _column_name(f"{category}_{level}", titles)
+            titles[name], derived[name] = f"{category}_{level}", flag(holds)
+    return FeatureSet(titles, derived, band_names(features))
+
+
+# Scorecards name their inputs, so they always use the features of the default settings.
+STANDARD_FEATURES = feature_set(Features())
+DERIVED_FEATURES, FEATURE_NAMES = STANDARD_FEATURES.derived, STANDARD_FEATURES.names
+CREDIT_BANDS = bands_of(Features())["credit_band"]
+CATEGORIES, LOGS = categories_of(Features()), logs_of(Features())
+INDICATORS = tuple(name for name in DERIVED_FEATURES if name not in RATIOS | FLAGS | LOGS)

@@ -60,6 +60,7 @@ from loanscope.plans.features.tables import (
     enriched_loans,
     feature_table_build,
     fitted_one_hot,
+    learned_feature_table,
 )
 from loanscope.plans.scoring.audits import (
     decision_outcomes,
@@ -79,6 +80,7 @@ from loanscope.plans.training.comparison import (
     model_comparison,
     model_save_and_reload,
 )
+from loanscope.plans.training.configured_run import configured_model_run
 from loanscope.plans.training.dashboard import dashboard_datasets
 from loanscope.plans.training.lending_run import decide_with_champion, train_select_and_decide
 from loanscope.plans.training.retraining import out_of_time_validation, retrain_and_promote
@@ -121,6 +123,7 @@ __all__ = [
     "category_levels",
     "class_distribution",
     "class_histograms",
+    "configured_model_run",
     "cross_validated_auc",
     "dashboard_datasets",
     "data_quality_report",
@@ -138,6 +141,7 @@ __all__ = [
     "forest_scores",
     "hyperparameter_search",
     "import_csv",
+    "learned_feature_table",
     "loan_book_upsert",
     "loan_csv_load",
     "loan_preview",

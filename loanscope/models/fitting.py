@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, sqrt
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
@@ -16,33 +16,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.functions.attributes import LABELLED_LOAN
-from loanscope.functions.features import DERIVED_FEATURES, FEATURE_NAMES
+from loanscope.functions.features import FEATURE_NAMES, STANDARD_FEATURES, FeatureSet
 from loanscope.functions.scorecard import Scorecard, Term
 from loanscope.functions.sql import aliased, named
-from loanscope.operators.features import add_features
+from loanscope.operators.features import ID_AND_LABEL, add_features
 from loanscope.operators.sampling import ClassSizes
 from loanscope.operators.scaling import Scaler
 from loanscope.runtime import materialize
 from loanscope.settings import Boosting, Forest, Logistic, ModelSpec
 
-# A fit passes over its rows up to hundreds of times, so its tasks are sized by rows. Below the
-# least size, starting a task costs more than its work; above the greatest, it is hard to cache.
-_LEAST_ROWS_PER_TASK = {Logistic: 50_000, Forest: 2_000, Boosting: 10_000}
+# Below the least size, starting a task costs more than its work; above the greatest, its rows are
+# hard to cache.
+_LEAST_ROWS_PER_TASK = 1_250
 GREATEST_ROWS_PER_TASK = 500_000
 
 # Memory per task for the split statistics of the tree nodes that are grown in one pass.
 _SPLIT_STATISTICS_MB = 64
 
+_SCALED = "scaled_"
+
 
 class TrainingRows(NamedTuple):
-    """Valid loans with their raw attributes, and how many there are of each class.
+    """Valid loans with their raw attributes, how many there are of each class, and their features.
 
-    ``is_laid_out`` says that they are taken from a result of ``lay_out``.
+    Several fits on the same loans can share their ``vectors`` from ``lay_out``, or their ``scaler``.
     """
 
     loans: DataFrame
     sizes: ClassSizes
-    is_laid_out: bool = False
+    features: FeatureSet = STANDARD_FEATURES
+    vectors: DataFrame | None = None
+    scaler: Scaler | None = None
+
+    def with_scaler(self) -> TrainingRows:
+        """These rows with the scaling that they show."""
+        if self.scaler:
+            return self
+        values = add_features(self.loans, self.features)
+        return self._replace(scaler=Scaler.fit(values, self.features.names))
 
 
 @dataclass(frozen=True)
@@ -57,9 +68,22 @@ class FittedModel:
         """The last stage, which holds the coefficients or the trees."""
         return self.chain.stages[-1]
 
+    @property
+    def feature_names(self) -> list[str]:
+        """The features in the order in which the learner reads them."""
+        return [name.removeprefix(_SCALED) for name in self.chain.stages[-2].getInputCols()]
+
+    def prepare(self, applicants: DataFrame) -> DataFrame:
+        """Add the model's bands, its features, and the learner's input vector ``features``."""
+        return PipelineModel(self.chain.stages[:-1]).transform(applicants)
+
     def score(self, applicants: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns in ``keep`` and ``y_prob`` for valid applicants, in a batch or a stream."""
-        predicted = self.chain.transform(applicants)
+        return self.score_vectors(self.prepare(applicants), keep)
+
+    def score_vectors(self, prepared: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Like ``score``, for rows that already have the learner's input vector."""
+        predicted = self.learner.transform(prepared)
         if "probability" in predicted.columns:
             probability = vector_to_array("probability")[1]
         else:
@@ -106,78 +130,66 @@ def _adding(columns: Mapping[str, str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(aliased(columns))} FROM __THIS__")
 
 
-def _task_count(spec: ModelSpec, loans: DataFrame, rows: int, cores: int | None) -> int:
-    """As many tasks as fill the cores in whole waves, unless that would make them too small."""
-    cores = cores or loans.sparkSession.sparkContext.defaultParallelism
-    waves = ceil(rows / (cores * GREATEST_ROWS_PER_TASK))
-    return min(waves * cores, ceil(rows / _LEAST_ROWS_PER_TASK[type(spec)]))
-
-
-def _tree_stages() -> list[Transformer]:
-    return [
-        _adding(DERIVED_FEATURES),
-        VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="features"),
-    ]
-
+def task_count(rows: int) -> int:
+    """The tasks of a fit. They grow in number and in size alike, up to the greatest size.
 
-def _linear_stages(scaler: Scaler) -> list[Transformer]:
-    scaled = {f"scaled_{name}": expression for name, expression in scaler.expressions.items()}
-    return [
-        _adding(DERIVED_FEATURES),
-        _adding(scaled),
-        VectorAssembler(inputCols=list(scaled), outputCol="features"),
-    ]
+    Tree models draw their samples per task, so the cluster's size must have no say in this.
+    """
+    return max(1, ceil(sqrt(rows / _LEAST_ROWS_PER_TASK)), ceil(rows / GREATEST_ROWS_PER_TASK))
+
+
+def _stages(features: FeatureSet, scaler: Scaler | None = None) -> list[Transformer]:
+    """The stage that computes the features, and those that make them the learner's input."""
+    stages, inputs = [_adding({**features.bands, **features.derived})], features.names
+    if scaler:
+        inputs = {_SCALED + name: expression for name, expression in scaler.expressions.items()}
+        stages.append(_adding(inputs))
+    return [*stages, VectorAssembler(inputCols=list(inputs), outputCol="features")]
+
+
+def _vectors(training: TrainingRows, scaler: Scaler | None, keep: Sequence[str]) -> DataFrame:
+    """The learner's input, in partitions and an order that only the ids decide."""
+    computing, *assembling = _stages(training.features, scaler)
+    in_order = (
+        computing.transform(training.loans.select(*LABELLED_LOAN, *keep))
+        .select(*ID_AND_LABEL, *keep, *training.features.names)
+        .repartition(task_count(training.sizes.rows), "application_id")
+        .sortWithinPartitions("application_id")
+    )
+    return PipelineModel(assembling).transform(in_order).select(*ID_AND_LABEL, *keep, "features")
 
 
-def lay_out(spec: ModelSpec, loans: DataFrame, rows: int, cores: int | None = None) -> DataFrame:
-    """Store loans with their ``tree_input``, in partitions that suit a fit on ``rows`` of them.
+def lay_out(training: TrainingRows, keep: Sequence[str] = ()) -> DataFrame:
+    """Store what tree models read: id, label, the vector ``features``, and the columns in ``keep``.
 
     What a tree model samples follows a row's place in its partition. A fixed and stored order keeps
     that the same for any order of the input, and when a lost executor's rows are read again.
     """
-    spread = loans.repartition(_task_count(spec, loans, rows, cores), "application_id")
-    in_order = spread.sortWithinPartitions("application_id")
-    prepared = PipelineModel(_tree_stages()).transform(in_order)
-    return materialize(prepared.selectExpr(*loans.columns, "features AS tree_input"))
-
-
-def _fit_learner(spec: ModelSpec, prepared: DataFrame, sizes: ClassSizes) -> Model:
-    examples = prepared.select("features", *named(label="is_default", weight=sizes.balanced_weight))
-    return build_estimator(spec, sizes.rows).fit(examples)
+    return materialize(_vectors(training, None, keep))
 
 
-def _fit_linear(
-    spec: Logistic, training: TrainingRows, cores: int | None
-) -> tuple[FittedModel, Scaler]:
-    loans = training.loans.select(*LABELLED_LOAN)
-    scaler = Scaler.fit(add_features(loans))
-    stages = _linear_stages(scaler)
-    in_tasks = loans.coalesce(_task_count(spec, loans, training.sizes.rows, cores))
-    learner = _fit_learner(spec, PipelineModel(stages).transform(in_tasks), training.sizes)
-    return FittedModel(spec.name, PipelineModel([*stages, learner])), scaler
+def _fit(
+    spec: ModelSpec, training: TrainingRows, vectors: DataFrame, scaler: Scaler | None
+) -> FittedModel:
+    sizes = training.sizes
+    examples = vectors.select("features", *named(label="is_default", weight=sizes.balanced_weight))
+    learner = build_estimator(spec, sizes.rows).fit(examples)
+    return FittedModel(spec.name, PipelineModel([*_stages(training.features, scaler), learner]))
 
 
-def _fit_trees(spec: Forest | Boosting, training: TrainingRows, cores: int | None) -> FittedModel:
-    loans = training.loans
-    if not training.is_laid_out:
-        loans = lay_out(spec, loans.select(*LABELLED_LOAN), training.sizes.rows, cores)
-    learner = _fit_learner(spec, loans.withColumnRenamed("tree_input", "features"), training.sizes)
-    return FittedModel(spec.name, PipelineModel([*_tree_stages(), learner]))
-
-
-def fit_model(spec: ModelSpec, training: TrainingRows, cores: int | None = None) -> FittedModel:
-    """Fit a model, taking scaling and class weights from ``training`` alone.
-
-    ``cores`` is this fit's share of the cluster if others run next to it.
-    """
+def fit_model(spec: ModelSpec, training: TrainingRows) -> FittedModel:
+    """Fit a model, taking scaling and class weights from ``training`` alone."""
     if isinstance(spec, Logistic):
-        return _fit_linear(spec, training, cores)[0]
-    return _fit_trees(spec, training, cores)
+        scaler = training.with_scaler().scaler
+        return _fit(spec, training, _vectors(training, scaler, ()), scaler)
+    vectors = lay_out(training) if training.vectors is None else training.vectors
+    return _fit(spec, training, vectors, None)
 
 
-def fit_scorecard(spec: Logistic, training: TrainingRows, cores: int | None = None) -> Scorecard:
+def fit_scorecard(spec: Logistic, loans: DataFrame, sizes: ClassSizes) -> Scorecard:
     """Fit the logistic model as a scorecard. It has no id yet, and rejects at even odds."""
-    model, scaler = _fit_linear(spec, training, cores)
+    training = TrainingRows(loans, sizes).with_scaler()
+    model, scaler = fit_model(spec, training), training.scaler
     terms = tuple(
         Term(name, scaler.means[name], scaler.divisors[name], float(weight))
         for name, weight in zip(FEATURE_NAMES, model.learner.coefficients.toArray(), strict=True)

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from math import floor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from loanscope.functions.dates import utc_year
 from loanscope.functions.scorecard import Scorecard
 from loanscope.functions.sql import named
-from loanscope.models.fitting import TrainingRows, fit_scorecard
+from loanscope.models.fitting import fit_scorecard
 from loanscope.models.selection import run_fits
-from loanscope.operators.ordering import running_totals
+from loanscope.operators.ordering import value_at_rank
 from loanscope.operators.ranking import roc_auc, score_counts
 from loanscope.operators.reshape import melt_numbers, slot_name
 from loanscope.operators.sampling import CLASS_COUNTS, TEST, ClassSizes, Deal, class_sizes
 from loanscope.operators.scoring import add_scores
-from loanscope.runtime import small_frame
+from loanscope.runtime import materialize, small_frame
 from loanscope.settings import Sampling, Settings
 
 _YEARLY_SCHEMA = (
@@ -29,27 +31,20 @@ _YEARLY_SCHEMA = (
 def deal_by_time(loans: DataFrame, sampling: Sampling) -> Deal:
     """Make the newest loans the test set and the rest one fold. Undated loans count as oldest."""
     moment = f"coalesce(unix_micros(applied_at), {-(2**63)}L)"
-    timeline = loans.selectExpr(f"{moment} AS moment", "application_id", "is_default", "1L AS n")
-    share = sampling.test_fraction
-    train_rows = f"total_n * {share.denominator - share.numerator} div {share.denominator}"
-    last = (
-        running_totals(timeline, [], ["moment", "application_id"], ["n", "is_default"])
-        .where(f"running_n = {train_rows}")
-        .drop("next_n", "next_is_default")
-        .collect()
-    )
-    if not last:
-        total = class_sizes(loans)
+    timeline = materialize(loans.selectExpr(f"{moment} AS moment", "application_id", "is_default"))
+    total = class_sizes(timeline)
+    train_rows = floor(total.rows * (1 - sampling.test_fraction))
+    if not train_rows:
         return Deal(loans.selectExpr("*", f"{TEST} AS fold"), total, total, (ClassSizes(0, 0),))
-    (end,) = last
-    total = ClassSizes(end.total_n - end.total_is_default, end.total_is_default)
-    train = ClassSizes(end.running_n - end.running_is_default, end.running_is_default)
-    is_newer = (
-        f"{moment} > {end.moment}L "
-        f"OR {moment} = {end.moment}L AND application_id > {end.application_id}L"
-    )
-    rows = loans.selectExpr("*", f"IF({is_newer}, {TEST}, 0) AS fold")
-    return Deal(rows, total, total.without(train), (train,))
+    last_moment, rank = value_at_rank(timeline, "moment", train_rows)
+    last_id, _ = value_at_rank(timeline.where(f"moment = {last_moment}L"), "application_id", rank)
+
+    def is_newer(time: str) -> str:
+        return f"{time} > {last_moment}L OR {time} = {last_moment}L AND application_id > {last_id}L"
+
+    test = class_sizes(timeline.where(is_newer("moment")))
+    rows = loans.selectExpr("*", f"IF({is_newer(moment)}, {TEST}, 0) AS fold")
+    return Deal(rows, total, test, (total.without(test),))
 
 
 def auc_of_scorecards(loans: DataFrame, scorecards: Mapping[str, Scorecard]) -> dict[str, float]:
@@ -60,26 +55,42 @@ def auc_of_scorecards(loans: DataFrame, scorecards: Mapping[str, Scorecard]) ->
     return dict(roc_auc(counts, ["slot"]).selectExpr(slot_name(names), "auc").collect())
 
 
+def loans_until(loans: DataFrame, micros: int) -> DataFrame:
+    """The loans applied for up to that moment. The scan can skip the files of later ones."""
+    return loans.where(f"applied_at <= timestamp_micros({micros}L)")
+
+
+class _Period(NamedTuple):
+    """Some consecutive years: how many loans they hold, and the time of the last one."""
+
+    sizes: ClassSizes
+    end: int
+
+
 def _validate_year(
-    loans: DataFrame, year: int, train: ClassSizes, test: ClassSizes, settings: Settings, cores: int
+    loans: DataFrame, year: int, train: _Period, test: _Period, settings: Settings
 ) -> tuple[int, int, int, int, float, float]:
-    earlier = TrainingRows(loans.where(f"year < {year}"), train)
-    scorecard = fit_scorecard(settings.logistic, earlier, cores)
-    judged = loans.where(f"year <= {year}").selectExpr("*", f"year = {year} AS is_test")
+    scorecard = fit_scorecard(settings.logistic, loans_until(loans, train.end), train.sizes)
+    is_test = f"unix_micros(applied_at) > {train.end}L AS is_test"
+    judged = loans_until(loans, test.end).selectExpr("*", is_test)
     scored = add_scores(judged, {"log_odds": scorecard.log_odds()})
     counts = score_counts(scored, ["is_test"], "log_odds")
     auc = dict(roc_auc(counts, ["is_test"]).select("is_test", "auc").collect())
-    return year, train.rows, test.rows, test.defaults, auc[False], auc[True]
+    return year, train.sizes.rows, test.sizes.rows, test.sizes.defaults, auc[False], auc[True]
 
 
 def validate_by_year(loans: DataFrame, settings: Settings) -> DataFrame:
     """For each year with enough loans in it and before it, fit on the earlier years and test."""
-    dated = loans.selectExpr("*", f"{utc_year('applied_at')} AS year").where("year IS NOT NULL")
-    fits, earlier = [], ClassSizes(0, 0)
-    for year, *counts in sorted(dated.groupBy("year").agg(*named(**CLASS_COUNTS)).collect()):
-        test = ClassSizes(*counts)
-        if min(*earlier, *test) >= settings.min_class_rows:
-            fits.append(partial(_validate_year, dated, year, earlier, test, settings))
-        earlier = earlier.plus(test)
+    years = (
+        loans.where("applied_at IS NOT NULL")
+        .groupBy(*named(year=utc_year("applied_at")))
+        .agg(*named(end="max(unix_micros(applied_at))", **CLASS_COUNTS))
+    )
+    fits, earlier = [], _Period(ClassSizes(0, 0), 0)
+    for year, end, *counts in sorted(years.collect()):
+        test = _Period(ClassSizes(*counts), end)
+        if min(*earlier.sizes, *test.sizes) >= settings.min_class_rows:
+            fits.append(partial(_validate_year, loans, year, earlier, test, settings))
+        earlier = _Period(earlier.sizes.plus(test.sizes), end)
     spark = loans.sparkSession
-    return small_frame(spark, run_fits(spark, fits, earlier.rows, settings), _YEARLY_SCHEMA)
+    return small_frame(spark, run_fits(spark, fits, earlier.sizes.rows, settings), _YEARLY_SCHEMA)

@@ -51,9 +51,17 @@ def _folder(workspace: Workspace, model_name: str) -> VersionedFolder:
     return workspace.folder(f"models/{stored_name(model_name)}")
 
 
-def save_model(workspace: Workspace, model: FittedModel) -> str:
-    """Save a model and return its path. Once complete, it replaces the earlier one of its name."""
-    path = _folder(workspace, model.name).publish(model.chain.save).path
+def save_model(workspace: Workspace, model: FittedModel, description: str | None = None) -> str:
+    """Save a model and return its path. Once complete, it replaces the earlier one of its name.
+
+    A ``description`` in JSON is kept with it as ``description.json``.
+    """
+    folder = _folder(workspace, model.name)
+    draft = folder.draft()
+    model.chain.save(draft.path)
+    if description:
+        folder.write_text(draft, "description.json", description)
+    path = folder.commit(draft).path
     log.info("saved %s to %s", model.name, path)
     return path
 
@@ -81,12 +89,17 @@ def recorded_choice(workspace: Workspace) -> Choice | None:
     return Choice(name, paths[number], threshold)
 
 
-def load_champion(workspace: Workspace) -> Champion:
-    """The very model and the threshold that were last recorded as chosen."""
+def required_choice(workspace: Workspace) -> Choice:
+    """Like ``recorded_choice``, for a job that cannot do without one."""
     choice = recorded_choice(workspace)
     if choice is None:
         raise FileNotFoundError(f"no model has been chosen in {workspace.path}")
-    return choice.load()
+    return choice
+
+
+def load_champion(workspace: Workspace) -> Champion:
+    """The very model and the threshold that were last recorded as chosen."""
+    return required_choice(workspace).load()
 
 
 def saved_tree_nodes(spark: SparkSession, path: str) -> DataFrame:

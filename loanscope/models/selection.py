@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 from math import ceil
 from typing import NamedTuple, TypeVar
@@ -11,7 +11,7 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscope.functions.attributes import LABELLED_LOAN
+from loanscope.functions.features import STANDARD_FEATURES, FeatureSet
 from loanscope.functions.sql import named, text
 from loanscope.models.fitting import (
     GREATEST_ROWS_PER_TASK,
@@ -20,6 +20,7 @@ from loanscope.models.fitting import (
     fit_model,
     lay_out,
 )
+from loanscope.operators.encoding import features_for
 from loanscope.operators.features import ID_AND_LABEL
 from loanscope.operators.ranking import (
     best_model,
@@ -39,13 +40,6 @@ Result = TypeVar("Result")
 CV_SUMMARY = {"cv_mean": "avg(auc)", "cv_std": "stddev_pop(auc)"}
 
 
-class ClusterShare(NamedTuple):
-    """How many fits run side by side, and the cores that each can count on."""
-
-    at_once: int
-    cores: int
-
-
 class Trial(NamedTuple):
     """One fit of the ``candidate``-th model, judged on a fold or the ``TEST`` set it never saw."""
 
@@ -80,20 +74,22 @@ def can_train(sizes: ClassSizes, settings: Settings) -> bool:
     return enough
 
 
-def training_rows(deal: Deal, held_out: int = TEST) -> TrainingRows:
-    """The train set, less one fold if that is held out."""
-    sizes = deal.train if held_out == TEST else deal.train.without(deal.folds[held_out])
-    loans = deal.rows.where(f"fold NOT IN ({TEST}, {held_out})")
-    return TrainingRows(loans, sizes, deal.is_laid_out)
+def lay_out_deal(deal: Deal, features: FeatureSet) -> DataFrame:
+    """The stored vectors of all dealt loans with their ``fold``, in tasks that suit the train set."""
+    return lay_out(TrainingRows(deal.rows, deal.train, features), keep=["fold"])
 
 
-def laid_out_for(specs: Sequence[ModelSpec], deal: Deal, cores: int | None = None) -> Deal:
-    """The deal with its rows shuffled and stored once, for all the tree models among ``specs``."""
-    slowest = min(specs, key=_start_order)
-    if deal.is_laid_out or isinstance(slowest, Logistic):
-        return deal
-    rows = lay_out(slowest, deal.rows.select(*LABELLED_LOAN, "fold"), deal.train.rows, cores)
-    return replace(deal, rows=rows, is_laid_out=True)
+def training_rows(
+    deal: Deal,
+    features: FeatureSet = STANDARD_FEATURES,
+    vectors: DataFrame | None = None,
+    held_out: int = TEST,
+) -> TrainingRows:
+    """The train set, less one fold if that is held out. ``vectors`` come from ``lay_out_deal``."""
+    sizes = deal.train if held_out == TEST else deal.train.without(deal.folds[held_out])
+    is_used = f"fold NOT IN ({TEST}, {held_out})"
+    used_vectors = None if vectors is None else vectors.where(is_used)
+    return TrainingRows(deal.rows.where(is_used), sizes, features, used_vectors)
 
 
 def _start_order(spec: ModelSpec) -> int:
@@ -101,31 +97,30 @@ def _start_order(spec: ModelSpec) -> int:
     return -MODEL_NAMES.index(spec.name)
 
 
-def share_cluster(spark: SparkSession, fits: int, rows: int, settings: Settings) -> ClusterShare:
-    """Divide the cluster among a number of fits on about ``rows`` loans each.
-
-    A small fit mostly waits between its many short jobs, so several run at once. One that fills the
-    cluster runs alone, and only its own rows are cached.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    room = 2 * cores // max(1, ceil(rows / GREATEST_ROWS_PER_TASK))
-    at_once = max(1, min(room, fits, settings.concurrent_fits))
-    return ClusterShare(at_once, ceil(cores / at_once))
-
-
 def run_fits(
-    spark: SparkSession, fits: Sequence[Callable[[int], Result]], rows: int, settings: Settings
+    spark: SparkSession, fits: Sequence[Callable[[], Result]], rows: int, settings: Settings
 ) -> list[Result]:
-    """Run fits on about ``rows`` loans each, passing each its share of the cluster's cores."""
-    share = share_cluster(spark, len(fits), rows, settings)
-    return run_concurrently(spark, [partial(fit, share.cores) for fit in fits], share.at_once)
+    """Run fits on about ``rows`` loans each. The cores decide only how many run at once.
+
+    A small fit mostly waits between its many short jobs, so several run side by side. One that
+    fills the cluster runs alone, and only its own rows are cached.
+    """
+    room = 2 * spark.sparkContext.defaultParallelism // max(1, ceil(rows / GREATEST_ROWS_PER_TASK))
+    return run_concurrently(spark, fits, max(1, min(room, settings.concurrent_fits)))
 
 
-def _run_trial(deal: Deal, trial: Trial, cores: int) -> Outcome:
-    model = fit_model(trial.spec, training_rows(deal, trial.held_out), cores)
+def _run_trial(
+    deal: Deal, vectors: DataFrame | None, training: TrainingRows, trial: Trial
+) -> Outcome:
+    model = fit_model(trial.spec, training)
     part = "the test set" if trial.held_out == TEST else f"fold {trial.held_out}"
     log.info("fitted %s without %s", trial.spec, part)
-    scores = model.score(deal.rows.where(f"fold = {trial.held_out}"), ID_AND_LABEL).selectExpr(
+    is_held_out = f"fold = {trial.held_out}"
+    if isinstance(trial.spec, Logistic):
+        scored = model.score(deal.rows.where(is_held_out), ID_AND_LABEL)
+    else:
+        scored = model.score_vectors(vectors.where(is_held_out), ID_AND_LABEL)
+    scores = scored.selectExpr(
         f"{trial.candidate} AS candidate",
         f"{text(model.name)} AS model_name",
         f"{trial.held_out} AS fold",
@@ -144,12 +139,15 @@ def run_trials(
     """
     trials = [Trial(index, spec, part) for index, spec in enumerate(specs) for part in held_out]
     trials.sort(key=lambda trial: _start_order(trial.spec))
-    spark = deal.rows.sparkSession
-    share = share_cluster(spark, len(trials), deal.train.rows, settings)
-    for_trees = laid_out_for(specs, deal, share.cores)
-    source = {spec: deal if isinstance(spec, Logistic) else for_trees for spec in specs}
-    fits = [partial(_run_trial, source[trial.spec], trial, share.cores) for trial in trials]
-    outcomes = run_concurrently(spark, fits, share.at_once)
+    run = partial(run_fits, deal.rows.sparkSession, rows=deal.train.rows, settings=settings)
+    features = features_for(deal.rows, settings.features)
+    is_linear = [isinstance(spec, Logistic) for spec in specs]
+    vectors = None if all(is_linear) else lay_out_deal(deal, features)
+    trainings = [training_rows(deal, features, vectors, part) for part in held_out]
+    if any(is_linear):
+        trainings = run([training.with_scaler for training in trainings])
+    without = dict(zip(held_out, trainings, strict=True))
+    outcomes = run([partial(_run_trial, deal, vectors, without[t.held_out], t) for t in trials])
     final_models = {
         outcome.model.name: outcome.model
         for trial, outcome in zip(trials, outcomes, strict=True)

@@ -4,21 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loanscope.functions.attributes import APPLICANT_RULES
-from loanscope.models.registry import Champion, load_champion
+from loanscope.functions.attributes import APPLICANT_RULES, ATTRIBUTES
+from loanscope.models import explain
+from loanscope.models.registry import Champion, Choice, load_champion, saved_tree_nodes
 from loanscope.operators.quality import validate
 from loanscope.operators.scoring import decide, score_applicants
-from loanscope.settings import Settings
+from loanscope.settings import Logistic, Settings
 from loanscope.sources.scorecards import current_scorecard
 from loanscope.sources.workspace import Workspace
 
 
 def _score_with_champion(applicants: DataFrame, champion: Champion) -> DataFrame:
-    """Spark ML refuses nulls, so the invalid applicants go around the model."""
-    checked = validate(applicants, APPLICANT_RULES)
-    scored = champion.model.score(checked.where("is_valid"), keep=checked.columns)
-    invalid = checked.where("NOT is_valid")
-    return decide(scored, champion.threshold).unionByName(invalid, allowMissingColumns=True)
+    """Spark ML refuses nulls, so an invalid applicant passes through the model as a stand-in."""
+    inputs = (
+        f"IF(is_valid, {name}, CAST(1 AS {kind})) AS {name}" for name, kind in ATTRIBUTES.items()
+    )
+    checked = validate(applicants, APPLICANT_RULES).selectExpr("struct(*) AS given", *inputs)
+    scored = champion.model.score(checked, keep=["given"]).selectExpr(
+        "given.*", "IF(given.is_valid, y_prob, NULL) AS y_prob"
+    )
+    return decide(scored, champion.threshold)
 
 
 def add_verdicts(
@@ -33,3 +38,18 @@ def add_verdicts(
         return _score_with_champion(applicants, load_champion(workspace))
     scorecard = current_scorecard(workspace.spark, data_dir, workspace.path)
     return score_applicants(applicants, scorecard)
+
+
+def explain_rejections(submissions: DataFrame, workspace: Workspace, choice: Choice) -> DataFrame:
+    """Store a saved model's decisions as ``explained_decisions``, and give each rejection's reasons."""
+    champion = choice.load()
+    model, trees = champion.model, None
+    if model.name != Logistic.name:
+        trees = explain.flatten_trees(model, saved_tree_nodes(workspace.spark, choice.path))
+    decided = champion.decide(submissions, ["submission_id", *ATTRIBUTES])
+    rejected = workspace.write_table("explained_decisions", decided).where("decision = 'REJECT'")
+    return explain.top_reasons(
+        explain.add_contributions(rejected, model, trees),
+        model.feature_names,
+        keep=["submission_id", "model_name", "default_probability", "threshold_used"],
+    )

@@ -134,26 +134,19 @@ def serving_skew(applicants: DataFrame, scorecard: Scorecard) -> DataFrame:
 
 
 def decisions_against_outcomes(
-    applicants: DataFrame,
-    outcomes: DataFrame,
-    branches: DataFrame,
-    scorecard: Scorecard,
-    policy: Policy,
+    decided: DataFrame, outcomes: DataFrame, branches: DataFrame, policy: Policy
 ) -> DataFrame:
     """The decision on each application's last submission against its last report, summed up."""
-    scored = add_scores(applicants, {"y_prob": scorecard.probability()})
-    verdicts = named(
-        risk_band=risk_band("y_prob"), decision=decision(is_rejected("y_prob", scorecard.threshold))
-    )
+    keys = ["branch_id", "risk_band", "decision"]
     counts = {
         "applications": "count(*)",
         "with_outcome": "count(is_default)",
         "defaults": "count_if(is_default = 1)",
     }
     by_branch = (
-        latest_per_application(scored, SUBMISSION_ORDER, ["branch_id", "y_prob"])
+        latest_per_application(decided, SUBMISSION_ORDER, keys)
         .join(standing_reports(outcomes), "application_id", "left")
-        .groupBy("branch_id", *verdicts)
+        .groupBy(*keys)
         .agg(*named(**counts))
     )
     earned = profit("with_outcome - defaults", "defaults", policy)

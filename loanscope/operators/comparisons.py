@@ -18,6 +18,7 @@ from loanscope.operators.thresholds import (
     sweep,
     sweep_counts,
 )
+from loanscope.runtime import materialize
 from loanscope.settings import Policy
 
 
@@ -64,10 +65,11 @@ def thresholds_by_branch(scores: DataFrame, policy: Policy) -> DataFrame:
     Scores without a branch form a branch of their own.
     """
     keys = ("model_name", "branch_id")
-    snapped = score_counts(scores, keys, snapped_score(policy))
-    overall = snapped.groupBy("model_name", "score").agg(
-        *named(non_defaults="sum(non_defaults)", defaults="sum(defaults)")
-    )
+    summed = named(non_defaults="sum(non_defaults)", defaults="sum(defaults)")
+    counts = materialize(score_counts(scores, keys))
+    by_score = counts.withColumnRenamed("score", "y_prob")
+    snapped = materialize(by_score.groupBy(*keys, *named(score=snapped_score(policy))).agg(*summed))
+    overall = snapped.groupBy("model_name", "score").agg(*summed)
     shared = best_thresholds(sweep_counts(overall, policy)).select("model_name", "t_intended")
     profits = (
         sweep_counts(snapped.join(shared, "model_name"), policy, (*keys, "t_intended"))
@@ -81,7 +83,7 @@ def thresholds_by_branch(scores: DataFrame, policy: Policy) -> DataFrame:
         )
     )
     return (
-        roc_auc(score_counts(scores, keys), keys)
+        roc_auc(counts, keys)
         .join(profits, F.expr("model_name = model AND branch_id <=> branch"))
         .selectExpr(
             *keys,

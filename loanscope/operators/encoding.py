@@ -9,19 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loanscope.functions.features import CATEGORIES
+from loanscope.functions.features import CATEGORIES, FeatureSet, categories_of, feature_set
 from loanscope.functions.sql import aliased, array, flag, named, text
 from loanscope.operators.lookups import SIZE_IN_BYTES, look_up
 from loanscope.operators.ordering import row_numbers
 from loanscope.operators.reshape import melt_levels
+from loanscope.settings import Features
 
 MAX_INDICATOR_COLUMNS = 1000
 
 
-def learn_levels(loans: DataFrame) -> DataFrame:
+def learn_levels(loans: DataFrame, features: Features = Features()) -> DataFrame:
     """Each category's levels in code point order. The first is the base and has no indicator."""
     counts = (
-        melt_levels(loans, CATEGORIES)
+        melt_levels(loans, categories_of(features))
         .where("level IS NOT NULL")
         .groupBy("column_name", "level")
         .agg(*named(loans="count(*)"))
@@ -57,16 +58,22 @@ def encode_categories(applicants: DataFrame, levels: DataFrame, key: str) -> Dat
     )
 
 
-def indicator_columns(loans: DataFrame, levels: DataFrame) -> DataFrame:
-    """Replace the categories by a 0/1 column for each indicator of ``learn_levels``.
+def indicator_columns(features: Features, levels: DataFrame) -> FeatureSet:
+    """The features with a 0/1 column for each indicator of ``learn_levels``.
 
     A base level, a null and an unseen value all leave their category's columns 0.
     """
     learned = levels.where("indicator IS NOT NULL").take(MAX_INDICATOR_COLUMNS + 1)
     if len(learned) > MAX_INDICATOR_COLUMNS:
         raise ValueError(f"over {MAX_INDICATOR_COLUMNS} indicators; use encode_categories instead")
-    learned.sort(key=lambda row: (list(CATEGORIES).index(row.column_name), row.level_no))
-    indicators = {
-        row.indicator: flag(f"{CATEGORIES[row.column_name]} = {text(row.level)}") for row in learned
-    }
-    return loans.select("*", *named(**indicators)).drop(*CATEGORIES)
+    indicated = {name: [] for name in features.categories}
+    for row in sorted(learned, key=lambda row: row.level_no):
+        indicated[row.column_name].append(row.level)
+    return feature_set(features, indicated)
+
+
+def features_for(loans: DataFrame, features: Features) -> FeatureSet:
+    """The features that the settings ask for. The loans are read only to learn levels."""
+    if features.levels == "fixed":
+        return feature_set(features)
+    return indicator_columns(features, learn_levels(loans, features))

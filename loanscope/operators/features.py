@@ -8,8 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.functions.attributes import DOMAINS
-from loanscope.functions.features import BANDS, DERIVED_FEATURES, FEATURE_NAMES, FLAGS, LOGS, RATIOS
+from loanscope.functions.features import (
+    FLAGS,
+    RATIOS,
+    STANDARD_FEATURES,
+    FeatureSet,
+    band_names,
+    logs_of,
+)
 from loanscope.functions.sql import aliased, flag, identifier
+from loanscope.settings import Features
 
 ID_AND_LABEL = ("application_id", "is_default")
 
@@ -24,29 +32,29 @@ def add_flags(loans: DataFrame) -> DataFrame:
     return loans.selectExpr("*", *aliased(FLAGS))
 
 
-def add_logs(loans: DataFrame) -> DataFrame:
-    """Add the logs of the two skewed amounts."""
-    return loans.selectExpr("*", *aliased(LOGS))
+def add_logs(loans: DataFrame, features: Features = Features()) -> DataFrame:
+    """Add the logs of the skewed values."""
+    return loans.selectExpr("*", *aliased(logs_of(features)))
 
 
-def add_bands(loans: DataFrame) -> DataFrame:
+def add_bands(loans: DataFrame, features: Features = Features()) -> DataFrame:
     """Add the credit band and the age group by name."""
-    return loans.selectExpr("*", *aliased(BANDS))
+    return loans.selectExpr("*", *aliased(band_names(features)))
 
 
-def enrich(loans: DataFrame) -> DataFrame:
+def enrich(loans: DataFrame, features: Features = Features()) -> DataFrame:
     """Add everything that analysts read, and leave the categories unencoded."""
-    return loans.transform(add_ratios).transform(add_flags).transform(add_logs).transform(add_bands)
+    return add_bands(add_logs(add_flags(add_ratios(loans)), features), features)
 
 
-def add_features(loans: DataFrame) -> DataFrame:
-    """Add everything that models read, so that all of ``FEATURE_NAMES`` are present."""
-    return loans.selectExpr("*", *aliased(DERIVED_FEATURES))
+def add_features(loans: DataFrame, features: FeatureSet = STANDARD_FEATURES) -> DataFrame:
+    """Add everything that models read, so that all of the features are present."""
+    return loans.selectExpr("*", *aliased(features.derived))
 
 
-def feature_table(loans: DataFrame) -> DataFrame:
-    """The id, the label and the 33 features of each loan."""
-    return add_features(loans).selectExpr(*ID_AND_LABEL, *FEATURE_NAMES)
+def feature_table(loans: DataFrame, features: FeatureSet = STANDARD_FEATURES) -> DataFrame:
+    """The id, the label and the features of each loan."""
+    return add_features(loans, features).selectExpr(*ID_AND_LABEL, *features.names)
 
 
 def feature_columns(table: DataFrame, other: Collection[str] = ID_AND_LABEL) -> list[str]:

@@ -16,6 +16,9 @@ from loanscope.runtime import materialize
 
 SLICE_ROWS = 1 << 17
 
+# A counting pass returns about two to the power of this many ranges.
+_RANGE_BITS = 14
+
 UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -87,3 +90,24 @@ def row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     """Add ``row_no``, from 1 within each group in the given order, and ``group_rows``."""
     counted = running_totals(rows.selectExpr("*", "1L AS one"), keys, order, ["one"])
     return counted.selectExpr(*rows.columns, "running_one AS row_no", "total_one AS group_rows")
+
+
+def value_at_rank(rows: DataFrame, column: str, rank: int) -> tuple[int, int]:
+    """The ``rank``-th least value of a bigint column, and that row's rank among its equals.
+
+    Nothing is sorted. Each pass counts the rows by range, and the next looks into one range only.
+    """
+    extent = {"low": f"min({column})", "high": f"max({column})"}
+    low, high = rows.agg(*named(**extent)).first()
+    while low < high:
+        dropped_bits = max(0, (high - low).bit_length() - _RANGE_BITS)
+        ranges = (
+            rows.where(rows[column].between(low, high))
+            .groupBy(*named(leading=f"shiftright({column}, {dropped_bits})"))
+            .agg(*named(**extent, size="count(*)"))
+        )
+        for _, low, high, size in sorted(ranges.collect()):
+            if rank <= size:
+                break
+            rank -= size
+    return low, rank

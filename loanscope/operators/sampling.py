@@ -23,6 +23,7 @@ from loanscope.settings import Sampling
 
 # The ``fold`` of test rows.
 TEST = -1
+SPLIT = f"IF(fold = {TEST}, 'test', 'train') AS split"
 
 # The search for a lottery number first counts loans by its leading bits, then looks closer at one
 # range only. No pass returns more than 2 ** _CLOSER_BITS rows for each number that it looks for.
@@ -71,16 +72,12 @@ def class_sizes(loans: DataFrame) -> ClassSizes:
 
 @dataclass(frozen=True)
 class Deal:
-    """Loans dealt into parts: ``rows`` has their ``fold``, which is ``TEST`` for test rows.
-
-    ``is_laid_out`` says that the rows have been stored in the order in which models read them.
-    """
+    """Loans dealt into parts: ``rows`` has their ``fold``, which is ``TEST`` for test rows."""
 
     rows: DataFrame
     total: ClassSizes
     test: ClassSizes
     folds: tuple[ClassSizes, ...]
-    is_laid_out: bool = False
 
     @property
     def train(self) -> ClassSizes:
@@ -89,7 +86,7 @@ class Deal:
 
     def with_split(self) -> DataFrame:
         """The rows with their ``split``, 'train' or 'test'."""
-        return self.rows.selectExpr("*", f"IF(fold = {TEST}, 'test', 'train') AS split")
+        return self.rows.selectExpr("*", SPLIT)
 
 
 def part_sizes(total: ClassSizes, sampling: Sampling) -> dict[int, ClassSizes]:

@@ -15,18 +15,18 @@ from loanscope.operators.reshape import melt_numbers, slot_name
 MAX_SCALED_MEAN = 0.1
 
 
-def scaling_statistics(features: DataFrame) -> DataFrame:
+def scaling_statistics(features: DataFrame, names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
     """One row per feature: its ``slot`` in the feature list, mean, deviation and divisor.
 
     A constant feature is recognised by its range, since a computed deviation may miss 0 by a hair.
     """
     is_constant = "min(value) = max(value)"
     statistics = (
-        melt_numbers(features, FEATURE_NAMES)
+        melt_numbers(features, names)
         .groupBy("slot")
         .agg(
             *named(
-                feature=slot_name(FEATURE_NAMES),
+                feature=slot_name(names),
                 loans="count(*)",
                 mean=f"IF({is_constant}, min(value), avg(value))",
                 std=f"IF({is_constant}, 0D, stddev_pop(value))",
@@ -42,22 +42,23 @@ class Scaler:
 
     means: Mapping[str, float]
     divisors: Mapping[str, float]
+    names: Sequence[str] = FEATURE_NAMES
 
     @classmethod
-    def fit(cls, features: DataFrame) -> Scaler:
+    def fit(cls, features: DataFrame, names: Sequence[str] = FEATURE_NAMES) -> Scaler:
         """Learn from training rows, in one pass."""
-        return cls.from_statistics(scaling_statistics(features))
+        return cls.from_statistics(scaling_statistics(features, names), names)
 
     @classmethod
-    def from_statistics(cls, statistics: DataFrame) -> Scaler:
+    def from_statistics(cls, statistics: DataFrame, names: Sequence[str] = FEATURE_NAMES) -> Scaler:
         """Take over the result of ``scaling_statistics``, fresh or stored."""
         rows = statistics.select("feature", "mean", "divisor").collect()
-        return cls({r.feature: r.mean for r in rows}, {r.feature: r.divisor for r in rows})
+        return cls({r.feature: r.mean for r in rows}, {r.feature: r.divisor for r in rows}, names)
 
     @property
     def expressions(self) -> dict[str, str]:
         """The standardised value of each feature; an empty scaler leaves them as they are."""
-        return {name: self._standardised(name) for name in FEATURE_NAMES}
+        return {name: self._standardised(name) for name in self.names}
 
     def transform(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns in ``keep`` and the standardised features."""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.functions.features import FEATURE_NAMES
 from loanscope.functions.sql import named
+from loanscope.operators.encoding import features_for
 from loanscope.operators.features import ID_AND_LABEL, add_features
 from loanscope.operators.quality import SPLIT_BALANCE
 from loanscope.operators.sampling import class_sizes, deal_loans, split_loans
@@ -56,18 +57,25 @@ def scaler_statistics(spark: SparkSession, data_dir: str, out_dir: str | None =
     return Workspace(spark, out_dir).write_table("book_scaling", statistics).drop("slot")
 
 
-def scaled_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaled_applications(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Standardise the features of valid submissions with the statistics of the valid loans.
 
-    Without valid loans there is nothing to scale by, and the result is empty.
+    The loans are read only if ``scaler_statistics`` has stored nothing in ``out_dir``. Without
+    valid loans there is nothing to scale by, and the result is empty.
     """
-    scaler = Scaler.fit(add_features(valid_loans(spark, data_dir)))
+    workspace = Workspace(spark, out_dir)
+    if workspace.folder("book_scaling").exists():
+        scaler = Scaler.from_statistics(workspace.read_table("book_scaling"))
+    else:
+        scaler = Scaler.fit(add_features(valid_loans(spark, data_dir)))
     scaled = scaler.transform(add_features(valid_submissions(spark, data_dir)), ["submission_id"])
     return scaled if scaler.means else scaled.where("false")
 
 
-def _check_training_set(prepared: DataFrame, expected_rows: int) -> None:
-    worst_mean = f"greatest({', '.join(f'abs(avg({name}))' for name in FEATURE_NAMES)})"
+def _check_training_set(prepared: DataFrame, names: Sequence[str], expected_rows: int) -> None:
+    worst_mean = f"greatest({', '.join(f'abs(avg({name}))' for name in names)})"
     summary = prepared.groupBy("split").agg(*named(**SPLIT_BALANCE, worst_mean=worst_mean))
     sides = {row.split: row for row in summary.collect()}
     require(sum(side.loans for side in sides.values()) == expected_rows, "no loan is lost")
@@ -86,10 +94,12 @@ def training_set_prepare(
     """Write model-ready train and test sets, both scaled by what the train rows alone show."""
     workspace = Workspace(spark, out_dir)
     deal = split_loans(valid_loans(spark, data_dir), settings.sampling)
-    features = add_features(deal.with_split())
-    statistics = scaling_statistics(features.where("split = 'train'"))
-    scaler = Scaler.from_statistics(workspace.write_table("training_scaling", statistics))
-    scaled = scaler.transform(features, [*ID_AND_LABEL, "split"])
+    features = features_for(deal.rows, settings.features)
+    loans = add_features(deal.with_split(), features)
+    statistics = scaling_statistics(loans.where("split = 'train'"), features.names)
+    stored = workspace.write_table("training_scaling", statistics)
+    scaler = Scaler.from_statistics(stored, features.names)
+    scaled = scaler.transform(loans, [*ID_AND_LABEL, "split"])
     prepared = workspace.write_table("training_set", scaled, partition_by=["split"])
-    _check_training_set(prepared, deal.total.rows)
+    _check_training_set(prepared, features.names, deal.total.rows)
     return prepared

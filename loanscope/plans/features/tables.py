@@ -4,34 +4,72 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.functions.features import BANDS, FLAGS, LOGS, RATIOS
-from loanscope.operators.encoding import encode_categories, learn_levels
+from loanscope.functions.sql import named
+from loanscope.operators.encoding import (
+    encode_categories,
+    features_for,
+    indicator_columns,
+    learn_levels,
+)
 from loanscope.operators.features import enrich, feature_columns, feature_table
 from loanscope.operators.quality import FEATURE_RULES, rule_report
+from loanscope.operators.reshape import melt_numbers, slot_name
 from loanscope.reporting import log, log_table, require
+from loanscope.runtime import small_frame
+from loanscope.settings import DEFAULTS, Settings
 from loanscope.sources.tables import read_table, valid_loans
 from loanscope.sources.workspace import Workspace
 
 
 def feature_table_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write the table that models learn from: the label and 33 features of every valid loan."""
+    """Write the table that models learn from: the label and features of every valid loan."""
     loans = valid_loans(spark, data_dir)
-    table = Workspace(spark, out_dir).write_table("features", feature_table(loans))
+    built = feature_table(loans, features_for(loans, settings.features))
+    table = Workspace(spark, out_dir).write_table("features", built)
     features = feature_columns(table)
     log.info("%d features: %s", len(features), ", ".join(features))
     log.info("new columns: %s", ", ".join(name for name in features if name not in loans.columns))
     log_table("first rows", table.limit(3))
-    broken = rule_report(table, FEATURE_RULES).where("NOT passed").select("column_name").collect()
+    rules = [rule for rule in FEATURE_RULES if rule.column in features]
+    broken = rule_report(table, rules).where("NOT passed").select("column_name").collect()
     require(not broken, "flags are 0 or 1 and logs are not negative")
     return table
 
 
-def enriched_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_feature_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write a feature table with an indicator for every level found, and return its non-zero cells.
+
+    ``learned_levels`` and ``learned_feature_list`` say what its columns stand for, and in which
+    order, so that applicants can be encoded alike later.
+    """
+    workspace, loans = Workspace(spark, out_dir), valid_loans(spark, data_dir)
+    levels = workspace.write_table("learned_levels", learn_levels(loans, settings.features))
+    features = indicator_columns(settings.features, levels)
+    listed = [(slot, *names) for slot, names in enumerate(features.titles.items(), start=1)]
+    schema = "slot int, column_name string, feature string"
+    workspace.write_table("learned_feature_list", small_frame(spark, listed, schema))
+    table = workspace.write_table("learned_features", feature_table(loans, features))
+    cells = melt_numbers(table, features.names, keep=["application_id"]).where("value != 0")
+    return cells.select(
+        "application_id",
+        *named(
+            slot="slot + 1",
+            feature=slot_name(list(features.titles.values())),
+            value="value",
+            feature_count=str(len(listed)),
+        ),
+    )
+
+
+def enriched_loans(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give every loan, valid or not, its ratios, flags, logs and readable bands."""
-    enriched = enrich(read_table(spark, data_dir, "loans"))
-    return enriched.select("application_id", *RATIOS, *FLAGS, *LOGS, *BANDS)
+    loans = read_table(spark, data_dir, "loans")
+    enriched = enrich(loans, settings.features)
+    return enriched.select("application_id", *feature_columns(enriched, other=loans.columns))
 
 
 def category_levels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,7 +79,12 @@ def category_levels(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def fitted_one_hot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Encode every submission's categories with the levels learned from the loans."""
+    """Encode every submission's categories with the levels learned from the loans.
+
+    The loans are read only if ``out_dir`` holds no ``category_levels`` yet.
+    """
+    workspace = Workspace(spark, out_dir)
     submissions = read_table(spark, data_dir, "applications")
-    levels = category_levels(spark, data_dir, out_dir)
-    return encode_categories(submissions, levels, "submission_id")
+    if not workspace.folder("category_levels").exists():
+        category_levels(spark, data_dir, workspace.path)
+    return encode_categories(submissions, workspace.read_table("category_levels"), "submission_id")

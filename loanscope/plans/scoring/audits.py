@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanscope.models.serving import add_verdicts
 from loanscope.operators import audits
 from loanscope.settings import DEFAULTS, Settings
 from loanscope.sources.scorecards import current_scorecard, known_scorecards
 from loanscope.sources.tables import read_table, valid_applications, valid_loans
+from loanscope.sources.workspace import Workspace
 
 
 def scorecard_backtest(
@@ -35,11 +37,11 @@ def serving_skew_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
 def decision_outcomes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Set the current scorecard's decisions against later reports, by channel and risk band."""
+    """Set the decisions of the model in service against later reports, by channel and risk band."""
+    applicants = valid_applications(spark, data_dir)
     return audits.decisions_against_outcomes(
-        valid_applications(spark, data_dir),
+        add_verdicts(applicants, Workspace(spark, out_dir), data_dir, settings),
         read_table(spark, data_dir, "loan_outcomes"),
         read_table(spark, data_dir, "branches"),
-        current_scorecard(spark, data_dir, out_dir),
         settings.policy,
     )

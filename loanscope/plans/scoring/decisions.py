@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanscope.functions.decisions import VERDICT_COLUMNS
-from loanscope.models.serving import add_verdicts
+from loanscope.models.registry import required_choice
+from loanscope.models.serving import add_verdicts, explain_rejections
 from loanscope.operators import scoring
 from loanscope.settings import DEFAULTS, Settings
 from loanscope.sources.requests import parse_requests
@@ -64,7 +65,16 @@ def aligned_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return scoring.model_inputs(valid_submissions(spark, data_dir), wanted)
 
 
-def rejection_reasons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give each rejected applicant the three features that raised their risk most."""
+def rejection_reasons(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give each rejected applicant the three features that raised their risk most.
+
+    A scorecard's ``contribution`` is to the log-odds, and a champion's to the probability.
+    """
+    if settings.decide_with == "champion":
+        workspace, submissions = Workspace(spark, out_dir), valid_submissions(spark, data_dir)
+        reasons = explain_rejections(submissions, workspace, required_choice(workspace))
+        return reasons.select("submission_id", "reason_no", "feature", "contribution")
     scorecard = current_scorecard(spark, data_dir, out_dir)
     return scoring.reasons_for_rejection(valid_applications(spark, data_dir), scorecard)

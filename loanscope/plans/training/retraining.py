@@ -38,7 +38,7 @@ def out_of_time_validation(
 
 def _successor(current: Scorecard, training: TrainingRows, settings: Settings) -> Scorecard:
     """A newly fitted scorecard with the next id, rejecting where its train rows earn most."""
-    fitted = fit_scorecard(settings.logistic, training)
+    fitted = fit_scorecard(settings.logistic, training.loans, training.sizes)
     scores = add_scores(training.loans, {"y_prob": fitted.probability()})
     threshold = best_thresholds(sweep(scores, settings.policy, keys=()), keys=()).first().t_intended
     return replace(fitted, scorecard_id=current.scorecard_id + 1, threshold=threshold)
@@ -54,8 +54,7 @@ def retrain_and_promote(
     """
     workspace = Workspace(spark, out_dir)
     book, _ = merge_outcomes(workspace, data_dir)
-    relabelled = book.where(IS_VALID_LOAN).select(*TABLES["loans"])
-    deal = deal_by_time(workspace.write_table("retraining_loans", relabelled), settings.sampling)
+    deal = deal_by_time(book.where(IS_VALID_LOAN).select(*TABLES["loans"]), settings.sampling)
     if not min(*deal.train, *deal.test):
         log.warning("not retraining: the train or the test loans lack a class")
         return empty_frame(spark, _CANDIDATES_SCHEMA)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanscope.models.explain import IMPORTANCE_SCHEMA, loss_by_stage, ranked_importances
-from loanscope.models.fitting import TrainingRows, fit_model, fit_scorecard
-from loanscope.models.selection import can_train, laid_out_for, training_rows
+from loanscope.models.fitting import fit_model, fit_scorecard
+from loanscope.models.selection import can_train, lay_out_deal, training_rows
+from loanscope.operators.encoding import features_for
 from loanscope.operators.features import ID_AND_LABEL
-from loanscope.operators.sampling import TEST, class_sizes, split_loans
+from loanscope.operators.sampling import SPLIT, TEST, class_sizes, split_loans
 from loanscope.runtime import empty_frame, small_frame
-from loanscope.settings import DEFAULTS, ModelSpec, Settings
+from loanscope.settings import DEFAULTS, Logistic, ModelSpec, Settings
 from loanscope.sources.tables import valid_loans
 
 _SCORES_SCHEMA = "application_id bigint, is_default int, split string, y_prob double"
@@ -27,9 +28,12 @@ def _fit_and_score(
     deal = split_loans(valid_loans(spark, data_dir), settings.sampling)
     if not can_train(deal.total, settings):
         return empty_frame(spark, _SCORES_SCHEMA)
-    stored = laid_out_for([spec], deal)
-    model = fit_model(spec, training_rows(stored))
-    return model.score(stored.with_split(), [*ID_AND_LABEL, "split"])
+    features, keep = features_for(deal.rows, settings.features), [*ID_AND_LABEL, "split"]
+    if isinstance(spec, Logistic):
+        return fit_model(spec, training_rows(deal, features)).score(deal.with_split(), keep)
+    vectors = lay_out_deal(deal, features)
+    model = fit_model(spec, training_rows(deal, features, vectors))
+    return model.score_vectors(vectors.selectExpr("*", SPLIT), keep)
 
 
 def logistic_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,7 +59,7 @@ def logistic_coefficients(
     sizes = class_sizes(loans)
     if not can_train(sizes, settings):
         return empty_frame(spark, _COEFFICIENTS_SCHEMA)
-    scorecard = fit_scorecard(settings.logistic, TrainingRows(loans, sizes))
+    scorecard = fit_scorecard(settings.logistic, loans, sizes)
     rows = [(term.feature, term.center, term.spread, term.weight) for term in scorecard.terms]
     rows.append(("intercept", None, None, scorecard.intercept))
     return small_frame(spark, rows, _COEFFICIENTS_SCHEMA)
@@ -68,7 +72,8 @@ def forest_importances(
     deal = split_loans(valid_loans(spark, data_dir), settings.sampling)
     if not can_train(deal.total, settings):
         return empty_frame(spark, IMPORTANCE_SCHEMA)
-    forest = fit_model(settings.forest, training_rows(deal))
+    training = training_rows(deal, features_for(deal.rows, settings.features))
+    forest = fit_model(settings.forest, training)
     return small_frame(spark, ranked_importances(forest), IMPORTANCE_SCHEMA)
 
 
@@ -79,7 +84,7 @@ def boosting_stage_curve(
     deal = split_loans(valid_loans(spark, data_dir), settings.sampling)
     if not can_train(deal.total, settings):
         return empty_frame(spark, _STAGES_SCHEMA)
-    training = training_rows(deal)
+    training = training_rows(deal, features_for(deal.rows, settings.features))
     boosted = fit_model(settings.boosting, training)
     train_losses = loss_by_stage(boosted, training.loans)
     test_losses = loss_by_stage(boosted, deal.rows.where(f"fold = {TEST}"))

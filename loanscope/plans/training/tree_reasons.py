@@ -1,19 +1,18 @@
-"""Telling applicants why a forest or a boosted model rejected them."""
+"""Telling applicants why a trained model rejected them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.functions.attributes import ATTRIBUTES
-from loanscope.models import explain
-from loanscope.models.registry import Choice, recorded_choice, saved_tree_nodes
+from loanscope.models.registry import Choice, recorded_choice
 from loanscope.models.selection import can_train, run_trials
+from loanscope.models.serving import explain_rejections
 from loanscope.operators.ranking import is_model
 from loanscope.operators.sampling import TEST, split_loans
 from loanscope.operators.sketches import model_with_best_auc
-from loanscope.operators.thresholds import best_thresholds, sweep
-from loanscope.runtime import empty_frame, materialize
-from loanscope.settings import DEFAULTS, Logistic, Settings
+from loanscope.operators.thresholds import cells_at_best, sweep
+from loanscope.runtime import empty_frame
+from loanscope.settings import DEFAULTS, Settings
 from loanscope.sources.tables import valid_loans, valid_submissions
 from loanscope.sources.workspace import Workspace
 
@@ -24,10 +23,7 @@ _REASONS_SCHEMA = (
 
 
 def _better_tree_model(workspace: Workspace, loans: DataFrame, settings: Settings) -> Choice | None:
-    """Fit both tree models and save the one with the greater test AUC, if there are enough loans.
-
-    Its threshold is the best by intended profit. The simulated profit would reject next to nobody.
-    """
+    """Fit both tree models and save the one with the greater test AUC, given enough loans."""
     deal = split_loans(loans, settings.sampling)
     if not can_train(deal.total, settings):
         return None
@@ -35,29 +31,25 @@ def _better_tree_model(workspace: Workspace, loans: DataFrame, settings: Setting
     winner = models[model_with_best_auc(scores)]
     swept = sweep(scores.where(is_model(winner.name)), settings.policy)
     saved = workspace.folder("explained_model").publish(winner.chain.save)
-    return Choice(winner.name, saved.path, best_thresholds(swept).first().t_intended)
+    threshold = settings.threshold or cells_at_best(swept, settings.decide_by).first().threshold
+    return Choice(winner.name, saved.path, threshold)
 
 
 def tree_rejection_reasons(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give each applicant whom a tree model rejects the three features most to blame.
+    """Give each applicant whom the winning model rejects the three features most to blame.
 
-    That model is the champion in ``out_dir``, if a tree model is. Otherwise the forest and the
-    boosted model are fitted and the better one is explained; with too few loans there are no rows.
-    ``contribution`` is how much the feature added to the probability of default.
+    That is the champion in ``out_dir`` at its own threshold, whatever its kind. Only if there is
+    none are the two tree models fitted, and the better one decides at the threshold that the
+    settings call for; with too few loans there are no rows. The decisions are kept as
+    ``explained_decisions``. ``contribution`` is what a feature added to the probability of default.
     """
     workspace, submissions = Workspace(spark, out_dir), valid_submissions(spark, data_dir)
     choice = recorded_choice(workspace)
-    if choice is None or choice.model_name == Logistic.name:
+    if choice is None:
         choice = _better_tree_model(workspace, valid_loans(spark, data_dir), settings)
     if choice is None:
         return empty_frame(spark, _REASONS_SCHEMA)
-
-    champion = choice.load()
-    trees = explain.flatten_trees(champion.model, saved_tree_nodes(spark, choice.path))
-    # Stored first, or Spark would copy the whole model into the filter and run it twice.
-    decided = materialize(champion.decide(submissions, ["submission_id", *ATTRIBUTES]))
-    explained = explain.add_contributions(decided.where("decision = 'REJECT'"), trees)
-    keep = ["submission_id", "model_name", "default_probability", "threshold_used"]
-    return workspace.write_table("tree_rejection_reasons", explain.top_reasons(explained, keep))
+    reasons = explain_rejections(submissions, workspace, choice)
+    return workspace.write_table("tree_rejection_reasons", reasons)

@@ -1,10 +1,11 @@
-"""Everything that can be tuned for a run: sampling, the three models and the lending policy."""
+"""Everything that can be tuned for a run: features, sampling, models and the lending policy."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, is_dataclass, replace
 from fractions import Fraction
+from itertools import pairwise
 from math import ceil
 from typing import Any, ClassVar
 
@@ -24,6 +25,42 @@ def _require_choice(section: object, name: str, *choices: str) -> None:
     _require(getattr(section, name) in choices, f"{name} must be {' or '.join(choices)}")
 
 
+def _require_bands(name: str, edges: tuple[float, ...], labels: tuple[str, ...]) -> None:
+    _require(all(low < high for low, high in pairwise(edges)), f"{name}_edges must rise")
+    _require(
+        0 < len(set(labels)) == len(labels) == len(edges) - 1,
+        f"{name}_labels must give each band a name of its own",
+    )
+
+
+@dataclass(frozen=True)
+class Features:
+    """What is made of an application's attributes. A band includes only its upper edge.
+
+    ``logs`` names numeric attributes or ratios, and ``categories`` attributes or bands. A number
+    that is a category is no longer a feature itself. With ``levels`` "fixed" the usual levels get
+    an indicator each, and with "learned" all that the valid loans show.
+    """
+
+    # The customary credit score tiers, and age by decade.
+    credit_edges: tuple[float, ...] = (299, 579, 669, 739, 799, 850)
+    credit_labels: tuple[str, ...] = ("Poor", "Fair", "Good", "VeryGood", "Exceptional")
+    age_edges: tuple[float, ...] = (20, 30, 40, 50, 70)
+    age_labels: tuple[str, ...] = ("20s", "30s", "40s", "50+")
+    logs: tuple[str, ...] = ("annual_income", "loan_amount")
+    categories: tuple[str, ...] = ("home_ownership", "loan_purpose", "credit_band", "age_group")
+    levels: str = "fixed"
+
+    def __post_init__(self) -> None:
+        _require_bands("credit", self.credit_edges, self.credit_labels)
+        _require_bands("age", self.age_edges, self.age_labels)
+        _require_choice(self, "levels", "fixed", "learned")
+        _require(
+            self.levels == "learned" or set(self.categories) <= set(Features.categories),
+            "further categories need learned levels",
+        )
+
+
 @dataclass(frozen=True)
 class Sampling:
     """How loans are dealt into a test set and cross-validation folds."""
@@ -134,13 +171,14 @@ class Settings:
     """One set of settings for a whole run.
 
     ``select_by`` is the metric that picks the winning model, and ``decide_by`` the profit formula
-    that picks its threshold. ``decide_with`` says whether the scoring and streaming jobs use the
-    current scorecard or that winner, the champion.
+    that picks its threshold, unless a ``threshold`` is given. ``decide_with`` says whether the jobs
+    that make or explain decisions use the current scorecard or that winner, the champion.
 
     Nothing is fitted when a class has under ``min_class_rows`` loans. Up to ``concurrent_fits``
     models train at once while a single one cannot keep the cluster busy.
     """
 
+    features: Features = Features()
     sampling: Sampling = Sampling()
     logistic: Logistic = Logistic()
     forest: Forest = Forest()
@@ -148,6 +186,7 @@ class Settings:
     policy: Policy = Policy()
     select_by: str = "test_auc"
     decide_by: str = "simulated_profit"
+    threshold: float | None = None
     decide_with: str = "scorecard"
     min_class_rows: int = 10
     concurrent_fits: int = 12
@@ -156,6 +195,7 @@ class Settings:
         _require_choice(self, "select_by", "test_auc", "cv_mean")
         _require_choice(self, "decide_by", "simulated_profit", "intended_profit")
         _require_choice(self, "decide_with", "scorecard", "champion")
+        _require(self.threshold is None or 0 < self.threshold < 1, "threshold must be inside 0 to 1")
         _require_counts(self, "min_class_rows", "concurrent_fits")
 
     @property

@@ -11,13 +11,14 @@ from loanscope.functions.features import FEATURE_NAMES
 class ExactLogistic:
     """Fitted to a feature table. The last of its ``coefficients`` is the intercept."""
 
-    def __init__(self, train: pd.DataFrame, c: float = 0.5) -> None:
-        values = train[list(FEATURE_NAMES)].astype(float)
+    def __init__(self, train: pd.DataFrame, c: float = 0.5, names=FEATURE_NAMES) -> None:
+        self._names = list(names)
+        values = train[self._names].astype(float)
         self.center = values.mean()
         self.spread = values.std(ddof=0).where(values.nunique() > 1, 1)
         self._x, self._y = self._design(train), train.is_default.to_numpy()
         self._weights = c * len(train) / (2 * np.bincount(self._y)[self._y])
-        penalty = np.diag([1.0] * len(FEATURE_NAMES) + [0.0])
+        penalty = np.diag([1.0] * len(names) + [0.0])
         self.coefficients = np.zeros(len(penalty))
         for _ in range(40):
             p = 1 / (1 + np.exp(-self._x @ self.coefficients))
@@ -35,5 +36,5 @@ class ExactLogistic:
         return self._design(table) @ self.coefficients
 
     def _design(self, table: pd.DataFrame) -> np.ndarray:
-        scaled = (table[list(FEATURE_NAMES)] - self.center) / self.spread
+        scaled = (table[self._names] - self.center) / self.spread
         return scaled.assign(intercept=1.0).to_numpy(dtype=float)

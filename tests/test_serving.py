@@ -10,23 +10,28 @@ from loanscope.functions.decisions import VERDICT_COLUMNS
 from loanscope.models.fitting import TrainingRows, fit_model
 from loanscope.models.registry import Champion, save_champion, save_model
 from loanscope.operators.sampling import class_sizes
-from loanscope.settings import Forest, Settings
+from loanscope.settings import Boosting, Forest, Logistic, Settings
 from loanscope.sources.tables import valid_loans
 from loanscope.sources.workspace import Workspace
-from tests.builders import NOON, read_records, write_tables
+from tests.builders import NOON, read_records, submission, write_tables
 from tests.comparing import assert_same_rows
 
 WITH_CHAMPION = Settings(decide_with="champion")
 
 
-@pytest.fixture(scope="module")
-def workspace(spark, small_dir, tmp_path_factory):
-    """A workspace whose champion is a small forest."""
+@pytest.fixture(
+    scope="module",
+    params=[(Logistic(), 0.55), (Forest(trees=5), 0.55), (Boosting(stages=4), 0.15)],
+    ids=lambda champion: champion[0].name,
+)
+def workspace(request, spark, small_dir, tmp_path_factory):
+    """A workspace whose champion is a small model of each kind in turn."""
+    spec, threshold = request.param
     workspace = Workspace(spark, tmp_path_factory.mktemp("serving"))
     loans = valid_loans(spark, small_dir)
-    forest = fit_model(Forest(trees=5), TrainingRows(loans, class_sizes(loans)))
-    save_model(workspace, forest)
-    save_champion(workspace, Champion(forest, threshold=0.55))
+    model = fit_model(spec, TrainingRows(loans, class_sizes(loans)))
+    save_model(workspace, model)
+    save_champion(workspace, Champion(model, threshold))
     return workspace
 
 
@@ -74,6 +79,20 @@ def test_the_reasons_are_those_of_the_champion(spark, awkward_dir, workspace, de
     rejected = decisions.where("decision = 'REJECT'").select(shared).collect()
     assert rejected
     assert_same_rows(reasons.where("reason_no = 1").select(shared).collect(), rejected)
+    in_service = jobs.rejection_reasons(spark, awkward_dir, workspace.path, WITH_CHAMPION)
+    assert in_service.dtypes == jobs.rejection_reasons(spark, awkward_dir).dtypes
+    assert_same_rows(in_service.collect(), reasons.select(in_service.columns).collect())
+
+
+def test_outcomes_are_set_against_the_champions_decisions(spark, workspace, tmp_path):
+    applications = [submission(n, credit_score=300 + 11 * n, dti_ratio=n % 9 / 9) for n in range(50)]
+    data_dir = write_tables(tmp_path, applications=applications, scorecards=[])
+    decided = jobs.applicant_batch_scoring(spark, data_dir, workspace.path, WITH_CHAMPION)
+    outcomes = jobs.decision_outcomes(spark, data_dir, workspace.path, WITH_CHAMPION)
+    assert_same_rows(
+        outcomes.select("risk_band", "decision", "applications").collect(),
+        decided.groupBy("risk_band", "decision").count().collect(),
+    )
 
 
 def test_deciding_before_any_training_fails_clearly(spark, awkward_dir, tmp_path):

@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -155,6 +156,33 @@ def test_cross_validation_fold_by_fold(spark, run, small_dir):
         np.testing.assert_allclose(model.cv_std, model.auc.std(ddof=0))
 
 
+def test_a_folds_auc_is_that_of_a_model_fitted_without_it(spark, run, small_dir):
+    result = run(jobs.cross_validated_auc, small_dir, TWO_FOLDS).set_index(["model_name", "fold"])
+    folds = jobs.stratified_folds(spark, small_dir, TWO_FOLDS).select("application_id", "fold")
+    loans = valid_loans(spark, small_dir).join(folds, "application_id")
+    for spec, fold in product(TWO_FOLDS.models, (0, 1)):
+        others = loans.where(f"fold != {fold}")
+        model = fit_model(spec, TrainingRows(others, class_sizes(others)))
+        scores = to_pandas(model.score(loans.where(f"fold = {fold}"), ["is_default"]))
+        expected = pairwise_auc(scores.y_prob, scores.is_default)
+        assert result.auc[spec.name, fold] == pytest.approx(expected)
+
+
+def test_validated_and_tuned_models_beat_the_credit_score(run, medium_dir):
+    loans = expected_frame("valid_loans", medium_dir)
+    to_beat = pairwise_auc(-loans.credit_score, loans.is_default)
+    validated = run(jobs.cross_validated_auc, medium_dir, SMALL)
+    assert validated.cv_mean.min() > to_beat and validated.cv_std.max() < 0.06
+    tuned = run(jobs.hyperparameter_search, medium_dir, TWO_FOLDS)
+    assert min(tuned.cv_mean.min(), tuned.test_auc.max()) > to_beat
+
+
+def test_reloaded_models_rank_applicants_alike(run, medium_dir):
+    result = run(jobs.model_save_and_reload, medium_dir, None, SMALL)
+    ranks = result.pivot(index="submission_id", columns="model_name", values="prob_after").rank()
+    assert ranks.corr().to_numpy().min() > 0.5
+
+
 def test_only_the_best_candidate_is_tested(run, small_dir):
     result = run(jobs.hyperparameter_search, small_dir, TWO_FOLDS)
     searched = result.groupby("model_name").setting.agg(sorted).to_dict()
@@ -208,17 +236,31 @@ def test_tree_reasons_name_the_feature_that_causes_defaults(run, tmp_path):
     ]
     applications = [submission(1, delinq_2yrs=1), *[submission(2, delinq_2yrs=4)] * 2]
     data_dir = write_tables(tmp_path, loans=loans, applications=applications)
-    reasons = run(jobs.tree_rejection_reasons, data_dir, None, SMALL).sort_values("reason_no")
+    settings = replace(SMALL, decide_by="intended_profit")
+    reasons = run(jobs.tree_rejection_reasons, data_dir, None, settings).sort_values("reason_no")
     assert set(reasons.submission_id) == {2} and reasons.reason_no.is_unique
     assert tuple(reasons.iloc[0][["feature", "feature_value"]]) == ("delinq_2yrs", 4)
     assert reasons.contribution.is_monotonic_decreasing and reasons.contribution.min() > 0
 
 
+def test_reasons_belong_to_stored_decisions(spark, full_run, medium_dir, tmp_path):
+    def ids(rows):
+        return {row.submission_id for row in rows.collect()}
+
+    workspace, decisions = full_run
+    reasons = jobs.tree_rejection_reasons(spark, medium_dir, workspace.path, SMALL)
+    assert ids(reasons) == ids(decisions.where("decision = 'REJECT'")) != set()
+    reasons = jobs.tree_rejection_reasons(spark, medium_dir, tmp_path, SMALL)
+    decisions = Workspace(spark, tmp_path).read_table("explained_decisions")
+    assert ids(reasons) == ids(decisions.where("decision = 'REJECT'")) != set()
+
+
 @pytest.mark.parametrize(
     "job",
     [
         "boosting_scores",
         "boosting_stage_curve",
+        "configured_model_run",
         "cross_validated_auc",
         "forest_importances",
         "forest_scores",

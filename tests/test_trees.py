@@ -45,6 +45,15 @@ def test_boosting_beats_the_credit_score_and_keeps_the_default_rate(spark, mediu
     assert train.y_prob.mean() == pytest.approx(train.is_default.mean(), abs=0.03)
 
 
+def test_two_hundred_stages_beat_the_first_and_a_constant(spark, medium_dir):
+    curve = to_pandas(jobs.boosting_stage_curve(spark, medium_dir)).set_index("stage")
+    rates = to_pandas(jobs.split_balance(spark, medium_dir)).set_index("split").default_rate
+    constant = -rates * np.log(rates["train"]) - (1 - rates) * np.log(1 - rates["train"])
+    assert list(curve.index) == list(range(1, 201))
+    assert curve.train_loss[200] < min(curve.train_loss[1], constant["train"])
+    assert curve.test_loss.min() < constant["test"]
+
+
 def test_the_strongest_feature_is_among_the_important_ones(spark, medium_dir):
     ranked = to_pandas(jobs.forest_importances(spark, medium_dir))
     strengths = expected_frame("single_feature_auc", medium_dir).set_index("feature").strength
@@ -67,6 +76,7 @@ def test_contributions_add_up_to_the_probability(spark, small_dir, tmp_path, spe
     loans, workspace = valid_loans(spark, small_dir), Workspace(spark, tmp_path)
     model = fit_model(spec, TrainingRows(loans, class_sizes(loans)))
     trees = explain.flatten_trees(model, saved_tree_nodes(spark, save_model(workspace, model)))
-    explained = to_pandas(explain.add_contributions(model.score(loans, list(ATTRIBUTES)), trees))
+    scored = model.score(loans, list(ATTRIBUTES))
+    explained = to_pandas(explain.add_contributions(scored, model, trees))
     unexplained = explained.y_prob - explained.contributions.map(np.sum)
     assert np.ptp(explained.y_prob) > 0.1 and np.ptp(unexplained) < 1e-9
