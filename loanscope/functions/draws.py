@@ -9,8 +9,3 @@ from __future__ import annotations
 def lottery_number(seed: int) -> str:
     """A 64-bit number per loan. The hash maps bigints one to one, so no two ids share a number."""
     return f"xxhash64({seed}L, application_id)"
-
-
-def uniform_draw(seed: int) -> str:
-    """A number in [0, 1) per loan, unrelated to its lottery number."""
-    return f"shiftrightunsigned(xxhash64({lottery_number(seed)}), 11) / {2**53}D"

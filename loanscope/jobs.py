@@ -1,6 +1,11 @@
 """Every job in one place: call one with a session and the folder of the input tables."""
 
-from loanscope.plans.book.loading import import_csv, loan_csv_load, loan_table_store
+from loanscope.plans.book.loading import (
+    import_csv,
+    import_loan_exports,
+    loan_csv_load,
+    loan_table_store,
+)
 from loanscope.plans.book.quality import (
     approx_loan_profile,
     data_quality_report,
@@ -48,7 +53,6 @@ from loanscope.plans.features.preparation import (
 )
 from loanscope.plans.features.screening import (
     baseline_default_probability,
-    baseline_drawn_labels,
     class_distribution,
     class_histograms,
     feature_drift,
@@ -115,7 +119,6 @@ __all__ = [
     "auc_confidence_intervals",
     "balanced_class_weights",
     "baseline_default_probability",
-    "baseline_drawn_labels",
     "best_model_evaluation",
     "boosting_scores",
     "boosting_stage_curve",
@@ -141,6 +144,7 @@ __all__ = [
     "forest_scores",
     "hyperparameter_search",
     "import_csv",
+    "import_loan_exports",
     "learned_feature_table",
     "loan_book_upsert",
     "loan_csv_load",

@@ -106,7 +106,8 @@ def relabel(book: DataFrame, reports: DataFrame) -> DataFrame:
 def feature_changes(features: DataFrame, records: DataFrame) -> DataFrame:
     """What standing records do to a feature table: ``action`` is insert, replace or delete.
 
-    A record states a whole loan, so only the ids of ``features`` are read.
+    It is null for an invalid record of a loan that the table lacks. A record states a whole loan,
+    so only the ids of ``features`` are read.
     """
     known = features.selectExpr("application_id", "true AS is_known")
     action = f"""CASE WHEN {IS_VALID_LOAN} THEN IF(is_known, 'replace', 'insert')
@@ -115,6 +116,5 @@ def feature_changes(features: DataFrame, records: DataFrame) -> DataFrame:
     return (
         add_features(records.join(known, "application_id", "left"))
         .selectExpr("*", f"{action} AS action")
-        .where("action IS NOT NULL")
         .selectExpr("application_id", "action", *values)
     )

@@ -9,8 +9,9 @@ from loanscope.operators.profile import table_summary
 from loanscope.reporting import log, log_table
 from loanscope.sources.csv_files import read_csv_table
 from loanscope.sources.deliveries import parse_deliveries
+from loanscope.sources.exports import open_exports, parse_exports, with_new_ids
 from loanscope.sources.loan_store import load_or_store
-from loanscope.sources.tables import create_table, read_table, table_path
+from loanscope.sources.tables import create_table, read_table, stored_table, table_path
 from loanscope.sources.workspace import Workspace
 
 
@@ -31,6 +32,33 @@ def import_csv(
     return imported
 
 
+def import_loan_exports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Turn stored spreadsheet exports into typed loans with new ids, and quarantine the rest.
+
+    Only the form of files and records is judged. Those that fail go to ``unreadable_exports`` and to
+    the partition ``is_malformed=true`` of ``exported_records``. The current version of ``imported``
+    is a folder of input tables, from which the training jobs can read ``loans``.
+    """
+    workspace = Workspace(spark, out_dir)
+    files = read_table(spark, data_dir, "loan_export_files")
+    opened = open_exports(files)
+    unreadable = opened.where("problem IS NOT NULL").select(*files.columns, "problem")
+    log.info("quarantined %d files", workspace.write_table("unreadable_exports", unreadable).count())
+    records = workspace.write_table("exported_records", parse_exports(opened), ["is_malformed"])
+    log.info("quarantined %d malformed records", records.where("is_malformed").count())
+
+    columns = ["file_id", "record_no", *LABELLED_LOAN]
+    loans = with_new_ids(records.where("NOT is_malformed")).selectExpr(
+        *columns, "bigint(NULL) AS branch_id", "timestamp(NULL) AS applied_at"
+    )
+    version = workspace.folder("imported").publish(lambda path: create_table(loans, path, "loans"))
+    imported = stored_table(spark, version.path, "loans").select(*columns)
+    log_table(f"loans imported into {version.path}", table_summary(imported))
+    return imported
+
+
 def store_deliveries(workspace: Workspace, data_dir: str) -> DataFrame:
     """Parse the delivered lines into ``delivered_records``, and return the well-formed ones.
 

@@ -10,15 +10,15 @@ from loanscope.operators.profile import exact_profile, preview, sketched_profile
 from loanscope.operators.quality import RAW_LOAN_RULES, rule_report, validate
 from loanscope.reporting import log, log_table, require
 from loanscope.runtime import materialize
-from loanscope.sources.tables import read_table, schema_problems
+from loanscope.sources.tables import read_table, schema_problems, stored_table
 from loanscope.sources.workspace import Workspace
 
 PREVIEW_ROWS = 5
 
 
 def loan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the size of the loan book and its default rate."""
-    return table_summary(read_table(spark, data_dir, "loans"))
+    """Give the rows and columns of the loan book as it is stored, and its default rate."""
+    return table_summary(stored_table(spark, data_dir, "loans"))
 
 
 def loan_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,14 +69,16 @@ def outcome_label_merge(
 def feature_table_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Recompute the stored features of delivered loans only, and return the changes made."""
+    """Recompute the stored features of delivered loans only, and return the changes.
+
+    The changes lead from the features of ``loans`` to the refreshed table, so they are the same
+    however often the job is stopped or run again.
+    """
     workspace = Workspace(spark, out_dir)
-    first_features = feature_table(valid_loans(spark, data_dir))
-    features = _table_of_loans(workspace, "live_features", first_features)
-    records = store_deliveries(workspace, data_dir)
-    changes = workspace.write_table(
-        "feature_changes",
-        merging.feature_changes(features.matching(records), merging.standing_records(records)),
-    )
-    features.upsert(changes, delete_where="action = 'delete'")
-    return changes
+    opening = feature_table(valid_loans(spark, data_dir))
+    features = _table_of_loans(workspace, "live_features", opening)
+    records = merging.standing_records(store_deliveries(workspace, data_dir))
+    changes = workspace.write_table("feature_changes", merging.feature_changes(opening, records))
+    # A record without an action may undo what an earlier delivery inserted.
+    features.upsert(changes, delete_where="coalesce(action, 'delete') = 'delete'")
+    return changes.where("action IS NOT NULL")

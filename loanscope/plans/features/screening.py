@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from loanscope.functions.attributes import NUMERIC_ATTRIBUTES
 from loanscope.functions.baseline import BASELINE_LOG_ODDS
 from loanscope.functions.dates import utc_month
-from loanscope.functions.draws import uniform_draw
 from loanscope.functions.features import FEATURE_NAMES
-from loanscope.functions.sql import flag, sigmoid
+from loanscope.functions.sql import sigmoid
 from loanscope.operators import distributions
 from loanscope.operators.drift import stability_index
 from loanscope.operators.features import ID_AND_LABEL, add_features
-from loanscope.settings import DEFAULTS, Settings
 from loanscope.sources.tables import valid_applications, valid_loans
 
 
@@ -54,15 +52,3 @@ def baseline_default_probability(spark: SparkSession, data_dir: str) -> DataFram
         .selectExpr(*ID_AND_LABEL, f"{BASELINE_LOG_ODDS} AS log_odds")
         .selectExpr("*", f"{sigmoid('log_odds')} AS prob_default")
     )
-
-
-def baseline_drawn_labels(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Draw a label for each valid loan from its baseline probability.
-
-    The true risk behind such labels is known, which makes them a test bed for a modelling set-up.
-    """
-    drawn = flag(f"{uniform_draw(settings.sampling.seed)} < prob_default")
-    scored = baseline_default_probability(spark, data_dir)
-    return scored.selectExpr("application_id", "prob_default", f"{drawn} AS drawn_default")

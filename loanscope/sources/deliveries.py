@@ -7,79 +7,97 @@ before its fields are cast.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 
-from loanscope.functions.attributes import DOUBLE_ATTRIBUTES, LABELLED_LOAN
+from loanscope.functions.attributes import LABELLED_LOAN
 from loanscope.functions.sql import aliased, all_of, computed_apart, is_finite, text
 
 # Possessive quantifiers keep matching linear in time and flat on the stack for text of any length.
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_ANY_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+ANY_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _NUMBERS = {"int": _INTEGER, "bigint": _INTEGER, "double": _DECIMAL}
 
 LINE_ORIGIN = ("line_id", "file_name", "delivered_at", "line_no")
 
 
-def _field_pattern(kind: str) -> str:
+def field_pattern(kind: str) -> str:
     if kind == "string":
-        return f"(?:{_ANY_FIELD})"
+        return f"(?:{ANY_FIELD})"
     return f'(?:{_NUMBERS[kind]}|"(?:{_NUMBERS[kind]})?")?'
 
 
-def _unquoted(field: str, kind: str) -> str:
+def unquoted(field: str, kind: str) -> str:
     if kind != "string":
         return f"""btrim({field}, '"')"""
     inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
     return f"""IF(startswith({field}, '"'), {inner}, {field})"""
 
 
-_RECORD = r"\A" + ",".join(map(_field_pattern, LABELLED_LOAN.values())) + r"\z"
-_FIELDS = f"""
-    CASE WHEN NOT line_text RLIKE {text(_RECORD)} THEN NULL
-         WHEN contains(line_text, '"')
-             THEN regexp_extract_all(line_text || ',', {text(f"({_ANY_FIELD}),")})
-         ELSE split(line_text, ',')
-    END"""
+def split_fields(record: str) -> str:
+    """The fields of a record whose quotes are in order, each with its quotes."""
+    quoted = f"""regexp_extract_all({record} || ',', {text(f"({ANY_FIELD}),")})"""
+    return f"""IF(contains({record}, '"'), {quoted}, split({record}, ','))"""
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Read every line as a labelled loan. It ``is_record`` unless it is empty or first in its file.
+def typed_fields(
+    rows: DataFrame, fields: str, columns: Mapping[str, str], required: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``columns`` from an array of fields that match their patterns, and ``is_malformed``.
 
-    Next to the columns of ``LINE_ORIGIN``, a well-formed line has those of the loan. For one that
-    ``is_malformed`` they are null, and ``line_text`` is kept instead.
+    A row is malformed, and its columns are null, if the array is null, if a number does not fit its
+    type, or if a ``required`` column is empty.
     """
     contents = {
-        f"{name}_text": _unquoted(f"fields[{index}]", kind)
-        for index, (name, kind) in enumerate(LABELLED_LOAN.items())
+        f"{name}_text": unquoted(f"fields[{index}]", kind)
+        for index, (name, kind) in enumerate(columns.items())
     }
     values = {
-        name: f"try_cast(IF({name}_text = '', NULL, {name}_text) AS {kind})"
-        for name, kind in LABELLED_LOAN.items()
+        f"{name}_value": f"try_cast(IF({name}_text = '', NULL, {name}_text) AS {kind})"
+        for name, kind in columns.items()
     }
-    integers = [name for name, kind in LABELLED_LOAN.items() if kind in ("int", "bigint")]
+    integers = [name for name, kind in columns.items() if kind in ("int", "bigint")]
+    doubles = [f"{name}_value" for name, kind in columns.items() if kind == "double"]
     well_formed = all_of(
         [
-            "application_id IS NOT NULL",
-            *(f"{name}_text = '' OR {name} IS NOT NULL" for name in integers),
-            *(f"{name} IS NULL OR {is_finite(name)}" for name in DOUBLE_ATTRIBUTES),
+            "fields IS NOT NULL",
+            *(f"{name}_value IS NOT NULL" for name in required),
+            *(f"{name}_text = '' OR {name}_value IS NOT NULL" for name in integers),
+            *(f"{value} IS NULL OR {is_finite(value)}" for value in doubles),
         ]
     )
     return (
-        lines.selectExpr("*", f"{computed_apart(_FIELDS)} AS fields")
+        rows.selectExpr("*", f"{computed_apart(fields)} AS fields")
         .selectExpr("*", *aliased(contents))
         .selectExpr("*", *aliased(values))
         .selectExpr("*", f"{computed_apart(f'NOT ({well_formed})')} AS is_malformed")
         .selectExpr(
-            *LINE_ORIGIN,
-            *(f"IF(is_malformed, NULL, {name}) AS {name}" for name in LABELLED_LOAN),
-            "IF(is_malformed, line_text, NULL) AS line_text",
-            "line_no != 1 AND line_text != '' AS is_record",
+            *rows.columns,
+            *(f"IF(is_malformed, NULL, {name}_value) AS {name}" for name in columns),
             "is_malformed",
         )
     )
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Read every line as a labelled loan. It ``is_record`` unless it is empty or first in its file.
+
+    Next to the columns of ``LINE_ORIGIN``, a well-formed line has those of the loan. For one that
+    ``is_malformed`` they are null, and ``line_text`` is kept instead.
+    """
+    record = r"\A" + ",".join(map(field_pattern, LABELLED_LOAN.values())) + r"\z"
+    fields = f"IF(line_text RLIKE {text(record)}, {split_fields('line_text')}, NULL)"
+    return typed_fields(lines, fields, LABELLED_LOAN, required=["application_id"]).selectExpr(
+        *LINE_ORIGIN,
+        *LABELLED_LOAN,
+        "IF(is_malformed, line_text, NULL) AS line_text",
+        "line_no != 1 AND line_text != '' AS is_record",
+        "is_malformed",
+    )
+
+
 def parse_deliveries(lines: DataFrame) -> DataFrame:
     """The ``parse_lines`` of the records among ``lines``, well-formed or not."""
     return parse_lines(lines).where("is_record").drop("is_record")

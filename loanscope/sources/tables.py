@@ -14,6 +14,7 @@ from loanscope.functions.attributes import (
     IS_VALID_LOAN,
 )
 from loanscope.functions.sql import ddl
+from loanscope.reporting import CheckFailed
 
 TABLES = {
     "loans": {
@@ -54,6 +55,12 @@ TABLES = {
         "line_no": "int",
         "line_text": "string",
     },
+    "loan_export_files": {
+        "file_id": "bigint",
+        "file_name": "string",
+        "exported_at": "timestamp",
+        "content": "string",
+    },
     "scoring_requests": {"request_id": "bigint", "received_at": "timestamp", "payload": "string"},
     "scorecards": {
         "scorecard_id": "bigint",
@@ -87,8 +94,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns that its files have, or with the declared ones if it has none."""
+    try:
+        return spark.read.parquet(table_path(data_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+
+
+def _require_columns(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Spark reads an absent column as nulls, which would quietly make every row invalid."""
+    stored = {column.lower() for column in stored_table(spark, data_dir, name).columns}
+    if absent := [column for column in TABLES[name] if column not in stored]:
+        raise CheckFailed(f"{table_path(data_dir, name)} lacks {', '.join(absent)}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table, read with its declared schema."""
+    """A whole table, read with its declared schema. It must have all of those columns."""
+    _require_columns(spark, data_dir, name)
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
@@ -96,7 +121,7 @@ def create_table(rows: DataFrame, data_dir: str, name: str) -> None:
     """Write an input table that has no files yet. A failed attempt leaves none behind."""
     path = table_path(data_dir, name)
     try:
-        is_new = not read_table(rows.sparkSession, data_dir, name).inputFiles()
+        is_new = not stored_table(rows.sparkSession, data_dir, name).inputFiles()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -108,6 +133,7 @@ def create_table(rows: DataFrame, data_dir: str, name: str) -> None:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of the files that land in it, read with its declared schema."""
+    _require_columns(spark, data_dir, name)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     batch_bytes = spark.conf.get("spark.loanscope.maxBytesPerBatch", str(MAX_BYTES_PER_BATCH))
@@ -122,7 +148,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def schema_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """The declared columns that the stored table lacks or holds with another type."""
-    found = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
+    found = dict(stored_table(spark, data_dir, name).dtypes)
     return [
         f"{column} is {found.get(column, 'absent')}, expected {kind}"
         for column, kind in TABLES[name].items()
