@@ -21,7 +21,10 @@ _WINDOW = 3
 _LINE_SPACE = text(r"[\x09-\x0D]")
 _NOT_SPACE = text(r"[^\x20\x09-\x0D]")
 _NOT_SYMBOLS = text("[^#*$%&|<>]+")
-_WORD_ENDS = text(rf"[\x09-\x0D{CHARACTER_CLASSES['punctuation']}]")
+
+# A common word still counts with a few of these marks around it.
+_MARKS = text('.,;:!?"()')
+_MARK_BYTES = 2
 
 
 @dataclass(frozen=True)
@@ -58,21 +61,37 @@ def _with_character_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_base_counts(rows: DataFrame) -> DataFrame:
-    """Add the other ``BASE_COUNTS``. Sorting brings equal windows together in n log n time."""
-    window = f"concat_ws(' ', {', '.join(f'words[i + {j}]' for j in range(_WINDOW))})"
-    openers = f"slice(words, 1, greatest(size(words) - {_WINDOW - 1}, 0))"
-    equals_a_neighbour = "w.phrase IN (get(windows, i - 1).phrase, get(windows, i + 1).phrase)"
-    newly_covered = f"transform(repeats, (at, i) -> least({_WINDOW}, at - get(repeats, i - 1)))"
+def _with_word_counts(rows: DataFrame) -> DataFrame:
+    """Add ``words``, ``n_words``, ``word_chars`` and ``n_dup_lines``."""
     return in_steps(
         rows,
+        lines=rf"filter(split(body, '\n'), line -> line RLIKE {_NOT_SPACE})",
+        n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
         words=f"array_remove(split(regexp_replace(body, {_LINE_SPACE}, ' '), ' '), '')",
         n_words="bigint(size(words))",
         word_chars=f"bigint(n_chars - class_counts[{list(CHARACTER_CLASSES).index('space')}])",
-        lines=rf"filter(split(body, '\n'), line -> line RLIKE {_NOT_SPACE})",
-        n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
-        windows=f"sort_array(transform({openers}, (w, i) -> struct({window} AS phrase, i AS at)))",
-        repeats=f"sort_array(filter(windows, (w, i) -> {equals_a_neighbour}).at)",
+    )
+
+
+def _with_repeat_words(rows: DataFrame) -> DataFrame:
+    """Add ``n_repeat_words``, in time n log n however long the text.
+
+    Each window becomes a number with its hash in the high bits and its place in the low ones.
+    Sorting those is cheap, and leaves only a few suspects to be sorted by their words.
+    """
+    window = ", ".join(f"words[i + {j}]" for j in range(_WINDOW))
+    openers = f"slice(words, 1, greatest(size(words) - {_WINDOW - 1}, 0))"
+    same_hash = " OR ".join(f"shiftright(k ^ get(keys, j {side} 1), 32) = 0" for side in "-+")
+    suspects = f"transform(filter(keys, (k, j) -> {same_hash}), k -> int(k & {2**32 - 1}))"
+    phrases = f"transform({suspects}, i -> struct(concat_ws(' ', {window}) AS phrase, i AS at))"
+    same_phrase = " OR ".join(f"w.phrase = get(windows, j {side} 1).phrase" for side in "-+")
+    newly_covered = f"transform(repeats, (at, j) -> least({_WINDOW}, at - get(repeats, j - 1)))"
+    return in_steps(
+        rows,
+        unsorted=f"transform({openers}, (w, i) -> shiftleft(xxhash64({window}), 32) | i)",
+        keys="sort_array(unsorted)",
+        windows=f"sort_array({phrases})",
+        repeats=f"sort_array(filter(windows, (w, j) -> {same_phrase}).at)",
         n_repeat_words=f"aggregate({newly_covered}, 0L, (total, more) -> total + more)",
     )
 
@@ -104,7 +123,7 @@ def _with_distances(rows: DataFrame, rules: QualityRules) -> DataFrame:
         )
         word_distance = _distance(
             [f"word_counts[{common.index(word)}]" for word in reference.words],
-            "n_tokens",
+            "n_words",
             list(reference.words.values()),
         )
         candidates.append(f"""struct(
@@ -113,11 +132,11 @@ def _with_distances(rows: DataFrame, rules: QualityRules) -> DataFrame:
             {text(language)} AS language)""")
     strain = f"""hypot(coalesce(c.by_chars, 0) / {double(rules.max_char_distance)},
         coalesce(c.by_words, 0) / {double(rules.max_word_distance)})"""
+    may_be_common = f"octet_length(w) <= {max(len(word.encode()) for word in common) + _MARK_BYTES}"
+    bare = f"transform(filter(words, w -> {may_be_common}), w -> lower(btrim(w, {_MARKS})))"
     return in_steps(
         rows,
-        tokens=f"array_remove(split(lower(regexp_replace(body, {_WORD_ENDS}, ' ')), ' '), '')",
-        n_tokens="greatest(size(tokens), n_words)",
-        hits=f"filter(tokens, token -> token IN ({', '.join(map(text, common))}))",
+        hits=f"filter({bare}, w -> w IN ({', '.join(map(text, common))}))",
         word_counts=f"""transform({array(map(text, common))},
             word -> size(hits) - size(array_remove(hits, word)))""",
         nearest=f"array_min(transform({array(candidates)}, c -> struct({strain} AS strain, c AS c)))",
@@ -127,7 +146,8 @@ def _with_distances(rows: DataFrame, rules: QualityRules) -> DataFrame:
 def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     label = "string(lang)" if "lang" in docs.columns else "string(NULL)"
     rows = in_steps(carry(docs, label=label), body="coalesce(row.text, '')")
-    measured = _with_distances(_with_base_counts(_with_character_counts(rows)), rules)
+    counted = _with_repeat_words(_with_word_counts(_with_character_counts(rows)))
+    measured = _with_distances(counted, rules)
     too_repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     is_covered = f"label IS NULL OR label IN ({', '.join(map(text, rules.references))})"
     return measured.selectExpr(
