@@ -1,9 +1,14 @@
-"""The terms of a text: its words in lower case, and the stems that they go on from, as ``stup*``."""
+"""The terms of a text: its words in lower case, and the stems that they go on from, as ``stup*``.
+
+A word or stem that a text harps on gives a further term, such as ``stup*+``. A long text holds many
+stems by chance, but few so densely.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from string import ascii_lowercase, ascii_uppercase, punctuation
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,79 +17,122 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.functions.sql import named
-from loanscope.llm.batches import cut_bytes, raw_bytes, slices, sorted_distinct, split_words
+from loanscope.llm.batches import cut_bytes, raw_bytes, slices, split_words
 
 STEM_LENGTHS = range(3, 9)
 
+# A term is dense if it occurs more than once, and at least once in this many words.
+DENSE = "+"
+_DENSE_SPACING = 250
+
 _FOLDED = bytes.maketrans(
     (ascii_uppercase + punctuation).encode(), (ascii_lowercase + " " * len(punctuation)).encode()
 )
 _WIDE_PUNCTUATION = "¡¿«»‹›„“”‚‘’…–—"
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
-    """The distinct pairs of text number and word code, and per kind of term each code's term."""
+class _Words(NamedTuple):
+    """How often each text holds each code of ``vocabulary``, and the texts' ``lengths`` in words."""
+
+    vocabulary: pa.Array
+    numbers: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray
+
+    def kinds(self) -> Iterator[tuple[str, pa.Array]]:
+        """Per kind of term, its mark and each code's term without the mark, or null."""
+        yield "", self.vocabulary
+        letters = pc.utf8_length(self.vocabulary)
+        for length in STEM_LENGTHS:
+            stems = pc.utf8_slice_codeunits(self.vocabulary, 0, length)
+            yield "*", pc.if_else(pc.greater(letters, length), stems, None)
+
+    def holding(self, term_of_code: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of a text's number and a term's number, and which of them are dense."""
+        terms = term_of_code.fill_null(-1).to_numpy()[self.codes]
+        found = terms >= 0
+        each = np.repeat((self.numbers[found] << 32) | terms[found], self.counts[found])
+        pairs, counts = np.unique(each, return_counts=True)
+        is_dense = (counts > 1) & (counts * _DENSE_SPACING >= self.lengths[pairs >> 32])
+        return pairs >> 32, pairs & 0xFFFFFFFF, is_dense
+
+
+def _words(texts: pa.Array) -> _Words:
     data, offsets = raw_bytes(texts)
     folded = np.frombuffer(data.tobytes().translate(_FOLDED), np.uint8)
     coded, word_offsets = split_words(cut_bytes(folded, offsets, pa.string()))
-    words = pc.utf8_trim(pc.utf8_lower(coded.dictionary), _WIDE_PUNCTUATION)
-    stems = [
-        pc.if_else(
-            pc.greater(pc.utf8_length(words), length),
-            pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", ""),
-            None,
-        )
-        for length in STEM_LENGTHS
-    ]
-    numbers = np.repeat(np.arange(len(texts)), np.diff(word_offsets))
-    held = sorted_distinct((numbers << 32) | coded.indices.to_numpy())
-    return held >> 32, held & 0xFFFFFFFF, [words, *stems]
-
-
-def _distinct_pairs(
-    numbers: np.ndarray, codes: np.ndarray, term_of_code: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    terms = term_of_code.fill_null(-1).to_numpy()[codes]
-    pairs = sorted_distinct((numbers[terms >= 0] << 32) | terms[terms >= 0])
-    return pairs >> 32, pairs & 0xFFFFFFFF
-
-
-def find_terms(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the number of a known term in it, by text."""
-    found = [(np.empty(0, int), np.empty(0, int))]
-    for rows in slices(texts):
-        numbers, codes, kinds = _words(texts[rows])
-        numbers += rows.start
-        found += [_distinct_pairs(numbers, codes, pc.index_in(kind, known)) for kind in kinds]
-    numbers, terms = map(np.concatenate, zip(*found, strict=True))
-    order = np.lexsort((terms, numbers))
-    return numbers[order], terms[order]
+    vocabulary = pc.utf8_trim(pc.utf8_lower(coded.dictionary), _WIDE_PUNCTUATION)
+    lengths = np.diff(word_offsets)
+    each = (np.repeat(np.arange(len(texts)), lengths) << 32) | coded.indices.to_numpy()
+    pairs, counts = np.unique(each, return_counts=True)
+    return _Words(vocabulary, pairs >> 32, pairs & 0xFFFFFFFF, counts, lengths)
+
+
+class TermFinder:
+    """Finds the terms of a fixed list in texts."""
+
+    def __init__(self, known: Sequence[str]) -> None:
+        places = {term: place for place, term in enumerate(known)}
+        plain = sorted({term.removesuffix(DENSE) for term in known})
+        self._by_mark = {}
+        for mark in ("", "*"):
+            terms = [term for term in plain if term.endswith("*") == bool(mark)]
+            self._by_mark[mark] = (
+                pa.array([term.removesuffix("*") for term in terms], pa.string()),
+                np.array([places.get(term, -1) for term in terms], int),
+                np.array([places.get(term + DENSE, -1) for term in terms], int),
+            )
+
+    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text's number and the place of a term in it, in that order."""
+        found = [(np.empty(0, int), np.empty(0, int))]
+        for rows in slices(texts):
+            words = _words(texts[rows])
+            for mark, kind in words.kinds():
+                spellings, as_plain, as_dense = self._by_mark[mark]
+                numbers, terms, is_dense = words.holding(pc.index_in(kind, spellings))
+                found.append((rows.start + numbers, as_plain[terms]))
+                found.append((rows.start + numbers[is_dense], as_dense[terms[is_dense]]))
+        numbers, places = map(np.concatenate, zip(*found, strict=True))
+        pairs = np.sort((numbers[places >= 0] << 32) | places[places >= 0])
+        return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def terms_among(known: Sequence[str], text: str | Column) -> Column:
     """The array of the known terms that a text holds, in the order of ``known``."""
-    listed = pa.array(known, pa.string())
+    finder, listed = TermFinder(known), pa.array(known, pa.string())
 
     @F.arrow_udf("array<string>")
     def held_terms(texts: pa.Array) -> pa.Array:
-        numbers, terms = find_terms(texts, listed)
+        numbers, places = finder.find(texts)
         offsets = np.searchsorted(numbers, np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(offsets, listed.take(terms))
+        return pa.ListArray.from_arrays(offsets, listed.take(places))
 
     return held_terms(text)
 
 
+def _tally(spellings: pa.Array, mark: str, terms: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
+    texts = np.bincount(terms)
+    seen = np.flatnonzero(texts)
+    return pa.record_batch(
+        {
+            "term": pc.binary_join_element_wise(spellings.take(seen), mark, ""),
+            "texts": texts[seen],
+            "positive": np.bincount(terms, labels)[seen].astype(np.float64),
+        }
+    )
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"]):
-            numbers, codes, kinds = _words(batch["text"][rows])
-            labels = batch["label"][rows].to_numpy()
-            for kind in map(pc.dictionary_encode, kinds):
-                holders, terms = _distinct_pairs(numbers, codes, kind.indices)
-                positive = np.bincount(terms, labels[holders]).astype(np.float64)
-                yield pa.record_batch(
-                    {"term": kind.dictionary, "texts": np.bincount(terms), "positive": positive}
-                )
+            words, labels = _words(batch["text"][rows]), batch["label"][rows].to_numpy()
+            for mark, kind in words.kinds():
+                coded = kind.dictionary_encode()
+                numbers, terms, dense = words.holding(coded.indices)
+                yield _tally(coded.dictionary, mark, terms, labels[numbers])
+                yield _tally(coded.dictionary, mark + DENSE, terms[dense], labels[numbers[dense]])
 
 
 def telling_terms(labelled: DataFrame, min_precision: float, at_most: int) -> list[str]:

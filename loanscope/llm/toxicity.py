@@ -22,7 +22,7 @@ from loanscope.functions.sql import inline, named
 from loanscope.llm.frames import parts_for
 from loanscope.llm.label_model import LabelModel, fit_label_model
 from loanscope.llm.scratch import Scratch, releasing_shuffles
-from loanscope.llm.terms import find_terms, telling_terms, terms_among
+from loanscope.llm.terms import TermFinder, telling_terms, terms_among
 from loanscope.llm.voters import Voters, mine_lexicons
 
 _EXAMPLES_PER_TASK = 200_000
@@ -56,12 +56,12 @@ class ToxicityModel:
 
     def score(self, text: str | Column) -> Column:
         """The chance from 0 to 1 that a text is toxic. A null or empty one gets the intercept's."""
-        known = pa.array(list(self.weights), pa.string())
+        finder = TermFinder(list(self.weights))
         weights, intercept = np.array(list(self.weights.values())), self.intercept
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            numbers, terms = find_terms(texts, known)
+            numbers, terms = finder.find(texts)
             log_odds = intercept + np.bincount(numbers, weights[terms], len(texts))
             return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanscope.llm.terms import STEM_LENGTHS, find_terms, telling_terms, terms_among
+from loanscope.llm.terms import DENSE, STEM_LENGTHS, TermFinder, telling_terms, terms_among
 
 # Common English abuse by theme. A star marks a stem.
 LEXICONS = {
@@ -59,13 +59,13 @@ class Voters:
         for bit, lexicon in enumerate(self.lexicons.values()):
             for term in lexicon:
                 bits_by_term[term] |= 1 << bit
-        known = pa.array(list(bits_by_term), pa.string())
+        finder = TermFinder(list(bits_by_term))
         bits = np.array(list(bits_by_term.values()), np.int64)
 
         @F.arrow_udf("long")
         def votes(texts: pa.Array) -> pa.Array:
             fired = np.zeros(len(texts), np.int64)
-            numbers, terms = find_terms(texts, known)
+            numbers, terms = finder.find(texts)
             np.bitwise_or.at(fired, numbers, bits[terms])
             for bit, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
                 matches = pc.match_substring_regex(texts, pattern).fill_null(False)
@@ -78,11 +78,12 @@ class Voters:
 def mine_lexicons(labelled: DataFrame, min_precision: float, max_terms: int) -> dict[str, list[str]]:
     """Lexicons in whatever languages the distinct labelled texts are in.
 
-    Each toxic text names its surest word and its surest stem of each length, and a term has to be
+    Each toxic text names its surest word, stem of each length and dense term, and a term has to be
     named twice. So the harmless words of a much-copied toxic text stay out.
     """
     held = terms_among(telling_terms(labelled, min_precision, max_terms), "text")
-    kinds = ["NOT endswith(t, '*')", *(f"t LIKE '{'_' * length}*'" for length in STEM_LENGTHS)]
+    stems = (f"t LIKE '{'_' * length}*'" for length in STEM_LENGTHS)
+    kinds = [f"right(t, 1) NOT IN ('*', '{DENSE}')", *stems, f"endswith(t, '{DENSE}')"]
     surest = F.array(*(F.expr(f"get(filter(held, t -> {kind}), 0)") for kind in kinds))
     named_twice = (
         labelled.where("label >= 0.5")
@@ -94,7 +95,9 @@ def mine_lexicons(labelled: DataFrame, min_precision: float, max_terms: int) ->
     )
     lexicons = defaultdict(list)
     for term in sorted(row.term for row in named_twice.collect()):
-        if term.endswith("*"):
+        if term.endswith(DENSE):
+            lexicons["mined_dense_terms"].append(term)
+        elif term.endswith("*"):
             lexicons[f"mined_stems_of_{len(term) - 1}"].append(term)
         else:
             lexicons[f"mined_words_{zlib.crc32(term.encode()) % _WORD_VOTERS}"].append(term)
