@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
@@ -26,7 +27,10 @@ Encoded = tuple[np.ndarray, np.ndarray]
 MEMO_WORDS = 1_000_000
 _MEMO_BYTES = 32 << 20
 
-# Steps of a tokenizer file that never look across the start of a run of white space.
+# A word ends before white space, and between an ASCII letter and one of these.
+_CLOSING_MARKS = b'!"#$%&)*,.:;?'
+
+# Steps of a tokenizer file that never look across the end of a word.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPLITTING_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
@@ -53,18 +57,21 @@ def _works_word_by_word(spec: dict) -> bool:
     def is_one_of(step: dict, known: Sequence[dict]) -> bool:
         return any(step | each == step for each in known)
 
+    def may_be_cut(token: dict) -> bool:
+        return any(byte <= 0x20 or byte in _CLOSING_MARKS for byte in token["content"].encode())
+
     return (
         all(is_one_of(step, _LOCAL_STEPS) for step in steps)
         and any(is_one_of(step, _SPLITTING_STEPS) for step in steps)
         and not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["lstrip"] or token["rstrip"] or token["single_word"] or may_be_cut(token)
             for token in spec["added_tokens"]
         )
     )
 
 
 def _word_starts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The offsets at which a text or a run of white space begins, and the end of the data."""
+    """The offsets at which a text begins or a word has just ended, and the end of the data."""
     blank = is_white_space(data)
     # All white space beyond ASCII is two bytes from C2, or three from E1, E2 or E3.
     may_end_blank = data <= 0x20
@@ -72,10 +79,23 @@ def _word_starts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     may_end_blank[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
     is_start = np.zeros(len(data) + 1, bool)
     is_start[1:-1] = blank[1:] & ~may_end_blank[:-1]
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    after_letters = np.flatnonzero(is_letter[:-1] & (data[1:] < ord("A")) & ~blank[1:]) + 1
+    is_start[after_letters] = np.isin(data[after_letters], list(_CLOSING_MARKS))
     is_start[text_offsets] = True
     return np.flatnonzero(is_start)
 
 
+def _gather(encoded: Encoded, numbers: np.ndarray) -> Encoded:
+    """The ids of the texts of these numbers, in this order."""
+    ids, offsets = encoded
+    lengths = np.diff(offsets)[numbers]
+    places = offsets_of(lengths)
+    sources = np.repeat(offsets[numbers] - places[:-1], lengths)
+    sources += np.arange(len(sources))
+    return ids[sources], places
+
+
 class _WordMemo:
     """Encodes texts from the remembered ids of their words, each with the space before it."""
 
@@ -86,20 +106,24 @@ class _WordMemo:
     def encode(self, texts: pa.Array) -> Encoded:
         data, text_offsets = raw_bytes(texts)
         starts = _word_starts(data, text_offsets)
+        coded = cut_bytes(data, starts, pa.string()).dictionary_encode()
+        by_code = self._look_up(coded.dictionary)
+        ids, offsets = _gather(by_code, coded.indices.to_numpy())
+        return ids, offsets[np.searchsorted(starts, text_offsets)]
+
+    def _look_up(self, distinct: pa.Array) -> Encoded:
+        """Hashing the few wanted words and streaming the many known ones past stays in cache."""
         known, ids, offsets = self._known
-        # The known words come first, so they keep their codes and the new ones follow.
-        coded = pa.concat_arrays([known, cut_bytes(data, starts, pa.string())]).dictionary_encode()
-        new_ids, new_offsets = self._encode_words(coded.dictionary[len(known) :])
+        wanted_as = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        new_words = distinct.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new_words))
+        new_ids, new_offsets = self._encode_words(new_words)
         offsets = np.concatenate([offsets, len(ids) + new_offsets[1:]])
         ids = np.concatenate([ids, new_ids])
-        self._remember(coded.dictionary, ids, offsets)
-
-        codes = coded.indices.to_numpy()[len(known) :]
-        lengths = np.diff(offsets)[codes]
-        places = offsets_of(lengths)
-        sources = np.repeat(offsets[codes] - places[:-1], lengths)
-        sources += np.arange(len(sources))
-        return ids[sources], places[np.searchsorted(starts, text_offsets)]
+        self._remember(pa.concat_arrays([known, new_words]), ids, offsets)
+        return _gather((ids, offsets), places)
 
     def _encode_words(self, words: pa.Array) -> Encoded:
         ids, lengths = [], []
