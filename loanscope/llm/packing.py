@@ -50,7 +50,7 @@ class BestFit:
         if self._spaces >> length:
             number, space = self._take_tightest(length)
         else:
-            if not self._may_open:
+            if not self._may_open and length < self._capacity:
                 self._take_tightest(0)
             number, space = self._bins_made, self._capacity
             self._bins_made += 1
