@@ -1,27 +1,56 @@
 """Single applicant records, sent as JSON payloads or handed over from Python.
 
-Payloads are decoded in an Arrow UDF because ``from_json`` is too forgiving for a lending decision:
-it ignores whatever follows the first value and takes a number where text is expected.
+``from_json`` is too forgiving for a lending decision: it ignores whatever follows the first value
+and takes a number where text is expected. So it only gets the payloads that a strict pattern shows
+to be flat and well typed, which is nearly all. The others are decoded in an Arrow UDF.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscope.functions.attributes import ATTRIBUTES
-from loanscope.functions.sql import ddl
+from loanscope.functions.sql import computed_apart, ddl, text
 from loanscope.runtime import ship_with_tasks, small_frame
 
 ship_with_tasks(__name__)
 
 _BIGINT_CHARACTERS = len(str(-(2**63)))
 
+# Values of each type that Spark's parser reads exactly as the standard says.
+_PLAIN_VALUES = {
+    "int": "-?(?:0|[1-9][0-9]{0,8}+)",
+    "bigint": "-?(?:0|[1-9][0-9]{0,17}+)",
+    "double": r"-?(?:0|[1-9][0-9]{0,14}+)(?:\.[0-9]{1,30}+)?+(?:[eE][+-]?[0-9]{1,2}+)?+",
+    "string": r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt])*+"',
+}
+_LONGEST_PLAIN_PAYLOAD = 1_000_000
+
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]|\\.)*+"?|[\[\]{}]', re.DOTALL)
+
+
+def _plain_object() -> str:
+    """The pattern of a flat JSON object in which every attribute is null or a plain value."""
+    blank, scalars = r"[ \t\r\n]*+", f"{_PLAIN_VALUES['double']}|{_PLAIN_VALUES['string']}"
+    members = {f'"{name}"': _PLAIN_VALUES[kind] for name, kind in ATTRIBUTES.items()}
+    members[rf'"(?!(?:{"|".join(ATTRIBUTES)})")\w{{1,99}}+"'] = f"{scalars}|true|false"
+    member = "|".join(f"{key}{blank}:{blank}(?:{value}|null)" for key, value in members.items())
+    return rf'\A{blank}\{{{blank}(?:(?:{member}){blank}(?:,{blank}(?=")|(?=\}})))*+\}}{blank}\z'
+
+
+IS_PLAIN = (
+    f"octet_length(payload) <= {_LONGEST_PLAIN_PAYLOAD} AND is_valid_utf8(payload) "
+    f"AND payload RLIKE {text(_plain_object())}"
+)
+
 
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not standard JSON")
@@ -32,10 +61,31 @@ def _whole_number(digits: str) -> int | float:
     return int(digits) if len(digits) <= _BIGINT_CHARACTERS else float(digits)
 
 
+def _without_nesting(payload: str, decoder: json.JSONDecoder) -> str:
+    """Check each nested value, innermost first and without recursion, and put ``[]`` in its place."""
+    levels: list[list[str]] = [[]]
+    done = 0
+    for token in _STRING_OR_BRACKET.finditer(payload):
+        if token[0] in ("[", "{"):
+            levels[-1].append(payload[done : token.start()])
+            levels.append([])
+            done = token.start()
+        elif token[0] in ("]", "}") and len(levels) > 2:
+            decoder.decode("".join(levels.pop()) + payload[done : token.end()])
+            levels[-1].append("[]")
+            done = token.end()
+    if len(levels) > 2:
+        raise ValueError("a bracket is not closed")
+    return "".join(part for level in levels for part in level) + payload[done:]
+
+
 def _decode_object(payload: bytes, decoder: json.JSONDecoder) -> dict[str, Any] | None:
     try:
-        value = decoder.decode(payload.decode())
-    except (ValueError, RecursionError):
+        try:
+            value = decoder.decode(payload.decode())
+        except RecursionError:
+            value = decoder.decode(_without_nesting(payload.decode(), decoder))
+    except ValueError:
         return None
     return value if isinstance(value, dict) else None
 
@@ -54,15 +104,18 @@ def _typed_column(values: Iterable[Any], kind: str) -> pa.Array:
 
 
 def _decode_payloads(payloads: pa.Array) -> pa.Array:
+    """The attributes and ``is_malformed`` of each payload. A null stays null, and costs nothing."""
     decoder = json.JSONDecoder(parse_constant=_refuse_constant, parse_int=_whole_number)
-    decoded = [_decode_object(payload or b"", decoder) for payload in payloads.to_pylist()]
+    decoded = [_decode_object(payload, decoder) for payload in payloads.drop_null().to_pylist()]
     records = [record or {} for record in decoded]
     attributes = [
         _typed_column((record.get(name) for record in records), kind)
         for name, kind in ATTRIBUTES.items()
     ]
     is_malformed = pa.array([record is None for record in decoded], pa.bool_())
-    return pa.StructArray.from_arrays([*attributes, is_malformed], [*ATTRIBUTES, "is_malformed"])
+    found = pa.StructArray.from_arrays([*attributes, is_malformed], [*ATTRIBUTES, "is_malformed"])
+    numbers = pc.cumulative_sum(pc.if_else(payloads.is_valid(), 1, None), -1, skip_nulls=True)
+    return found.take(numbers)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -72,8 +125,16 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     is absent or of the wrong kind, such as a quoted number or a fraction in place of an integer.
     """
     decode = F.arrow_udf(_decode_payloads, ddl({**ATTRIBUTES, "is_malformed": "boolean"}))
-    decoded = requests.withColumn("record", decode(F.expr("binary(payload)")))
-    return decoded.select(*requests.columns, "record.*")
+    plain = f"IF({IS_PLAIN}, from_json(payload, {text(ddl(ATTRIBUTES))}), NULL)"
+    return (
+        requests.selectExpr("*", f"{computed_apart(plain)} AS plain")
+        .withColumn("other", decode(F.expr("IF(plain IS NULL, binary(payload), NULL)")))
+        .selectExpr(
+            *requests.columns,
+            *(f"coalesce(plain.{name}, other.{name}) AS {name}" for name in ATTRIBUTES),
+            "coalesce(other.is_malformed, plain IS NULL) AS is_malformed",
+        )
+    )
 
 
 def applicants_from_records(spark: SparkSession, records: Iterable[Mapping[str, Any]]) -> DataFrame:

@@ -4,17 +4,24 @@ import json
 
 from loanscope import jobs
 from loanscope.functions.decisions import VERDICT_COLUMNS
+from loanscope.sources import requests as parsing
+from loanscope.sources.tables import read_table
 from loanscope.sources.workspace import Workspace
-from tests.builders import APPLICANT, NOON, read_records, write_tables
+from tests.builders import APPLICANT, NOON, frame, read_records, write_tables
 from tests.comparing import assert_same_rows, expected_table, rows_of
 
 SOUND = json.dumps(APPLICANT)
+DEPTH = 15_000
 
 
 def ending_with(members: str) -> str:
     return f"{SOUND[:-1]}, {members}}}"
 
 
+def nested(innermost: str) -> str:
+    return '[1, {"a]": ' * DEPTH + innermost + "}]" * DEPTH
+
+
 PAYLOADS = {
     "scored": [
         SOUND,
@@ -27,6 +34,8 @@ PAYLOADS = {
         ending_with('"annual_income": 9223372036854775807, "age": -2147483648'),
         ending_with('"loan_purpose": "", "home_ownership": "half a pair \\ud83d"'),
         ending_with(f'"note": "{"x" * 100_000}", "count": 1{"0" * 5000}'),
+        ending_with('"age": null, "age": 5, "note": "a\\"\\n", "ok": true, "age_": 1.5e3'),
+        ending_with(f'"note": {nested("null")}'),
     ],
     "invalid": [
         "{}",
@@ -40,12 +49,16 @@ PAYLOADS = {
         ending_with('"credit_score": 851'),
         ending_with('"loan_amount": -1'),
         ending_with('"loan_term": 0'),
+        ending_with(f'"age": {nested("1")}'),
     ],
     "malformed": [
         *(None, "", " ", "null", "1", '"{}"', "[]", f"[{SOUND}]", SOUND[:-1], "\ufeff" + SOUND),
         *(SOUND + rest for rest in ("x", "]", SOUND, "," + SOUND, "\x00", "\xa0")),
         *(ending_with(f'"x": {x}') for x in ("NaN", "-Infinity", "01", "+1", "[1,]", "1 /**/")),
         *(ending_with(f'"x": "{x}"') for x in ("tab\there", "\\q")),
+        *(ending_with(f'"x": {x}') for x in (nested("01"), nested("1")[:-1], "[" * DEPTH)),
+        ending_with(f'"x": {nested("1")}') + "{}",
+        nested("1"),
         ending_with(""),
         SOUND.replace('"', "'"),
     ],
@@ -81,6 +94,18 @@ def test_a_request_gets_the_verdict_of_the_same_submission(spark, awkward_dir, t
     assert_same_rows(answers.where("status = 'scored'").drop("status").collect(), rows_of(expected))
 
 
+def test_most_payloads_stay_in_the_jvm_which_reads_them_as_python_does(
+    spark, medium_dir, monkeypatch
+):
+    usual = read_table(spark, medium_dir, "scoring_requests")
+    assert usual.where(parsing.IS_PLAIN).count() > 0.8 * usual.count()
+    unusual = as_requests(enumerate(payload for each in PAYLOADS.values() for payload in each))
+    requests = usual.union(frame(spark, "scoring_requests", unusual))
+    by_both = parsing.parse_requests(requests).collect()
+    monkeypatch.setattr(parsing, "IS_PLAIN", "false")
+    assert parsing.parse_requests(requests).collect() == by_both
+
+
 def test_usual_and_empty_feeds(spark, medium_dir, empty_dir):
     answers = jobs.request_scoring(spark, medium_dir).collect()
     ids = {row["request_id"] for row in read_records(medium_dir, "scoring_requests")}

@@ -9,9 +9,11 @@ from loanscope.functions.attributes import ATTRIBUTES
 from loanscope.functions.decisions import VERDICT_COLUMNS
 from loanscope.models.fitting import TrainingRows, fit_model
 from loanscope.models.registry import Champion, save_champion, save_model
+from loanscope.models.serving import add_verdicts
 from loanscope.operators.sampling import class_sizes
 from loanscope.settings import Boosting, Forest, Logistic, Settings
-from loanscope.sources.tables import valid_loans
+from loanscope.sources.requests import parse_requests
+from loanscope.sources.tables import read_table, valid_loans
 from loanscope.sources.workspace import Workspace
 from tests.builders import NOON, read_records, submission, write_tables
 from tests.comparing import assert_same_rows
@@ -73,6 +75,13 @@ def test_requests_agree(spark, awkward_dir, workspace, decisions, tmp_path):
     assert_same_rows(verdicts(scored, "request_id"), verdicts(decisions))
 
 
+def test_requests_are_read_and_decoded_once(spark, awkward_dir, workspace, capsys):
+    requests = parse_requests(read_table(spark, awkward_dir, "scoring_requests"))
+    add_verdicts(requests, workspace, awkward_dir, WITH_CHAMPION).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("ArrowEvalPython")) == (1, 1)
+
+
 def test_the_reasons_are_those_of_the_champion(spark, awkward_dir, workspace, decisions):
     reasons = jobs.tree_rejection_reasons(spark, awkward_dir, workspace.path)
     shared = ["submission_id", "model_name", "default_probability", "threshold_used"]
