@@ -1,10 +1,11 @@
-"""Joining many rows to a lookup table on a key that a large share of them may have in common."""
+"""Joins on a key that a large share of the rows may have in common."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanscope.functions.sql import named
 from loanscope.runtime import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -15,6 +16,8 @@ SIZE_IN_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
 # The number of parts that the rows of one key are spread over when they are joined by shuffle.
 _SALTS = 4096
 
+BLOCK_ROWS = 2048
+
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, row_id: str, size: int) -> DataFrame:
     """Left-join ``table``, which has one row per ``key`` and the measured ``SIZE_IN_BYTES``.
@@ -34,3 +37,40 @@ def add_model_figures(scores: DataFrame, per_model: DataFrame) -> DataFrame:
     stored = materialize(per_model)
     size = stored.selectExpr(SIZE_IN_BYTES).first()[0]
     return look_up(scores, stored, "model_name", "application_id", size)
+
+
+def join_in_blocks(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which no task pairs over about ``BLOCK_ROWS`` rows a side of one key.
+
+    Adaptive execution splits by bytes, and so misses a key with few bytes but very many pairs. Here
+    the rows of each key are counted and dealt into blocks, and a row is copied once for each block
+    of the other side. That is once for all but the hot keys.
+    """
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    blocks = materialize(
+        sides.groupBy(key)
+        .agg(
+            *named(
+                _lefts=f"ceil(count_if(is_left) / {BLOCK_ROWS})",
+                _rights=f"ceil(count_if(NOT is_left) / {BLOCK_ROWS})",
+            )
+        )
+        .where("_lefts > 0 AND _rights > 0")
+    )
+    keys = [key, "_left", "_right"]
+    # A stated number of partitions is not merged again for holding few bytes.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(blocks, key)
+            .selectExpr(
+                *rows.columns,
+                f"pmod(xxhash64({', '.join(rows.columns)}), {own}s) AS {own}",
+                f"explode(sequence(0, {other}s - 1)) AS {other}",
+            )
+            .repartition(tasks, *keys)
+        )
+
+    pairs = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left").hint("merge"), keys)
+    return pairs.drop("_left", "_right")

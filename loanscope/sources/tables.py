@@ -131,21 +131,26 @@ def create_table(rows: DataFrame, data_dir: str, name: str) -> None:
     rows.write.mode("append").parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream of the files that land in it, read with its declared schema."""
-    _require_columns(spark, data_dir, name)
-    # The file source refuses the path of a single file, but takes a pattern that matches one.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
+def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of the Parquet files that land at ``path``."""
     batch_bytes = spark.conf.get("spark.loanscope.maxBytesPerBatch", str(MAX_BYTES_PER_BATCH))
     return (
-        spark.readStream.schema(ddl(TABLES[name]))
+        spark.readStream.schema(schema)
         .option("maxBytesPerTrigger", batch_bytes)
         # By default a file is skipped if it was last changed a week before the newest one seen.
         .option("maxFileAge", "36500d")
-        .parquet(table_path(folder, f"{{{name}}}"))
+        .parquet(path)
     )
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream of the files that land in it, read with its declared schema."""
+    _require_columns(spark, data_dir, name)
+    # The file source refuses the path of a single file, but takes a pattern that matches one.
+    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
+    return stream_files(spark, table_path(folder, f"{{{name}}}"), ddl(TABLES[name]))
+
+
 def schema_problems(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """The declared columns that the stored table lacks or holds with another type."""
     found = dict(stored_table(spark, data_dir, name).dtypes)

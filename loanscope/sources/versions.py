@@ -55,7 +55,11 @@ class VersionedFolder:
         """The committed versions, oldest first."""
         if not self._files.exists(self._markers):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._markers))
+        # A stream leaves a marker per batch, so all names are fetched from the JVM in one call.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._markers))
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        names = re.findall(f"/{_MARKERS}/([^/,]+)[,}}]", listing)
         return sorted(
             Version(int(marker["number"]), f"{self.path}/{marker['folder']}", marker["note"] or "")
             for marker in map(_MARKER_NAME.fullmatch, names)

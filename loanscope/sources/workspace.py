@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from loanscope.functions.sql import identifier
 from loanscope.reporting import log
 from loanscope.runtime import shared_dir
 from loanscope.sources.keyed_table import KeyedTable
@@ -66,4 +67,5 @@ class Workspace:
         return self.spark.read.csv(self.folder(name).current().path, header=True, inferSchema=True)
 
     def _read(self, version: Version, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(version.path).select(*schema.names)
+        stored = self.spark.read.schema(schema).parquet(version.path)
+        return stored.select(*map(identifier, schema.names))

@@ -1,8 +1,8 @@
 """The streaming jobs.
 
-No row is ever dropped for being late, so watermarks cannot bound their state. What grows with the
-data is therefore kept in Parquet logs and tables, written once per micro-batch id; the state store
-holds only state that is small by nature.
+No row is ever dropped for being late, so there are no watermarks. The ids seen so far lie in Spark's
+RocksDB state store, where a batch touches only its own. Rows that are only appended go to Spark's
+file sink, and figures that change go to tables that take each micro-batch once.
 
 A job works off the files that have landed and returns its stored result. Given ``poll_seconds`` it
 keeps running instead. Started again with the same ``out_dir``, it goes on where it stopped. Beside

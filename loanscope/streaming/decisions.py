@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamWriter
 
 from loanscope.functions.attributes import HAS_LABEL, IS_VALID_APPLICANT
-from loanscope.functions.dates import MICROS_PER_DAY, micros_between
+from loanscope.functions.dates import MICROS_PER_DAY
 from loanscope.functions.decisions import VERDICT_COLUMNS
-from loanscope.functions.sql import ddl
+from loanscope.functions.sql import ddl, named
 from loanscope.models.serving import add_verdicts
+from loanscope.operators.lookups import join_in_blocks
 from loanscope.operators.scoring import verdict_or_reasons
 from loanscope.settings import DEFAULTS, Settings
 from loanscope.sources.tables import stream_table
 from loanscope.sources.workspace import Workspace
-from loanscope.streaming.logs import BatchLog, EventLog
-from loanscope.streaming.runner import run_stream, stream_workspace
+from loanscope.streaming.runner import (
+    appending,
+    follow_log,
+    read_log,
+    run_streams,
+    stream_workspace,
+    upserting,
+)
 from loanscope.streaming.running_table import RunningTable
 
 # How long after a submission a report still counts as its outcome.
@@ -28,22 +35,29 @@ _SUBMISSION = {"submission_id": "bigint", "application_id": "bigint", "submitted
 # Of an application's decisions the greatest stands, so the fields that order them come first.
 _STANDING = {"submitted_at": "timestamp", "submission_id": "bigint", **VERDICT_COLUMNS}
 
-_MATCHES_SCHEMA = (
-    "submission_id bigint, outcome_id bigint, application_id bigint, decision string, "
-    "is_default int, days_to_report int, was_right boolean"
-)
-
-
-def submission_log(workspace: Workspace, stream: DataFrame, *partition_by: str) -> EventLog:
-    """A job's log of the submissions it has seen, with the columns of ``stream``."""
-    folder = workspace.folder("submissions")
-    return EventLog(folder, stream.schema, "submission_id", "submitted_at", partition_by)
+# A decision or a report. Its moment is in microseconds, by which Parquet files can be skipped.
+_EVENT = {
+    "application_id": "bigint",
+    "submission_id": "bigint",
+    "submitted": "bigint",
+    "decision": "string",
+    "outcome_id": "bigint",
+    "reported": "bigint",
+    "is_default": "int",
+}
+_MATCHED = {
+    "application_id": "bigint",
+    "decision": "string",
+    "is_default": "int",
+    "days_to_report": "int",
+    "was_right": "boolean",
+}
 
 
 def _valid_decisions(workspace: Workspace, data_dir: str, settings: Settings) -> DataFrame:
     applicants = stream_table(workspace.spark, data_dir, "applications").where(IS_VALID_APPLICANT)
     scored = add_verdicts(applicants, workspace, data_dir, settings)
-    return scored.select(*_SUBMISSION, *VERDICT_COLUMNS)
+    return scored.select(*_SUBMISSION, *VERDICT_COLUMNS).dropDuplicates(["submission_id"])
 
 
 def applicant_stream_scoring(
@@ -61,17 +75,16 @@ def applicant_stream_scoring(
     own = stream_workspace(workspace, _SCORING)
     applicants = stream_table(spark, data_dir, "applications")
     scored = add_verdicts(applicants, workspace, data_dir, settings)
-    decided = verdict_or_reasons(scored, keep=list(_SUBMISSION))
-    log = submission_log(own, decided, "is_valid")
-    run_stream(decided, own, log.append, poll_seconds)
+    decided = verdict_or_reasons(scored, keep=list(_SUBMISSION)).dropDuplicates(["submission_id"])
+    run_streams(spark, [lambda: appending(decided, own, "submissions", ["is_valid"])], poll_seconds)
     return decision_log(workspace)
 
 
 def decision_log(workspace: Workspace) -> DataFrame:
     """Every decision that ``applicant_stream_scoring`` has made so far."""
-    schema = StructType.fromDDL(ddl({**_SUBMISSION, **VERDICT_COLUMNS, "is_valid": "boolean"}))
-    log = BatchLog(stream_workspace(workspace, _SCORING).folder("submissions"), schema)
-    return log.read().where("is_valid").drop("is_valid")
+    columns = {**_SUBMISSION, **VERDICT_COLUMNS, "is_valid": "boolean"}
+    logged = read_log(stream_workspace(workspace, _SCORING), "submissions", columns)
+    return logged.where("is_valid").drop("is_valid")
 
 
 def _decision_table(workspace: Workspace) -> RunningTable:
@@ -92,14 +105,10 @@ def stream_decision_upsert(
     """Keep the decision on each application's last valid submission as amendments arrive."""
     workspace = Workspace(spark, out_dir)
     own = stream_workspace(workspace, _UPSERTING)
-    decided = _valid_decisions(workspace, data_dir, settings)
-    log, table = submission_log(own, decided), _decision_table(workspace)
-    as_change = ("application_id", f"struct({', '.join(_STANDING)}) AS standing", "1L AS versions")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(log.append(batch, batch_id).selectExpr(*as_change), batch_id)
-
-    run_stream(decided, own, upsert, poll_seconds)
+    changes = _valid_decisions(workspace, data_dir, settings).selectExpr(
+        "application_id", f"struct({', '.join(_STANDING)}) AS standing", "1L AS versions"
+    )
+    run_streams(spark, [lambda: upserting(changes, own, _decision_table(workspace))], poll_seconds)
     return current_decisions(workspace)
 
 
@@ -111,23 +120,44 @@ def current_decisions(workspace: Workspace) -> DataFrame:
     )
 
 
-def _match_log(workspace: Workspace) -> BatchLog:
-    folder = stream_workspace(workspace, _MATCHING).folder("matches")
-    return BatchLog(folder, StructType.fromDDL(_MATCHES_SCHEMA))
+def _match_table(workspace: Workspace) -> RunningTable:
+    """A pair is found twice if both its events are logged before the first is matched."""
+    return RunningTable(
+        stream_workspace(workspace, _MATCHING).folder("matches"),
+        {"submission_id": "bigint", "outcome_id": "bigint", **_MATCHED},
+        merges=dict.fromkeys(_MATCHED, "max"),
+    )
+
+
+def _decisions_and_reports(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    decisions = events.select("application_id", "submission_id", "submitted", "decision")
+    reports = events.select("application_id", "outcome_id", "reported", "is_default")
+    return decisions.where("submitted IS NOT NULL"), reports.where("reported IS NOT NULL")
 
 
-def _matches(decisions: DataFrame, reports: DataFrame) -> DataFrame:
-    waited = micros_between("submitted_at", "reported_at")
+def _new_matches(batch: DataFrame, logged: DataFrame) -> DataFrame:
+    """The pairs that have an event of the batch. Only the year around it is read from the log."""
+    span = batch.agg(
+        *named(
+            reports_from="min(submitted)",
+            reports_to=f"max(submitted) + {FOLLOW_UP_MICROS}",
+            decisions_from=f"min(reported) - {FOLLOW_UP_MICROS}",
+            decisions_to="max(reported)",
+        )
+    ).first()
+    new_decisions, new_reports = _decisions_and_reports(batch)
+    related = logged.join(batch.select("application_id").distinct(), "application_id", "left_semi")
+    decisions, reports = _decisions_and_reports(related)
+    year_after = reports.where(reports.reported.between(span.reports_from, span.reports_to))
+    year_before = decisions.where(decisions.submitted.between(span.decisions_from, span.decisions_to))
+    others = year_before.join(new_decisions.select("submission_id"), "submission_id", "left_anti")
     return (
-        decisions.join(reports, "application_id")
-        .where(f"{waited} BETWEEN 0 AND {FOLLOW_UP_MICROS}")
+        join_in_blocks(new_decisions, year_after, "application_id")
+        .unionByName(join_in_blocks(others, new_reports, "application_id"))
+        .where(f"reported - submitted BETWEEN 0 AND {FOLLOW_UP_MICROS}")
         .selectExpr(
-            "submission_id",
-            "outcome_id",
-            "application_id",
-            "decision",
-            "is_default",
-            f"int({waited} div {MICROS_PER_DAY}) AS days_to_report",
+            "*",
+            f"int((reported - submitted) div {MICROS_PER_DAY}) AS days_to_report",
             "(decision = 'REJECT') = (is_default = 1) AS was_right",
         )
     )
@@ -142,36 +172,32 @@ def stream_outcome_matching(
 ) -> DataFrame:
     """Match decisions with the repayment reports of the following year, whichever arrives first.
 
-    Each batch joins what is new on one side with the logged year on the other. Those are ordinary
-    joins, in which adaptive execution splits a hot application; a stateful join could not.
+    One stream logs every decision and report once, and a second pairs each new event with the
+    logged ones of its application. Unlike a stateful join, this can split a hot application.
     """
     workspace = Workspace(spark, out_dir)
     own = stream_workspace(workspace, _MATCHING)
-    decided = _valid_decisions(workspace, data_dir, settings).select(*_SUBMISSION, "decision")
-    outcomes = stream_table(spark, data_dir, "loan_outcomes").where(HAS_LABEL)
-    reported = outcomes.select("outcome_id", "application_id", "reported_at", "is_default")
-    decisions = submission_log(own, decided)
-    reports = EventLog(own.folder("reports"), reported.schema, "outcome_id", "reported_at")
-    matches = _match_log(workspace)
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        new_decisions = decisions.append(
-            batch.where("submission_id IS NOT NULL").select(*decided.columns), batch_id
-        )
-        new_reports = reports.append(
-            batch.where("outcome_id IS NOT NULL").select(*reported.columns), batch_id
+    decided = _valid_decisions(workspace, data_dir, settings).selectExpr(
+        "*", "unix_micros(submitted_at) AS submitted"
+    )
+    outcomes = stream_table(spark, data_dir, "loan_outcomes").where(HAS_LABEL).drop("remark")
+    reported = outcomes.dropDuplicates(["outcome_id"]).selectExpr(
+        "*", "unix_micros(reported_at) AS reported"
+    )
+    events = decided.unionByName(reported, allowMissingColumns=True).select(*_EVENT)
+
+    def matching() -> DataStreamWriter:
+        return upserting(
+            follow_log(own, "events", events),
+            own,
+            _match_table(workspace),
+            lambda batch: _new_matches(batch, read_log(own, "events", _EVENT)),
         )
-        year_after = decisions.span_of_batch(batch_id).widened(later=FOLLOW_UP_MICROS)
-        year_before = reports.span_of_batch(batch_id).widened(earlier=FOLLOW_UP_MICROS)
-        of_new = _matches(new_decisions, reports.during(year_after))
-        of_earlier = _matches(decisions.during(year_before, before_batch=batch_id), new_reports)
-        matches.append(of_new.union(of_earlier), batch_id)
-
-    both = decided.unionByName(reported, allowMissingColumns=True)
-    run_stream(both, own, match, poll_seconds)
+
+    run_streams(spark, [lambda: appending(events, own, "events"), matching], poll_seconds)
     return matched_outcomes(workspace)
 
 
 def matched_outcomes(workspace: Workspace) -> DataFrame:
     """The pairs of a decision and a report that ``stream_outcome_matching`` has found so far."""
-    return _match_log(workspace).read()
+    return _match_table(workspace).read()

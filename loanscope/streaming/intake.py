@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamWriter
 
 from loanscope.functions.attributes import LABELLED_LOAN, LOAN_RULES, broken_rules
-from loanscope.functions.sql import aliased, ddl, flag
+from loanscope.functions.sql import aliased, flag
 from loanscope.sources.deliveries import parse_lines
 from loanscope.sources.tables import stream_table
 from loanscope.sources.workspace import Workspace
-from loanscope.streaming.logs import BatchLog
-from loanscope.streaming.runner import run_stream, stream_workspace
+from loanscope.streaming.runner import (
+    appending,
+    follow_log,
+    read_log,
+    run_streams,
+    stream_workspace,
+    upserting,
+)
 from loanscope.streaming.running_table import RunningTable
 
 _INTAKE = "csv_intake"
@@ -53,14 +59,13 @@ def stream_csv_intake(
         .selectExpr("*", f"IF(is_malformed, NULL, {broken_rules(LOAN_RULES)}) AS reasons")
         .selectExpr("* EXCEPT (is_record, is_malformed)", f"{_STATUS} AS status")
     )
-    log = BatchLog(own.folder("lines"), lines.schema, partition_by=["status"])
-    files = _file_table(workspace)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        logged = log.append(batch, batch_id)
-        files.upsert(logged.selectExpr("file_name", "delivered_at", *aliased(_COUNTED)), batch_id)
+    def tallying() -> DataStreamWriter:
+        logged = follow_log(own, "lines", lines)
+        counts = logged.selectExpr("file_name", "delivered_at", *aliased(_COUNTED))
+        return upserting(counts, own, _file_table(workspace))
 
-    run_stream(lines, own, load, poll_seconds)
+    run_streams(spark, [lambda: appending(lines, own, "lines", ["status"]), tallying], poll_seconds)
     return file_tallies(workspace)
 
 
@@ -71,6 +76,6 @@ def file_tallies(workspace: Workspace) -> DataFrame:
 
 def loaded_loans(workspace: Workspace) -> DataFrame:
     """The valid loans that ``stream_csv_intake`` has loaded so far."""
-    schema = StructType.fromDDL(ddl({**LABELLED_LOAN, "status": "string"}))
-    log = BatchLog(stream_workspace(workspace, _INTAKE).folder("lines"), schema)
-    return log.read().where("status = 'loaded'").drop("status")
+    columns = {**LABELLED_LOAN, "status": "string"}
+    logged = read_log(stream_workspace(workspace, _INTAKE), "lines", columns)
+    return logged.where("status = 'loaded'").drop("status")

@@ -20,8 +20,7 @@ from loanscope.operators.thresholds import CELLS, snapped_score, sweep_counts
 from loanscope.settings import DEFAULTS, Policy, Settings
 from loanscope.sources.tables import read_table, stream_table, valid_loans
 from loanscope.sources.workspace import Workspace
-from loanscope.streaming.decisions import submission_log
-from loanscope.streaming.runner import run_stream, stream_workspace
+from loanscope.streaming.runner import run_streams, stream_workspace, upserting
 from loanscope.streaming.running_table import RunningTable
 
 WINDOW_WEEKS = 4
@@ -59,17 +58,15 @@ def stream_daily_approvals(
     counted = add_verdicts(applicants, workspace, data_dir, settings).selectExpr(
         "submission_id", "submitted_at", "branch_id", *aliased(_DAILY_COUNTS)
     )
-    log, days = submission_log(own, counted), _day_table(workspace)
+    once, days = counted.dropDuplicates(["submission_id"]), _day_table(workspace)
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        by_branch = (
-            log.append(batch, batch_id)
-            .groupBy("branch_id", *named(day=utc_day("submitted_at")))
-            .agg(*(F.sum(name).alias(name) for name in _DAILY_COUNTS))
+    def by_channel(batch: DataFrame) -> DataFrame:
+        by_branch = batch.groupBy("branch_id", *named(day=utc_day("submitted_at"))).agg(
+            *(F.sum(name).alias(name) for name in _DAILY_COUNTS)
         )
-        days.upsert(add_channel(by_branch, read_table(spark, data_dir, "branches")), batch_id)
+        return add_channel(by_branch, read_table(spark, data_dir, "branches"))
 
-    run_stream(counted, own, count, poll_seconds)
+    run_streams(spark, [lambda: upserting(once, own, days, by_channel)], poll_seconds)
     return daily_approvals(workspace)
 
 
@@ -105,16 +102,8 @@ def stream_threshold_monitor(
     scores = stream_table(spark, data_dir, "holdout_scores").where(IS_USABLE_SCORE)
     weekly = scores.withColumn("week_start", F.window("scored_at", "7 days").start)
     counts = score_counts(weekly, ["model_name", "week_start"], snapped_score(settings.policy))
-    weeks = _week_table(workspace)
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        if weeks.has_batch(batch_id):
-            # The state only advances if the batch is computed, even one that is already stored.
-            changed.write.format("noop").mode("append").save()
-        weeks.upsert(changed, batch_id)
-
-    own = stream_workspace(workspace, _THRESHOLDS)
-    run_stream(counts, own, store, poll_seconds, output_mode="update")
+    own, weeks = stream_workspace(workspace, _THRESHOLDS), _week_table(workspace)
+    run_streams(spark, [lambda: upserting(counts, own, weeks).outputMode("update")], poll_seconds)
     return threshold_windows(workspace, settings.policy)
 
 
@@ -156,17 +145,12 @@ def stream_feature_shift(
         own.write_table("scaling", scaling_statistics(add_features(valid_loans(spark, data_dir))))
     applicants = stream_table(spark, data_dir, "applications").where(IS_VALID_APPLICANT)
     submissions = applicants.select("submission_id", "submitted_at", *ATTRIBUTES)
-    log, months = submission_log(own, submissions), _month_table(workspace)
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        values = add_features(log.append(batch, batch_id)).selectExpr(
-            f"{utc_month('submitted_at')} AS month_start",
-            "1L AS submissions",
-            *(f"double({name}) AS {name}" for name in FEATURE_NAMES),
-        )
-        months.upsert(values, batch_id)
-
-    run_stream(submissions, own, count, poll_seconds)
+    values = add_features(submissions.dropDuplicates(["submission_id"])).selectExpr(
+        f"{utc_month('submitted_at')} AS month_start",
+        "1L AS submissions",
+        *(f"double({name}) AS {name}" for name in FEATURE_NAMES),
+    )
+    run_streams(spark, [lambda: upserting(values, own, _month_table(workspace))], poll_seconds)
     return feature_shifts(workspace)
 
 

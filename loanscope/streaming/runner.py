@@ -1,37 +1,85 @@
-"""Running a stream so that it can be stopped and resumed."""
+"""Running streams so that they can be stopped and resumed."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
+from loanscope.functions.sql import ddl
+from loanscope.sources.tables import stream_files
 from loanscope.sources.workspace import Workspace
+from loanscope.streaming.running_table import RunningTable
+
+_STATE_STORE = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def stream_workspace(workspace: Workspace, job: str) -> Workspace:
-    """One job's checkpoint and outputs. They share batch ids, so keep or drop them together."""
+    """One job's checkpoints and outputs. They share batch ids, so keep or drop them together."""
     return Workspace(workspace.spark, f"{workspace.path}/streams/{job}")
 
 
-def run_stream(
+def appending(
+    stream: DataFrame, workspace: Workspace, log: str, partition_by: Sequence[str] = ()
+) -> DataStreamWriter:
+    """A writer that adds each row to the Parquet table ``log`` exactly once."""
+    return stream.writeStream.format("parquet").partitionBy(*partition_by).options(
+        path=f"{workspace.path}/{log}", checkpointLocation=f"{workspace.path}/checkpoints/{log}"
+    )
+
+
+def read_log(workspace: Workspace, log: str, columns: Mapping[str, str]) -> DataFrame:
+    """Some columns of all that ``appending`` has committed so far."""
+    return workspace.spark.read.schema(ddl(columns)).parquet(f"{workspace.path}/{log}")
+
+
+def follow_log(workspace: Workspace, log: str, logged: DataFrame) -> DataFrame:
+    """The rows of the stream ``logged`` once more, as ``appending`` commits them."""
+    return stream_files(workspace.spark, f"{workspace.path}/{log}", logged.schema.toDDL())
+
+
+def upserting(
     stream: DataFrame,
     workspace: Workspace,
-    handle_batch: Callable[[DataFrame, int], object],
-    poll_seconds: int | None,
-    output_mode: str = "append",
+    table: RunningTable,
+    as_changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataStreamWriter:
+    """A writer that merges ``as_changes`` of each micro-batch into ``table`` exactly once."""
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            # The state only advances if the batch is computed, even one that is already stored.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.upsert(as_changes(batch), batch_id)
+
+    checkpoint = f"{workspace.path}/checkpoints/upserts"
+    return stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+
+
+def run_streams(
+    spark: SparkSession, writers: Sequence[Callable[[], DataStreamWriter]], poll_seconds: int | None
 ) -> None:
-    """Hand each micro-batch and its id to ``handle_batch``; after a stop one may come again."""
+    """Work off what has landed, or keep polling. A writer may follow the log of an earlier one.
+
+    A session that has not chosen a state store is given RocksDB.
+    """
+    for name, value in _STATE_STORE.items():
+        key = f"spark.sql.streaming.stateStore.{name}"
+        spark.conf.set(key, spark.conf.get(key, value))
     polling = {"processingTime": f"{poll_seconds} seconds"}
     trigger = polling if poll_seconds else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(handle_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{workspace.path}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with ExitStack() as running:
+        queries = []
+        for writer in writers:
+            queries.append(writer().trigger(**trigger).start())
+            running.callback(queries[-1].stop)
+            if not poll_seconds:
+                queries[-1].awaitTermination()
+        while not any(query.awaitTermination(timeout=1) for query in queries):
+            pass

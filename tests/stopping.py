@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -43,3 +44,20 @@ def stopped_after_commit(output: str) -> AbstractContextManager[None]:
         return version
 
     return _failing_with(commit)
+
+
+def _forget_last_batch(out_dir: Path, pattern: str) -> None:
+    last = max(out_dir.glob(f"streams/*/{pattern}/[0-9]*"), key=lambda path: int(path.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
+def as_if_stopped_after_logging(out_dir: Path, log: str) -> None:
+    """Leave a stream's last batch in its log, but not yet marked as done."""
+    _forget_last_batch(out_dir, f"checkpoints/{log}/commits")
+
+
+def as_if_stopped_before_logging(out_dir: Path, log: str) -> None:
+    """Leave the files of a stream's last batch written, but not yet part of its log."""
+    as_if_stopped_after_logging(out_dir, log)
+    _forget_last_batch(out_dir, f"{log}/_spark_metadata")

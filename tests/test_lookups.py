@@ -29,3 +29,14 @@ def test_the_rows_of_one_key_are_spread_over_all_tasks(spark):
     per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").sum("found")
     found = [count for _, count in per_task.collect()]
     assert sum(found) == 8000 and max(found) < 1500
+
+
+def test_the_pairs_of_a_hot_key_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BLOCK_ROWS", 10)
+    left, right = (
+        spark.range(200).selectExpr("IF(id < 150, 0, id) AS key", f"id AS {name}") for name in "ab"
+    )
+    pairs = lookups.join_in_blocks(left, right, "key")
+    assert sorted(pairs.collect()) == sorted(left.join(right, "key").collect())
+    per_task = pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(row["count"] for row in per_task) < 150**2 / 4

@@ -3,40 +3,56 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
 
 from loanscope import jobs
 from loanscope.functions.attributes import IS_VALID_LOAN
+from loanscope.operators import lookups
 from loanscope.runtime import small_frame
 from loanscope.sources import tables
 from loanscope.sources.workspace import Workspace
 from loanscope.streaming import running_table
 from loanscope.streaming.decisions import decision_log
-from loanscope.streaming.intake import loaded_loans
-from loanscope.streaming.logs import EventLog
+from loanscope.streaming.intake import file_tallies, loaded_loans
 from loanscope.streaming.running_table import RunningTable
-from tests.builders import NOON, frame, land, loan, read_records, submission, write_tables
+from tests.builders import (
+    NOON,
+    csv_line,
+    csv_text,
+    land,
+    loan,
+    read_records,
+    report,
+    submission,
+    write_tables,
+)
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.stopping import stopped_after_commit, stopped_before_commit
+from tests.stopping import (
+    as_if_stopped_after_logging,
+    as_if_stopped_before_logging,
+    stopped_after_commit,
+    stopped_before_commit,
+)
 
 FEEDS = ("applications", "loan_outcomes", "holdout_scores", "loan_csv_lines")
 
 
 @pytest.mark.parametrize(
-    ("job", "last_output"),
+    ("job", "log", "table"),
     [
-        ("applicant_stream_scoring", "submissions"),
-        ("stream_decision_upsert", "decisions"),
-        ("stream_outcome_matching", "matches"),
-        ("stream_csv_intake", "files"),
-        ("stream_daily_approvals", "days"),
-        ("stream_threshold_monitor", "weeks"),
-        ("stream_feature_shift", "months"),
+        ("applicant_stream_scoring", "submissions", None),
+        ("stream_decision_upsert", None, "decisions"),
+        ("stream_outcome_matching", "events", "matches"),
+        ("stream_csv_intake", "lines", "files"),
+        ("stream_daily_approvals", None, "days"),
+        ("stream_threshold_monitor", None, "weeks"),
+        ("stream_feature_shift", None, "months"),
     ],
 )
-def test_shuffled_arrivals_with_stops(spark, awkward_dir, tmp_path, monkeypatch, job, last_output):
+def test_shuffled_arrivals_with_stops(spark, awkward_dir, tmp_path, monkeypatch, job, log, table):
     monkeypatch.setattr(tables, "MAX_BYTES_PER_BATCH", 1)
     monkeypatch.setattr(running_table, "MIN_CHANGE_SETS", 1)
     records = {name: read_records(awkward_dir, name) for name in tables.TABLES}
@@ -48,33 +64,54 @@ def test_shuffled_arrivals_with_stops(spark, awkward_dir, tmp_path, monkeypatch,
     run = getattr(jobs, job)
 
     assert_matches_sql(run(spark, data_dir, out_dir), job, data_dir)
+    if log:
+        as_if_stopped_after_logging(out_dir, log)
     for feed in FEEDS:
         land(data_dir, feed, records[feed][1::3])
         land(data_dir, feed, records[feed][2::3])
-    with stopped_before_commit(last_output):
-        run(spark, data_dir, out_dir)
-    with stopped_after_commit(last_output):
+    if table:
+        with stopped_before_commit(table):
+            run(spark, data_dir, out_dir)
+        with stopped_after_commit(table):
+            run(spark, data_dir, out_dir)
+    else:
         run(spark, data_dir, out_dir)
+        as_if_stopped_before_logging(out_dir, log)
     assert_matches_sql(run(spark, data_dir, out_dir), job, awkward_dir)
 
 
-def test_a_batch_is_compared_only_with_the_history_it_overlaps(spark, tmp_path):
-    by_year = [submission(n, submitted_at=NOON + timedelta(days=365 * n)) for n in range(3)]
-    batches = [frame(spark, "applications", [row]) for row in [*by_year, by_year[0]]]
-    folder = Workspace(spark, tmp_path).folder("log")
-    log = EventLog(folder, batches[0].schema, "submission_id", "submitted_at")
-    assert [log.append(batch, n).count() for n, batch in enumerate(batches)] == [1, 1, 1, 0]
-    assert len(log.during(log.span_of_batch(1)).inputFiles()) == 1
-    assert log.during(log.span_of_batch(3).widened(10**15, 10**15)).isEmpty()
+def test_many_batches_with_late_rows_and_repeats_never_read_the_log(spark, tmp_path, monkeypatch):
+    def of_day(day):
+        return [
+            submission(10 * day + n, submitted_at=NOON + timedelta(days=day - 20 * (n == 0)))
+            for n in range(10)
+        ]
 
-
-def test_a_small_batch_is_logged_as_one_file(spark, tmp_path):
-    folder = Workspace(spark, tmp_path).folder("log")
-    for batch_id, size in enumerate([50, 100]):
-        batch = frame(spark, "applications", [submission(n) for n in range(size)])
-        log = EventLog(folder, batch.schema, "submission_id", "submitted_at")
-        logged = log.append(batch, batch_id)
-        assert (logged.count(), len(logged.inputFiles())) == (50, 1)
+    monkeypatch.setattr(tables, "MAX_BYTES_PER_BATCH", 1)
+    data_dir = write_tables(tmp_path / "data", applications=of_day(0))
+    jobs.applicant_stream_scoring(spark, data_dir, tmp_path)
+    logged = {path: path.read_bytes() for path in tmp_path.glob("streams/**/*.parquet")}
+    for path in logged:
+        path.write_text("unreadable on purpose while the stream runs")
+    for day in range(1, 13):
+        land(data_dir, "applications", of_day(day) + of_day(day - 1)[:3] + of_day(0))
+    result = jobs.applicant_stream_scoring(spark, data_dir, tmp_path)
+    for path, content in logged.items():
+        path.write_bytes(content)
+    assert logged and sorted(row.submission_id for row in result.collect()) == list(range(130))
+
+
+def test_a_hot_application_keeps_all_its_pairs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "BLOCK_ROWS", 4)
+    days = [NOON + timedelta(days=20 * n) for n in range(40)]
+    applications = [submission(n, application_id=1, submitted_at=x) for n, x in enumerate(days)]
+    outcomes = [report(n, 1, reported_at=day) for n, day in enumerate(days)]
+    data_dir = write_tables(tmp_path / "data")
+    for half in (0, 1):
+        land(data_dir, "applications", applications[half::2])
+        land(data_dir, "loan_outcomes", outcomes[half::2])
+        matches = jobs.stream_outcome_matching(spark, data_dir, tmp_path)
+        assert_matches_sql(matches, "stream_outcome_matching", data_dir)
 
 
 def test_running_totals_survive_replays_restarts_and_snapshots(spark, tmp_path, monkeypatch):
@@ -121,28 +158,43 @@ def test_feature_shift_keeps_the_statistics_it_started_with(spark, tmp_path):
     assert shifted.select("scaled_mean", "is_shifted").collect() == [(1.0, True)]
 
 
-def test_a_polling_stream_decides_on_files_as_they_land(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "data", applications=[submission(1)])
-    log = Workspace(spark, tmp_path).folder("streams/scoring/submissions")
+@contextmanager
+def polling(spark, job, data_dir, out_dir):
+    """Keep a job running, and give a function that waits until its reader sees so many rows."""
 
-    def wait_for_batches(count):
+    def wait_for(reader, rows):
         deadline = time.monotonic() + 120
-        while len(log.versions()) < count:
+        while not spark.streams.active or reader(Workspace(spark, out_dir)).count() != rows:
             assert time.monotonic() < deadline and not running.done()
-            time.sleep(0.1)
+            time.sleep(0.2)
 
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(
-            jobs.applicant_stream_scoring, spark, data_dir, tmp_path, poll_seconds=1
-        )
+        running = pool.submit(job, spark, data_dir, out_dir, poll_seconds=1)
         try:
-            wait_for_batches(1)
-            assert decision_log(Workspace(spark, tmp_path)).count() == 1
-            land(data_dir, "applications", [submission(1), submission(2, credit_score=400)])
-            wait_for_batches(2)
+            yield wait_for
         finally:
-            for query in spark.streams.active:
+            queries = spark.streams.active
+            for query in queries:
                 query.processAllAvailable()
+            for query in queries:
                 query.stop()
-        decisions = running.result().select("submission_id", "decision").collect()
-    assert sorted(decisions) == [(1, "APPROVE"), (2, "REJECT")]
+        running.result()
+
+
+def test_a_polling_stream_decides_on_files_as_they_land(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", applications=[submission(1)])
+    with polling(spark, jobs.applicant_stream_scoring, data_dir, tmp_path) as wait_for:
+        wait_for(decision_log, rows=1)
+        land(data_dir, "applications", [submission(1), submission(2, credit_score=400)])
+        wait_for(decision_log, rows=2)
+    decisions = decision_log(Workspace(spark, tmp_path)).select("submission_id", "decision")
+    assert sorted(decisions.collect()) == [(1, "APPROVE"), (2, "REJECT")]
+
+
+def test_polling_tallies_follow_the_log_as_it_grows(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", loan_csv_lines=[csv_line(1, csv_text(1))])
+    with polling(spark, jobs.stream_csv_intake, data_dir, tmp_path) as wait_for:
+        wait_for(file_tallies, rows=1)
+        land(data_dir, "loan_csv_lines", [csv_line(2, "no loan", file_name="b.csv")])
+        wait_for(file_tallies, rows=2)
+    assert_matches_sql(file_tallies(Workspace(spark, tmp_path)), "stream_csv_intake", data_dir)
