@@ -51,3 +51,10 @@ def test_bins_with_equal_and_missing_edges(spark, goes_up, search):
     rows = [(x, sorted(rng.choices(range(6), k=size))) for size in range(9) for x in range(-1, 7)]
     binned = add_bin(small_frame(spark, rows, "x int, edges array<int>"), "x", 8, goes_up)
     assert [row.bin_no for row in binned.collect()] == [search(edges, x) for x, edges in rows]
+
+
+def test_values_at_ranks_among_ties_and_extremes(spark):
+    values = sorted([-(2**63), 2**63 - 1, *[5] * 4, *range(10**15, 10**15 + 30, 10)])
+    rows = small_frame(spark, zip(values), "value bigint")
+    for rank, value in enumerate(values, start=1):
+        assert ordering.value_at_rank(rows, "value", rank) == (value, rank - values.index(value))

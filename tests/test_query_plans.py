@@ -5,10 +5,12 @@ import re
 import pytest
 
 from loanscope import jobs
+from loanscope.models.over_time import deal_by_time, loans_until
 from loanscope.operators.scoring import add_scores, score_applicants
+from loanscope.settings import Sampling
 from loanscope.sources.deliveries import parse_lines
 from loanscope.sources.scorecards import known_scorecards
-from loanscope.sources.tables import read_table
+from loanscope.sources.tables import read_table, valid_loans
 
 # The JVM only interprets a method of more bytes than this.
 COMPILED_METHOD_LIMIT = 8000
@@ -78,3 +80,13 @@ def test_long_formulas_stay_small_enough_to_be_compiled(spark, small_dir, capsys
         rows.explain("codegen")
         sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
         assert sizes and all(0 < int(size) < COMPILED_METHOD_LIMIT for size in sizes)
+
+
+def test_the_end_of_a_training_period_reaches_the_scan(spark, small_dir, capsys):
+    loans_until(read_table(spark, small_dir, "loans"), 1_640_995_200_000_000).explain("formatted")
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(applied_at,2022-", capsys.readouterr().out)
+
+
+def test_the_split_by_time_shuffles_no_loan(spark, small_dir, capsys):
+    deal_by_time(valid_loans(spark, small_dir), Sampling()).rows.explain()
+    assert "Exchange" not in capsys.readouterr().out
