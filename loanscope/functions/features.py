@@ -54,7 +54,13 @@ FLAGS = {
 # The usual values of the two text attributes.
 _USUAL_LEVELS = {
     "home_ownership": ("MORTGAGE", "OWN", "RENT"),
-    "loan_purpose": ("debt_consolidation", "home_improvement", "major_purchase", "medical", "other"),
+    "loan_purpose": (
+        "debt_consolidation",
+        "home_improvement",
+        "major_purchase",
+        "medical",
+        "other",
+    ),
 }
 
 

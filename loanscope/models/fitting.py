@@ -39,7 +39,7 @@ _SCALED = "scaled_"
 class TrainingRows(NamedTuple):
     """Valid loans with their raw attributes, how many there are of each class, and their features.
 
-    Several fits on the same loans can share their ``vectors`` from ``lay_out``, or their ``scaler``.
+    Fits on the same loans can share their ``vectors`` from ``lay_out``, or their ``scaler``.
     """
 
     loans: DataFrame

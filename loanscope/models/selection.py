@@ -75,7 +75,7 @@ def can_train(sizes: ClassSizes, settings: Settings) -> bool:
 
 
 def lay_out_deal(deal: Deal, features: FeatureSet) -> DataFrame:
-    """The stored vectors of all dealt loans with their ``fold``, in tasks that suit the train set."""
+    """The stored vectors of all loans with their ``fold``, in tasks that suit the train set."""
     return lay_out(TrainingRows(deal.rows, deal.train, features), keep=["fold"])
 
 

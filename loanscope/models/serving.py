@@ -41,7 +41,7 @@ def add_verdicts(
 
 
 def explain_rejections(submissions: DataFrame, workspace: Workspace, choice: Choice) -> DataFrame:
-    """Store a saved model's decisions as ``explained_decisions``, and give each rejection's reasons."""
+    """Store a saved model's decisions as ``explained_decisions``, and explain its rejections."""
     champion = choice.load()
     model, trees = champion.model, None
     if model.name != Logistic.name:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanscope.functions.decisions import decision, is_rejected, profit, risk_band
+from loanscope.functions.decisions import is_rejected, profit, risk_band
 from loanscope.functions.features import CREDIT_BANDS, FEATURE_NAMES, INDICATORS
 from loanscope.functions.scorecard import Scorecard
 from loanscope.functions.sql import array, double, inline, named, sigmoid, text

@@ -37,15 +37,16 @@ def import_loan_exports(
 ) -> DataFrame:
     """Turn stored spreadsheet exports into typed loans with new ids, and quarantine the rest.
 
-    Only the form of files and records is judged. Those that fail go to ``unreadable_exports`` and to
-    the partition ``is_malformed=true`` of ``exported_records``. The current version of ``imported``
-    is a folder of input tables, from which the training jobs can read ``loans``.
+    Only the form of files and records is judged. Those that fail go to ``unreadable_exports`` and
+    to the partition ``is_malformed=true`` of ``exported_records``. The current version of
+    ``imported`` is a folder of input tables, from which the training jobs can read ``loans``.
     """
     workspace = Workspace(spark, out_dir)
     files = read_table(spark, data_dir, "loan_export_files")
     opened = open_exports(files)
     unreadable = opened.where("problem IS NOT NULL").select(*files.columns, "problem")
-    log.info("quarantined %d files", workspace.write_table("unreadable_exports", unreadable).count())
+    quarantined = workspace.write_table("unreadable_exports", unreadable)
+    log.info("quarantined %d files", quarantined.count())
     records = workspace.write_table("exported_records", parse_exports(opened), ["is_malformed"])
     log.info("quarantined %d malformed records", records.where("is_malformed").count())
 

@@ -195,7 +195,7 @@ class Settings:
         _require_choice(self, "select_by", "test_auc", "cv_mean")
         _require_choice(self, "decide_by", "simulated_profit", "intended_profit")
         _require_choice(self, "decide_with", "scorecard", "champion")
-        _require(self.threshold is None or 0 < self.threshold < 1, "threshold must be inside 0 to 1")
+        _require(self.threshold is None or 0 < self.threshold < 1, "threshold must lie in (0, 1)")
         _require_counts(self, "min_class_rows", "concurrent_fits")
 
     @property

@@ -79,5 +79,6 @@ def with_new_ids(records: DataFrame) -> DataFrame:
     starts = running_totals(files, [], ["file_id"], ["size"]).selectExpr(
         "file_id", "running_size - size AS before"
     )
-    placed = look_up(records, starts, "file_id", "record_no", starts.selectExpr(SIZE_IN_BYTES).first()[0])
+    size = starts.selectExpr(SIZE_IN_BYTES).first()[0]
+    placed = look_up(records, starts, "file_id", "record_no", size)
     return placed.selectExpr(*records.columns, "before + record_no AS application_id")

@@ -62,7 +62,7 @@ def _whole_number(digits: str) -> int | float:
 
 
 def _without_nesting(payload: str, decoder: json.JSONDecoder) -> str:
-    """Check each nested value, innermost first and without recursion, and put ``[]`` in its place."""
+    """Check each nested value, innermost first and without recursion, and replace it by ``[]``."""
     levels: list[list[str]] = [[]]
     done = 0
     for token in _STRING_OR_BRACKET.finditer(payload):

@@ -1,6 +1,6 @@
 """The streaming jobs.
 
-No row is ever dropped for being late, so there are no watermarks. The ids seen so far lie in Spark's
+No row is ever dropped for being late, so there are no watermarks. The ids seen so far lie in the
 RocksDB state store, where a batch touches only its own. Rows that are only appended go to Spark's
 file sink, and figures that change go to tables that take each micro-batch once.
 

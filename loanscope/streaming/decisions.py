@@ -149,7 +149,9 @@ def _new_matches(batch: DataFrame, logged: DataFrame) -> DataFrame:
     related = logged.join(batch.select("application_id").distinct(), "application_id", "left_semi")
     decisions, reports = _decisions_and_reports(related)
     year_after = reports.where(reports.reported.between(span.reports_from, span.reports_to))
-    year_before = decisions.where(decisions.submitted.between(span.decisions_from, span.decisions_to))
+    year_before = decisions.where(
+        decisions.submitted.between(span.decisions_from, span.decisions_to)
+    )
     others = year_before.join(new_decisions.select("submission_id"), "submission_id", "left_anti")
     return (
         join_in_blocks(new_decisions, year_after, "application_id")

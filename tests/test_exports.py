@@ -36,8 +36,10 @@ def imported(spark, tmp_path):
 
 
 def test_records_are_numbered_past_empty_lines_and_malformed_ones(imported):
-    good = [record(loan_purpose='"a\r\n""b"", c"'), "," * 12, record(age='"+7"', loan_purpose="x\ry")]
-    bad = [record(age=x) for x in (" 7", "7.0", 2**31)] + [record(dti_ratio="1e999"), record() + ","]
+    good = [record(loan_purpose='"a\r\n""b"", c"'), "," * 12]
+    good += [record(age='"+7"', loan_purpose="x\ry")]
+    bad = [record(age=x) for x in (" 7", "7.0", 2**31)]
+    bad += [record(dti_ratio="1e999"), record() + ","]
     loans, workspace = imported(["\ufeff\r\n" + "\r\n\n".join([HEADER, good[0], *bad, *good[1:]])])
     assert sorted(loans.select("record_no", "age", "loan_purpose", "is_default").collect()) == [
         (1, 38, 'a\r\n"b", c', 1),
@@ -64,7 +66,8 @@ def test_unreadable_files_give_no_loans(imported):
 
 def test_columns_in_any_order_become_a_table_to_train_on(spark, imported):
     names, values = ([*reversed(line.split(","))] for line in (HEADER, record()))
-    content = "\n".join(",".join(f'"{x}"' for x in ["note", *row]) for row in (names, values, values))
+    rows = (["note", *row] for row in (names, values, values))
+    content = "\n".join(",".join(f'"{x}"' for x in row) for row in rows)
     loans, workspace = imported([content, content])
     assert [row[2:] for row in sorted(loans.collect())] == [
         (n, *APPLICANT.values(), 1) for n in range(1, 5)
@@ -107,4 +110,5 @@ def test_sample_exports_in_any_order_match_pythons_reader(spark, medium_dir, tmp
     assert_same_rows(loans.drop("application_id").collect(), expected)
     assert loans.select("application_id").distinct().count() == len(expected) > 1000
     reversed_dir = write_tables(tmp_path / "data", loan_export_files=files[::-1])
-    assert_same_rows(jobs.import_loan_exports(spark, reversed_dir, tmp_path).collect(), loans.collect())
+    again = jobs.import_loan_exports(spark, reversed_dir, tmp_path)
+    assert_same_rows(again.collect(), loans.collect())

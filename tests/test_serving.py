@@ -94,7 +94,7 @@ def test_the_reasons_are_those_of_the_champion(spark, awkward_dir, workspace, de
 
 
 def test_outcomes_are_set_against_the_champions_decisions(spark, workspace, tmp_path):
-    applications = [submission(n, credit_score=300 + 11 * n, dti_ratio=n % 9 / 9) for n in range(50)]
+    applications = [submission(n, credit_score=300 + 11 * n, dti_ratio=n / 50) for n in range(50)]
     data_dir = write_tables(tmp_path, applications=applications, scorecards=[])
     decided = jobs.applicant_batch_scoring(spark, data_dir, workspace.path, WITH_CHAMPION)
     outcomes = jobs.decision_outcomes(spark, data_dir, workspace.path, WITH_CHAMPION)

@@ -42,7 +42,10 @@ def test_a_safe_branch_gains_from_its_own_threshold(run):
     branches = [{"branch_id": 1, "branch_name": "One", "channel_type": "office"}]
     assert_same_rows(
         run(jobs.branch_thresholds, holdout_scores=scores, branches=branches).collect(),
-        [("m", 1, "office", 2, 1, 1.0, 0.15, 500, 500), ("m", None, None, 2, 0, None, 0.45, 1000, 0)],
+        [
+            ("m", 1, "office", 2, 1, 1.0, 0.15, 500, 500),
+            ("m", None, None, 2, 0, None, 0.45, 1000, 0),
+        ],
     )
 
 
