@@ -13,6 +13,8 @@ from loanscope.functions.sql import computed_apart, named
 # Tells documents apart even where ids are null or repeated, and orders them by id with nulls last.
 DOCUMENT_KEY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS digest)"
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def carry(rows: DataFrame, **working: str | Column) -> DataFrame:
     """Pack all columns into ``row``, where they cannot clash with the ``working`` ones."""
@@ -50,6 +52,14 @@ def per_key(rows: DataFrame, key: str, **aggregates: str) -> DataFrame:
     return summary.agg(F.max(key).alias(key), *named(**aggregates)).drop("_key")
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of a few fixed-width columns as the side that a join hashes.
+
+    It is broadcast if its counted rows allow that, and is hashed partition by partition otherwise.
+    """
+    return stored.hint("broadcast" if stored.count() <= MAX_BROADCAST_ROWS else "shuffle_hash")
+
+
 def parts_for(amount: int, per_part: int) -> int:
     """How many parts hold ``amount`` at ``per_part`` each; at least one."""
     return max(1, -(-amount // per_part))

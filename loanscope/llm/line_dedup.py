@@ -13,14 +13,21 @@ from pyspark.sql import functions as F
 
 from loanscope.functions.sql import array, named, text
 from loanscope.llm.components import with_component
-from loanscope.llm.frames import DOCUMENT_KEY, carry, in_steps, per_key, unpack
-from loanscope.llm.linking import similar_groups
+from loanscope.llm.frames import (
+    DOCUMENT_KEY,
+    broadcast_if_small,
+    carry,
+    in_steps,
+    per_key,
+    unpack,
+)
+from loanscope.llm.linking import Sets, similar_groups
 from loanscope.llm.scratch import Scratch, lasting
 
 _HAS_A_WORD = f"line RLIKE {text(r'[^\x20\x09-\x0D]')}"
 
 # Shingles are cut from UTF-32, where finding a character does not mean reading all before it.
-_WIDE = "encode(lower(line), 'UTF-32')"
+_WIDE = "encode(lower({}), 'UTF-32')"
 
 # Shingles hashed per generated row. More of them mean fewer updates of the aggregation buffer.
 _SHINGLES_PER_ROW = 16
@@ -48,6 +55,12 @@ class LineMatching:
         """The hash of the shingle of ``wide`` that begins at this byte."""
         return f"xxhash64(substring(wide, {start}, {4 * self.width}))"
 
+    def shingles(self, line: str) -> str:
+        """The distinct shingles of a line."""
+        hashes = f"transform(sequence(1, {self.last_start()}, 4), at -> {self.shingle('at')})"
+        # A lambda variable is passed by reference, where a column is copied for every shingle.
+        return f"array_distinct(transform(array({_WIDE.format(line)}), wide -> {hashes})[0])"
+
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every ``line`` with a word: its ``document``, its ``position`` there, and its hash."""
@@ -59,11 +72,6 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_wide(lines: DataFrame) -> DataFrame:
-    distinct = lines.select("node", "line").dropDuplicates(["node"])
-    return in_steps(distinct, wide=_WIDE).drop("line")
-
-
 def _band_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The ``buckets`` of each distinct line, one per band of its MinHash signature."""
     hashes = {
@@ -74,8 +82,9 @@ def _band_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
         for order in range(matching.bands * matching.rows)
     ]
     buckets = array(f"xxhash64({', '.join(band)})" for band in batched(minima, matching.rows))
+    distinct = lines.select("node", "line").dropDuplicates(["node"])
     return (
-        _distinct_wide(lines)
+        in_steps(distinct, wide=_WIDE.format("line"))
         .selectExpr("*", f"{matching.last_start()} AS last")
         .selectExpr("*", f"explode(sequence(1, last, {4 * _SHINGLES_PER_ROW})) AS start")
         .select("node", *named(**hashes))
@@ -84,12 +93,6 @@ def _band_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
-def _shingle_sets(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    starts = f"sequence(1, {matching.last_start()}, 4)"
-    shingles = f"array_distinct(transform({starts}, start -> {matching.shingle('start')}))"
-    return _distinct_wide(lines).selectExpr("node", f"{shingles} AS shingles")
-
-
 def _matching_lines(lines: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
     """The ``component`` of each distinct line that matches another."""
     banded = scratch.store(_band_buckets(lines, matching))
@@ -100,8 +103,9 @@ def _matching_lines(lines: DataFrame, matching: LineMatching, scratch: Scratch)
         entries.join(leaders.hint("shuffle_hash"), "bucket").where("node != leader").drop("size")
     )
     compared = followers.selectExpr("explode(array(node, leader)) AS node").distinct()
-    wanted = lines.join(scratch.store(compared), "node", "left_semi")
-    sets = scratch.store(_shingle_sets(wanted, matching))
+    wanted = lines.join(broadcast_if_small(scratch.store(compared)), "node", "left_semi")
+    contents = wanted.selectExpr("node", "line AS content").dropDuplicates(["node"])
+    sets = Sets(scratch.store(contents), matching.shingles)
     pairs = followers.selectExpr("node AS a", "leader AS b")
     return similar_groups(pairs, followers.drop("leader"), sets, matching.percent, scratch)
 

@@ -7,26 +7,42 @@ Wang, Lin and Yu, 2008), which finds every remaining link among them. Only built
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.functions.sql import named
 from loanscope.llm.components import connected_components, with_component
-from loanscope.llm.frames import per_key
+from loanscope.llm.frames import in_steps, per_key
 from loanscope.llm.scratch import Scratch
 
 # The postings of a frequent shingle are joined in blocks of about this many, each in any task.
 BLOCK_POSTINGS = 512
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+class Sets(NamedTuple):
+    """Each ``node`` with its ``content``, and the expression for the distinct shingles of that.
+
+    It is the content that is shuffled, which may be far smaller than its shingles.
+    """
+
+    contents: DataFrame
+    shingles_of: Callable[[str], str] = lambda content: content
+
+
+def _verified(pairs: DataFrame, sets: Sets, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets have a Jaccard similarity of at least ``percent``."""
-    overlap = "size(array_intersect(of_a, of_b))"
-    return (
+    with_contents = (
         pairs.selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
         .distinct()
-        .join(sets.selectExpr("node AS a", "shingles AS of_a"), "a")
-        .join(sets.selectExpr("node AS b", "shingles AS of_b"), "b")
+        .join(sets.contents.selectExpr("node AS a", "content AS in_a"), "a")
+        .join(sets.contents.selectExpr("node AS b", "content AS in_b"), "b")
+    )
+    overlap = "size(array_intersect(of_a, of_b))"
+    return (
+        in_steps(with_contents, of_a=sets.shingles_of("in_a"), of_b=sets.shingles_of("in_b"))
         .where(f"{100 + percent}L * {overlap} >= {percent}L * (size(of_a) + size(of_b))")
         .select("a", "b")
     )
@@ -105,7 +121,7 @@ def _remaining_pairs(postings: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def similar_groups(
-    likely_pairs: DataFrame, members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch
+    likely_pairs: DataFrame, members: DataFrame, sets: Sets, percent: int, scratch: Scratch
 ) -> DataFrame:
     """The components that verifying every pair of every bucket would give.
 
@@ -117,7 +133,9 @@ def similar_groups(
     unsettled = scratch.store(_unsettled(members, components))
     if unsettled.isEmpty():
         return components
-    postings = scratch.store(_postings(sets.join(unsettled, "node", "left_semi"), percent))
+    contents = sets.contents.join(unsettled, "node", "left_semi")
+    shingled = scratch.store(contents.select("node", *named(shingles=sets.shingles_of("content"))))
+    postings = scratch.store(_postings(shingled, percent))
     postings = scratch.store(_around_hubs(postings))
     for more_pairs in (_pairs_with_hubs, _remaining_pairs):
         links = scratch.store(_verified(more_pairs(postings, components), sets, percent))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanscope.functions.sql import inline, named
 from loanscope.llm.components import with_component
 from loanscope.llm.frames import DOCUMENT_KEY, carry, per_key, unpack
-from loanscope.llm.linking import similar_groups
+from loanscope.llm.linking import Sets, similar_groups
 from loanscope.llm.minhash import PATH_LABELS, Forest
 from loanscope.llm.scratch import Scratch, lasting
 from loanscope.operators.ordering import in_slices, within_slice
@@ -49,7 +49,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, forest: Forest) -> DataFra
         return pa.array(sets, pa.list_(pa.int64()))
 
     texts = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text").join(wanted, "document")
-    return texts.dropDuplicates(["node"]).select("node", shingles("text").alias("shingles"))
+    return texts.dropDuplicates(["node"]).select("node", shingles("text").alias("content"))
 
 
 def _shared_regions(distinct: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def _leaders(docs: DataFrame, forest: Forest) -> DataFrame:
         distinct = scratch.store(worded.dropDuplicates(["node"]))
         members = scratch.store(_shared_regions(distinct))
         wanted = distinct.join(members.select("node").distinct(), "node").select("node", "document")
-        sets = scratch.store(_shingle_sets(docs, scratch.store(wanted), forest))
+        sets = Sets(scratch.store(_shingle_sets(docs, scratch.store(wanted), forest)))
         components = similar_groups(
             _nearest_in_forest(members), members.drop("path"), sets, forest.percent, scratch
         )
