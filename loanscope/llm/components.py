@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from loanscope.functions.sql import named
-from loanscope.llm.frames import per_key
+from loanscope.llm.frames import parts_for, per_key
 from loanscope.llm.scratch import Scratch
 
+_EDGES_PER_FILE = 500_000
+
 
 def _unite_and_compress(edges: DataFrame) -> DataFrame:
     """One round on edges that point from a ``node`` to a smaller ``target``.
@@ -32,14 +34,15 @@ def _unite_and_compress(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each ``node`` linked to another by ``a`` and ``b``, the least node of its ``component``.
+    """For each ``node`` that stored links ``a``, ``b`` lead to a smaller one, the least ``component``.
 
     Edges never multiply, and the rounds grow with the logarithm of the longest path. A hub's edges
     are aggregated before they are shuffled, and are split over tasks where they are joined.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS target")
+    files = parts_for(links.count(), _EDGES_PER_FILE)
     while True:
-        edges = scratch.store(_unite_and_compress(edges))
+        edges = scratch.store(_unite_and_compress(edges).coalesce(files))
         if edges.where("moved").isEmpty():
             return edges.selectExpr("node", "target AS component")
 

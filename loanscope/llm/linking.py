@@ -11,7 +11,6 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loanscope.functions.sql import named
 from loanscope.llm.components import connected_components, with_component
@@ -21,6 +20,9 @@ from loanscope.llm.scratch import Scratch
 # The postings of a frequent shingle are joined in blocks of about this many, each in any task.
 BLOCK_POSTINGS = 512
 
+# Each round of probing tries this many times more partners than the one before.
+PROBE_GROWTH = 64
+
 
 class Sets(NamedTuple):
     """Each ``node`` with its ``content``, and the expression for the distinct shingles of that.
@@ -72,73 +74,94 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _around_hubs(postings: DataFrame) -> DataFrame:
-    """Add each shingle's ``hub``, the smallest set that can be the smaller one of a pair there.
+def _within_reach(postings: DataFrame) -> DataFrame:
+    """The postings that can have a partner, with ``is_hub`` for each shingle's likeliest partner.
 
-    A set that cannot reach even the hub's size has no partner at that shingle, and is left out.
+    The smaller set of a pair reaches its own size, and both reach that of the smallest such set.
     """
-    hubs = per_key(postings.where("reach >= size"), "shingle", least="min(struct(size, node))")
+    hubs = per_key(
+        postings.where("reach >= size"),
+        "shingle",
+        least_size="min(size)",
+        hub="max(struct(reach - size, node)).node",
+    )
     return (
         postings.join(hubs, "shingle")
-        .where("least(size, reach) >= least.size")
-        .selectExpr(*postings.columns, "least.node AS hub")
+        .where("least(size, reach) >= least_size")
+        .selectExpr(*postings.columns, "node = hub AS is_hub")
     )
 
 
-def _pairs_with_hubs(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """Each set and its hubs in other components. This gathers variants of one passage."""
-    pairs = with_component(postings.select("node", "hub").distinct(), components)
-    turned = pairs.selectExpr("node AS a", "component AS home", "hub AS node")
-    return with_component(turned, components).where("home != component").selectExpr("a", "node AS b")
-
-
-def _remaining_pairs(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs across components that a shingle leaves possible.
+def _contested(postings: DataFrame, components: DataFrame) -> DataFrame:
+    """The postings of shingles in several components, each with the size of its shingle's ``crowd``.
 
-    Only sets outside a shingle's largest component look for partners there, so the members of a
-    large group never meet each other.
+    Only a set outside the shingle's largest component ``is_seeker``, so the members of a large
+    group never meet each other.
     """
     labelled = with_component(postings, components)
     crowds = per_key(
         labelled.groupBy("shingle", "component").agg(*named(members="count(*)")),
         "shingle",
-        largest="max(struct(members, component)).component",
-        blocks=f"ceil(sum(members) / {BLOCK_POSTINGS})",
-        components="count(*)",
+        largest="max(struct(members, component))",
+        crowd="sum(members)",
     )
-    contested = labelled.join(crowds.where("components > 1"), "shingle")
-    posted = contested.selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
-    seeking = contested.where("component != largest").select(
+    return labelled.join(crowds.where("crowd > largest.members"), "shingle").selectExpr(
+        *labelled.columns, "crowd", "component != largest.component AS is_seeker"
+    )
+
+
+def _probing_pairs(contested: DataFrame, probes: int) -> DataFrame:
+    """The possible pairs of each seeker with the hub and about ``probes`` others of a shingle."""
+    blocked = contested.selectExpr("*", f"least(crowd, {probes}) div {BLOCK_POSTINGS} + 1 AS blocks")
+    place_in_crowd = f"pmod(hash(node), {2**30}) / {2**30} * crowd"
+    probed = blocked.where(f"is_hub OR {place_in_crowd} < {probes}")
+    seeking = blocked.where("is_seeker").selectExpr(
         "shingle",
-        F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"),
-        F.struct("node", "component", "size", "reach").alias("seeker"),
+        "explode(sequence(0L, blocks - 1)) AS block",
+        "struct(node, component, size, reach) AS seeker",
     )
     return (
-        posted.join(seeking, ["shingle", "block"])
+        probed.selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
+        .join(seeking, ["shingle", "block"])
         .where("component != seeker.component AND size <= seeker.reach AND seeker.size <= reach")
         .selectExpr("node AS a", "seeker.node AS b")
     )
 
 
+def _settle(
+    postings: DataFrame, components: DataFrame, sets: Sets, percent: int, scratch: Scratch
+) -> DataFrame:
+    """Let seekers try the hubs, and then ever more of each crowd until they have tried all of it.
+
+    A seeker needs only one link to a group, and stops seeking there once it has found one.
+    """
+    probes = 0
+    while True:
+        contested = scratch.store(_contested(postings, components))
+        largest_crowd = contested.selectExpr("max(crowd)").first()[0]
+        if largest_crowd is None:
+            return components
+        links = scratch.store(_verified(_probing_pairs(contested, probes), sets, percent))
+        if not links.isEmpty():
+            components = connected_components(links.union(components), scratch)
+        if probes >= largest_crowd:
+            return components
+        postings, probes = contested.select(*postings.columns), PROBE_GROWTH * max(1, probes)
+
+
 def similar_groups(
     likely_pairs: DataFrame, members: DataFrame, sets: Sets, percent: int, scratch: Scratch
 ) -> DataFrame:
     """The components that verifying every pair of every bucket would give.
 
-    ``members`` has ``bucket`` and ``node``, and ``sets`` the distinct ``shingles`` of each node.
-    The ``likely_pairs`` of ``a`` and ``b`` are tried first.
+    ``members`` has ``bucket`` and ``node``. The ``likely_pairs``, ``a`` and ``b``, are tried first.
     """
     links = scratch.store(_verified(likely_pairs, sets, percent))
     components = connected_components(links, scratch)
-    unsettled = scratch.store(_unsettled(members, components))
+    unsettled = scratch.store(sets.contents.join(_unsettled(members, components), "node", "left_semi"))
     if unsettled.isEmpty():
         return components
-    contents = sets.contents.join(unsettled, "node", "left_semi")
-    shingled = scratch.store(contents.select("node", *named(shingles=sets.shingles_of("content"))))
-    postings = scratch.store(_postings(shingled, percent))
-    postings = scratch.store(_around_hubs(postings))
-    for more_pairs in (_pairs_with_hubs, _remaining_pairs):
-        links = scratch.store(_verified(more_pairs(postings, components), sets, percent))
-        if not links.isEmpty():
-            components = connected_components(links.union(components), scratch)
-    return components
+    shingled = unsettled.select("node", *named(shingles=sets.shingles_of("content")))
+    postings = scratch.store(_within_reach(scratch.store(_postings(shingled, percent))))
+    contents = scratch.store(unsettled.join(postings, "node", "left_semi"))
+    return _settle(postings, components, sets._replace(contents=contents), percent, scratch)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanscope.functions.sql import inline, named
 from loanscope.llm.components import with_component
-from loanscope.llm.frames import DOCUMENT_KEY, carry, per_key, unpack
+from loanscope.llm.frames import DOCUMENT_KEY, broadcast_if_small, carry, per_key, unpack
 from loanscope.llm.linking import Sets, similar_groups
 from loanscope.llm.minhash import PATH_LABELS, Forest
 from loanscope.llm.scratch import Scratch, lasting
@@ -48,7 +48,8 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, forest: Forest) -> DataFra
         sets = [each.view(np.int64) for each in forest.shingle_sets(texts)]
         return pa.array(sets, pa.list_(pa.int64()))
 
-    texts = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text").join(wanted, "document")
+    keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text")
+    texts = keyed.join(broadcast_if_small(wanted), "document")
     return texts.dropDuplicates(["node"]).select("node", shingles("text").alias("content"))
 
 

@@ -27,6 +27,7 @@ def test_a_shuffled_path_a_star_repeats_and_loops(spark, scratch):
 
 def test_a_crowded_bucket_is_settled_without_any_likely_pair(spark, scratch, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_POSTINGS", 4)
+    monkeypatch.setattr(linking, "PROBE_GROWTH", 6)
     rng = random.Random(2)
     sets = {node: set(rng.sample(range(19), rng.randint(4, 14))) for node in range(250)}
     expected = {node: least for node, least in least_connected(sets).items() if node != least}
