@@ -13,7 +13,7 @@ from loanscope.functions.sql import computed_apart, named
 # Tells documents apart even where ids are null or repeated, and orders them by id with nulls last.
 DOCUMENT_KEY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS digest)"
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def carry(rows: DataFrame, **working: str | Column) -> DataFrame:

@@ -6,7 +6,6 @@ Only built-in functions run. Lines and shingles go by their 64-bit hashes.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +28,8 @@ _HAS_A_WORD = f"line RLIKE {text(r'[^\x20\x09-\x0D]')}"
 # Shingles are cut from UTF-32, where finding a character does not mean reading all before it.
 _WIDE = "encode(lower({}), 'UTF-32')"
 
-# Shingles hashed per generated row. More of them mean fewer updates of the aggregation buffer.
-_SHINGLES_PER_ROW = 16
+# How many other bins an empty one tries before it settles for the line's least hash.
+_BORROWING_TRIES = 32
 
 
 @dataclass(frozen=True)
@@ -72,36 +71,40 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _band_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The ``buckets`` of each distinct line, one per band of its MinHash signature."""
-    hashes = {
-        f"h{i}": matching.shingle(f"least(start + {4 * i}, last)") for i in range(_SHINGLES_PER_ROW)
-    }
-    minima = [
-        f"min(least({', '.join(f'{name} ^ xxhash64({order})' for name in hashes)}))"
-        for order in range(matching.bands * matching.rows)
-    ]
-    buckets = array(f"xxhash64({', '.join(band)})" for band in batched(minima, matching.rows))
+def band_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """The ``buckets`` of each distinct ``node`` and ``line``, one per band of its signature.
+
+    The signature needs one hash per shingle: its low bits choose a bin, and each bin keeps its
+    least hash. An empty bin borrows from others in an order of its own (Shrivastava, 2017).
+    """
+    bins, rows = matching.bands * matching.rows, matching.rows
+    minima = array(f"min(shingle) FILTER (WHERE bin = {number})" for number in range(bins))
+    lenders = ", ".join(f"minima[pmod(hash(j, {n}), {bins})]" for n in range(_BORROWING_TRIES))
+    bucket = f"xxhash64(band, slice(signature, band * {rows} + 1, {rows}))"
     distinct = lines.select("node", "line").dropDuplicates(["node"])
-    return (
+    binned = (
         in_steps(distinct, wide=_WIDE.format("line"))
-        .selectExpr("*", f"{matching.last_start()} AS last")
-        .selectExpr("*", f"explode(sequence(1, last, {4 * _SHINGLES_PER_ROW})) AS start")
-        .select("node", *named(**hashes))
+        .selectExpr("*", f"explode(sequence(1, {matching.last_start()}, 4)) AS start")
+        .select("node", *named(shingle=matching.shingle("start")))
+        .selectExpr("*", f"shiftright(int(shingle & 65535) * {bins}, 16) AS bin")
         .groupBy("node")
-        .agg(*named(buckets=buckets))
+        .agg(*named(minima=minima))
     )
+    return in_steps(
+        binned,
+        signature=f"transform(minima, (own, j) -> coalesce(own, {lenders}, array_min(minima)))",
+        buckets=f"transform(sequence(0, {matching.bands - 1}), band -> {bucket})",
+    ).select("node", "buckets")
 
 
 def _matching_lines(lines: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
     """The ``component`` of each distinct line that matches another."""
-    banded = scratch.store(_band_buckets(lines, matching))
+    banded = scratch.store(band_buckets(lines, matching))
     entries = banded.selectExpr("node", "explode(buckets) AS bucket")
-    leaders = per_key(entries, "bucket", leader="min(node)", size="count(*)").where("size > 1")
+    buckets = entries.groupBy("bucket").agg(*named(leader="min(node)", size="count(*)"))
+    leaders = broadcast_if_small(scratch.store(buckets.where("size > 1").drop("size")))
     # Each line is compared with the leaders of its buckets, which settles all pairs with a leader.
-    followers = scratch.store(
-        entries.join(leaders.hint("shuffle_hash"), "bucket").where("node != leader").drop("size")
-    )
+    followers = scratch.store(entries.join(leaders, "bucket").where("node != leader"))
     compared = followers.selectExpr("explode(array(node, leader)) AS node").distinct()
     wanted = lines.join(broadcast_if_small(scratch.store(compared)), "node", "left_semi")
     contents = wanted.selectExpr("node", "line AS content").dropDuplicates(["node"])

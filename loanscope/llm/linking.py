@@ -158,10 +158,10 @@ def similar_groups(
     """
     links = scratch.store(_verified(likely_pairs, sets, percent))
     components = connected_components(links, scratch)
-    unsettled = scratch.store(sets.contents.join(_unsettled(members, components), "node", "left_semi"))
-    if unsettled.isEmpty():
+    unsettled = sets.contents.join(_unsettled(members, components), "node", "left_semi")
+    shingled = scratch.store(unsettled.select("node", *named(shingles=sets.shingles_of("content"))))
+    if shingled.isEmpty():
         return components
-    shingled = unsettled.select("node", *named(shingles=sets.shingles_of("content")))
     postings = scratch.store(_within_reach(scratch.store(_postings(shingled, percent))))
-    contents = scratch.store(unsettled.join(postings, "node", "left_semi"))
+    contents = scratch.store(sets.contents.join(postings.select("node").distinct(), "node"))
     return _settle(postings, components, sets._replace(contents=contents), percent, scratch)

@@ -1,7 +1,12 @@
 """Line dedup against comparing all pairs of lines."""
 
+import random
+
+import pytest
+
 from loanscope.llm import queries
-from loanscope.llm.line_dedup import dedup_lines, drop_repeated_lines
+from loanscope.llm.line_dedup import LineMatching, band_buckets, dedup_lines, drop_repeated_lines
+from loanscope.runtime import small_frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import (
     CLASHING_NAMES,
@@ -53,6 +58,16 @@ def test_the_threshold_is_inclusive_and_counts_characters(spark):
     assert sorted(dedup_lines(documents(spark, rows)).collect())[1] == (2, narrow[:87], 1)
 
 
+@pytest.mark.parametrize("shingles", [10, 50, 400])
+def test_lines_right_at_the_threshold_nearly_always_share_a_bucket(spark, shingles):
+    rng = random.Random(shingles)
+    wholes = [rng.randbytes(shingles // 2 + 4).hex() for _ in range(3000)]
+    lines = enumerate(line for whole in wholes for line in (whole, whole[shingles // 5 :]))
+    banded = band_buckets(small_frame(spark, lines, "node long, line string"), LineMatching())
+    buckets = {node: set(own) for node, own in banded.collect()}
+    assert sum(buckets[n].isdisjoint(buckets[n + 1]) for n in range(0, 6000, 2)) <= 15
+
+
 def test_odd_rows(odd_docs):
     changed = {
         (5, "ONE"): "",
