@@ -34,10 +34,11 @@ def _unite_and_compress(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each ``node`` that stored links ``a``, ``b`` lead to a smaller one, the least ``component``.
+    """Each ``node`` of the stored links ``a``, ``b`` with its ``component``, the least node in it.
 
-    Edges never multiply, and the rounds grow with the logarithm of the longest path. A hub's edges
-    are aggregated before they are shuffled, and are split over tasks where they are joined.
+    That least node has no row itself. Edges never multiply, and the rounds grow with the logarithm
+    of the longest path. A hub's edges are aggregated before they are shuffled, and are split over
+    tasks where they are joined.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS target")
     files = parts_for(links.count(), _EDGES_PER_FILE)

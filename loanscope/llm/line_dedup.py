@@ -156,7 +156,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
 
 def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """Like ``dedup_lines``, in the columns of ``docs`` and without the rows that lost every word."""
+    """Like ``dedup_lines``, in the columns of ``docs`` and without rows that lost every word."""
     cleaned = in_steps(_without_repeats(docs, matching), line="text")
     remaining = cleaned.where(f"n_removed_lines = 0 OR {_HAS_A_WORD}")
     return unpack(remaining.select(F.col("row").withField("text", F.col("line")).alias("row")))

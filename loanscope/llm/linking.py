@@ -66,11 +66,12 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     held = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
     shared = per_key(held, "shingle", holders="count(*)").where("holders > 1")
     from_here_on = "row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle DESC)"
+    reach = f"{100 + percent}L * rest div {percent} - size AS reach"
     return (
         held.join(shared, "shingle")
         .selectExpr("*", f"{from_here_on} AS rest")
         .where(f"100L * rest >= {percent}L * size")
-        .selectExpr("shingle", "node", "size", f"{100 + percent}L * rest div {percent} - size AS reach")
+        .selectExpr("shingle", "node", "size", reach)
     )
 
 
@@ -93,7 +94,7 @@ def _within_reach(postings: DataFrame) -> DataFrame:
 
 
 def _contested(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """The postings of shingles in several components, each with the size of its shingle's ``crowd``.
+    """The postings of shingles in several components, with their number there as ``crowd``.
 
     Only a set outside the shingle's largest component ``is_seeker``, so the members of a large
     group never meet each other.
@@ -112,7 +113,8 @@ def _contested(postings: DataFrame, components: DataFrame) -> DataFrame:
 
 def _probing_pairs(contested: DataFrame, probes: int) -> DataFrame:
     """The possible pairs of each seeker with the hub and about ``probes`` others of a shingle."""
-    blocked = contested.selectExpr("*", f"least(crowd, {probes}) div {BLOCK_POSTINGS} + 1 AS blocks")
+    blocks = f"least(crowd, {probes}) div {BLOCK_POSTINGS} + 1 AS blocks"
+    blocked = contested.selectExpr("*", blocks)
     place_in_crowd = f"pmod(hash(node), {2**30}) / {2**30} * crowd"
     probed = blocked.where(f"is_hub OR {place_in_crowd} < {probes}")
     seeking = blocked.where("is_seeker").selectExpr(

@@ -109,7 +109,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
         sizes = scratch.store(measured.select("source_key", "row.source", "size", "draw"))
         targets = _targets(sizes, recipe, scratch)
         table_bytes = targets.selectExpr(SIZE_IN_BYTES).first()[0]
-        plans = lasting(targets.join(_last_draws(sizes, targets, table_bytes), "source_key", "left"))
+        last_draws = _last_draws(sizes, targets, table_bytes)
+        plans = lasting(targets.join(last_draws, "source_key", "left"))
     repeated = (
         look_up(measured, plans, "source_key", "draw", table_bytes)
         .selectExpr("*", "whole + IF(draw <= last_draw, 1, 0) AS repeats")

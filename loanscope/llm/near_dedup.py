@@ -87,7 +87,7 @@ def _nearest_in_forest(members: DataFrame) -> DataFrame:
 
 
 def _leaders(docs: DataFrame, forest: Forest) -> DataFrame:
-    """Per row, its ``document``, its ``n_shingles``, and its group's first document as ``leader``."""
+    """Per row: ``document``, ``n_shingles``, and its group's first document as ``leader``."""
     with Scratch(docs.sparkSession) as scratch:
         sketches = scratch.store(_sketches(docs, forest))
         worded = sketches.where("node IS NOT NULL")

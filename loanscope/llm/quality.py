@@ -139,7 +139,8 @@ def _with_distances(rows: DataFrame, rules: QualityRules) -> DataFrame:
         hits=f"filter({bare}, w -> w IN ({', '.join(map(text, common))}))",
         word_counts=f"""transform({array(map(text, common))},
             word -> size(hits) - size(array_remove(hits, word)))""",
-        nearest=f"array_min(transform({array(candidates)}, c -> struct({strain} AS strain, c AS c)))",
+        candidates=array(candidates),
+        nearest=f"array_min(transform(candidates, c -> struct({strain} AS strain, c AS c)))",
     )
 
 

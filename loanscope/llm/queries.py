@@ -105,7 +105,7 @@ def packed_pieces(
 def token_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's tokens, and whether they exceed 512. Runs in one ``out_dir`` share a cache."""
+    """Each document's tokens, and if they exceed 512. Runs in one ``out_dir`` share a cache."""
     tokenizer = Tokenizer.from_file(COUNTING_TOKENIZER, tokenizer_dir)
     cache = CountCache(spark, f"{Workspace(spark, out_dir).path}/token_counts", tokenizer)
     counted = count_tokens(_documents(spark, data_dir), cache)

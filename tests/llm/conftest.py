@@ -26,7 +26,7 @@ def mixed_rows(sample_rows):
 
 @pytest.fixture(scope="session")
 def mixed_dir(spark, mixed_rows, tmp_path_factory):
-    """A folder whose ``documents`` are the mixed rows, with null languages and some null sources."""
+    """A folder whose ``documents`` are the mixed rows, without languages or some sources."""
     folder = tmp_path_factory.mktemp("corpus")
     docs = documents(spark, mixed_rows).selectExpr(
         "*", "string(NULL) AS lang", "concat('s', doc_id % 3) AS source", "bigint(NULL) AS n_chars"

@@ -30,7 +30,8 @@ def shingles(text, width):
 
 def brute_force(rows, width):
     sets = {doc_id: shingles(text, width) for doc_id, text in rows}
-    return [(doc, len(sets[doc]), least, doc == least) for doc, least in least_connected(sets).items()]
+    least = least_connected(sets)
+    return [(doc, len(sets[doc]), least[doc], doc == least[doc]) for doc in sets]
 
 
 def test_the_sample_matches_brute_force(spark, medium_dir):

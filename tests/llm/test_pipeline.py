@@ -31,7 +31,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, small_dir, tmp_path
 
     kept = queries.quality_verdicts(spark, tmp_path).where("kept").join(docs, "doc_id")
     assert_same_rows(good, kept.select("doc_id", "text").collect())
-    assert_same_rows(cleaned, [row[:2] for row in test_line_dedup.brute_force(good) if row[1].strip()])
+    without_repeats = test_line_dedup.brute_force(good)
+    assert_same_rows(cleaned, [(doc, text) for doc, text, _ in without_repeats if text.strip()])
     assert tables[1].where("NOT n_chars <=> length(text)").isEmpty()
     leaders = {leader for _, _, leader, _ in test_near_dedup.brute_force(cleaned, 5)}
     assert_same_rows(distinct, [row for row in cleaned if row.doc_id in leaders])

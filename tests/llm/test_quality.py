@@ -18,7 +18,7 @@ def base_counts(text):
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = len({i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(3)})
+    repeated = len({i + j for i, each in enumerate(windows) if seen[each] > 1 for j in range(3)})
     symbols = sum(character in "#*$%&|<>" for character in text)
     failed = len(words) < 50 or 2 * repeated > len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -33,8 +33,8 @@ def test_odd_and_sample_rows_match_plain_counting(spark, mixed_dir, mixed_rows):
 
 def test_verdicts_agree_with_the_labels(spark, medium_dir):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
-    judged = queries.quality_verdicts(spark, medium_dir).where("n_words >= 50").join(labels, "doc_id")
-    kept = to_pandas(judged).groupby("quality").kept.mean()
+    judged = queries.quality_verdicts(spark, medium_dir).where("n_words >= 50")
+    kept = to_pandas(judged.join(labels, "doc_id")).groupby("quality").kept.mean()
     assert kept[0] < 0.05 and kept[1] > 0.99
 
 

@@ -34,7 +34,8 @@ def test_each_distinct_miss_is_added_once_per_tokenizer(spark, odd_docs, tmp_pat
 
 
 def test_stored_counts_are_trusted_even_if_stored_twice(spark, tmp_path):
-    cache, docs = CountCache(spark, tmp_path, Tokenizer.from_file(FILES[0])), documents(spark, [(1, "a")])
+    cache = CountCache(spark, tmp_path, Tokenizer.from_file(FILES[0]))
+    docs = documents(spark, [(1, "a")])
     for _ in range(2):
         cache.add(docs.selectExpr("unhex(sha2(text, 256)) AS digest", "'a b c' AS content"))
     assert count_tokens(docs, cache).collect() == [(1, 1, 3)]

@@ -55,7 +55,8 @@ def test_unsound_vectors_take_no_part(spark):
 
 def test_boxes_and_floors_spare_most_leaves(monkeypatch):
     points = np.random.default_rng(4).integers(-1000, 1000, (4096, 3))
-    tree, multiply, scanned = kd_tree.KdTree(np.arange(4096), points, 16), kd_tree.inner_products, []
+    tree = kd_tree.KdTree(np.arange(4096), points, 16)
+    multiply, scanned = kd_tree.inner_products, []
 
     def counting(left, right):
         scanned.extend([1] * (right.ndim - 1))

@@ -31,7 +31,8 @@ def test_rates_and_an_echo_are_recovered_without_labels():
     rates = np.array([[0.02, 0.05, 0.01, 0.1, 0.03], [0.7, 0.6, 0.4, 0.5, 0.8]])
     fired = rng.random((100_000, 5)) < rates[(rng.random(100_000) < 0.2).astype(int)]
     echo = fired[:, 3] & (rng.random(100_000) < 0.95)
-    votes, counts = np.unique(np.column_stack([fired, echo]) @ 2 ** np.arange(6), return_counts=True)
+    as_bits = np.column_stack([fired, echo]) @ 2 ** np.arange(6)
+    votes, counts = np.unique(as_bits, return_counts=True)
     model = fit_label_model(votes, counts, np.full(len(votes), np.nan), voters=6)
     assert model.shares[1] == pytest.approx(0.2, abs=0.02)
     np.testing.assert_allclose(model.rates[:, :5], rates, atol=0.04)
