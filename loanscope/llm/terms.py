@@ -6,7 +6,8 @@ stems by chance, but few so densely.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase, punctuation
 from typing import NamedTuple
 
@@ -19,12 +20,18 @@ from pyspark.sql import functions as F
 from loanscope.functions.sql import named
 from loanscope.llm.batches import cut_bytes, raw_bytes, slices, split_words
 
+# Gives each row of a batch its chance of being toxic.
+Labeller = Callable[[pa.RecordBatch], np.ndarray]
+
 STEM_LENGTHS = range(3, 9)
 
 # A term is dense if it occurs more than once, and at least once in this many words.
 DENSE = "+"
 _DENSE_SPACING = 250
 
+# The best terms of every ranking task are collected, so there are only a few such tasks.
+_RANKING_TASKS = 32
+
 _FOLDED = bytes.maketrans(
     (ascii_uppercase + punctuation).encode(), (ascii_lowercase + " " * len(punctuation)).encode()
 )
@@ -32,7 +39,7 @@ _WIDE_PUNCTUATION = "¡¿«»‹›„“”‚‘’…–—"
 
 
 class _Words(NamedTuple):
-    """How often each text holds each code of ``vocabulary``, and the texts' ``lengths`` in words."""
+    """How often each text holds each code of ``vocabulary``, and its length in words."""
 
     vocabulary: pa.Array
     numbers: np.ndarray
@@ -49,7 +56,7 @@ class _Words(NamedTuple):
             yield "*", pc.if_else(pc.greater(letters, length), stems, None)
 
     def holding(self, term_of_code: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct pairs of a text's number and a term's number, and which of them are dense."""
+        """The distinct pairs of a text's number and a term's number, and which are dense."""
         terms = term_of_code.fill_null(-1).to_numpy()[self.codes]
         found = terms >= 0
         each = np.repeat((self.numbers[found] << 32) | terms[found], self.counts[found])
@@ -124,10 +131,10 @@ def _tally(spellings: pa.Array, mark: str, terms: np.ndarray, labels: np.ndarray
     )
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(label: Labeller, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"]):
-            words, labels = _words(batch["text"][rows]), batch["label"][rows].to_numpy()
+            words, labels = _words(batch["text"][rows]), label(batch[rows])
             for mark, kind in words.kinds():
                 coded = kind.dictionary_encode()
                 numbers, terms, dense = words.holding(coded.indices)
@@ -135,19 +142,25 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield _tally(coded.dictionary, mark + DENSE, terms[dense], labels[numbers[dense]])
 
 
-def telling_terms(labelled: DataFrame, min_precision: float, at_most: int) -> list[str]:
+def telling_terms(
+    labelled: DataFrame,
+    min_precision: float,
+    at_most: int,
+    label: Labeller = lambda batch: batch["label"].to_numpy(),
+) -> list[str]:
     """The terms that most surely mark a ``text`` whose ``label`` is near 1, surest first.
 
     Every term of every text is counted. A term's precision is the mean label of the texts that hold
     it and of one more that is clean, so a term seen once or twice cannot look certain.
     """
     counts = labelled.select("text", "label").mapInArrow(
-        _count_terms, "term string, texts long, positive double"
+        partial(_count_terms, label), "term string, texts long, positive double"
     )
     surest = (
         counts.groupBy("term")
         .agg(*named(precision="round(sum(positive) / (sum(texts) + 1), 9)"))
         .where(F.col("precision") >= min_precision)
+        .repartition(_RANKING_TASKS)
         .orderBy(F.desc("precision"), "term")
     )
     return [row.term for row in surest.take(at_most)]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -69,43 +70,59 @@ class ToxicityModel:
 
 
 def _with_known_labels(docs: DataFrame, labels: DataFrame, plan: Supervision) -> DataFrame:
-    """Each row's ``text``, and its ``label`` if that is in the bounded sample."""
+    """Each row's ``text`` and ``digest``, and its ``label`` if that is in the bounded sample."""
+    usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    drawn = usable.selectExpr(
+        "doc_id", "toxic", f"shiftrightunsigned(xxhash64({plan.seed}L, doc_id), 1) AS draw"
+    )
+    # Only about twice the sample gets as far as the one task that takes the lowest draws.
     sample = (
-        labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-        .groupBy("doc_id")
+        drawn.where(F.col("draw") / 2.0**63 * usable.count() <= 2 * plan.max_labelled)
+        .groupBy("doc_id", "draw")
         .agg(*named(label="round(avg(toxic))"))
-        .orderBy(F.xxhash64(F.lit(plan.seed), "doc_id"))
+        .orderBy("draw")
         .limit(plan.max_labelled)
+        .drop("draw")
+    )
+    texts = docs.selectExpr(
+        "doc_id", "make_valid_utf8(text) AS text", "unhex(md5(coalesce(text, ''))) AS digest"
     )
-    texts = docs.selectExpr("doc_id", "make_valid_utf8(text) AS text")
     return texts.join(F.broadcast(sample), "doc_id", "left").drop("doc_id")
 
 
-def _fit_to_votes(texts: DataFrame, voters: Voters) -> LabelModel:
-    voted = texts.select(voters.votes("text").alias("votes"), "label")
+def _fit_to_votes(voted: DataFrame, voters: Voters) -> LabelModel:
     counted = voted.groupBy("votes", "label").count().toArrow()
     counted = counted.sort_by([("votes", "ascending"), ("label", "ascending")])
     votes, labels, counts = (column.to_numpy() for column in counted.columns)
     return fit_label_model(votes, counts, labels, len(voters.names))
 
 
-def _with_posterior_labels(texts: DataFrame, voters: Voters, model: LabelModel) -> DataFrame:
+def _with_posterior_labels(voted: DataFrame, model: LabelModel) -> DataFrame:
     @F.arrow_udf("double")
     def posterior(votes: pa.Array) -> pa.Array:
         return pa.array(model.posterior(votes.to_numpy()))
 
-    return texts.withColumn("label", F.coalesce("label", posterior(voters.votes("text"))))
+    return voted.withColumn("label", F.coalesce("label", posterior("votes")))
+
+
+def _posterior_labels(voters: Voters, model: LabelModel, batch: pa.RecordBatch) -> np.ndarray:
+    """The same labels next to their texts. Polling once more spares shuffling the corpus."""
+    known = batch["label"].to_numpy(zero_copy_only=False)
+    return np.where(np.isnan(known), model.posterior(voters.poll(batch["text"])), known)
+
+
+def _examples(texts: DataFrame, taught: DataFrame, terms: list[str]) -> DataFrame:
+    """Each combination of ``terms``, and the ``toxic`` and ``clean`` weight of its texts."""
+    weights = taught.groupBy("digest").agg(*named(toxic="sum(label)", clean="sum(1 - label)"))
+    held = texts.select("digest", terms_among(terms, "text").alias("terms"))
+    weighted = held.dropDuplicates(["digest"]).join(weights, "digest")
+    return weighted.groupBy("terms").agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
 
 
 def _fit_classifier(
-    taught: DataFrame, terms: list[str], l2_penalty: float, scratch: Scratch
+    examples: DataFrame, terms: list[str], l2_penalty: float
 ) -> tuple[float, dict[str, float]]:
-    """Logistic regression on soft labels. Texts with the same terms are one weighted example."""
-    examples = scratch.store(
-        taught.select(terms_among(terms, "text").alias("terms"), "label")
-        .groupBy("terms")
-        .agg(*named(toxic="sum(label)", clean="sum(1 - label)"))
-    )
+    """Logistic regression on soft labels: an example counts for each class by its weight there."""
     rows, texts = examples.selectExpr("count(*)", "sum(toxic + clean)").first()
     both_ways = examples.coalesce(parts_for(rows, _EXAMPLES_PER_TASK)).selectExpr(
         "terms", inline([{"label": "1D", "texts": "toxic"}, {"label": "0D", "texts": "clean"}])
@@ -120,7 +137,7 @@ def _fit_classifier(
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, plan: Supervision = Supervision()
 ) -> ToxicityModel:
-    """Train on all ``docs``, helped by ``labels`` with ``doc_id`` and ``toxic``, which may be empty.
+    """Train on all ``docs``, helped by any number of ``labels`` with ``doc_id`` and ``toxic``.
 
     Labels other than 0 and 1 and those without an id are ignored. Where a document's labels differ
     the majority counts, and a tie is toxic. If no term marks toxic texts, as in an empty corpus,
@@ -131,10 +148,14 @@ def train_toxicity(
         known = texts.where("label IS NOT NULL").groupBy("text").agg(*named(label="avg(label)"))
         mined = mine_lexicons(scratch.store(known), plan.min_precision, plan.max_terms)
         voters = replace(plan.voters, lexicons={**plan.voters.lexicons, **mined})
-        label_model = _fit_to_votes(texts, voters)
-        taught = _with_posterior_labels(texts, voters, label_model)
-        if terms := telling_terms(taught, plan.min_precision, plan.max_terms):
-            intercept, weights = _fit_classifier(taught, terms, plan.l2_penalty, scratch)
+        voted = texts.withColumn("votes", voters.votes("text"))
+        votes = scratch.store(voted.drop("text"))
+        label_model = _fit_to_votes(votes, voters)
+        taught = _with_posterior_labels(votes, label_model)
+        relabel = partial(_posterior_labels, voters, label_model)
+        if terms := telling_terms(texts, plan.min_precision, plan.max_terms, relabel):
+            examples = scratch.store(_examples(texts, taught, terms))
+            intercept, weights = _fit_classifier(examples, terms, plan.l2_penalty)
         else:
             toxic, rows = taught.selectExpr("coalesce(sum(label), 0D)", "count(*)").first()
             intercept, weights = math.log(max(toxic, 1e-9) / (rows - toxic + 10)), {}

@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -53,29 +54,33 @@ class Voters:
         """All voters, in the order of their bits."""
         return [*self.lexicons, *self.patterns]
 
+    def poll(self, texts: pa.Array) -> np.ndarray:
+        """For each text, a number with a bit set for each voter that fires."""
+        finder, bits = self._listed_terms
+        fired = np.zeros(len(texts), np.int64)
+        numbers, terms = finder.find(texts)
+        np.bitwise_or.at(fired, numbers, bits[terms])
+        for bit, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
+            matches = pc.match_substring_regex(texts, pattern).fill_null(False)
+            fired[matches.to_numpy(zero_copy_only=False)] |= 1 << bit
+        return fired
+
     def votes(self, text: str | Column) -> Column:
-        """A number with a bit set for each voter that fires."""
+        """The ``poll`` of a column."""
+        return F.arrow_udf(lambda texts: pa.array(self.poll(texts)), "long")(text)
+
+    @cached_property
+    def _listed_terms(self) -> tuple[TermFinder, np.ndarray]:
         bits_by_term: dict[str, int] = defaultdict(int)
         for bit, lexicon in enumerate(self.lexicons.values()):
             for term in lexicon:
                 bits_by_term[term] |= 1 << bit
-        finder = TermFinder(list(bits_by_term))
-        bits = np.array(list(bits_by_term.values()), np.int64)
-
-        @F.arrow_udf("long")
-        def votes(texts: pa.Array) -> pa.Array:
-            fired = np.zeros(len(texts), np.int64)
-            numbers, terms = finder.find(texts)
-            np.bitwise_or.at(fired, numbers, bits[terms])
-            for bit, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
-                matches = pc.match_substring_regex(texts, pattern).fill_null(False)
-                fired[matches.to_numpy(zero_copy_only=False)] |= 1 << bit
-            return pa.array(fired)
-
-        return votes(text)
+        return TermFinder(list(bits_by_term)), np.array(list(bits_by_term.values()), np.int64)
 
 
-def mine_lexicons(labelled: DataFrame, min_precision: float, max_terms: int) -> dict[str, list[str]]:
+def mine_lexicons(
+    labelled: DataFrame, min_precision: float, max_terms: int
+) -> dict[str, list[str]]:
     """Lexicons in whatever languages the distinct labelled texts are in.
 
     Each toxic text names its surest word, stem of each length and dense term, and a term has to be
