@@ -16,6 +16,7 @@ from loanscope.functions.sql import named
 from loanscope.llm.components import connected_components, with_component
 from loanscope.llm.frames import in_steps, per_key
 from loanscope.llm.scratch import Scratch
+from loanscope.operators.ordering import UP_TO_HERE
 
 # The postings of a frequent shingle are joined in blocks of about this many, each in any task.
 BLOCK_POSTINGS = 512
@@ -61,15 +62,19 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     """Each set's ``size``, and the shingles that could be the rarest one it shares with a partner.
 
     The overlap is then at most the set's shingles from that one on, rarest first. That limits the
-    partner's size to ``reach``. Shingles that no other set has are in no overlap.
+    partner's size to ``reach``. Shingles that no other set has are in no overlap, and those that
+    the very same sets hold, as along a shared passage, are posted as one.
     """
     held = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
-    shared = per_key(held, "shingle", holders="count(*)").where("holders > 1")
-    from_here_on = "row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle DESC)"
+    shared = per_key(held, "shingle", holders="count(*)", held_by="bit_xor(xxhash64(node))")
+    commonest_first = "PARTITION BY node ORDER BY holders DESC, shingle DESC"
     reach = f"{100 + percent}L * rest div {percent} - size AS reach"
     return (
-        held.join(shared, "shingle")
-        .selectExpr("*", f"{from_here_on} AS rest")
+        held.join(shared.where("holders > 1"), "shingle")
+        .repartition("node")
+        .groupBy("node", "size", "holders", *named(shingle="held_by"))
+        .agg(*named(alike="count(*)"))
+        .selectExpr("*", f"sum(alike) OVER ({commonest_first} {UP_TO_HERE}) AS rest")
         .where(f"100L * rest >= {percent}L * size")
         .selectExpr("shingle", "node", "size", reach)
     )
