@@ -33,9 +33,10 @@ _EXAMPLES_PER_TASK = 200_000
 class Supervision:
     """How the classifier is trained.
 
-    At most ``max_labelled`` known labels are used, drawn by ``seed``. They serve to mine further
-    voters and to anchor the label model; all else is computed over every document. The lexicons and
-    the classifier each have at most ``max_terms`` terms of ``min_precision`` or more.
+    At most ``max_labelled`` known labels are used, drawn by ``seed``. They anchor the label model,
+    and up to eleven voters are mined from them, which leaves room for nine given ``voters``. All
+    else is computed over every document. The mined lexicons and the classifier each have at most
+    ``max_terms`` terms of ``min_precision`` or more.
     """
 
     voters: Voters = Voters()
