@@ -28,8 +28,11 @@ def appending(
     stream: DataFrame, workspace: Workspace, log: str, partition_by: Sequence[str] = ()
 ) -> DataStreamWriter:
     """A writer that adds each row to the Parquet table ``log`` exactly once."""
-    return stream.writeStream.format("parquet").partitionBy(*partition_by).options(
-        path=f"{workspace.path}/{log}", checkpointLocation=f"{workspace.path}/checkpoints/{log}"
+    return (
+        stream.writeStream.format("parquet")
+        .partitionBy(*partition_by)
+        .option("path", f"{workspace.path}/{log}")
+        .option("checkpointLocation", f"{workspace.path}/checkpoints/{log}")
     )
 
 
