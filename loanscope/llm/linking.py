@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from loanscope.functions.sql import named
 from loanscope.llm.components import connected_components, with_component
-from loanscope.llm.frames import in_steps, per_key
+from loanscope.llm.frames import per_key
 from loanscope.llm.scratch import Scratch
 from loanscope.operators.ordering import UP_TO_HERE
 
@@ -26,7 +26,7 @@ PROBE_GROWTH = 64
 
 
 class Sets(NamedTuple):
-    """Each ``node`` with its ``content``, and the expression for the distinct shingles of that.
+    """Each ``node`` with its ``content``, and the expression for the shingles of that.
 
     It is the content that is shuffled, which may be far smaller than its shingles.
     """
@@ -35,48 +35,65 @@ class Sets(NamedTuple):
     shingles_of: Callable[[str], str] = lambda content: content
 
 
-def _verified(pairs: DataFrame, sets: Sets, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets have a Jaccard similarity of at least ``percent``."""
-    with_contents = (
-        pairs.selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-        .distinct()
-        .join(sets.contents.selectExpr("node AS a", "content AS in_a"), "a")
-        .join(sets.contents.selectExpr("node AS b", "content AS in_b"), "b")
-    )
-    overlap = "size(array_intersect(of_a, of_b))"
+def _each_once(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
+
+
+def _compare(pairs: DataFrame, sets: Sets, percent: int) -> DataFrame:
+    """Add ``is_link``: the whole sets of ``a`` and ``b`` are ``percent`` alike, by Jaccard.
+
+    Most pairs that fail have too many shingles in ``a`` alone, and their sets are never counted.
+    Store the result before filtering it, or Spark copies the shingling into the filter.
+    """
+    may_link = f"100L * only_a <= {100 - percent}L * size(of_a)"
+    overlap, union = "size(array_distinct(of_a)) - only_a", "size(array_distinct(of_b)) + only_a"
+    is_link = f"{may_link} AND 100L * ({overlap}) >= {percent}L * ({union})"
     return (
-        in_steps(with_contents, of_a=sets.shingles_of("in_a"), of_b=sets.shingles_of("in_b"))
-        .where(f"{100 + percent}L * {overlap} >= {percent}L * (size(of_a) + size(of_b))")
-        .select("a", "b")
+        pairs.join(sets.contents.selectExpr("node AS a", "content AS in_a"), "a")
+        .join(sets.contents.selectExpr("node AS b", "content AS in_b"), "b")
+        .select("a", "b", *named(of_a=sets.shingles_of("in_a"), of_b=sets.shingles_of("in_b")))
+        .selectExpr("*", "size(array_except(of_a, of_b)) AS only_a")
+        .selectExpr("a", "b", f"{is_link} AS is_link")
     )
 
 
+def _links(compared: DataFrame) -> DataFrame:
+    return compared.where("is_link").select("a", "b")
+
+
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The nodes that share a bucket with a node of another component."""
+    """The nodes that share a bucket with a node of another ``component``, each with its own."""
     labelled = with_component(members, components)
     mixed = per_key(labelled, "bucket", mixed="min(component) != max(component)").where("mixed")
-    return labelled.join(mixed, "bucket", "left_semi").select("node").distinct()
+    return labelled.join(mixed, "bucket", "left_semi").select("node", "component").distinct()
 
 
 def _postings(sets: DataFrame, percent: int) -> DataFrame:
     """Each set's ``size``, and the shingles that could be the rarest one it shares with a partner.
 
     The overlap is then at most the set's shingles from that one on, rarest first. That limits the
-    partner's size to ``reach``. Shingles that no other set has are in no overlap, and those that
-    the very same sets hold, as along a shared passage, are posted as one.
+    partner's size to ``reach``. Shingles that no other component has are in no overlap that
+    matters. The others are renamed after their holders, the number of those coming first. So they
+    sort by rarity, and those that the very same sets hold, as along a passage, are posted as one.
     """
-    held = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
-    shared = per_key(held, "shingle", holders="count(*)", held_by="bit_xor(xxhash64(node))")
-    commonest_first = "PARTITION BY node ORDER BY holders DESC, shingle DESC"
-    reach = f"{100 + percent}L * rest div {percent} - size AS reach"
+    sized = sets.selectExpr("*", "size(shingles) AS size")
+    held = sized.selectExpr("node", "component", "size", "explode(shingles) AS shingle")
+    shared = per_key(
+        held,
+        "shingle",
+        name="shiftleft(least(count(*), 32767), 48) | (bit_xor(xxhash64(node)) >>> 16)",
+        is_shared="min(component) != max(component)",
+    ).where("is_shared")
+    prefix = f"slice(names, 1, int(greatest(size(names) - ({percent}L * size - 1) div 100, 0)))"
+    reach = f"{100 + percent}L * max(n_shared - place) div {percent} - size"
     return (
-        held.join(shared.where("holders > 1"), "shingle")
-        .repartition("node")
-        .groupBy("node", "size", "holders", *named(shingle="held_by"))
-        .agg(*named(alike="count(*)"))
-        .selectExpr("*", f"sum(alike) OVER ({commonest_first} {UP_TO_HERE}) AS rest")
-        .where(f"100L * rest >= {percent}L * size")
-        .selectExpr("shingle", "node", "size", reach)
+        held.join(shared.hint("shuffle_hash"), "shingle")
+        .groupBy("node")
+        .agg(*named(size="first(size)", names="sort_array(collect_list(name))"))
+        .selectExpr("node", "size", "size(names) AS n_shared", f"{prefix} AS prefix")
+        .selectExpr("*", "posexplode(prefix) AS (place, shingle)")
+        .groupBy("shingle", "node", "size")
+        .agg(*named(reach=reach))
     )
 
 
@@ -140,15 +157,20 @@ def _settle(
 ) -> DataFrame:
     """Let seekers try the hubs, and then ever more of each crowd until they have tried all of it.
 
-    A seeker needs only one link to a group, and stops seeking there once it has found one.
+    A seeker needs only one link to a group, and stops seeking there once it has found one. No pair
+    is compared in two rounds.
     """
-    probes = 0
+    probes, rounds = 0, []
     while True:
         contested = scratch.store(_contested(postings, components))
         largest_crowd = contested.selectExpr("max(crowd)").first()[0]
         if largest_crowd is None:
             return components
-        links = scratch.store(_verified(_probing_pairs(contested, probes), sets, percent))
+        pairs = _each_once(_probing_pairs(contested, probes))
+        for earlier in rounds:
+            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+        rounds.append(scratch.store(_compare(pairs, sets, percent)))
+        links = _links(rounds[-1])
         if not links.isEmpty():
             components = connected_components(links.union(components), scratch)
         if probes >= largest_crowd:
@@ -163,10 +185,11 @@ def similar_groups(
 
     ``members`` has ``bucket`` and ``node``. The ``likely_pairs``, ``a`` and ``b``, are tried first.
     """
-    links = scratch.store(_verified(likely_pairs, sets, percent))
-    components = connected_components(links, scratch)
-    unsettled = sets.contents.join(_unsettled(members, components), "node", "left_semi")
-    shingled = scratch.store(unsettled.select("node", *named(shingles=sets.shingles_of("content"))))
+    compared = scratch.store(_compare(_each_once(likely_pairs), sets, percent))
+    components = connected_components(_links(compared), scratch)
+    unsettled = sets.contents.join(_unsettled(members, components), "node")
+    shingles = named(shingles=f"array_distinct({sets.shingles_of('content')})")
+    shingled = scratch.store(unsettled.select("node", "component", *shingles))
     if shingled.isEmpty():
         return components
     postings = scratch.store(_within_reach(scratch.store(_postings(shingled, percent))))
