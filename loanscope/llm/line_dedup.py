@@ -6,11 +6,13 @@ Only built-in functions run. Lines and shingles go by their 64-bit hashes.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import batched
+from string import whitespace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanscope.functions.sql import array, named, text
+from loanscope.functions.sql import aliased, array, named, text
 from loanscope.llm.components import with_component
 from loanscope.llm.frames import (
     DOCUMENT_KEY,
@@ -23,11 +25,17 @@ from loanscope.llm.frames import (
 from loanscope.llm.linking import Sets, similar_groups
 from loanscope.llm.scratch import Scratch, lasting
 
-_HAS_A_WORD = f"line RLIKE {text(r'[^\x20\x09-\x0D]')}"
+_HAS_A_WORD = f"trim(LEADING {text(whitespace)} FROM line) != ''"
 
 # Shingles are cut from UTF-32, where finding a character does not mean reading all before it.
 _WIDE = "encode(lower({}), 'UTF-32')"
 
+# Updating an aggregate costs far more than hashing a shingle, so one row brings many of them.
+_SHINGLES_PER_ROW = 12
+
+# A shingle's key has this many bits of hash, and its bin above them.
+_HASH_BITS = 48
+
 # How many other bins an empty one tries before it settles for the line's least hash.
 _BORROWING_TRIES = 32
 
@@ -46,6 +54,11 @@ class LineMatching:
     bands: int = 12
     rows: int = 4
 
+    @property
+    def bins(self) -> int:
+        """The number of MinHash values in a signature."""
+        return self.bands * self.rows
+
     def last_start(self) -> str:
         """Where the last shingle of ``wide`` begins."""
         return f"greatest(length(wide) - {4 * self.width}, 0) + 1"
@@ -55,10 +68,10 @@ class LineMatching:
         return f"xxhash64(substring(wide, {start}, {4 * self.width}))"
 
     def shingles(self, line: str) -> str:
-        """The distinct shingles of a line."""
+        """The shingles of a line, with their repeats."""
         hashes = f"transform(sequence(1, {self.last_start()}, 4), at -> {self.shingle('at')})"
         # A lambda variable is passed by reference, where a column is copied for every shingle.
-        return f"array_distinct(transform(array({_WIDE.format(line)}), wide -> {hashes})[0])"
+        return f"transform(array({_WIDE.format(line)}), wide -> {hashes})[0]"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -71,58 +84,82 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _bin_minima(distinct: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``node`` with the ``minima`` of the hashes in its bins, null where none falls."""
+    ceiling = 1 << _HASH_BITS
+    starts = (f"least(start + {4 * n}, last_start)" for n in range(_SHINGLES_PER_ROW))
+    keys = {
+        f"key_{n}": f"({matching.shingle(start)} >>> {64 - _HASH_BITS}) * {matching.bins}"
+        for n, start in enumerate(starts)
+    }
+
+    def least_in(number: int) -> str:
+        """Cancelling a bin's number leaves only that bin's keys under the ceiling."""
+        cancelled = ", ".join(f"{key} ^ {number * ceiling}L" for key in keys)
+        return f"min(least({ceiling}L, {cancelled}))"
+
+    lowest = {f"bin_{number}": least_in(number) for number in range(matching.bins)}
+    return (
+        in_steps(distinct, wide=_WIDE.format("line"))
+        .selectExpr("node", "wide", f"{matching.last_start()} AS last_start")
+        .selectExpr("*", f"explode(sequence(1, last_start, {4 * _SHINGLES_PER_ROW})) AS start")
+        .selectExpr("node", *aliased(keys))
+        .groupBy("node")
+        .agg(*named(**lowest))
+        .select("node", *named(minima=array(f"nullif({name}, {ceiling}L)" for name in lowest)))
+    )
+
+
 def band_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The ``buckets`` of each distinct ``node`` and ``line``, one per band of its signature.
 
-    The signature needs one hash per shingle: its low bits choose a bin, and each bin keeps its
+    The signature needs one hash per shingle: its high bits choose a bin, and each bin keeps its
     least hash. An empty bin borrows from others in an order of its own (Shrivastava, 2017).
     """
-    bins, rows = matching.bands * matching.rows, matching.rows
-    minima = array(f"min(shingle) FILTER (WHERE bin = {number})" for number in range(bins))
+    bins = matching.bins
     lenders = ", ".join(f"minima[pmod(hash(j, {n}), {bins})]" for n in range(_BORROWING_TRIES))
-    bucket = f"xxhash64(band, slice(signature, band * {rows} + 1, {rows}))"
-    distinct = lines.select("node", "line").dropDuplicates(["node"])
-    binned = (
-        in_steps(distinct, wide=_WIDE.format("line"))
-        .selectExpr("*", f"explode(sequence(1, {matching.last_start()}, 4)) AS start")
-        .select("node", *named(shingle=matching.shingle("start")))
-        .selectExpr("*", f"shiftright(int(shingle & 65535) * {bins}, 16) AS bin")
-        .groupBy("node")
-        .agg(*named(minima=minima))
-    )
+    bands = batched((f"signature[{number}]" for number in range(bins)), matching.rows)
+    buckets = array(f"xxhash64({number}, {', '.join(band)})" for number, band in enumerate(bands))
     return in_steps(
-        binned,
+        _bin_minima(lines.select("node", "line").dropDuplicates(["node"]), matching),
         signature=f"transform(minima, (own, j) -> coalesce(own, {lenders}, array_min(minima)))",
-        buckets=f"transform(sequence(0, {matching.bands - 1}), band -> {bucket})",
-    ).select("node", "buckets")
+    ).select("node", *named(buckets=buckets))
 
 
-def _matching_lines(lines: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
-    """The ``component`` of each distinct line that matches another."""
+def _followers(lines: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
+    """Each ``node`` with every ``bucket`` in which a lesser one is the ``leader``."""
     banded = scratch.store(band_buckets(lines, matching))
     entries = banded.selectExpr("node", "explode(buckets) AS bucket")
     buckets = entries.groupBy("bucket").agg(*named(leader="min(node)", size="count(*)"))
     leaders = broadcast_if_small(scratch.store(buckets.where("size > 1").drop("size")))
+    return scratch.store(entries.join(leaders, "bucket").where("node != leader"))
+
+
+def _grouped_places(lines: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
+    """Each line's ``document`` and ``position``, and the ``component`` that its matches form."""
     # Each line is compared with the leaders of its buckets, which settles all pairs with a leader.
-    followers = scratch.store(entries.join(leaders, "bucket").where("node != leader"))
-    compared = followers.selectExpr("explode(array(node, leader)) AS node").distinct()
-    wanted = lines.join(broadcast_if_small(scratch.store(compared)), "node", "left_semi")
-    contents = wanted.selectExpr("node", "line AS content").dropDuplicates(["node"])
-    sets = Sets(scratch.store(contents), matching.shingles)
+    followers = _followers(lines, matching, scratch)
     pairs = followers.selectExpr("node AS a", "leader AS b")
-    return similar_groups(pairs, followers.drop("leader"), sets, matching.percent, scratch)
+    paired = scratch.store(pairs.selectExpr("explode(array(a, b)) AS paired").distinct())
+    places = scratch.store(
+        lines.join(broadcast_if_small(paired), F.expr("node = paired"), "left").selectExpr(
+            "document", "position", "node", "IF(paired IS NULL, NULL, line) AS content"
+        )
+    )
+    contents = places.select("node", "content").dropna().dropDuplicates(["node"])
+    sets = Sets(scratch.store(contents), matching.shingles)
+    components = similar_groups(pairs, followers.drop("leader"), sets, matching.percent, scratch)
+    return scratch.store(with_component(places.drop("content"), components).drop("node"))
 
 
 def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """For each ``document`` that loses lines, their positions from 0 as ``repeats``."""
-    lines = _lines(docs)
     with Scratch(docs.sparkSession) as scratch:
-        components = _matching_lines(lines, matching, scratch)
-        places = scratch.store(with_component(lines.drop("line"), components).drop("node"))
+        places = _grouped_places(_lines(docs), matching, scratch)
         place = "struct(document, position)"
         firsts = per_key(places, "component", first=f"min({place})", size="count(*)")
         return lasting(
-            places.join(firsts.where("size > 1"), "component")
+            places.join(firsts.where("size > 1").hint("shuffle_hash"), "component")
             .where(f"{place} != first")
             .groupBy("document")
             .agg(F.collect_set("position").alias("repeats"))

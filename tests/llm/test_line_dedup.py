@@ -68,6 +68,28 @@ def test_lines_right_at_the_threshold_nearly_always_share_a_bucket(spark, shingl
     assert sum(buckets[n].isdisjoint(buckets[n + 1]) for n in range(0, 6000, 2)) <= 15
 
 
+def test_buckets_depend_on_the_shingles_and_not_on_their_places(spark):
+    cycles = ["".join(chr(0x4E00 + n) for n in range(length)) for length in range(1, 40)]
+    rotations = [
+        (100 * len(cycle) + start, (cycle * 10)[start : start + len(cycle) + 8])
+        for cycle in cycles
+        for start in range(len(cycle))
+    ]
+    banded = band_buckets(small_frame(spark, rotations, "node long, line string"), LineMatching())
+    by_cycle = {(node // 100, tuple(buckets)) for node, buckets in banded.collect()}
+    assert len(by_cycle) == len({buckets for _, buckets in by_cycle}) == len(cycles)
+
+
+def test_a_shingle_counts_once_in_a_line_and_only_ascii_blanks_are_wordless(spark):
+    refrain = prose(4, 30)
+    lines = [" ".join([refrain] * times) for times in (2, 9, 40)]
+    lines += [f"{lines[-1]} {prose(5, 30)}", " \t\v\f\r", " \t\v\f\r", "\u00a0", "\u00a0"]
+    rows = list(enumerate(lines))
+    expected = list(brute_force(rows))
+    assert [removed for *_, removed in expected] == [0, 1, 1, 0, 0, 0, 0, 1]
+    assert_same_rows(dedup_lines(documents(spark, rows)).collect(), expected)
+
+
 def test_odd_rows(odd_docs):
     changed = {
         (5, "ONE"): "",
