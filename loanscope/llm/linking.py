@@ -11,6 +11,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanscope.functions.sql import named
 from loanscope.llm.components import connected_components, with_component
@@ -76,7 +77,8 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     matters. The others are renamed after their holders, the number of those coming first. So they
     sort by rarity, and those that the very same sets hold, as along a passage, are posted as one.
     """
-    sized = sets.selectExpr("*", "size(shingles) AS size")
+    # Components go by their hashes, since Spark would sort all rows to aggregate binary ones.
+    sized = sets.withColumns({"size": F.size("shingles"), "component": F.xxhash64("component")})
     held = sized.selectExpr("node", "component", "size", "explode(shingles) AS shingle")
     shared = per_key(
         held,
