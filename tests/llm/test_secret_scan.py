@@ -17,8 +17,8 @@ HEX = "9f3a61c07be4d2589c1e70ab"
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        (f"😀 API_Key\" : '{HEX}'", [("assign", 14, 38), ("hex", 14, 38)]),
-        ("passwd=twelve.chars secret:eleven.char", [("assign", 7, 19)]),
+        (f"😀 API_Key\" : '{HEX}'", [("assign", 2, 38), ("hex", 14, 38)]),
+        ("passwd=twelve.chars secret:eleven.char", [("assign", 0, 19)]),
         ("token=secret: long.enough.value", []),
         ("ſecret=long.enough.value token\t=long.enough.value", []),
         ("xAKIA" + "Z" * 14 + " AKIA" + "Z" * 13, [("access", 1, 19)]),
@@ -29,6 +29,11 @@ def test_known_shapes(text, expected):
     assert [span for span in find_spans(text) if span[0] in KNOWN_SHAPES] == expected
 
 
+def test_an_assignment_is_spanned_whole_but_only_its_value_must_be_long():
+    text = "password   =   'short' my_Token: 'twelve.chars' end"
+    assert [text[start:end] for _, start, end in find_spans(text)] == ["Token: 'twelve.chars"]
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS, ids=lambda encoding: encoding.name)
 @pytest.mark.parametrize(("length", "recall"), [(24, 0.9), (64, 0.97)])
 def test_random_tokens_are_found(encoding, length, recall):
@@ -83,7 +88,7 @@ def test_sample_prose_gets_no_spans_beyond_the_known_shapes(sample_rows):
 def test_the_report_on_odd_rows(spark, odd_docs, tmp_path):
     rows = [*ODD_ROWS, (50, f"é token={HEX}")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    known = "assign:8:32,hex:8:32"
+    known = "assign:2:32,hex:8:32"
     expected = [(doc_id, 0, 0, 0, hashlib.sha256().hexdigest(), "") for doc_id, _ in ODD_ROWS]
     expected += [(50, 1, 0, 1, hashlib.sha256(known.encode()).hexdigest(), f"{known},base16:8:32")]
     assert_same_rows(queries.secret_spans(spark, tmp_path).collect(), expected)
