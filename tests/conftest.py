@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import awkward_tables, one_class_tables
-from tests.builders import write_tables
-from tests.scaling_down import in_tiny_slices
+from tests.builders import loan, submission, write_tables
+from tests.scaling_down import as_if_large, in_tiny_slices
 
 
 @pytest.fixture(scope="session")
@@ -64,6 +65,31 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def risky_dir(tmp_path_factory) -> str:
+    """Three thousand made-up loans whose risk follows debt and credit score, and applicants."""
+    rng, loans, applications = random.Random(3), [], []
+    for n in range(3000):
+        attributes = {
+            "annual_income": rng.randint(10**4, 10**5),
+            "credit_score": rng.randint(300, 850),
+            "delinq_2yrs": rng.randint(0, 4),
+            "dti_ratio": rng.random(),
+        }
+        risk = attributes["dti_ratio"] * (850 - attributes["credit_score"]) / 550
+        loans.append(loan(n, **attributes, is_default=int(rng.random() < risk)))
+        applications.append(submission(n, **attributes))
+    folder = tmp_path_factory.mktemp("risky")
+    return write_tables(folder, loans=loans, applications=applications[:200])
+
+
+@pytest.fixture
+def as_large_book(spark):
+    """Fit models to a few loans in the way that a large book is fitted."""
+    with as_if_large(spark):
+        yield
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Spread even a few rows over many partitions and slices, as a large table would be."""

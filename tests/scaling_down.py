@@ -8,9 +8,11 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from loanscope.models import fitting, forest
 from loanscope.operators import ordering
 
 _COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @contextmanager
@@ -23,3 +25,17 @@ def in_tiny_slices(spark: SparkSession) -> Iterator[None]:
             yield
         finally:
             spark.conf.unset(_COALESCING)
+
+
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Fit even a few loans in many blocks and tasks, with Spark ML's tree learners out of reach."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(fitting, "LEAST_BINNED_ROWS", 1)
+        patch.setattr(forest, "_BLOCK_ROWS", 400)
+        patch.delattr(fitting, "RandomForestRegressor")
+        spark.conf.set(_BATCH_ROWS, 200)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_BATCH_ROWS)
