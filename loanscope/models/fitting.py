@@ -19,6 +19,7 @@ from loanscope.functions.attributes import LABELLED_LOAN
 from loanscope.functions.features import FEATURE_NAMES, STANDARD_FEATURES, FeatureSet
 from loanscope.functions.scorecard import Scorecard, Term
 from loanscope.functions.sql import aliased, named
+from loanscope.models.boosting import fit_boosting
 from loanscope.models.flat_trees import Trees, batch_probability
 from loanscope.models.forest import fit_forest
 from loanscope.operators.features import ID_AND_LABEL, add_features
@@ -195,9 +196,12 @@ def fit_model(spec: ModelSpec, training: TrainingRows) -> FittedModel:
         scaler = training.with_scaler().scaler
         return _fit(spec, training, _vectors(training, scaler, ()), scaler)
     vectors = lay_out(training) if training.vectors is None else training.vectors
-    if training.sizes.rows < LEAST_BINNED_ROWS or isinstance(spec, Boosting):
+    if training.sizes.rows < LEAST_BINNED_ROWS:
         return _fit(spec, training, vectors, None)
-    learner, trees = fit_forest(spec, vectors, training.sizes)
+    if isinstance(spec, Forest):
+        learner, trees = fit_forest(spec, vectors, training.sizes)
+    else:
+        learner, trees = fit_boosting(spec, vectors, training.sizes.rows)
     return FittedModel(spec.name, PipelineModel([*_stages(training.features), learner]), trees)
 
 

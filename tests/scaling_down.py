@@ -8,7 +8,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from loanscope.models import fitting, forest
+from loanscope.models import boosting, fitting, forest
 from loanscope.operators import ordering
 
 _COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
@@ -34,6 +34,8 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         patch.setattr(fitting, "LEAST_BINNED_ROWS", 1)
         patch.setattr(forest, "_BLOCK_ROWS", 400)
         patch.delattr(fitting, "RandomForestRegressor")
+        patch.setattr(boosting, "_BLOCK_ROWS", 400)
+        patch.delattr(fitting, "GBTClassifier")
         spark.conf.set(_BATCH_ROWS, 200)
         try:
             yield
