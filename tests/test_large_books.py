@@ -20,3 +20,11 @@ def test_the_losses_by_stage_are_those_of_spark_ml(spark, risky_dir):
     with as_if_large(spark):
         curve = to_pandas(jobs.boosting_stage_curve(spark, risky_dir, SMALL))
     np.testing.assert_allclose(curve.astype(float), expected.astype(float), rtol=0, atol=1e-8)
+
+
+def test_only_features_that_vary_are_important(spark, risky_dir, as_large_book):
+    ranked = to_pandas(jobs.forest_importances(spark, risky_dir, SMALL)).set_index("feature")
+    assert ranked.importance.is_monotonic_decreasing
+    assert 15 / 33 <= ranked.importance.sum() <= 1 + 1e-12
+    assert ranked.importance[["dti_ratio", "credit_score"]].min() > 0.05
+    assert ranked.importance.get("age", 0) == 0
