@@ -4,7 +4,7 @@ import numpy as np
 
 from loanscope import jobs
 from loanscope.settings import Boosting, Forest, Sampling, Settings
-from tests.comparing import to_pandas
+from tests.comparing import assert_same_rows, to_pandas
 from tests.scaling_down import as_if_large
 
 SMALL = Settings(
@@ -28,3 +28,10 @@ def test_only_features_that_vary_are_important(spark, risky_dir, as_large_book):
     assert 15 / 33 <= ranked.importance.sum() <= 1 + 1e-12
     assert ranked.importance[["dti_ratio", "credit_score"]].min() > 0.05
     assert ranked.importance.get("age", 0) == 0
+
+
+def test_the_dashboard_shows_the_importances(spark, awkward_dir, tmp_path, as_large_book):
+    points = jobs.dashboard_datasets(spark, awkward_dir, tmp_path, SMALL)
+    shown = points.where("panel = 'importance'").selectExpr("int(x)", "feature", "importance")
+    assert_same_rows(shown.collect(), jobs.forest_importances(spark, awkward_dir, SMALL).collect())
+    assert shown.count() == 15
