@@ -4,6 +4,7 @@ import numpy as np
 
 from loanscope import jobs
 from loanscope.settings import Boosting, Forest, Sampling, Settings
+from loanscope.sources.workspace import Workspace
 from tests.comparing import assert_same_rows, to_pandas
 from tests.scaling_down import as_if_large
 
@@ -35,3 +36,12 @@ def test_the_dashboard_shows_the_importances(spark, awkward_dir, tmp_path, as_la
     shown = points.where("panel = 'importance'").selectExpr("int(x)", "feature", "importance")
     assert_same_rows(shown.collect(), jobs.forest_importances(spark, awkward_dir, SMALL).collect())
     assert shown.count() == 15
+
+
+def test_rejections_are_put_down_to_what_causes_defaults(spark, risky_dir, tmp_path, as_large_book):
+    reasons = jobs.tree_rejection_reasons(spark, risky_dir, tmp_path, SMALL)
+    first = to_pandas(reasons.where("reason_no = 1"))
+    decided = to_pandas(Workspace(spark, tmp_path).read_table("explained_decisions"))
+    rejected = decided[decided.decision == "REJECT"]
+    assert sorted(first.submission_id) == sorted(rejected.submission_id)
+    assert first.feature.str.contains("dti|credit").mean() > 0.9
