@@ -45,3 +45,12 @@ def test_rejections_are_put_down_to_what_causes_defaults(spark, risky_dir, tmp_p
     rejected = decided[decided.decision == "REJECT"]
     assert sorted(first.submission_id) == sorted(rejected.submission_id)
     assert first.feature.str.contains("dti|credit").mean() > 0.9
+
+
+def test_boosting_validates_as_with_spark_ml(spark, risky_dir):
+    key = ["model_name", "fold"]
+    expected = to_pandas(jobs.cross_validated_auc(spark, risky_dir, SMALL)).set_index(key).auc
+    with as_if_large(spark):
+        auc = to_pandas(jobs.cross_validated_auc(spark, risky_dir, SMALL)).set_index(key).auc
+    assert len(auc) == 6 and auc.min() > 0.7
+    np.testing.assert_allclose((auc - expected)[Boosting.name], 0, atol=1e-9)
