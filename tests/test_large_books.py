@@ -3,6 +3,7 @@
 import numpy as np
 
 from loanscope import jobs
+from loanscope.operators.ranking import is_model
 from loanscope.settings import Boosting, Forest, Sampling, Settings
 from loanscope.sources.workspace import Workspace
 from tests.comparing import assert_same_rows, to_pandas
@@ -54,3 +55,10 @@ def test_boosting_validates_as_with_spark_ml(spark, risky_dir):
         auc = to_pandas(jobs.cross_validated_auc(spark, risky_dir, SMALL)).set_index(key).auc
     assert len(auc) == 6 and auc.min() > 0.7
     np.testing.assert_allclose((auc - expected)[Boosting.name], 0, atol=1e-9)
+
+
+def test_a_comparison_has_the_forest_of_the_single_job(spark, risky_dir, tmp_path, as_large_book):
+    assert jobs.model_comparison(spark, risky_dir, tmp_path, SMALL).count() == 3
+    scores = Workspace(spark, tmp_path).read_table("test_scores").where(is_model(Forest.name))
+    alone = jobs.forest_scores(spark, risky_dir, SMALL).where("split = 'test'")
+    assert_same_rows(scores.drop("model_name").collect(), alone.drop("split").collect())
