@@ -62,3 +62,9 @@ def test_a_comparison_has_the_forest_of_the_single_job(spark, risky_dir, tmp_pat
     scores = Workspace(spark, tmp_path).read_table("test_scores").where(is_model(Forest.name))
     alone = jobs.forest_scores(spark, risky_dir, SMALL).where("split = 'test'")
     assert_same_rows(scores.drop("model_name").collect(), alone.drop("split").collect())
+
+
+def test_the_saved_champion_decides_as_the_fresh_one(spark, risky_dir, tmp_path, as_large_book):
+    decisions = jobs.train_select_and_decide(spark, risky_dir, tmp_path, SMALL).collect()
+    again = jobs.decide_with_champion(spark, risky_dir, tmp_path).collect()
+    assert len(decisions) == 200 and sorted(again) == sorted(decisions)
