@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanscope.functions.sql import text
 from loanscope.models.fitting import FittedModel
+from loanscope.models.flat_trees import flatten
 from loanscope.operators.scoring import decide
 from loanscope.reporting import log
 from loanscope.runtime import small_frame
+from loanscope.settings import Boosting, Forest
 from loanscope.sources.versions import VersionedFolder
 from loanscope.sources.workspace import Workspace
 
@@ -71,7 +73,11 @@ def save_model(workspace: Workspace, model: FittedModel, description: str | None
 def load_model(workspace: Workspace, model_name: str) -> FittedModel:
     """The model last saved under that name. It needs nothing else to score raw attributes."""
     path = _folder(workspace, model_name).current().path
-    return FittedModel(model_name, PipelineModel.load(path))
+    model = FittedModel(model_name, PipelineModel.load(path))
+    if model_name not in (Forest.name, Boosting.name):
+        return model
+    nodes = saved_tree_nodes(workspace.spark, path).toArrow()
+    return replace(model, trees=flatten(model.learner, nodes))
 
 
 def save_champion(workspace: Workspace, champion: Champion) -> None:

@@ -3,6 +3,7 @@
 import numpy as np
 
 from loanscope import jobs
+from loanscope.models.registry import load_model
 from loanscope.operators.ranking import is_model
 from loanscope.settings import Boosting, Forest, Sampling, Settings
 from loanscope.sources.workspace import Workspace
@@ -68,3 +69,10 @@ def test_the_saved_champion_decides_as_the_fresh_one(spark, risky_dir, tmp_path,
     decisions = jobs.train_select_and_decide(spark, risky_dir, tmp_path, SMALL).collect()
     again = jobs.decide_with_champion(spark, risky_dir, tmp_path).collect()
     assert len(decisions) == 200 and sorted(again) == sorted(decisions)
+
+
+def test_reloaded_trees_score_in_batches_as_before(spark, risky_dir, tmp_path, as_large_book):
+    result = to_pandas(jobs.model_save_and_reload(spark, risky_dir, tmp_path, SMALL))
+    assert len(result) == 3 * 200
+    np.testing.assert_allclose(result.prob_before, result.prob_after, rtol=0, atol=1e-12)
+    assert len(load_model(Workspace(spark, tmp_path), Forest.name).trees.roots) == 20
