@@ -1,11 +1,15 @@
 """The training jobs on the paths that a large book takes. The loans are made up for the test."""
 
 import numpy as np
+import pytest
 
 from loanscope import jobs
+from loanscope.models.fitting import TrainingRows, families, fit_family, fit_model
 from loanscope.models.registry import load_model
 from loanscope.operators.ranking import is_model
-from loanscope.settings import Boosting, Forest, Sampling, Settings
+from loanscope.operators.sampling import class_sizes
+from loanscope.settings import Boosting, Forest, Logistic, Sampling, Settings
+from loanscope.sources.tables import valid_loans
 from loanscope.sources.workspace import Workspace
 from tests.comparing import assert_same_rows, to_pandas
 from tests.scaling_down import as_if_large
@@ -76,3 +80,21 @@ def test_reloaded_trees_score_in_batches_as_before(spark, risky_dir, tmp_path, a
     assert len(result) == 3 * 200
     np.testing.assert_allclose(result.prob_before, result.prob_after, rtol=0, atol=1e-12)
     assert len(load_model(Workspace(spark, tmp_path), Forest.name).trees.roots) == 20
+
+
+@pytest.mark.parametrize(
+    ("specs", "tolerance"),
+    [
+        ([Forest(trees=5, depth=2), Forest(trees=5, depth=4)], 1e-12),
+        ([Logistic(c=0.005, tolerance=1e-11), Logistic(c=5, tolerance=1e-11)], 1e-4),
+    ],
+    ids=["depths", "penalties"],
+)
+def test_a_family_scores_as_if_fitted_one_by_one(spark, risky_dir, as_large_book, specs, tolerance):
+    other_seed = Forest(trees=5, seed=1)
+    assert families([*specs, other_seed], 3000) == [dict(enumerate(specs)), {2: other_seed}]
+    loans = valid_loans(spark, risky_dir)
+    training = TrainingRows(loans, class_sizes(loans))
+    for spec, model in zip(specs, fit_family(specs, training), strict=True):
+        alone = to_pandas(fit_model(spec, training).score(loans, []))
+        np.testing.assert_allclose(to_pandas(model.score(loans, [])), alone, rtol=0, atol=tolerance)
