@@ -61,6 +61,11 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[..., places]`` for places that are in range, which spares numpy's slow check."""
+    return values.take(places, axis=-1, mode="wrap")
+
+
 def _depth(trees: Trees) -> int:
     nodes, depth = trees.roots, 0
     while len(nodes := nodes[trees.left[nodes] != nodes]):

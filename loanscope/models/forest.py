@@ -7,6 +7,7 @@ So nothing is kept per loan and tree, which is what makes Spark ML's forest outg
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 from math import ceil, exp, factorial, sqrt
 
 import numpy as np
@@ -24,6 +25,7 @@ from loanscope.models.binned import (
     split_last_level,
 )
 from loanscope.models.ensembles import Ensemble, forest_model
+from loanscope.models.flat_trees import at
 from loanscope.operators.sampling import ClassSizes
 from loanscope.runtime import ship_with_tasks
 from loanscope.settings import Forest
@@ -35,6 +37,12 @@ _BLOCK_ROWS = 30_000
 
 _DRAW_BITS = 16
 
+# Down to this depth, trying every split on eight loans per byte is faster than walking the tree.
+_BITWISE_LEVELS = 7
+
+# A task holds the counts of up to this many nodes at a time, or those of one tree.
+_NODES_AT_ONCE = 1 << 15
+
 
 def _poisson_draws() -> np.ndarray:
     """The times that a loan is drawn, with a mean of 1, for each equally likely number."""
@@ -48,7 +56,7 @@ _DRAWS = _poisson_draws()
 def bootstrap(hashes: np.ndarray, seed: int, tree_no: int) -> np.ndarray:
     """How often each loan is in the sample of that tree."""
     odd = np.random.SeedSequence([seed % 2**64, tree_no]).generate_state(1, np.uint64) | 1
-    return _DRAWS.take(((hashes * odd) >> (64 - _DRAW_BITS)).view(np.int64))
+    return at(_DRAWS, ((hashes * odd) >> (64 - _DRAW_BITS)).view(np.int64))
 
 
 def tried_features(tree: np.ndarray, width: int, seed: int, tree_no: int) -> np.ndarray:
@@ -58,23 +66,51 @@ def tried_features(tree: np.ndarray, width: int, seed: int, tree_no: int) -> np.
     return random.random((nodes, width)).argsort(axis=1)[:, : ceil(sqrt(width))]
 
 
+def _sides(bins: np.ndarray) -> np.ndarray:
+    """By a split's last bin and its feature, a bit for each loan that is set if it goes right."""
+    return np.array([np.packbits(bins > last_bin, axis=1) for last_bin in range(BINS + 1)])
+
+
+def _nodes(tree: np.ndarray, bins: np.ndarray, sides: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The node in which each of these ``rows`` of a block ends up."""
+    depth, loans = int(tree["depth"][-1]), bins.shape[1]
+    feature, last_bin, left = tree["feature"], tree["last_bin"], tree["left"]
+    levels = min(depth, _BITWISE_LEVELS)
+    # A path has a bit for each turn to the right. ``ends`` and ``reaching`` are indexed by path.
+    path, ends = np.zeros(loans, np.uint8), np.zeros(1, np.int64)
+    reaching = np.empty((1 << levels, sides.shape[2]), np.uint8)
+    reaching[0] = 0xFF
+    for _ in range(levels):
+        staying, turning = reaching[: len(ends)], reaching[len(ends) : 2 * len(ends)]
+        staying ^= np.bitwise_and(staying, sides[last_bin[ends], feature[ends]], out=turning)
+        path += np.unpackbits(np.bitwise_or.reduce(turning), count=loans) * len(ends)
+        ends = np.concatenate([left[ends], left[ends] + (left[ends] != ends)])
+    node = at(ends, at(path, rows)) if levels else ends
+    for _ in range(depth - levels):
+        node = left[node] + (at(bins.ravel(), feature[node] * loans + rows) > last_bin[node])
+    return node
+
+
 def _add_counts(
-    counts: np.ndarray, tree: np.ndarray, features: np.ndarray, block: Block, draws: np.ndarray
+    counts: np.ndarray,
+    tree: np.ndarray,
+    features: np.ndarray,
+    block: Block,
+    sides: np.ndarray,
+    draws: np.ndarray,
 ) -> None:
     """Add a block's drawn loans to ``counts``, by feature tried, deepest node, class and bin."""
     _, labels, bins = block
     rows = np.flatnonzero(draws > 0)
-    node, starts = np.zeros(1, np.int64), tree["feature"] * len(labels)
-    for _ in range(tree["depth"][-1]):
-        goes_right = bins.take(starts.take(node) + rows) > tree["last_bin"].take(node)
-        node = tree["left"].take(node) + goes_right
-    node -= len(tree) - len(features)
+    node = _nodes(tree, bins, sides, rows) - (len(tree) - len(features))
     if node.min(initial=0) < 0:
-        rows, node = rows[node >= 0], node[node >= 0]
-    first_cell = node * (2 * BINS) + labels.take(rows) * BINS
-    times = draws.take(rows).astype(counts.dtype)
-    for cells, starts in zip(counts, features.T * len(labels), strict=True):
-        np.add.at(cells.reshape(-1), first_cell + bins.take(starts.take(node) + rows), times)
+        deepest = np.flatnonzero(node >= 0)
+        rows, node = at(rows, deepest), at(node, deepest)
+    first_cell = node * (2 * BINS) + at(labels, rows) * BINS
+    times = at(draws, rows).astype(float)
+    for cells, tried in zip(counts.reshape(len(counts), -1), features.T, strict=True):
+        cell = first_cell + at(bins.ravel(), at(tried * len(labels), node) + rows)
+        cells += np.bincount(cell, times, len(cells)).astype(cells.dtype)
 
 
 def _next_level(
@@ -85,15 +121,20 @@ def _next_level(
     seed: int,
 ) -> dict[int, np.ndarray]:
     """Split the deepest nodes of these trees. The counts are shuffled by tree, and split there."""
+    at_once = max(1, _NODES_AT_ONCE >> max(int(tree["depth"][-1]) for tree in trees.values()))
 
     def count(partition: Iterable[Block]) -> Iterator[tuple[int, np.ndarray]]:
         held = list(partition)
-        for tree_no, tree in trees.items():
-            features = tried_features(tree, width, seed, tree_no)
-            counts = np.zeros((*features.T.shape, 2, BINS), np.int64)
+        for numbers in batched(trees, at_once):
+            tried = {no: tried_features(trees[no], width, seed, no) for no in numbers}
+            counts = {no: np.zeros((*tried[no].T.shape, 2, BINS), np.int32) for no in numbers}
             for block in held:
-                _add_counts(counts, tree, features, block, bootstrap(block[0], seed, tree_no))
-            yield tree_no, counts.astype(np.min_scalar_type(counts.max()))
+                sides = _sides(block[2])
+                for no in numbers:
+                    draws = bootstrap(block[0], seed, no)
+                    _add_counts(counts[no], trees[no], tried[no], block, sides, draws)
+            for no, of_tree in counts.items():
+                yield no, of_tree.astype(np.min_scalar_type(of_tree.max()))
 
     def split(summed: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
         tree_no, counts = summed

@@ -74,3 +74,16 @@ def test_batches_score_as_spark_ml_does_row_by_row(spark, risky_dir, as_large_bo
     model = fit_model(SMALL.forest, TrainingRows(loans, class_sizes(loans)))
     by_row = to_pandas(replace(model, trees=None).score(loans, []))
     np.testing.assert_allclose(to_pandas(model.score(loans, [])), by_row, rtol=0, atol=1e-14)
+
+
+def test_bitwise_descent_ends_where_a_walk_does(spark, monkeypatch):
+    monkeypatch.setattr(forest, "_NODES_AT_ONCE", 8)
+    rng = np.random.default_rng(3)
+    bins, labels = rng.integers(0, BINS, (4, 501), np.uint8), rng.integers(0, 2, 501, np.int8)
+    blocks = spark.sparkContext.parallelize([(rng.bit_generator.random_raw(501), labels, bins)], 1)
+    for tree in forest.grow_trees(Forest(trees=3, depth=10), blocks, 4, [1, 1]):
+        rows, node = np.arange(501), np.zeros(501, int)
+        for _ in range(10):
+            node = tree["left"][node] + (bins[tree["feature"][node], rows] > tree["last_bin"][node])
+        assert tree["depth"][node].min() < forest._BITWISE_LEVELS < tree["depth"][node].max()
+        np.testing.assert_array_equal(forest._nodes(tree, bins, forest._sides(bins), rows), node)
