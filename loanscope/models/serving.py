@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from loanscope.functions.attributes import APPLICANT_RULES, ATTRIBUTES
+from loanscope.functions.decisions import verdict
+from loanscope.functions.sql import aliased, double, text
 from loanscope.models import explain
+from loanscope.models.flat_trees import Trees
 from loanscope.models.registry import Champion, Choice, load_champion, saved_tree_nodes
 from loanscope.operators.quality import validate
 from loanscope.operators.scoring import decide, score_applicants
+from loanscope.runtime import materialize
 from loanscope.settings import Logistic, Settings
 from loanscope.sources.scorecards import current_scorecard
 from loanscope.sources.workspace import Workspace
 
+# Far more than the order of summing can change a probability.
+_ROUNDING_SLACK = double(1e-10)
+
 
 def _score_with_champion(applicants: DataFrame, champion: Champion) -> DataFrame:
     """Spark ML refuses nulls, so an invalid applicant passes through the model as a stand-in."""
@@ -40,13 +50,35 @@ def add_verdicts(
     return score_applicants(applicants, scorecard)
 
 
+def decide_in_batches(
+    champion: Champion, trees: Trees, applicants: DataFrame, keep: Sequence[str]
+) -> DataFrame:
+    """The rows of ``champion.decide``, with its ``trees`` scoring in batches.
+
+    Spark ML sums the trees in another way, so it still decides where the last digits could matter.
+    """
+    model, threshold = champion
+    scored = materialize(replace(model, trees=trees).score(applicants, applicants.columns))
+    below, above = (
+        f"struct({', '.join(aliased(verdict(near, threshold)))})"
+        for near in (f"(y_prob - {_ROUNDING_SLACK})", f"(y_prob + {_ROUNDING_SLACK})")
+    )
+    clear = scored.where(f"{below} = {above}").selectExpr(
+        *keep, "y_prob", f"{text(model.name)} AS model_name"
+    )
+    borderline = scored.where(f"{below} != {above}").drop("y_prob")
+    return decide(clear, threshold).union(champion.decide(borderline, keep))
+
+
 def explain_rejections(submissions: DataFrame, workspace: Workspace, choice: Choice) -> DataFrame:
     """Store a saved model's decisions as ``explained_decisions``, and explain its rejections."""
     champion = choice.load()
-    model, trees = champion.model, None
-    if model.name != Logistic.name:
+    model, keep = champion.model, ["submission_id", *ATTRIBUTES]
+    if model.name == Logistic.name:
+        trees, decided = None, champion.decide(submissions, keep)
+    else:
         trees = explain.flatten_trees(model, saved_tree_nodes(workspace.spark, choice.path))
-    decided = champion.decide(submissions, ["submission_id", *ATTRIBUTES])
+        decided = decide_in_batches(champion, trees, submissions, keep)
     rejected = workspace.write_table("explained_decisions", decided).where("decision = 'REJECT'")
     return explain.top_reasons(
         explain.add_contributions(rejected, model, trees),
