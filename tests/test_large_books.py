@@ -1,13 +1,18 @@
 """The training jobs on the paths that a large book takes. The loans are made up for the test."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressionModel
 
 from loanscope import jobs
+from loanscope.models import fitting
 from loanscope.models.fitting import TrainingRows, families, fit_family, fit_model
 from loanscope.models.registry import load_model
+from loanscope.models.selection import cross_validate
 from loanscope.operators.ranking import is_model
-from loanscope.operators.sampling import class_sizes
+from loanscope.operators.sampling import class_sizes, deal_loans
 from loanscope.settings import Boosting, Forest, Logistic, Sampling, Settings
 from loanscope.sources.tables import valid_loans
 from loanscope.sources.workspace import Workspace
@@ -98,3 +103,17 @@ def test_a_family_scores_as_if_fitted_one_by_one(spark, risky_dir, as_large_book
     for spec, model in zip(specs, fit_family(specs, training), strict=True):
         alone = to_pandas(fit_model(spec, training).score(loans, []))
         np.testing.assert_allclose(to_pandas(model.score(loans, [])), alone, rtol=0, atol=tolerance)
+
+
+def test_a_comparison_leaves_spark_ml_only_the_models_it_keeps(
+    spark, risky_dir, tmp_path, monkeypatch
+):
+    deal = deal_loans(valid_loans(spark, risky_dir), SMALL.sampling)
+    expected = to_pandas(cross_validate(deal, [SMALL.logistic], SMALL)).auc.mean()
+    monkeypatch.delattr(fitting, "LogisticRegression")
+    kind = RandomForestRegressionModel
+    with as_if_large(spark), patch.object(kind, "load", wraps=kind.load) as built:
+        metrics = jobs.model_comparison(spark, risky_dir, tmp_path, SMALL)
+    assert built.call_count == 1
+    linear = metrics.where(is_model(Logistic.name)).first()
+    assert linear.cv_mean == pytest.approx(expected, abs=1e-4)
