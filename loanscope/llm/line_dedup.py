@@ -30,8 +30,9 @@ _HAS_A_WORD = f"trim(LEADING {text(whitespace)} FROM line) != ''"
 # Shingles are cut from UTF-32, where finding a character does not mean reading all before it.
 _WIDE = "encode(lower({}), 'UTF-32')"
 
-# Updating an aggregate costs far more than hashing a shingle, so one row brings many of them.
-_SHINGLES_PER_ROW = 12
+# Updating an aggregate costs far more than hashing a shingle, so one row brings several of them,
+# and only updates the bins in which they fall.
+_SHINGLES_PER_ROW = 6
 
 # A shingle's key has this many bits of hash, and its bin above them.
 _HASH_BITS = 48
@@ -92,11 +93,12 @@ def _bin_minima(distinct: DataFrame, matching: LineMatching) -> DataFrame:
         f"key_{n}": f"({matching.shingle(start)} >>> {64 - _HASH_BITS}) * {matching.bins}"
         for n, start in enumerate(starts)
     }
+    touched = " | ".join(f"shiftleft(1L, int({key} >>> {_HASH_BITS}))" for key in keys)
 
     def least_in(number: int) -> str:
         """Cancelling a bin's number leaves only that bin's keys under the ceiling."""
         cancelled = ", ".join(f"{key} ^ {number * ceiling}L" for key in keys)
-        return f"min(least({ceiling}L, {cancelled}))"
+        return f"min(least({ceiling}L, {cancelled})) FILTER (WHERE (touched >>> {number}) & 1 = 1)"
 
     lowest = {f"bin_{number}": least_in(number) for number in range(matching.bins)}
     return (
@@ -104,6 +106,7 @@ def _bin_minima(distinct: DataFrame, matching: LineMatching) -> DataFrame:
         .selectExpr("node", "wide", f"{matching.last_start()} AS last_start")
         .selectExpr("*", f"explode(sequence(1, last_start, {4 * _SHINGLES_PER_ROW})) AS start")
         .selectExpr("node", *aliased(keys))
+        .selectExpr("*", f"{touched} AS touched")
         .groupBy("node")
         .agg(*named(**lowest))
         .select("node", *named(minima=array(f"nullif({name}, {ceiling}L)" for name in lowest)))

@@ -5,7 +5,13 @@ import random
 import pytest
 
 from loanscope.llm import queries
-from loanscope.llm.line_dedup import LineMatching, band_buckets, dedup_lines, drop_repeated_lines
+from loanscope.llm.line_dedup import (
+    LineMatching,
+    _bin_minima,
+    band_buckets,
+    dedup_lines,
+    drop_repeated_lines,
+)
 from loanscope.runtime import small_frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import (
@@ -104,3 +110,17 @@ def test_odd_rows(odd_docs):
     assert untouched_clashes(result) == set(CLASHING_NAMES)
     remaining = drop_repeated_lines(odd_docs)
     assert remaining.columns == odd_docs.columns and remaining.count() == len(ODD_ROWS) - 2
+
+
+@pytest.mark.parametrize("bands", [12, 20])
+def test_only_touched_bins_are_updated_and_each_has_its_least_hash(spark, capsys, bands):
+    matching = LineMatching(bands=bands)
+    lines = small_frame(spark, [(n, prose(n, n)) for n in range(1, 40)], "node long, line string")
+    minima = _bin_minima(lines, matching)
+    minima.explain()
+    assert "FILTER (WHERE" in capsys.readouterr().out
+    found = dict(minima.collect())
+    for node, shingles in lines.selectExpr("node", matching.shingles("line")).collect():
+        keys = sorted((shingle % 2**64 >> 16) * matching.bins for shingle in shingles)
+        least = dict(divmod(key, 2**48) for key in reversed(keys))
+        assert found[node] == [least.get(number) for number in range(matching.bins)]
