@@ -117,3 +117,12 @@ def test_a_comparison_leaves_spark_ml_only_the_models_it_keeps(
     assert built.call_count == 1
     linear = metrics.where(is_model(Logistic.name)).first()
     assert linear.cv_mean == pytest.approx(expected, abs=1e-4)
+
+
+def test_the_dashboard_is_the_same_with_a_forest_that_only_walks(
+    spark, awkward_dir, tmp_path, as_large_book, monkeypatch
+):
+    points = jobs.dashboard_datasets(spark, awkward_dir, tmp_path, SMALL)
+    shown = points.where("panel = 'importance'").selectExpr("int(x)", "feature", "importance")
+    monkeypatch.setattr("loanscope.models.forest._BITWISE_LEVELS", 0)
+    assert sorted(shown.collect()) == jobs.forest_importances(spark, awkward_dir, SMALL).collect()
