@@ -1,6 +1,7 @@
 """Boosting for large books, held against Spark ML. The loans are made up for the test."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -8,8 +9,9 @@ import pytest
 from loanscope.models import boosting
 from loanscope.models.binned import BINS
 from loanscope.models.fitting import TrainingRows, fit_model
-from loanscope.operators.sampling import class_sizes
-from loanscope.settings import Boosting
+from loanscope.models.selection import run_trials
+from loanscope.operators.sampling import class_sizes, deal_loans
+from loanscope.settings import Boosting, Sampling, Settings
 from loanscope.sources.tables import valid_loans
 from tests.comparing import to_pandas
 from tests.scaling_down import as_if_large
@@ -52,3 +54,22 @@ def test_each_node_of_a_deep_tree_has_the_least_squared_error(spark):
         if node["left"] != number:
             reaching += chosen
     assert len(reaching) == len(tree) > 256
+
+
+def test_folds_share_their_passes_and_score_as_if_fitted_alone(spark, risky_dir, as_large_book):
+    deal = deal_loans(valid_loans(spark, risky_dir), Sampling(folds=3))
+    spec, scores = Boosting(stages=6, depth=2), []
+    for at_once, passes in ((3, 6), (1, 18)):
+        with patch.object(boosting, "_next_tree", wraps=boosting._next_tree) as grown:
+            _, scored = run_trials(deal, [spec], [0, 1, 2], Settings(concurrent_fits=at_once))
+        assert grown.call_count == passes
+        scores.append(sorted(scored.collect()))
+    assert scores[0] == scores[1] and len(scores[0]) == deal.train.rows
+
+
+@pytest.mark.parametrize("sign", [-1, 1])
+def test_the_greatest_residuals_in_one_cell_are_summed_exactly(sign):
+    loans, sums = 100_000, np.zeros((2, 1, 2), np.int64)
+    signs = np.full(loans, sign, np.int8)
+    boosting._add_loans(sums, (np.ones((1, loans), np.uint16), signs, -50.0 * signs, 0), 2.0**-28)
+    assert sums[:, 0].tolist() == [[0, loans], [0, sign * loans * 2**30]]
