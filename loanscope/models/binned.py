@@ -82,10 +82,12 @@ def block_tasks(spark: SparkSession, rows: int, width: int, block_rows: int) ->
 
 
 def binned_blocks(
-    examples: DataFrame, edges: Sequence[np.ndarray], rows: int, block_rows: int
+    examples: DataFrame, edges: Sequence[np.ndarray], rows: int, block_rows: int, joined: int = 1
 ) -> RDD[Block]:
     """Store every loan's bins, in blocks of up to about ``block_rows`` that tasks share evenly.
 
+    A task reads up to ``joined`` of its blocks as one.
+
     Histograms are summed exactly, so the way in which loans are dealt out has no say in a model.
     """
 
@@ -96,7 +98,7 @@ def binned_blocks(
             yield pa.record_batch([[part.tobytes()] for part in parts], ["hash", "label", "bins"])
 
     def to_blocks(stored: Iterable[Row]) -> Iterator[Block]:
-        for group in batched(stored, batches_per_block):
+        for group in batched(stored, joined * batches_per_block):
             yield (
                 np.hstack([np.frombuffer(row.hash, np.uint64) for row in group]),
                 np.hstack([np.frombuffer(row.label, np.int8) for row in group]),

@@ -202,6 +202,14 @@ def _stored_vectors(training: TrainingRows) -> DataFrame:
     return lay_out(training) if training.vectors is None else training.vectors
 
 
+def _vectors_in_any_order(training: TrainingRows) -> DataFrame:
+    """For a learner that draws by hash, which needs no loan shuffled, sorted or stored."""
+    if training.vectors is not None:
+        return training.vectors
+    loans = training.loans.select(*LABELLED_LOAN)
+    return PipelineModel(_stages(training.features)).transform(loans)
+
+
 def _fit(
     spec: ModelSpec, training: TrainingRows, vectors: DataFrame, scaler: Scaler | None
 ) -> FittedModel:
@@ -235,7 +243,7 @@ def fit_model(spec: ModelSpec, training: TrainingRows) -> FittedModel:
         return _fit(spec, training, _stored_vectors(training), None)
     if isinstance(spec, Boosting):
         return fit_boosted(spec, [training])[0]
-    (ensemble,) = fit_forests([spec], _stored_vectors(training), training.sizes)
+    (ensemble,) = fit_forests([spec], _vectors_in_any_order(training), training.sizes)
     return _tree_model(spec.name, training.features, ensemble)
 
 
@@ -265,7 +273,7 @@ def fit_family(specs: Sequence[ModelSpec], training: TrainingRows) -> list[Fitte
         return [FittedModel(first.name, PipelineModel([*stages, each])) for each in learners]
     if len(specs) == 1:
         return [fit_model(first, training)]
-    forests = fit_forests(specs, _stored_vectors(training), sizes)
+    forests = fit_forests(specs, _vectors_in_any_order(training), sizes)
     return [_tree_model(first.name, features, each) for each in forests]
 
 

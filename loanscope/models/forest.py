@@ -2,13 +2,16 @@
 
 How often a loan is in a tree's bootstrap sample follows from its hash, and its node from its bins.
 So nothing is kept per loan and tree, which is what makes Spark ML's forest outgrow the memory.
+Only the smaller child of a split is counted, since the other one has the rest of its parent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import batched
 from math import ceil, exp, factorial, sqrt
+from operator import itemgetter
 
 import numpy as np
 from pyspark import RDD
@@ -26,14 +29,17 @@ from loanscope.models.binned import (
 )
 from loanscope.models.ensembles import Ensemble, forest_model
 from loanscope.models.flat_trees import at
+from loanscope.models.histograms import Layout, PackedBins, layout_of
 from loanscope.operators.sampling import ClassSizes
 from loanscope.runtime import ship_with_tasks
 from loanscope.settings import Forest
 
 ship_with_tasks(__name__)
 
-# The working arrays of a block this large still fit the processor's cache.
+# Tasks are worth starting for a few small blocks. They join several into one, so that the loans
+# counted in it outnumber the cells of their histograms.
 _BLOCK_ROWS = 30_000
+_BLOCKS_JOINED = 10
 
 _DRAW_BITS = 16
 
@@ -43,6 +49,13 @@ _BITWISE_LEVELS = 7
 # A task holds the counts of up to this many nodes at a time, or those of one tree.
 _NODES_AT_ONCE = 1 << 15
 
+# Each loan's path, with a bit for each turn to the right, and by path the node in which it ends
+# and a bit for each loan that takes it.
+Descent = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+# A tree, and the histograms of the nodes that were split last, if any.
+Growth = tuple[np.ndarray, np.ndarray | None]
+
 
 def _poisson_draws() -> np.ndarray:
     """The times that a loan is drawn, with a mean of 1, for each equally likely number."""
@@ -71,12 +84,10 @@ def _sides(bins: np.ndarray) -> np.ndarray:
     return np.array([np.packbits(bins > last_bin, axis=1) for last_bin in range(BINS + 1)])
 
 
-def _nodes(tree: np.ndarray, bins: np.ndarray, sides: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The node in which each of these ``rows`` of a block ends up."""
-    depth, loans = int(tree["depth"][-1]), bins.shape[1]
+def _descend(tree: np.ndarray, sides: np.ndarray, loans: int) -> Descent:
+    """Send all loans of a block down the top levels of a tree, eight to a byte."""
     feature, last_bin, left = tree["feature"], tree["last_bin"], tree["left"]
-    levels = min(depth, _BITWISE_LEVELS)
-    # A path has a bit for each turn to the right. ``ends`` and ``reaching`` are indexed by path.
+    levels = min(int(tree["depth"][-1]), _BITWISE_LEVELS)
     path, ends = np.zeros(loans, np.uint8), np.zeros(1, np.int64)
     reaching = np.empty((1 << levels, sides.shape[2]), np.uint8)
     reaching[0] = 0xFF
@@ -85,82 +96,126 @@ def _nodes(tree: np.ndarray, bins: np.ndarray, sides: np.ndarray, rows: np.ndarr
         staying ^= np.bitwise_and(staying, sides[last_bin[ends], feature[ends]], out=turning)
         path += np.unpackbits(np.bitwise_or.reduce(turning), count=loans) * len(ends)
         ends = np.concatenate([left[ends], left[ends] + (left[ends] != ends)])
-    node = at(ends, at(path, rows)) if levels else ends
-    for _ in range(depth - levels):
-        node = left[node] + (at(bins.ravel(), feature[node] * loans + rows) > last_bin[node])
-    return node
+    return path, ends, reaching
 
 
-def _add_counts(
-    counts: np.ndarray,
+def _nodes(
     tree: np.ndarray,
-    features: np.ndarray,
-    block: Block,
+    bins: np.ndarray,
     sides: np.ndarray,
-    draws: np.ndarray,
-) -> None:
-    """Add a block's drawn loans to ``counts``, by feature tried, deepest node, class and bin."""
+    rows: np.ndarray,
+    descent: Descent | None = None,
+) -> np.ndarray:
+    """The node in which each of these ``rows`` of a block ends up, after its ``descent``."""
+    feature, last_bin, left, loans = tree["feature"], tree["last_bin"], tree["left"], bins.shape[1]
+    path, ends, _ = descent or _descend(tree, sides, loans)
+    node = at(ends, at(path, rows))
+    for _ in range(tree["depth"][-1] - _BITWISE_LEVELS):
+        node = left[node] + (at(bins.ravel(), feature[node] * loans + rows) > last_bin[node])
+    return node
+
+
+def _counted_nodes(tree: np.ndarray, class_weights: Sequence[float]) -> np.ndarray:
+    """The root of a new tree, or else the child with fewer draws of each of the latest splits."""
+    deepest = np.flatnonzero(tree["depth"] == tree["depth"][-1])
+    if len(tree) == 1:
+        return deepest
+    weight, total = tree["weight"][deepest], tree["total"][deepest]
+    draws = (weight - total) / class_weights[0] + total / class_weights[1]
+    return deepest[::2] + (draws[1::2] < draws[::2])
+
+
+def _drawn_into(
+    counted: np.ndarray, tree: np.ndarray, block: Block, sides: np.ndarray, draws: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the drawn loans in the ``counted`` nodes: a number for node and class, row, and draws."""
     _, labels, bins = block
-    rows = np.flatnonzero(draws > 0)
-    node = _nodes(tree, bins, sides, rows) - (len(tree) - len(features))
-    if node.min(initial=0) < 0:
-        deepest = np.flatnonzero(node >= 0)
-        rows, node = at(rows, deepest), at(node, deepest)
-    first_cell = node * (2 * BINS) + at(labels, rows) * BINS
-    times = at(draws, rows).astype(float)
-    for cells, tried in zip(counts.reshape(len(counts), -1), features.T, strict=True):
-        cell = first_cell + at(bins.ravel(), at(tried * len(labels), node) + rows)
-        cells += np.bincount(cell, times, len(cells)).astype(cells.dtype)
-
-
-def _next_level(
+    numbers = np.full(len(tree), -1)
+    numbers[counted] = 2 * np.arange(len(counted))
+    descent = _, ends, reaching = _descend(tree, sides, len(labels))
+    may_count = np.bitwise_or.reduce(reaching[(numbers[ends] >= 0) | (tree["left"][ends] != ends)])
+    rows = np.flatnonzero(np.unpackbits(may_count, count=len(labels)).view(bool) & (draws > 0))
+    number = at(numbers, _nodes(tree, bins, sides, rows, descent))
+    if number.min(initial=0) < 0:
+        rows, number = rows[number >= 0], number[number >= 0]
+    return number + at(labels, rows), rows, at(draws, rows)
+
+
+def _count_level(
     blocks: RDD[Block],
     trees: dict[int, np.ndarray],
-    width: int,
+    layout: Layout,
     class_weights: Sequence[float],
     seed: int,
-) -> dict[int, np.ndarray]:
-    """Split the deepest nodes of these trees. The counts are shuffled by tree, and split there."""
+) -> RDD[tuple[int, np.ndarray]]:
+    """Per task and tree, the histograms of its counted nodes, by node, class and cell."""
     at_once = max(1, _NODES_AT_ONCE >> max(int(tree["depth"][-1]) for tree in trees.values()))
+    cells = layout.sizes.sum() + 1
 
     def count(partition: Iterable[Block]) -> Iterator[tuple[int, np.ndarray]]:
         held = list(partition)
         for numbers in batched(trees, at_once):
-            tried = {no: tried_features(trees[no], width, seed, no) for no in numbers}
-            counts = {no: np.zeros((*tried[no].T.shape, 2, BINS), np.int32) for no in numbers}
+            counted = {no: _counted_nodes(trees[no], class_weights) for no in numbers}
+            counts = {no: np.zeros((2 * len(counted[no]), cells), np.int32) for no in numbers}
             for block in held:
-                sides = _sides(block[2])
+                sides, packed = _sides(block[2]), PackedBins(layout, block[2])
                 for no in numbers:
                     draws = bootstrap(block[0], seed, no)
-                    _add_counts(counts[no], trees[no], tried[no], block, sides, draws)
+                    drawn = _drawn_into(counted[no], trees[no], block, sides, draws)
+                    packed.add(counts[no], *drawn)
             for no, of_tree in counts.items():
-                yield no, of_tree.astype(np.min_scalar_type(of_tree.max()))
+                yield no, of_tree.astype(np.min_scalar_type(of_tree.max())).reshape(-1, 2, cells)
 
-    def split(summed: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
-        tree_no, counts = summed
-        repaid, defaulted = map(np.multiply, counts.transpose(2, 1, 0, 3), class_weights)
-        features = tried_features(trees[tree_no], width, seed, tree_no)
-        return tree_no, split_last_level(trees[tree_no], features, repaid + defaulted, defaulted)
+    return blocks.mapPartitions(count)
 
-    summed = blocks.mapPartitions(count).reduceByKey(
-        lambda some, more: np.add(some, more, dtype=np.int64),
-        min(len(trees), blocks.getNumPartitions()),
-    )
-    return summed.map(split).collectAsMap()
+
+def _split_level(
+    layout: Layout,
+    class_weights: Sequence[float],
+    seed: int,
+    joined: Iterable[tuple[int, tuple[Growth, np.ndarray]]],
+) -> Iterator[tuple[int, Growth]]:
+    """Split each tree's deepest nodes. What a counted node leaves of its parent is its sibling."""
+    for tree_no, ((tree, parents), counts) in joined:
+        features = tried_features(tree, len(layout.sizes), seed, tree_no)
+        first = len(tree) - len(features)
+        counted = _counted_nodes(tree, class_weights) - first
+        level = np.empty((len(features), *counts.shape[1:]), np.int64)
+        level[counted] = counts
+        if parents is not None:
+            level[counted ^ 1] = parents - level[counted]
+        tried = np.arange(len(features))[:, None, None], layout.cells[features]
+        repaid, defaulted = (level[:, label][tried] * class_weights[label] for label in (0, 1))
+        grown = split_last_level(tree, features, repaid + defaulted, defaulted)
+        split = level[grown["left"][first : len(tree)] >= len(tree)]
+        yield tree_no, (grown, split.astype(np.min_scalar_type(split.max(initial=0))))
 
 
 def grow_trees(
     spec: Forest, blocks: RDD[Block], width: int, class_weights: Sequence[float]
 ) -> list[np.ndarray]:
-    """The Gini trees of a forest over loans with ``width`` features."""
+    """The Gini trees of a forest over loans with ``width`` features.
+
+    Histograms are shuffled by tree, and stay in the tasks that split them for the next level.
+    """
     trees = {tree_no: new_leaves() for tree_no in range(spec.trees)}
-    blocks.persist(CACHED)
+    tasks, cached = min(spec.trees, blocks.getNumPartitions()), [blocks.persist(CACHED)]
+    growths = blocks.context.parallelize([(no, (tree, None)) for no, tree in trees.items()], 1)
     try:
+        last_bins = blocks.map(lambda block: block[2].max(axis=1, initial=0))
+        layout = layout_of(last_bins.fold(np.zeros(width, np.int64), np.maximum) + 1)
+        split = partial(_split_level, layout, class_weights, spec.seed)
         for depth in range(spec.depth):
             if growing := {no: tree for no, tree in trees.items() if tree["depth"][-1] == depth}:
-                trees |= _next_level(blocks, growing, width, class_weights, spec.seed)
+                counts = _count_level(blocks, growing, layout, class_weights, spec.seed)
+                summed = counts.reduceByKey(partial(np.add, dtype=np.int64), tasks)
+                joined = growths.partitionBy(tasks).join(summed, tasks)
+                growths = joined.mapPartitions(split, preservesPartitioning=True)
+                cached.append(growths.persist(CACHED))
+                trees |= growths.mapValues(itemgetter(0)).collectAsMap()
     finally:
-        blocks.unpersist()
+        for each in cached:
+            each.unpersist()
     return list(trees.values())
 
 
@@ -180,7 +235,7 @@ def fit_forests(specs: Sequence[Forest], vectors: DataFrame, sizes: ClassSizes)
     class_weights = [sizes.rows / (2 * max(size, 1)) for size in sizes]
     spark, examples = vectors.sparkSession, hashed_examples(vectors, deepest.seed)
     edges = bin_edges(examples, sizes.rows, class_weights)
-    blocks = binned_blocks(examples, edges, sizes.rows, _BLOCK_ROWS)
+    blocks = binned_blocks(examples, edges, sizes.rows, _BLOCK_ROWS, _BLOCKS_JOINED)
     trees = grow_trees(deepest, blocks, len(edges), class_weights)
     return [
         forest_model(spark, spec, [_cut(tree, spec.depth) for tree in trees], edges)

@@ -7,9 +7,10 @@ import pytest
 from pyspark import SparkContext
 
 from loanscope import jobs
-from loanscope.models import forest
+from loanscope.models import fitting, forest
 from loanscope.models.binned import BINS
 from loanscope.models.fitting import TrainingRows, fit_model
+from loanscope.models.histograms import PackedBins, layout_of
 from loanscope.operators.sampling import class_sizes
 from loanscope.settings import Forest, Settings
 from loanscope.sources.tables import valid_loans
@@ -87,3 +88,42 @@ def test_bitwise_descent_ends_where_a_walk_does(spark, monkeypatch):
             node = tree["left"][node] + (bins[tree["feature"][node], rows] > tree["last_bin"][node])
         assert tree["depth"][node].min() < forest._BITWISE_LEVELS < tree["depth"][node].max()
         np.testing.assert_array_equal(forest._nodes(tree, bins, forest._sides(bins), rows), node)
+
+
+@pytest.mark.parametrize("sizes", [[1], [2, 32, 1, 5, 3, 17, 2, 2, 31, 8], [32] * 18 + [2] * 70])
+def test_packed_bins_count_as_each_feature_does_alone(sizes):
+    rng, layout = np.random.default_rng(4), layout_of(np.array(sizes))
+    bins = np.array([rng.integers(0, size, 900) for size in sizes], np.uint8)
+    numbers, rows, times = (rng.integers(0, end, 500) for end in (3, 900, 6))
+    histograms = np.zeros((3, sum(sizes) + 1), np.int32)
+    PackedBins(layout, bins).add(histograms, numbers, rows, times)
+    for of_feature, cells in zip(bins, layout.cells, strict=True):
+        expected = np.bincount(numbers * BINS + of_feature[rows], times, 3 * BINS)
+        np.testing.assert_array_equal(histograms[:, cells].ravel(), expected)
+
+
+def test_a_level_counts_at_most_half_of_the_draws_and_loses_none(spark):
+    rng, class_weights = np.random.default_rng(5), np.array([0.6, 3.0])
+    bins, labels = rng.integers(0, BINS, (4, 901), np.uint8), rng.integers(0, 2, 901, np.int8)
+    block, spec = (rng.bit_generator.random_raw(901), labels, bins), Forest(trees=1, depth=10)
+    (tree,) = forest.grow_trees(spec, spark.sparkContext.parallelize([block], 2), 4, class_weights)
+    sides, draws = forest._sides(bins), forest.bootstrap(block[0], spec.seed, 0)
+    for depth in range(1, spec.depth + 1):
+        top = forest._cut(tree, depth)
+        counted = forest._counted_nodes(top, class_weights)
+        *_, times = forest._drawn_into(counted, top, block, sides, draws)
+        assert 0 < times.sum() <= draws.sum() / 2
+        nodes, level = forest._nodes(top, bins, sides, np.arange(901)), top["depth"] == depth
+        weights = np.bincount(nodes, draws * class_weights[labels], len(top))
+        assert level.any()
+        np.testing.assert_allclose(top["weight"][level], weights[level])
+
+
+def test_a_large_forest_needs_no_sorted_copy_of_the_loans(
+    spark, risky_dir, as_large_book, monkeypatch
+):
+    loans, spec = valid_loans(spark, risky_dir), Forest(trees=3, depth=2)
+    training = TrainingRows(loans, class_sizes(loans))
+    from_sorted = fit_model(spec, training._replace(vectors=fitting.lay_out(training)))
+    monkeypatch.delattr(fitting, "lay_out")
+    np.testing.assert_equal(fit_model(spec, training).trees, from_sorted.trees)
