@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from loanscope.functions.sql import named
-from loanscope.llm.frames import parts_for, per_key
+from loanscope.llm.frames import broadcast_if_small, parts_for, per_key
 from loanscope.llm.scratch import Scratch
 
 _EDGES_PER_FILE = 500_000
@@ -50,6 +50,6 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``node``. A node without links is its own."""
-    return rows.join(components, "node", "left").selectExpr(
+    return rows.join(broadcast_if_small(components), "node", "left").selectExpr(
         *rows.columns, "coalesce(component, node) AS component"
     )

@@ -86,8 +86,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _bin_minima(distinct: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each ``node`` with the ``minima`` of the hashes in its bins, null where none falls."""
-    ceiling = 1 << _HASH_BITS
+    """Replace each ``line`` by the ``minima`` of the hashes in its bins, null where none falls."""
+    ceiling, kept = 1 << _HASH_BITS, distinct.drop("line").columns
+    carried = {name: f"first({name})" for name in kept if name != "node"}
     starts = (f"least(start + {4 * n}, last_start)" for n in range(_SHINGLES_PER_ROW))
     keys = {
         f"key_{n}": f"({matching.shingle(start)} >>> {64 - _HASH_BITS}) * {matching.bins}"
@@ -103,35 +104,36 @@ def _bin_minima(distinct: DataFrame, matching: LineMatching) -> DataFrame:
     lowest = {f"bin_{number}": least_in(number) for number in range(matching.bins)}
     return (
         in_steps(distinct, wide=_WIDE.format("line"))
-        .selectExpr("node", "wide", f"{matching.last_start()} AS last_start")
+        .selectExpr(*kept, "wide", f"{matching.last_start()} AS last_start")
         .selectExpr("*", f"explode(sequence(1, last_start, {4 * _SHINGLES_PER_ROW})) AS start")
-        .selectExpr("node", *aliased(keys))
+        .selectExpr(*kept, *aliased(keys))
         .selectExpr("*", f"{touched} AS touched")
         .groupBy("node")
-        .agg(*named(**lowest))
-        .select("node", *named(minima=array(f"nullif({name}, {ceiling}L)" for name in lowest)))
+        .agg(*named(**lowest, **carried))
+        .select(*kept, *named(minima=array(f"nullif({name}, {ceiling}L)" for name in lowest)))
     )
 
 
-def band_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
+def band_buckets(lines: DataFrame, matching: LineMatching, **of_copies: str) -> DataFrame:
     """The ``buckets`` of each distinct ``node`` and ``line``, one per band of its signature.
 
     The signature needs one hash per shingle: its high bits choose a bin, and each bin keeps its
     least hash. An empty bin borrows from others in an order of its own (Shrivastava, 2017).
+    The aggregates in ``of_copies`` are taken over each line's copies, and come along as columns.
     """
     bins = matching.bins
     lenders = ", ".join(f"minima[pmod(hash(j, {n}), {bins})]" for n in range(_BORROWING_TRIES))
     bands = batched((f"signature[{number}]" for number in range(bins)), matching.rows)
     buckets = array(f"xxhash64({number}, {', '.join(band)})" for number, band in enumerate(bands))
+    distinct = lines.groupBy("node").agg(*named(line="first(line)", **of_copies))
     return in_steps(
-        _bin_minima(lines.select("node", "line").dropDuplicates(["node"]), matching),
+        _bin_minima(distinct, matching),
         signature=f"transform(minima, (own, j) -> coalesce(own, {lenders}, array_min(minima)))",
-    ).select("node", *named(buckets=buckets))
+    ).select("node", *of_copies, *named(buckets=buckets))
 
 
-def _followers(lines: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
+def _followers(banded: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``node`` with every ``bucket`` in which a lesser one is the ``leader``."""
-    banded = scratch.store(band_buckets(lines, matching))
     entries = banded.selectExpr("node", "explode(buckets) AS bucket")
     buckets = entries.groupBy("bucket").agg(*named(leader="min(node)", size="count(*)"))
     leaders = broadcast_if_small(scratch.store(buckets.where("size > 1").drop("size")))
@@ -139,14 +141,20 @@ def _followers(lines: DataFrame, matching: LineMatching, scratch: Scratch) -> Da
 
 
 def _grouped_places(lines: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
-    """Each line's ``document`` and ``position``, and the ``component`` that its matches form."""
+    """The ``document``, ``position`` and ``component`` of each line that may have a match.
+
+    Most lines have no copy and share no bucket. They stay in any case, and get no row here.
+    """
+    banded = scratch.store(band_buckets(lines, matching, has_copies="count(*) > 1"))
     # Each line is compared with the leaders of its buckets, which settles all pairs with a leader.
-    followers = _followers(lines, matching, scratch)
+    followers = _followers(banded, scratch)
     pairs = followers.selectExpr("node AS a", "leader AS b")
-    paired = scratch.store(pairs.selectExpr("explode(array(a, b)) AS paired").distinct())
+    paired = pairs.selectExpr("explode(array(a, b)) AS node", "true AS is_paired")
+    copied = banded.where("has_copies").selectExpr("node", "false AS is_paired")
+    wanted = paired.union(copied).groupBy("node").agg(*named(is_paired="max(is_paired)"))
     places = scratch.store(
-        lines.join(broadcast_if_small(paired), F.expr("node = paired"), "left").selectExpr(
-            "document", "position", "node", "IF(paired IS NULL, NULL, line) AS content"
+        lines.join(broadcast_if_small(scratch.store(wanted)), "node").selectExpr(
+            "document", "position", "node", "IF(is_paired, line, NULL) AS content"
         )
     )
     contents = places.select("node", "content").dropna().dropDuplicates(["node"])

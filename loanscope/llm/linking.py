@@ -160,7 +160,7 @@ def _settle(
     """Let seekers try the hubs, and then ever more of each crowd until they have tried all of it.
 
     A seeker needs only one link to a group, and stops seeking there once it has found one. No pair
-    is compared in two rounds.
+    is compared in two rounds, and a crowd that was tried in full takes no further part.
     """
     probes, rounds = 0, []
     while True:
@@ -177,7 +177,8 @@ def _settle(
             components = connected_components(links.union(components), scratch)
         if probes >= largest_crowd:
             return components
-        postings, probes = contested.select(*postings.columns), PROBE_GROWTH * max(1, probes)
+        postings = contested.where(f"crowd > {probes}").select(*postings.columns)
+        probes = PROBE_GROWTH * max(1, probes)
 
 
 def similar_groups(

@@ -8,10 +8,13 @@ from loanscope.llm import queries
 from loanscope.llm.line_dedup import (
     LineMatching,
     _bin_minima,
+    _grouped_places,
+    _lines,
     band_buckets,
     dedup_lines,
     drop_repeated_lines,
 )
+from loanscope.llm.scratch import Scratch
 from loanscope.runtime import small_frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import (
@@ -124,3 +127,14 @@ def test_only_touched_bins_are_updated_and_each_has_its_least_hash(spark, capsys
         keys = sorted((shingle % 2**64 >> 16) * matching.bins for shingle in shingles)
         least = dict(divmod(key, 2**48) for key in reversed(keys))
         assert found[node] == [least.get(number) for number in range(matching.bins)]
+
+
+def test_only_lines_that_may_have_a_match_are_grouped(spark):
+    # The texts are made up for the test: a line of their own, then a copy or a near copy.
+    endings = [prose(1, 20), prose(1, 20), prose(2, 90), f"{prose(2, 90)}!"]
+    rows = [(n, f"{prose(10 + n, 30)}\n{ending}") for n, ending in enumerate(endings)]
+    with Scratch(spark) as scratch:
+        places = _grouped_places(_lines(documents(spark, rows)), LineMatching(), scratch)
+        found = sorted(places.select("document.doc_id", "position", "component").collect())
+    assert [row[:2] for row in found] == [(n, 1) for n in range(4)]
+    assert found[0].component == found[1].component != found[2].component == found[3].component

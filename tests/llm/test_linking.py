@@ -1,6 +1,7 @@
 """Components of long paths and stars, and links that the first guesses miss."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 
@@ -39,6 +40,18 @@ def test_a_crowded_bucket_is_settled_without_any_likely_pair(spark, scratch, mon
     assert dict(groups.collect()) == expected
 
 
+def test_a_crowd_that_was_tried_in_full_is_not_probed_again(spark, scratch, monkeypatch):
+    monkeypatch.setattr(linking, "PROBE_GROWTH", 3)
+    monkeypatch.setattr(linking, "_probing_pairs", rounds := Mock(wraps=linking._probing_pairs))
+    contents = small_frame(spark, [(n, [n]) for n in range(7)], "node long, content array<long>")
+    postings = contents.selectExpr(
+        "IF(node < 3, 3, 4) AS shingle", "node", "1 AS size", "1 AS reach", "false AS is_hub"
+    )
+    apart = small_frame(spark, [], "node long, component long")
+    assert linking._settle(postings, apart, linking.Sets(contents), 80, scratch).isEmpty()
+    assert [call.args[0].count() for call in rounds.call_args_list] == [7, 7, 4]
+
+
 def test_scratch_tables_go_when_the_block_ends(spark):
     with Scratch(spark) as scratch:
         (file, *_) = scratch.store(spark.range(3)).inputFiles()
