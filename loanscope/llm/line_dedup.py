@@ -16,9 +16,11 @@ from loanscope.functions.sql import aliased, array, named, text
 from loanscope.llm.components import with_component
 from loanscope.llm.frames import (
     DOCUMENT_KEY,
+    MAX_BROADCAST_ROWS,
     broadcast_if_small,
     carry,
     in_steps,
+    parts_for,
     per_key,
     unpack,
 )
@@ -33,6 +35,7 @@ _WIDE = "encode(lower({}), 'UTF-32')"
 # Updating an aggregate costs far more than hashing a shingle, so one row brings several of them,
 # and only updates the bins in which they fall.
 _SHINGLES_PER_ROW = 6
+_KEYS = [f"key_{n}" for n in range(_SHINGLES_PER_ROW)]
 
 # A shingle's key has this many bits of hash, and its bin above them.
 _HASH_BITS = 48
@@ -40,6 +43,15 @@ _HASH_BITS = 48
 # How many other bins an empty one tries before it settles for the line's least hash.
 _BORROWING_TRIES = 32
 
+# The equal ends of two lines are found in steps of these many shingles.
+_END_STEPS = [2**power for power in range(12, 2, -1)]
+
+# Buckets are shuffled and sorted in arrays of about this many.
+_BUCKETS_PER_ARRAY = 100_000
+
+# One line in this many is looked at first, to keep crowded buckets out of those arrays.
+_LINES_PER_SCOUT = 256
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -68,11 +80,15 @@ class LineMatching:
         """The hash of the shingle of ``wide`` that begins at this byte."""
         return f"xxhash64(substring(wide, {start}, {4 * self.width}))"
 
+    def shingles_between(self, wide: str, first: str, last: str) -> str:
+        """The shingles of a line in UTF-32 that begin from byte ``first`` to byte ``last``."""
+        hashes = f"transform(sequence({first}, {last}, 4), at -> {self.shingle('at')})"
+        # A lambda variable is passed by reference, where a column is copied for every shingle.
+        return f"transform(array({wide}), wide -> IF({first} > {last}, array(), {hashes}))[0]"
+
     def shingles(self, line: str) -> str:
         """The shingles of a line, with their repeats."""
-        hashes = f"transform(sequence(1, {self.last_start()}, 4), at -> {self.shingle('at')})"
-        # A lambda variable is passed by reference, where a column is copied for every shingle.
-        return f"transform(array({_WIDE.format(line)}), wide -> {hashes})[0]"
+        return self.shingles_between(_WIDE.format(line), "1", self.last_start())
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -85,35 +101,121 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _shingle_keys(distinct: DataFrame, matching: LineMatching) -> DataFrame:
+    """Replace each ``line`` by rows of its shingles' keys, with a bit for each ``touched`` bin."""
+    kept = distinct.drop("line").columns
+    starts = (f"least(start + {4 * n}, last_start)" for n in range(_SHINGLES_PER_ROW))
+    keys = {
+        key: f"({matching.shingle(start)} >>> {64 - _HASH_BITS}) * {matching.bins}"
+        for key, start in zip(_KEYS, starts)
+    }
+    touched = " | ".join(f"shiftleft(1L, int({key} >>> {_HASH_BITS}))" for key in _KEYS)
+    return (
+        in_steps(distinct, wide=_WIDE.format("line"))
+        .selectExpr(*kept, "wide", f"{matching.last_start()} AS last_start")
+        .selectExpr("*", f"explode(sequence(1, last_start, {4 * _SHINGLES_PER_ROW})) AS start")
+        .selectExpr(*kept, "last_start", *aliased(keys))
+        .selectExpr("*", f"{touched} AS touched")
+    )
+
+
+def _if_touched(aggregate: str, number: int) -> str:
+    return f"{aggregate} FILTER (WHERE (touched >>> {number}) & 1 = 1)"
+
+
 def _bin_minima(distinct: DataFrame, matching: LineMatching) -> DataFrame:
     """Replace each ``line`` by the ``minima`` of the hashes in its bins, null where none falls."""
     ceiling, kept = 1 << _HASH_BITS, distinct.drop("line").columns
     carried = {name: f"first({name})" for name in kept if name != "node"}
-    starts = (f"least(start + {4 * n}, last_start)" for n in range(_SHINGLES_PER_ROW))
-    keys = {
-        f"key_{n}": f"({matching.shingle(start)} >>> {64 - _HASH_BITS}) * {matching.bins}"
-        for n, start in enumerate(starts)
-    }
-    touched = " | ".join(f"shiftleft(1L, int({key} >>> {_HASH_BITS}))" for key in keys)
 
     def least_in(number: int) -> str:
         """Cancelling a bin's number leaves only that bin's keys under the ceiling."""
-        cancelled = ", ".join(f"{key} ^ {number * ceiling}L" for key in keys)
-        return f"min(least({ceiling}L, {cancelled})) FILTER (WHERE (touched >>> {number}) & 1 = 1)"
+        cancelled = ", ".join(f"{key} ^ {number * ceiling}L" for key in _KEYS)
+        return _if_touched(f"min(least({ceiling}L, {cancelled}))", number)
 
     lowest = {f"bin_{number}": least_in(number) for number in range(matching.bins)}
     return (
-        in_steps(distinct, wide=_WIDE.format("line"))
-        .selectExpr(*kept, "wide", f"{matching.last_start()} AS last_start")
-        .selectExpr("*", f"explode(sequence(1, last_start, {4 * _SHINGLES_PER_ROW})) AS start")
-        .selectExpr(*kept, *aliased(keys))
-        .selectExpr("*", f"{touched} AS touched")
+        _shingle_keys(distinct, matching)
         .groupBy("node")
         .agg(*named(**lowest, **carried))
         .select(*kept, *named(minima=array(f"nullif({name}, {ceiling}L)" for name in lowest)))
     )
 
 
+def _with_bitmaps(distinct: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``node`` with its ``line``, ``last_start`` and ``bitmap`` as one ``content``.
+
+    The bitmap has a word per bin. Each shingle sets the bit that the next bits of its key choose.
+    """
+    bits = {f"{key}_bit": f"shiftleft(1L, int({key} >>> {_HASH_BITS - 6}))" for key in _KEYS}
+
+    def word(number: int) -> str:
+        in_bin = (f"IF({key} >>> {_HASH_BITS} = {number}, {key}_bit, 0L)" for key in _KEYS)
+        return _if_touched(f"bit_or({' | '.join(in_bin)})", number)
+
+    words = {f"word_{number}": word(number) for number in range(matching.bins)}
+    return (
+        _shingle_keys(distinct, matching)
+        .selectExpr("*", *aliased(bits))
+        .groupBy("node")
+        .agg(*named(**words, last_start="first(last_start)"))
+        .select("node", "last_start", *named(bitmap=array(f"nvl({name}, 0L)" for name in words)))
+        .join(distinct, "node")
+        .selectExpr("node", "struct(line, last_start, bitmap) AS content")
+    )
+
+
+def _shingled_pairs(pairs: DataFrame, matching: LineMatching) -> DataFrame:
+    """Shingle the contents ``in_a`` and ``in_b`` of the pairs that can match, and drop the others.
+
+    Every bit in which two bitmaps differ stands for another shingle that only one line has, which
+    rules out most pairs that fail. Equal ends of two lines are shingled once, as ``of_both``.
+    """
+    counts = "zip_with(in_a.bitmap, in_b.bitmap, (x, y) -> bit_count(x ^ y))"
+    unshared = f"aggregate({counts}, 0, (total, count) -> total + count)"
+    shingles = "((0L + in_a.last_start + in_b.last_start) div 4 + 2)"
+    may_match = f"{100 + matching.percent}L * {unshared} <= {100 - matching.percent} * {shingles}"
+    overhang = 4 * (matching.width - 1)
+
+    def equal_bytes(start: str, taken: str) -> str:
+        """Four for each shingle at one end that is found equal. Finding too few does no harm."""
+        a, b = (f"substring(pair.wide_{side}, {start}, step + {overhang})" for side in "ab")
+        fits = f"{taken} + n + step < least(last_a, last_b)"
+        further = f"(n, step) -> IF({fits} AND {a} = {b}, n + step, n)"
+        found = f"aggregate({array(str(4 * step) for step in _END_STEPS)}, 0, {further})"
+        return f"transform(array(struct(wide_a, wide_b)), pair -> {found})[0]"
+
+    between = matching.shingles_between
+    ends = between("wide_a", "1", "head"), between("wide_a", "last_a - tail + 4", "last_a")
+    return (
+        pairs.where(may_match)
+        .selectExpr(
+            "a",
+            "b",
+            *(f"{_WIDE.format(f'in_{side}.line')} AS wide_{side}" for side in "ab"),
+            *(f"in_{side}.last_start AS last_{side}" for side in "ab"),
+        )
+        .selectExpr("*", f"{equal_bytes('n + 1', '0')} AS head")
+        .selectExpr("*", f"{equal_bytes(f'-(n + step + {overhang})', 'head')} AS tail")
+        .selectExpr(
+            "a",
+            "b",
+            f"concat({', '.join(ends)}) AS of_both",
+            f"{between('wide_a', 'head + 1', 'last_a - tail')} AS of_a",
+            f"{between('wide_b', 'head + 1', 'last_b - tail')} AS of_b",
+        )
+    )
+
+
+def _line_sets(distinct: DataFrame, matching: LineMatching, scratch: Scratch) -> Sets:
+    """The shingle sets of each distinct ``node`` and ``line``."""
+    return Sets(
+        scratch.store(_with_bitmaps(distinct, matching)),
+        lambda content: matching.shingles(f"{content}.line"),
+        lambda pairs: _shingled_pairs(pairs, matching),
+    )
+
+
 def band_buckets(lines: DataFrame, matching: LineMatching, **of_copies: str) -> DataFrame:
     """The ``buckets`` of each distinct ``node`` and ``line``, one per band of its signature.
 
@@ -126,18 +228,42 @@ def band_buckets(lines: DataFrame, matching: LineMatching, **of_copies: str) ->
     bands = batched((f"signature[{number}]" for number in range(bins)), matching.rows)
     buckets = array(f"xxhash64({number}, {', '.join(band)})" for number, band in enumerate(bands))
     distinct = lines.groupBy("node").agg(*named(line="first(line)", **of_copies))
+    filled = f"transform(minima, (own, j) -> coalesce(own, {lenders}, array_min(minima)))"
+    # The search for a value that no bin holds gives null exactly if a bin is empty.
+    has_gaps = "array_contains(minima, -1L) IS NULL"
     return in_steps(
-        _bin_minima(distinct, matching),
-        signature=f"transform(minima, (own, j) -> coalesce(own, {lenders}, array_min(minima)))",
+        _bin_minima(distinct, matching), signature=f"IF({has_gaps}, {filled}, minima)"
     ).select("node", *of_copies, *named(buckets=buckets))
 
 
-def _followers(banded: DataFrame, scratch: Scratch) -> DataFrame:
+def _shared_buckets(entries: DataFrame, arrays: int, scratch: Scratch) -> DataFrame:
+    """Every ``bucket`` that has several entries, once.
+
+    Nearly all have one, so counting by bucket would shuffle a row for each. They travel in
+    ``arrays`` instead, where sorting brings repeats together. A crowded bucket would swell its
+    array, but a few of the lines are enough to show that it is shared.
+    """
+    scouted = entries.where(f"node % {_LINES_PER_SCOUT} = 0").groupBy("bucket").count()
+    crowded = scratch.store(scouted.where("count > 1").select("bucket"))
+    return (
+        entries.join(broadcast_if_small(crowded), "bucket", "left_anti")
+        .groupBy(F.pmod("bucket", F.lit(arrays)))
+        .agg(*named(sorted="sort_array(collect_list(bucket))"))
+        .selectExpr("sorted", "posexplode(sorted) AS (place, bucket)")
+        .where("bucket = get(sorted, place + 1) AND NOT bucket <=> get(sorted, place - 1)")
+        .select("bucket")
+        .union(crowded)
+    )
+
+
+def _followers(banded: DataFrame, bands: list[str], scratch: Scratch) -> DataFrame:
     """Each ``node`` with every ``bucket`` in which a lesser one is the ``leader``."""
-    entries = banded.selectExpr("node", "explode(buckets) AS bucket")
-    buckets = entries.groupBy("bucket").agg(*named(leader="min(node)", size="count(*)"))
-    leaders = broadcast_if_small(scratch.store(buckets.where("size > 1").drop("size")))
-    return scratch.store(entries.join(leaders, "bucket").where("node != leader"))
+    entries = banded.selectExpr("node", f"explode({array(bands)}) AS bucket")
+    arrays = parts_for(banded.count() * len(bands), _BUCKETS_PER_ARRAY)
+    shared = scratch.store(_shared_buckets(entries, arrays, scratch))
+    members = scratch.store(entries.join(broadcast_if_small(shared), "bucket"))
+    leaders = per_key(members, "bucket", leader="min(node)").hint("shuffle_hash")
+    return scratch.store(members.join(leaders, "bucket").where("node != leader"))
 
 
 def _grouped_places(lines: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
@@ -145,22 +271,25 @@ def _grouped_places(lines: DataFrame, matching: LineMatching, scratch: Scratch)
 
     Most lines have no copy and share no bucket. They stay in any case, and get no row here.
     """
-    banded = scratch.store(band_buckets(lines, matching, has_copies="count(*) > 1"))
+    bucketed = band_buckets(lines, matching, has_copies="count(*) > 1")
+    # Parquet writes and reads a column per band faster than an array.
+    bands = {f"band_{number}": f"buckets[{number}]" for number in range(matching.bands)}
+    banded = scratch.store(bucketed.select("node", "has_copies", *named(**bands)))
     # Each line is compared with the leaders of its buckets, which settles all pairs with a leader.
-    followers = _followers(banded, scratch)
+    followers = _followers(banded, list(bands), scratch)
     pairs = followers.selectExpr("node AS a", "leader AS b")
     paired = pairs.selectExpr("explode(array(a, b)) AS node", "true AS is_paired")
     copied = banded.where("has_copies").selectExpr("node", "false AS is_paired")
     wanted = paired.union(copied).groupBy("node").agg(*named(is_paired="max(is_paired)"))
     places = scratch.store(
         lines.join(broadcast_if_small(scratch.store(wanted)), "node").selectExpr(
-            "document", "position", "node", "IF(is_paired, line, NULL) AS content"
+            "document", "position", "node", "IF(is_paired, line, NULL) AS line"
         )
     )
-    contents = places.select("node", "content").dropna().dropDuplicates(["node"])
-    sets = Sets(scratch.store(contents), matching.shingles)
+    distinct = places.select("node", "line").dropna().dropDuplicates(["node"])
+    sets = _line_sets(distinct, matching, scratch)
     components = similar_groups(pairs, followers.drop("leader"), sets, matching.percent, scratch)
-    return scratch.store(with_component(places.drop("content"), components).drop("node"))
+    return scratch.store(with_component(places.drop("line"), components).drop("node"))
 
 
 def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -178,7 +307,10 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
 
 
 def _without_repeats(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    repeats = repeated_lines(docs, matching).hint("shuffle_hash")
+    repeats = repeated_lines(docs, matching)
+    # Where few enough lines go, their positions travel to the texts, which are then not shuffled.
+    n_removed = repeats.selectExpr("coalesce(sum(size(repeats)), 0)").first()[0]
+    repeats = repeats.hint("broadcast" if n_removed <= MAX_BROADCAST_ROWS else "shuffle_hash")
     kept = "transform(array_except(sequence(0, size(lines) - 1), repeats), i -> lines[i])"
     return (
         carry(docs, document=DOCUMENT_KEY)

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from loanscope.functions.sql import named
 from loanscope.llm.components import connected_components, with_component
-from loanscope.llm.frames import per_key
+from loanscope.llm.frames import broadcast_if_small, per_key
 from loanscope.llm.scratch import Scratch
-from loanscope.operators.ordering import UP_TO_HERE
 
 # The postings of a frequent shingle are joined in blocks of about this many, each in any task.
 BLOCK_POSTINGS = 512
@@ -25,15 +24,22 @@ BLOCK_POSTINGS = 512
 # Each round of probing tries this many times more partners than the one before.
 PROBE_GROWTH = 64
 
+# The low bits of a passage's name hold its length. A longer one only makes for more postings.
+_LENGTH_MASK = 4095
+
 
 class Sets(NamedTuple):
     """Each ``node`` with its ``content``, and the expression for the shingles of that.
 
-    It is the content that is shuffled, which may be far smaller than its shingles.
+    It is the content that is shuffled, which may be far smaller than its shingles. Where two
+    contents are cheaper to shingle together, ``shingled_pairs`` turns a pair's ``in_a`` and
+    ``in_b`` into some common shingles, ``of_both``, and the others, ``of_a`` and ``of_b``. It may
+    drop pairs that cannot be links.
     """
 
     contents: DataFrame
     shingles_of: Callable[[str], str] = lambda content: content
+    shingled_pairs: Callable[[DataFrame], DataFrame] | None = None
 
 
 def _each_once(pairs: DataFrame) -> DataFrame:
@@ -43,19 +49,29 @@ def _each_once(pairs: DataFrame) -> DataFrame:
 def _compare(pairs: DataFrame, sets: Sets, percent: int) -> DataFrame:
     """Add ``is_link``: the whole sets of ``a`` and ``b`` are ``percent`` alike, by Jaccard.
 
-    Most pairs that fail have too many shingles in ``a`` alone, and their sets are never counted.
-    Store the result before filtering it, or Spark copies the shingling into the filter.
+    The size of the union bounds the overlap from both sides, so most pairs' own sets are never
+    counted. Store the result before filtering it, or Spark copies the shingling into the filter.
     """
-    may_link = f"100L * only_a <= {100 - percent}L * size(of_a)"
-    overlap, union = "size(array_distinct(of_a)) - only_a", "size(array_distinct(of_b)) + only_a"
-    is_link = f"{may_link} AND 100L * ({overlap}) >= {percent}L * ({union})"
-    return (
-        pairs.join(sets.contents.selectExpr("node AS a", "content AS in_a"), "a")
-        .join(sets.contents.selectExpr("node AS b", "content AS in_b"), "b")
-        .select("a", "b", *named(of_a=sets.shingles_of("in_a"), of_b=sets.shingles_of("in_b")))
-        .selectExpr("*", "size(array_except(of_a, of_b)) AS only_a")
-        .selectExpr("a", "b", f"{is_link} AS is_link")
+    for side in "ab":
+        contents = sets.contents.selectExpr(f"node AS {side}", f"content AS in_{side}")
+        pairs = pairs.join(contents, side)
+    if sets.shingled_pairs:
+        shingled = sets.shingled_pairs(pairs)
+    else:
+        whole = named(of_a=sets.shingles_of("in_a"), of_b=sets.shingles_of("in_b"))
+        shingled = pairs.select("a", "b", *whole, *named(of_both="array()"))
+    in_a, in_b = (f"size(array_union(of_both, of_{side}))" for side in "ab")
+    at_least, at_most, exactly = (
+        f"100L * ({overlap}) >= {percent}L * in_either"
+        for overlap in (
+            "in_either - size(of_a) - size(of_b)",
+            "2 * size(of_both) + size(of_a) + size(of_b) - in_either",
+            f"{in_a} + {in_b} - in_either",
+        )
     )
+    return shingled.selectExpr(
+        "*", "size(array_distinct(concat(of_both, of_a, of_b))) AS in_either"
+    ).selectExpr("a", "b", f"{at_least} OR ({at_most} AND {exactly}) AS is_link")
 
 
 def _links(compared: DataFrame) -> DataFrame:
@@ -63,39 +79,64 @@ def _links(compared: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The nodes that share a bucket with a node of another ``component``, each with its own."""
+    """The nodes that share a bucket with a node of another ``component``, each with its own.
+
+    Each also has the largest such ``bucket``.
+    """
     labelled = with_component(members, components)
-    mixed = per_key(labelled, "bucket", mixed="min(component) != max(component)").where("mixed")
-    return labelled.join(mixed, "bucket", "left_semi").select("node", "component").distinct()
+    mixed = per_key(labelled, "bucket", mixed="min(component) != max(component)", size="count(*)")
+    return (
+        labelled.join(mixed.where("mixed").hint("shuffle_hash"), "bucket")
+        .groupBy("node", "component")
+        .agg(*named(bucket="max_by(bucket, size)"))
+    )
+
 
+def _passages(sets: DataFrame) -> DataFrame:
+    """One ``shingle`` for all that the very same sets hold, if those are of several components.
 
-def _postings(sets: DataFrame, percent: int) -> DataFrame:
+    Such shingles lie along a shared passage. Each row has their number as ``length``, and a
+    ``name`` that begins with the number of their holders, and so sorts by rarity.
+    """
+    # Components go by their hashes, since Spark would sort all rows to aggregate binary ones.
+    hashed = sets.withColumns({name: F.xxhash64(name) for name in ("node", "component")})
+    is_shared = "min(component) != max(component)"
+    by_holders = f"shiftleft(least(holders, 32767), 48) | ((digest >>> 16) & ~{_LENGTH_MASK})"
+    return (
+        hashed.selectExpr("node", "component", "explode(shingles) AS shingle")
+        .groupBy("shingle")
+        .agg(*named(holders="count(*)", digest="bit_xor(node)", is_shared=is_shared))
+        .where("is_shared")
+        .groupBy("holders", "digest")
+        .agg(*named(shingle="min(shingle)", length="count(*)"))
+        .selectExpr("shingle", "length", f"{by_holders} | least(length, {_LENGTH_MASK}) AS name")
+    )
+
+
+def _postings(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Each set's ``size``, and the shingles that could be the rarest one it shares with a partner.
 
     The overlap is then at most the set's shingles from that one on, rarest first. That limits the
     partner's size to ``reach``. Shingles that no other component has are in no overlap that
-    matters. The others are renamed after their holders, the number of those coming first. So they
-    sort by rarity, and those that the very same sets hold, as along a passage, are posted as one.
+    matters, and those of a passage are sorted and posted as one, under its name.
     """
-    # Components go by their hashes, since Spark would sort all rows to aggregate binary ones.
-    sized = sets.withColumns({"size": F.size("shingles"), "component": F.xxhash64("component")})
-    held = sized.selectExpr("node", "component", "size", "explode(shingles) AS shingle")
-    shared = per_key(
-        held,
-        "shingle",
-        name="shiftleft(least(count(*), 32767), 48) | (bit_xor(xxhash64(node)) >>> 16)",
-        is_shared="min(component) != max(component)",
-    ).where("is_shared")
-    prefix = f"slice(names, 1, int(greatest(size(names) - ({percent}L * size - 1) div 100, 0)))"
-    reach = f"{100 + percent}L * max(n_shared - place) div {percent} - size"
+    passages = broadcast_if_small(scratch.store(_passages(sets)))
+    sized = sets.withColumn("size", F.size("shingles"))
+    needed = f"int(greatest(n_shared - ({percent}L * size - 1) div 100, 0))"
+    spelled_out = f"name -> array_repeat(name, int(name & {_LENGTH_MASK}))"
+    rarest = f"slice(sort_array(names), 1, {needed})"
+    prefix = f"slice(flatten(transform({rarest}, {spelled_out})), 1, {needed})"
+    of_set = named(size="first(size)", n_shared="sum(length)", names="collect_list(name)")
+    reach = f"{100 + percent}L * (n_shared - place) div {percent} - size"
     return (
-        held.join(shared.hint("shuffle_hash"), "shingle")
+        sized.selectExpr("node", "size", "explode(shingles) AS shingle")
+        .join(passages, "shingle")
         .groupBy("node")
-        .agg(*named(size="first(size)", names="sort_array(collect_list(name))"))
-        .selectExpr("node", "size", "size(names) AS n_shared", f"{prefix} AS prefix")
-        .selectExpr("*", "posexplode(prefix) AS (place, shingle)")
-        .groupBy("shingle", "node", "size")
-        .agg(*named(reach=reach))
+        .agg(*of_set)
+        .selectExpr("node", "size", "n_shared", f"{prefix} AS prefix")
+        .selectExpr("*", "posexplode_outer(prefix) AS (place, shingle)")
+        .where("place = 0 OR shingle != get(prefix, place - 1)")
+        .selectExpr("shingle", "node", "size", f"{reach} AS reach")
     )
 
 
@@ -111,7 +152,7 @@ def _within_reach(postings: DataFrame) -> DataFrame:
         hub="max(struct(reach - size, node)).node",
     )
     return (
-        postings.join(hubs, "shingle")
+        postings.join(hubs.hint("shuffle_hash"), "shingle")
         .where("least(size, reach) >= least_size")
         .selectExpr(*postings.columns, "node = hub AS is_hub")
     )
@@ -130,7 +171,8 @@ def _contested(postings: DataFrame, components: DataFrame) -> DataFrame:
         largest="max(struct(members, component))",
         crowd="sum(members)",
     )
-    return labelled.join(crowds.where("crowd > largest.members"), "shingle").selectExpr(
+    divided = crowds.where("crowd > largest.members").hint("shuffle_hash")
+    return labelled.join(divided, "shingle").selectExpr(
         *labelled.columns, "crowd", "component != largest.component AS is_seeker"
     )
 
@@ -190,11 +232,15 @@ def similar_groups(
     """
     compared = scratch.store(_compare(_each_once(likely_pairs), sets, percent))
     components = connected_components(_links(compared), scratch)
-    unsettled = sets.contents.join(_unsettled(members, components), "node")
-    shingles = named(shingles=f"array_distinct({sets.shingles_of('content')})")
-    shingled = scratch.store(unsettled.select("node", "component", *shingles))
-    if shingled.isEmpty():
+    open_nodes = scratch.store(_unsettled(members, components))
+    if open_nodes.isEmpty():
         return components
-    postings = scratch.store(_within_reach(scratch.store(_postings(shingled, percent))))
-    contents = scratch.store(sets.contents.join(postings.select("node").distinct(), "node"))
+    unsettled = scratch.store(sets.contents.join(broadcast_if_small(open_nodes), "node"))
+    # With similar sets side by side, many of a shingle's holders are counted before the shuffle.
+    by_bucket = unsettled.orderBy("bucket", "node")
+    shingles = named(shingles=f"array_distinct({sets.shingles_of('content')})")
+    shingled = scratch.store(by_bucket.select("node", "component", *shingles))
+    postings = scratch.store(_within_reach(scratch.store(_postings(shingled, percent, scratch))))
+    posted = unsettled.select("node", "content").join(postings.select("node").distinct(), "node")
+    contents = scratch.store(posted)
     return _settle(postings, components, sets._replace(contents=contents), percent, scratch)

@@ -1,6 +1,8 @@
 """Line dedup against comparing all pairs of lines."""
 
 import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -9,7 +11,9 @@ from loanscope.llm.line_dedup import (
     LineMatching,
     _bin_minima,
     _grouped_places,
+    _line_sets,
     _lines,
+    _shared_buckets,
     band_buckets,
     dedup_lines,
     drop_repeated_lines,
@@ -138,3 +142,38 @@ def test_only_lines_that_may_have_a_match_are_grouped(spark):
         found = sorted(places.select("document.doc_id", "position", "component").collect())
     assert [row[:2] for row in found] == [(n, 1) for n in range(4)]
     assert found[0].component == found[1].component != found[2].component == found[3].component
+
+
+def test_shared_buckets_are_found_in_arrays_whether_or_not_they_are_crowded(spark):
+    rng = random.Random(5)
+    rows = [(node, rng.randrange(-3000, 3000)) for node in range(-1500, 1500)]
+    rows += [(node, 2**62) for node in range(-1500, 1500)]
+    expected = [bucket for bucket, n in Counter(bucket for _, bucket in rows).items() if n > 1]
+    with Scratch(spark) as scratch:
+        shared = _shared_buckets(small_frame(spark, rows, "node long, bucket long"), 7, scratch)
+        assert sorted(row.bucket for row in shared.collect()) == sorted(expected)
+
+
+def test_distant_pairs_are_not_shingled_and_equal_ends_only_once(spark):
+    # The lines are made up for the test: edits and cuts of one line, refrains, and short ones.
+    base = f"\u0130\U0001f300 {prose(6, 60)}"
+    lines = [base, base.upper(), base[30:], base[:-30], base + base, f"{base[:150]}#{base[150:]}"]
+    lines += [edited(base, n, n) for n in range(1, 20)]
+    lines += ["ab" * 5, "ab" * 40, "ab" * 3000, "one", "ONE", "two"]
+    matching = LineMatching()
+    distinct = small_frame(spark, enumerate(lines), "node long, line string")
+    whole = dict(distinct.selectExpr("node", matching.shingles("line")).collect())
+    with Scratch(spark) as scratch:
+        sets = _line_sets(distinct, matching, scratch)
+        pairs = sets.contents.toDF("a", "in_a").crossJoin(sets.contents.toDF("b", "in_b"))
+        found = {(row.a, row.b): row for row in sets.shingled_pairs(pairs).collect()}
+    for (a, b), row in found.items():
+        assert sorted(row.of_both + row.of_a) == sorted(whole[a])
+        assert sorted(row.of_both + row.of_b) == sorted(whole[b])
+    for a, b in combinations(whole, 2):
+        alike = len({*whole[a]} & {*whole[b]}) / len({*whole[a], *whole[b]})
+        if alike >= 0.8:
+            assert (a, b) in found
+        elif alike < 0.6 and 6 <= min(a, b) and max(a, b) < 25:
+            assert (a, b) not in found
+    assert len(found[0, 5].of_a) < 30

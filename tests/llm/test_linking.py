@@ -57,3 +57,19 @@ def test_scratch_tables_go_when_the_block_ends(spark):
         (file, *_) = scratch.store(spark.range(3)).inputFiles()
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         spark.read.parquet(file)
+
+
+def test_one_shingle_stands_for_each_passage_that_components_share(spark):
+    rows = [(1, 1, [1, 2, 3, 4, 5, 6, 7]), (2, 1, [1, 2, 3, 6]), (3, 3, [1, 2, 3, 4, 5, 8])]
+    sets = small_frame(spark, rows, "node long, component long, shingles array<long>")
+    rarest_first = linking._passages(sets).orderBy("name").select("shingle", "length")
+    assert rarest_first.collect() == [(4, 2), (1, 3)]
+
+
+def test_a_link_along_a_very_long_passage_is_found(spark, scratch):
+    sets = [(1, [*range(10_000)]), (2, [*range(8000)]), (3, [*range(2001, 10_000)])]
+    stored = small_frame(spark, sets, "node long, content array<long>")
+    no_pairs = small_frame(spark, [], "a long, b long")
+    members = stored.selectExpr("0 AS bucket", "node")
+    groups = linking.similar_groups(no_pairs, members, linking.Sets(stored), 80, scratch)
+    assert groups.collect() == [(2, 1)]
