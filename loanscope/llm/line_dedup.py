@@ -170,6 +170,7 @@ def _shingled_pairs(pairs: DataFrame, matching: LineMatching) -> DataFrame:
 
     Every bit in which two bitmaps differ stands for another shingle that only one line has, which
     rules out most pairs that fail. Equal ends of two lines are shingled once, as ``of_both``.
+    A pair ``is_sure`` if the bits show so many distinct shingles in those ends that it must match.
     """
     counts = "zip_with(in_a.bitmap, in_b.bitmap, (x, y) -> bit_count(x ^ y))"
     unshared = f"aggregate({counts}, 0, (total, count) -> total + count)"
@@ -185,6 +186,12 @@ def _shingled_pairs(pairs: DataFrame, matching: LineMatching) -> DataFrame:
         found = f"aggregate({array(str(4 * step) for step in _END_STEPS)}, 0, {further})"
         return f"transform(array(struct(wide_a, wide_b)), pair -> {found})[0]"
 
+    def set_bits(side: str) -> str:
+        return f"aggregate(in_{side}.bitmap, 0, (total, word) -> total + bit_count(word))"
+
+    middle_a, middle_b = (f"((last_{side} - head - tail + 3) div 4)" for side in "ab")
+    common = f"greatest(bits_a - {middle_a}, bits_b - {middle_b})"
+    is_sure = f"100 * {common} >= {matching.percent} * ({common} + {middle_a} + {middle_b})"
     between = matching.shingles_between
     ends = between("wide_a", "1", "head"), between("wide_a", "last_a - tail + 4", "last_a")
     return (
@@ -194,12 +201,14 @@ def _shingled_pairs(pairs: DataFrame, matching: LineMatching) -> DataFrame:
             "b",
             *(f"{_WIDE.format(f'in_{side}.line')} AS wide_{side}" for side in "ab"),
             *(f"in_{side}.last_start AS last_{side}" for side in "ab"),
+            *(f"{set_bits(side)} AS bits_{side}" for side in "ab"),
         )
         .selectExpr("*", f"{equal_bytes('n + 1', '0')} AS head")
         .selectExpr("*", f"{equal_bytes(f'-(n + step + {overhang})', 'head')} AS tail")
         .selectExpr(
             "a",
             "b",
+            f"{is_sure} AS is_sure",
             f"concat({', '.join(ends)}) AS of_both",
             f"{between('wide_a', 'head + 1', 'last_a - tail')} AS of_a",
             f"{between('wide_b', 'head + 1', 'last_b - tail')} AS of_b",

@@ -34,7 +34,7 @@ class Sets(NamedTuple):
     It is the content that is shuffled, which may be far smaller than its shingles. Where two
     contents are cheaper to shingle together, ``shingled_pairs`` turns a pair's ``in_a`` and
     ``in_b`` into some common shingles, ``of_both``, and the others, ``of_a`` and ``of_b``. It may
-    drop pairs that cannot be links.
+    drop pairs that cannot be links, and tells by ``is_sure`` which are links in any case.
     """
 
     contents: DataFrame
@@ -56,7 +56,12 @@ def _compare(pairs: DataFrame, sets: Sets, percent: int) -> DataFrame:
         contents = sets.contents.selectExpr(f"node AS {side}", f"content AS in_{side}")
         pairs = pairs.join(contents, side)
     if sets.shingled_pairs:
-        shingled = sets.shingled_pairs(pairs)
+        # Sure links go on as empty sets, which are alike. Spark only skips their shingling as long
+        # as ``is_sure`` is used in a single place.
+        unsure = named(unsure="IF(is_sure, NULL, struct(of_both, of_a, of_b))")
+        parts = {part: f"nvl(unsure.{part}, array())" for part in ("of_both", "of_a", "of_b")}
+        shingled = sets.shingled_pairs(pairs).select("a", "b", *unsure)
+        shingled = shingled.select("a", "b", *named(**parts))
     else:
         whole = named(of_a=sets.shingles_of("in_a"), of_b=sets.shingles_of("in_b"))
         shingled = pairs.select("a", "b", *whole, *named(of_both="array()"))

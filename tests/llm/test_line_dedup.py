@@ -18,6 +18,7 @@ from loanscope.llm.line_dedup import (
     dedup_lines,
     drop_repeated_lines,
 )
+from loanscope.llm.linking import _compare
 from loanscope.llm.scratch import Scratch
 from loanscope.runtime import small_frame
 from tests.comparing import assert_same_rows
@@ -177,3 +178,36 @@ def test_distant_pairs_are_not_shingled_and_equal_ends_only_once(spark):
         elif alike < 0.6 and 6 <= min(a, b) and max(a, b) < 25:
             assert (a, b) not in found
     assert len(found[0, 5].of_a) < 30
+
+
+class NeverShingled(LineMatching):
+    def shingles_between(self, wide, first, last):
+        return f"array(bigint(raise_error(string(length({wide})))))"
+
+
+def test_a_link_that_the_equal_ends_prove_is_not_shingled(spark):
+    # The lines are made up for the test: one line with a single edit at its start, middle or end.
+    base = prose(6, 90)
+    lines = [base, base.upper(), f"#{base}", f"{base[:150]}#{base[150:]}", base[:-5]]
+    distinct = small_frame(spark, enumerate(lines), "node long, line string")
+    pairs = small_frame(spark, [(n, 0) for n in range(1, 5)], "a long, b long")
+    with Scratch(spark) as scratch:
+        compared = _compare(pairs, _line_sets(distinct, NeverShingled(), scratch), 80)
+        assert sorted(compared.collect()) == [(n, 0, True) for n in range(1, 5)]
+
+
+def test_equal_ends_prove_no_link_that_the_whole_sets_deny(spark):
+    # The lines are made up for the test: cuts around the threshold, and ends of few shingles.
+    unique = "".join(chr(0x4E00 + n) for n in range(108))
+    lines = [unique[:length] for length in range(80, 109)]
+    lines += ["ab" * 900, "ab" * 900 + "c", "ab" * 450 + "#" + "ab" * 450, "one", "ONE", "two"]
+    whole = [{line.lower()[i : i + 9] for i in range(max(1, len(line) - 8))} for line in lines]
+    all_pairs = list(combinations(range(len(lines)), 2))
+    expected = [
+        (a, b) for a, b in all_pairs if 5 * len(whole[a] & whole[b]) >= 4 * len(whole[a] | whole[b])
+    ]
+    distinct = small_frame(spark, enumerate(lines), "node long, line string")
+    pairs = small_frame(spark, all_pairs, "a long, b long")
+    with Scratch(spark) as scratch:
+        compared = _compare(pairs, _line_sets(distinct, LineMatching(), scratch), 80)
+        assert sorted((a, b) for a, b, is_link in compared.collect() if is_link) == expected
